@@ -1,6 +1,6 @@
 """Comparing values in their own types and showing them as text."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,6 +46,14 @@ def count_true(conditions: Iterable[Column]) -> Column:
     return terms[0]
 
 
+def pick_text(place: Column, texts: Sequence[Column]) -> Column:
+    """The text at a place counted from 0. Only that one is evaluated."""
+    choice = F.when(F.lit(False), F.lit(None).cast("string"))
+    for index, text in enumerate(texts):
+        choice = choice.when(place == index, text)
+    return choice
+
+
 def as_text(value: Column, data_type: T.DataType) -> Column:
     """A value of any type as text: ISO dates, decimals at their scale, hex for bytes, JSON for nested values."""
     if isinstance(data_type, T.StringType):

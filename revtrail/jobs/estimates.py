@@ -79,10 +79,11 @@ def approx_frequent_changes(spark: SparkSession, source: Source, min_share: floa
     sketches = items.groupBy("group").agg(
         F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"), F.count("*").alias("changes")
     )
-    merged = sketches.agg(
+    # Combining fails when given no sketch. A constant group, unlike a global aggregate, is never empty.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("changes").alias("changes")
     )
-    top = F.when(F.col("changes") > 0, F.expr(f"approx_top_k_estimate(sketch, {listed})"))
+    top = F.expr(f"approx_top_k_estimate(sketch, {listed})")
     frequent = merged.select("changes", F.inline(top)).where(F.col("count") >= 0.75 * min_share * F.col("changes"))
     parts = F.from_json("item", "array<string>")
     return frequent.select(

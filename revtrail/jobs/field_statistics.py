@@ -73,7 +73,8 @@ def co_changed_fields(spark: SparkSession, source: Source, min_support: float =
     """
     trail = revision_trail(open_tables(spark, source)["requirement_aud"])
     changed = F.array_compact(F.array([F.when(has_changed(name), name) for name in trail.fields]))
-    edits = stage(trail.successors().where(is_edit() & (count_changed(trail.fields) > 0)).select(changed.alias("items")))
+    edits = trail.successors().where(is_edit() & (count_changed(trail.fields) > 0))
+    edits = stage(edits.select(changed.alias("items")))
     total, *singles = edits.agg(
         F.count("*"), *(F.count_if(F.array_contains("items", name)) for name in trail.fields)
     ).first()

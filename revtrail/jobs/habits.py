@@ -96,8 +96,11 @@ def _with_traits(tables: Tables) -> DataFrame:
         return rows.fillna({"place": 0, "change": f"{level.name} saved unchanged"})
 
     # The set is no larger than the list of audited fields.
-    touched = per_level(tables, actions).groupBy("rev")
-    touched = touched.agg(F.count_if(F.col("place") == 0).alias("entity_count"), F.collect_set("change").alias("changes"))
+    touched = (
+        per_level(tables, actions)
+        .groupBy("rev")
+        .agg(F.count_if(F.col("place") == 0).alias("entity_count"), F.collect_set("change").alias("changes"))
+    )
     day_kind = F.when(is_weekend(F.col("revtstmp")), "weekend").otherwise("weekday")
     return look_up(touched, signed_revisions(tables), "rev").withColumns(
         {

@@ -6,10 +6,10 @@ from pyspark.sql.types import StringType
 
 from revtrail.functions.columns import column, columns
 from revtrail.functions.times import seconds_between
-from revtrail.functions.values import as_text
+from revtrail.functions.values import as_text, pick_text
 from revtrail.model import BY_REVISION, CREATION, DELETION, EDIT, FLAG_SUFFIX, Level, is_deletion, is_edit
 from revtrail.operators.changes import change_slots, has_changed, normalize_missing, unpivot_slots
-from revtrail.operators.combine import latest_rows
+from revtrail.operators.combine import latest_rows, spread, stack
 from revtrail.operators.hash_chain import hash_chain
 from revtrail.operators.timeline import HAS_PREVIOUS, Timeline, before, before_name, running_max
 from revtrail.plans import lookups
@@ -21,25 +21,19 @@ from revtrail.sources.workspace import output_folder, write_table
 def audit_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Profile every column of the audit tables as stored: nulls, empty texts, distinct values and longest text."""
 
-    def cells_of(_: Level, audit: DataFrame) -> DataFrame:
-        cells = [
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                F.lit(isinstance(field.dataType, StringType)).alias("is_text"),
-                as_text(column(field.name), field.dataType).alias("value"),
-            )
-            for field in audit.schema
-        ]
+    def value_counts(_: Level, audit: DataFrame) -> DataFrame:
         # A row of nulls that counts for nothing makes the columns of an empty table appear too.
-        blank = spark.range(1).select(F.lit(0).alias("_weight"))
-        rows = audit.withColumn("_weight", F.lit(1)).unionByName(blank, allowMissingColumns=True)
-        return unpivot_slots(rows, F.array(cells), ["_weight"])
+        rows = stack([spread(audit).withColumn("_weight", F.lit(1)), spark.range(1).select(F.lit(0).alias("_weight"))])
+        place = F.col("_place")
+        value = pick_text(place, [as_text(column(field.name), field.dataType) for field in audit.schema])
+        cells = rows.withColumn("_place", F.explode(F.lit(list(range(len(audit.columns))))))
+        counts = cells.groupBy(place, value.alias("value")).agg(F.sum("_weight").alias("uses"))
+        text_flags = F.lit([isinstance(field.dataType, StringType) for field in audit.schema])
+        return counts.withColumns({"column_name": F.lit(audit.columns)[place], "is_text": text_flags[place]})
 
     value, uses, is_text = F.col("value"), F.col("uses"), F.col("is_text")
     return (
-        per_level(open_tables(spark, source), cells_of)
-        .groupBy("entity_type", "column_name", "is_text", "value")
-        .agg(F.sum("_weight").alias("uses"))
+        per_level(open_tables(spark, source), value_counts)
         .groupBy("entity_type", "column_name")
         .agg(
             F.sum(uses).alias("row_count"),
@@ -66,7 +60,8 @@ def live_audit_drift(spark: SparkSession, source: Source) -> DataFrame:
         snapshots = audit.select("identifier", "rev", "revtype", *(column(name).alias(name) for name in names))
         latest = latest_rows(normalize_missing(snapshots, names), ["identifier"], BY_REVISION)
         current = normalize_missing(live, names).select("identifier", *columns(names), F.lit(True).alias("_is_live"))
-        both = latest.withColumnsRenamed({name: before_name(name) for name in names}).join(current, "identifier", "full")
+        latest = latest.withColumnsRenamed({name: before_name(name) for name in names})
+        both = latest.join(current, "identifier", "full")
         issue = (
             F.when(F.col("rev").isNull(), "never_audited")
             .when(F.col("_is_live").isNull(), F.when(~is_deletion(), "missing_live"))

@@ -75,8 +75,11 @@ def re_edit_risk(
     now, horizon = as_datetime(cutoff), timedelta(days=horizon_days)
     revisions = timed_revisions(tables).where(F.col("revtstmp") < moment(now + horizon))
     snapshots = tables["requirement_aud"].select("identifier", "rev", "revtype", "activity_status").distinct()
-    outlooks = look_up(snapshots, revisions, "rev").groupBy("identifier")
-    outlooks = stage(outlooks.agg(_outlook(now - horizon, now).alias("past"), _outlook(now, now + horizon).alias("now")))
+    outlooks = stage(
+        look_up(snapshots, revisions, "rev")
+        .groupBy("identifier")
+        .agg(_outlook(now - horizon, now).alias("past"), _outlook(now, now + horizon).alias("now"))
+    )
     scored = _with_risk(
         training=outlooks.where("past.existed").select("past.*"),
         rows=outlooks.where("now.existed").select("identifier", "now.*"),
@@ -99,7 +102,9 @@ def revision_volume_forecast(
     revisions = timed_revisions(open_tables(spark, source)).select(
         F.datediff(F.col("revtstmp").cast("date"), first_day).alias("day"), F.lit(1).alias("saves")
     )
-    calendar = spark.range(-memory_days, horizon_days).select(F.col("id").cast("int").alias("day"), F.lit(0).alias("saves"))
+    calendar = spark.range(-memory_days, horizon_days, numPartitions=1).select(
+        F.col("id").cast("int").alias("day"), F.lit(0).alias("saves")
+    )
     daily = stack([revisions.where(day.between(-memory_days, horizon_days - 1)), calendar])
     daily = stage(daily.groupBy("day").agg(F.sum(saves).alias("saves")).withColumn("weekday", F.pmod(day, 7)))
 

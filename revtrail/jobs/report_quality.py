@@ -9,10 +9,9 @@ from revtrail.functions.columns import column, columns, matched_term
 from revtrail.functions.values import differs, empty_as_null
 from revtrail.model import EVENT, PROTOCOL, SNAPSHOT_KEY, Level, audited_fields
 from revtrail.operators.changes import has_changed, unpivot_slots
-from revtrail.operators.combine import stack
 from revtrail.operators.timeline import before, last_present
 from revtrail.plans import comparisons, histories, lookups
-from revtrail.plans.comparisons import COMBINED_SKIP_TERMS
+from revtrail.plans.comparisons import CHANGES_KEPT, COMBINED_SKIP_TERMS
 from revtrail.plans.lookups import look_up, with_known_mark
 from revtrail.plans.trails import per_level, revision_trail, time_trail
 from revtrail.session import concurrently
@@ -33,7 +32,7 @@ def report_run_summary(spark: SparkSession, source: Source) -> DataFrame:
         lambda: comparisons.compare_within_parents(histories.requirement_history(tables)),
     )
     names = ("protocol_report", "event_report", "requirement_report")
-    return stack(run.counts().select(F.lit(name).alias("report"), "*") for name, run in zip(names, compared))
+    return comparisons.summary(dict(zip(names, compared)), "report")
 
 
 def report_missing_labels(spark: SparkSession, source: Source) -> DataFrame:
@@ -47,10 +46,9 @@ def report_missing_labels(spark: SparkSession, source: Source) -> DataFrame:
     labelled = events.successors().where(F.col("collection_point_label").isNotNull()).select("cpe_id")
     changed = (
         requirements.successors()
-        .withColumn("changes", requirements.changes_kept())
-        .where(F.col("changes") > 0)
+        .where(F.col(CHANGES_KEPT) > 0)
         .groupBy(F.col("cpid").alias("cp_id"), F.col("cpeid").alias("cpe_id"))
-        .agg(F.sum("changes").alias("change_rows"), F.count_distinct("identifier").alias("requirement_count"))
+        .agg(F.sum(CHANGES_KEPT).alias("change_rows"), F.count_distinct("identifier").alias("requirement_count"))
     )
     live = tables["protocol_events"].select(
         F.col("identifier").alias("cpe_id"), empty_as_null(F.col("collection_point_label")).alias("live_label")
@@ -62,7 +60,7 @@ def cross_entity_comparisons(spark: SparkSession, source: Source) -> DataFrame:
     """Measure per protocol how much of the event report comes from comparing two different events."""
     events = comparisons.compare_within_protocols(histories.event_history(open_tables(spark, source)))
     pairs = events.successors().select(
-        F.col("cpid").alias("cp_id"), has_changed("identifier").alias("is_cross"), events.changes_kept().alias("kept")
+        F.col("cpid").alias("cp_id"), has_changed("identifier").alias("is_cross"), F.col(CHANGES_KEPT).alias("kept")
     )
     totals = pairs.groupBy("cp_id").agg(
         F.count("*").alias("comparisons"),

@@ -1,7 +1,7 @@
 """The change reports that auditors read: who changed which field, from what to what, and when.
 
-Each job saves the histories that it compared and its report as CSV, in a subfolder of ``output`` named after the
-job, and a rerun replaces them. The jobs share these options:
+Each job saves its report, the histories that it compared and its counts as CSV, in a subfolder of ``output`` named
+after the job, and a rerun replaces them. The jobs share these options:
 
 ``compare``
     ``"sequence"`` compares an event or requirement snapshot with whichever snapshot came before it under the same
@@ -19,6 +19,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from revtrail.jobs.extracts import save_history
+from revtrail.model import LEVELS
 from revtrail.plans import comparisons, histories, reports
 from revtrail.plans.comparisons import BY_ENTITY, BY_SEQUENCE, Comparison
 from revtrail.plans.reports import CSV_HEADERS, Report
@@ -163,18 +164,19 @@ def save_report(report: Report, path: str, single_file: bool = False) -> None:
 
 
 def _publish(report: Report, compared: Mapping[str, Comparison], folder: str, single_file: bool) -> DataFrame:
-    steps = [partial(save_report, report, f"{folder}/report", single_file)]
+    steps = [
+        partial(save_report, report, f"{folder}/report", single_file),
+        partial(_save_counts, comparisons.summary(compared, "entity_type"), f"{folder}/counts"),
+    ]
     for level, comparison in compared.items():
         rows, protocol = comparison.history_rows(), comparison.history.protocol_column
         steps.append(partial(save_history, rows, protocol, f"{folder}/{level}_history"))
-        steps.append(partial(_log_counts, level, comparison))
     concurrently(report.edits.sparkSession, *steps)
     return report.rows()
 
 
-def _log_counts(level: str, comparison: Comparison) -> None:
-    log.info(
-        "%s history: %d rows read, %d changes found, %d changes kept, %d creation records",
-        level,
-        *comparison.counts().first(),
-    )
+def _save_counts(counts: DataFrame, path: str) -> None:
+    write_csv(counts, path, single_file=True)
+    if log.isEnabledFor(logging.INFO):
+        for level in read_csv(counts.sparkSession, path, counts.schema).take(len(LEVELS)):
+            log.info("%s history: %d rows read, %d changes found, %d changes kept, %d creation records", *level)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from revtrail.functions.csv_text import is_decimal, is_integer, split_record, to_long, to_time
 from revtrail.functions.values import differs
 from revtrail.operators.changes import CHANGE_COLUMNS, unpivot_slots
-from revtrail.operators.combine import join_summary
+from revtrail.operators.combine import join_summary, spread
 from revtrail.operators.timeline import HAS_PREVIOUS, Timeline, before
 from revtrail.plans.comparisons import REQUIREMENT_SKIP_TERMS
 from revtrail.plans.lookups import look_up
@@ -137,7 +137,7 @@ def saved_history_report(
 
 
 def _split_lines(spark: SparkSession, source: Source) -> DataFrame:
-    lines = open_tables(spark, source)["history_lines"]
+    lines = spread(open_tables(spark, source)["history_lines"])
     return lines.select("file_id", "line_no", split_record(F.col("line_text")).alias("fields"))
 
 

@@ -5,7 +5,8 @@ WITH RECURSIVE changes AS (
 ), items AS (
     SELECT *, count(*) OVER (PARTITION BY column_name) / (SELECT edits FROM total) AS single_support FROM changes
 ), subsets AS (
-    SELECT identifier, rev, column_name AS last_name, column_name AS field_set, 1 AS set_size, single_support AS expected
+    SELECT identifier, rev, column_name AS last_name, column_name AS field_set, 1 AS set_size,
+           single_support AS expected
     FROM items
     UNION ALL
     SELECT identifier, rev, column_name, field_set || ',' || column_name, set_size + 1, expected * single_support

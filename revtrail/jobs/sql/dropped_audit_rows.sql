@@ -21,7 +21,9 @@ WITH own_reasons AS (
     LEFT JOIN coded_values kind ON kind.identifier = a.specimen_type_id
 )
 SELECT entity_type, a.identifier, a.rev,
-       CASE WHEN r.rev IS NULL THEN 'no_revision' WHEN u.identifier IS NULL THEN 'no_author' ELSE own_reason END AS reason
+       CASE WHEN r.rev IS NULL THEN 'no_revision'
+            WHEN u.identifier IS NULL THEN 'no_author'
+            ELSE own_reason END AS reason
 FROM own_reasons a
 LEFT JOIN revisions r ON r.rev = a.rev
 LEFT JOIN app_users u ON u.identifier = r.user_id

@@ -4,6 +4,7 @@ WITH snapshots AS (
 )
 SELECT identifier, rev, revtstmp,
        CASE WHEN NOT is_old THEN 'keep'
-            WHEN row_number() OVER (PARTITION BY identifier, is_old ORDER BY revtstmp DESC, rev DESC) = 1 THEN 'baseline'
+            WHEN row_number() OVER (PARTITION BY identifier, is_old ORDER BY revtstmp DESC, rev DESC) = 1
+                THEN 'baseline'
             ELSE 'archive' END AS disposition
 FROM snapshots

@@ -1,6 +1,6 @@
 """Field-level comparison: from rows of snapshots to one row per changed field."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revtrail.functions.columns import column, columns, resolve_columns
-from revtrail.functions.values import Renderer, as_text, count_true, differs, missing_as_null
+from revtrail.functions.values import Renderer, as_text, count_true, differs, missing_as_null, pick_text
 from revtrail.operators.timeline import HAS_PREVIOUS, Timeline, before
 
 CHANGE_COLUMNS = ("column_name", "old_value", "new_value")
@@ -81,8 +81,19 @@ def changed_fields(compared: DataFrame, fields: Iterable[str | Field], keep: Seq
 
     ``compared`` comes from ``Timeline.with_previous``. A group's first row gives its non-null fields with a null
     old value; filter on ``HAS_PREVIOUS`` beforehand to leave those out.
+
+    This equals unpivoting ``change_slots`` but explodes only the fields' numbers, so it builds no structs.
     """
-    return unpivot_slots(compared, change_slots(compared, fields), keep)
+    places, labels, olds, news = [], [], [], []
+    for place, field in enumerate(as_fields(fields)):
+        old, new, data_type = before(field.name), column(field.name), compared.schema[field.name].dataType
+        places.append(F.when(differs(old, new), place))
+        labels.append(F.lit(field.label))
+        olds.append(field.render(old, data_type))
+        news.append(field.render(new, data_type))
+    changed = compared.withColumn("_place", F.explode_outer(F.array(places).cast("array<int>"))).dropna(subset="_place")
+    choices = zip(CHANGE_COLUMNS, (labels, olds, news))
+    return changed.select(*keep, *(pick_text(F.col("_place"), texts).alias(name) for name, texts in choices))
 
 
 def table_changes(

@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 
 from revtrail.functions.columns import columns
 
+SEGMENT = "_segment"
+
 # A group with fewer rows than this is never worth cutting.
 HOT_GROUP_ROWS_SETTING = "spark.revtrail.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 50_000
@@ -36,16 +38,28 @@ class Segmentation:
 
     Attributes:
         is_hot: Whether a row belongs to a group that is cut.
-        segment: A row's segment. It never decreases along a group's order, and is 0 in other groups.
         position: A row's group and place in it, as one comparable value.
+        tree: The positions to cut at, as the levels of a search tree.
         has_mass_copies: Whether a single position holds more rows than a segment should.
     """
 
     is_hot: Column
-    segment: Column
     position: Column
+    tree: Sequence[Column]
     has_mass_copies: bool
 
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """The rows with their ``SEGMENT``, which never decreases along a hot group and is 0 in all others.
+
+        One projection per level keeps the search in generated code, where a higher-order function is interpreted.
+        """
+        segment = F.col(SEGMENT)
+        rows = rows.withColumns({"_position": F.when(self.is_hot, self.position), SEGMENT: F.lit(0)})
+        for level in self.tree:
+            is_past_cut = F.get(level, segment) <= F.col("_position")
+            rows = rows.withColumn(SEGMENT, 2 * segment + F.when(is_past_cut, 1).otherwise(0))
+        return rows.drop("_position")
+
 
 def plan_segments(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame
@@ -64,9 +78,8 @@ def plan_segments(
     positions = rows.where(is_hot).select(position.alias("position"))
     segments = min(MAX_SEGMENTS, SEGMENTS_PER_PARTITION * partitions)
     cuts = _cuts(positions, min(1.0, segments * SAMPLES_PER_SEGMENT / sum(hot_groups.values())))
-    segment = F.when(is_hot, _cuts_passed(position, cuts, positions.schema[0].dataType)).otherwise(0)
     has_mass_copies = any(cut == following for cut, following in zip(cuts, cuts[1:]))
-    return Segmentation(is_hot, segment, position, has_mass_copies)
+    return Segmentation(is_hot, position, _search_tree(cuts, positions.schema[0].dataType), has_mass_copies)
 
 
 def _hot_groups(groups: DataFrame, min_rows: int, partitions: int) -> dict[int, float]:
@@ -100,12 +113,8 @@ def _cuts(positions: DataFrame, fraction: float) -> list[dict]:
     return json.loads(positions.sample(fraction, SAMPLE_SEED).agg(F.to_json(spaced)).first()[0])
 
 
-def _cuts_passed(position: Column, cuts: list[dict], position_type: T.DataType) -> Column:
-    """How many cuts lie at or before a position, by binary search in a constant array."""
-    constant = F.from_json(F.lit(json.dumps(cuts)), T.ArrayType(position_type))
-    strides = F.lit([2**power for power in range(len(cuts).bit_length(), -1, -1)])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(constant, passed + stride - 1) <= position, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+def _search_tree(cuts: list[dict], position_type: T.DataType) -> list[Column]:
+    """Sorted cuts as the levels of a balanced search tree, from the root down, each level a constant array."""
+    strides = (2**power for power in reversed(range(len(cuts).bit_length())))
+    levels = (cuts[stride - 1 :: 2 * stride] for stride in strides)
+    return [F.from_json(F.lit(json.dumps(level)), T.ArrayType(position_type)) for level in levels]

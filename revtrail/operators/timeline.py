@@ -12,12 +12,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from revtrail.functions.columns import column, columns, require_columns
-from revtrail.operators.segments import Segmentation, plan_segments
+from revtrail.operators.segments import SEGMENT, Segmentation, plan_segments
 
 HAS_PREVIOUS = "_has_previous"
 HAS_NEXT = "_has_next"
 
-_SEGMENT = "_segment"
 _IS_COPY = "_is_copy"
 
 # Sorts stand-ins before and after a segment's own rows.
@@ -149,7 +148,7 @@ class Timeline:
         return self._own_rows(rows.withColumns(results))
 
     def _window(self) -> WindowSpec:
-        keys = [*self.keys, _SEGMENT] if self.segments else self.keys
+        keys = [*self.keys, SEGMENT] if self.segments else self.keys
         return Window.partitionBy(columns(keys)).orderBy([value.asc_nulls_last() for value in self._sort_values()])
 
     def _sort_values(self) -> list[Column]:
@@ -183,8 +182,8 @@ class Timeline:
         lent = [name for name in dict.fromkeys(names) if name not in self.keys]
         stand_in = F.struct(F.lit(edge).alias(_EDGE), *columns(lent))
         ends = self._per_segment(rows, [outermost(stand_in, self.segments.position).alias("_row")])
-        receiver = neighbour(_SEGMENT).over(self._across_segments()).alias(_SEGMENT)
-        return ends.select(*columns(self.keys), receiver, "_row.*").where(F.col(_SEGMENT).isNotNull())
+        receiver = neighbour(SEGMENT).over(self._across_segments()).alias(SEGMENT)
+        return ends.select(*columns(self.keys), receiver, "_row.*").where(F.col(SEGMENT).isNotNull())
 
     def _carried_values(self, rows: DataFrame, aggregates: Mapping[str, Running], has_copies: bool) -> DataFrame:
         """For each segment, the aggregates over all earlier segments of its group."""
@@ -196,25 +195,25 @@ class Timeline:
             totals.append(aggregate.in_any_order(column(name), self.segments.position).alias(name))
             carried.append(aggregate.in_order(column(name)).over(earlier).alias(name))
         return self._per_segment(rows, totals).select(
-            *columns(self.keys), _SEGMENT, F.lit(_LEADING).alias(_EDGE), *carried
+            *columns(self.keys), SEGMENT, F.lit(_LEADING).alias(_EDGE), *carried
         )
 
     def _per_segment(self, rows: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
-        hot_rows = rows.where(self.segments.is_hot).withColumn(_SEGMENT, self.segments.segment)
-        return hot_rows.groupBy(*columns(self.keys), _SEGMENT).agg(*aggregates)
+        hot_rows = self.segments.assign(rows.where(self.segments.is_hot))
+        return hot_rows.groupBy(*columns(self.keys), SEGMENT).agg(*aggregates)
 
     def _across_segments(self) -> WindowSpec:
         """A window over one row per segment, which makes it small however large the group is."""
-        return Window.partitionBy(columns(self.keys)).orderBy(_SEGMENT)
+        return Window.partitionBy(columns(self.keys)).orderBy(SEGMENT)
 
     def _segmented(self, rows: DataFrame, stand_ins: Sequence[DataFrame]) -> DataFrame:
         if self.segments.has_mass_copies:
             # No cut can part rows of one position, so they are merged on the map side first.
             rows = rows.dropDuplicates([*self.keys, *self.order])
-        rows = rows.withColumns({_SEGMENT: self.segments.segment, _EDGE: F.lit(_OWN)})
+        rows = self.segments.assign(rows).withColumn(_EDGE, F.lit(_OWN))
         for lent in stand_ins:
             rows = rows.unionByName(lent, allowMissingColumns=True)
         return rows
 
     def _own_rows(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col(_EDGE) == _OWN).drop(_SEGMENT, _EDGE) if self.segments else rows
+        return rows.where(F.col(_EDGE) == _OWN).drop(SEGMENT, _EDGE) if self.segments else rows

@@ -1,6 +1,6 @@
 """Comparing the adjacent rows of a history, which is the step that all reports share."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from revtrail.functions.columns import column, columns, without_terms
 from revtrail.functions.values import as_flag_text, as_text, count_true
 from revtrail.operators.changes import Field, change_slots, count_changed, normalize_missing, value_slots
+from revtrail.operators.combine import stack
 from revtrail.operators.timeline import HAS_NEXT, HAS_PREVIOUS, before
 from revtrail.plans.histories import History
 from revtrail.sources.workspace import stage
@@ -28,6 +29,7 @@ BY_SEQUENCE = "sequence"
 BY_ENTITY = "entity"
 
 CHANGES = "_changes"
+CHANGES_KEPT = "_changes_kept"
 
 _IS_NEW = "_is_new"
 _FOUND = "_changes_found"
@@ -58,17 +60,13 @@ class Comparison:
         return self.rows.select(columns(self.history.labels))
 
     def successors(self) -> DataFrame:
-        """The rows that have a row before them."""
+        """The rows that have a row before them, each giving ``CHANGES_KEPT`` report rows."""
         return self.rows.where(HAS_PREVIOUS)
 
     def new_rows(self) -> DataFrame:
         """The rows that are alone in their group. There are none unless creations were asked for."""
         return self.rows.where(_IS_NEW)
 
-    def changes_kept(self) -> Column:
-        """How many report rows one of the ``successors`` gives."""
-        return count_changed(field.name for field in self.fields)
-
     def edits(self, **context: str) -> DataFrame:
         """A row per compared row: the ``context`` columns under their report names, and its ``CHANGES``."""
         kept = [*(column(source).alias(name) for name, source in context.items()), "rev", "user_name", "revtstmp"]
@@ -84,8 +82,8 @@ class Comparison:
         return self.rows.agg(
             F.count("*").alias("history_rows"),
             _total(F.col(_FOUND), HAS_PREVIOUS).alias("changes_found"),
-            _total(self.changes_kept(), HAS_PREVIOUS).alias("changes_kept"),
-            _total(values, _IS_NEW).alias("creation_rows"),
+            _total(F.col(CHANGES_KEPT), HAS_PREVIOUS).alias("changes_kept"),
+            _total(values if self.with_creations else F.lit(0), _IS_NEW).alias("creation_rows"),
         )
 
 
@@ -123,6 +121,7 @@ def compare_history(
         HAS_PREVIOUS,
         is_new.alias(_IS_NEW),
         count_changed(names).alias(_FOUND),
+        count_changed(field.name for field in fields).alias(CHANGES_KEPT),
     )
     return Comparison(rows, history, fields, with_creations)
 
@@ -152,6 +151,11 @@ def compare_within_parents(
     return compare_history(children, _group(compare, "live_parent_id"), skip_terms)
 
 
+def summary(compared: Mapping[str, Comparison], name_as: str) -> DataFrame:
+    """The ``counts`` of several comparisons, each behind its name."""
+    return stack(run.counts().select(F.lit(name).alias(name_as), "*") for name, run in compared.items())
+
+
 def without_system_fields(fields: Sequence[Field]) -> list[Field]:
     """The fields that describe the entity itself."""
     return [

@@ -54,7 +54,7 @@ def user_names(tables: Tables, id_as: str = "user_id", name_as: str = "user_name
 
 def authored_revisions(tables: Tables, how: str = "inner") -> DataFrame:
     """Revisions with their author's ``user_name``. A left join also keeps those of unknown authors."""
-    return look_up(revisions(tables), user_names(tables), "user_id", how)
+    return _extended(revisions(tables), user_names(tables), "user_id", how)
 
 
 def code_texts(tables: Tables, id_as: str, text_as: str) -> DataFrame:
@@ -67,7 +67,7 @@ def event_owners(tables: Tables) -> DataFrame:
     events = tables["protocol_events"].select(
         "identifier", "collection_point_label", F.col("collection_protocol_id").alias("cpid")
     )
-    return look_up(events, tables["protocols"].select(F.col("identifier").alias("cpid"), "short_title"), "cpid")
+    return _extended(events, tables["protocols"].select(F.col("identifier").alias("cpid"), "short_title"), "cpid")
 
 
 def requirement_owners(tables: Tables) -> DataFrame:
@@ -81,7 +81,7 @@ def requirement_owners(tables: Tables) -> DataFrame:
     events = tables["protocol_events"].select(
         F.col("identifier").alias("cpeid"), F.col("collection_protocol_id").alias("cpid")
     )
-    return look_up(requirements, events, "cpeid")
+    return _extended(requirements, events, "cpeid")
 
 
 def with_known_mark(rows: DataFrame, pointer: str, table: DataFrame, mark: str) -> DataFrame:
@@ -94,3 +94,12 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") ->
     """The rows in their own column order, followed by the other columns of the ``table`` row with their key."""
     keyed = table.withColumnRenamed(key, "_lookup_key")
     return rows.join(keyed, F.col(key) == F.col("_lookup_key"), how).drop("_lookup_key")
+
+
+def _extended(table: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``look_up`` for a result that is itself looked up in.
+
+    Spark estimates a join at the product of its sides, and so would never broadcast this one, unless it can see
+    that one side's key is unique. Dropping duplicates shows it that, on the shuffle that the join needs anyway.
+    """
+    return look_up(table, other.dropDuplicates([key]), key, how)

@@ -20,9 +20,10 @@ from revtrail.plans.comparisons import (
     compare_protocols,
     compare_within_protocols,
 )
-from revtrail.plans.lookups import Scope
+from revtrail.plans.lookups import Scope, look_up
 from revtrail.session import concurrently
 from revtrail.sources.tables import Tables
+from revtrail.sources.workspace import stage
 
 ID_COLUMNS = ("cp_id", "cpe_id", "sr_id")
 EVENT_COLUMNS = ("cp_id", "cp_short_title", "cpe_id", "collection_point_label")
@@ -157,10 +158,9 @@ def combined_report(levels: LevelComparisons) -> Report:
     labels = events.select("cpe_id", "collection_point_label").distinct()
     # Title and label are gathered per event first, so that the many requirement edits are joined only once.
     owners = requirements.select("cp_id", "cpe_id").distinct()
-    context = fill_missing(fill_missing(owners, labels, ["cpe_id"]), titles, ["cp_id"]).drop("cp_id")
-    return _stacked(
-        fill_missing(protocols, titles, ["cp_id"]), events, fill_missing(requirements, context, ["cpe_id"])
-    )
+    context = stage(fill_missing(fill_missing(owners, labels, ["cpe_id"]), titles, ["cp_id"]).drop("cp_id"))
+    requirements = look_up(requirements, context, "cpe_id", "left")
+    return _stacked(fill_missing(protocols, titles, ["cp_id"]), events, requirements)
 
 
 def _requirement_edits(requirements: Comparison, **context: str) -> DataFrame:

@@ -63,7 +63,8 @@ def stream_hourly_activity(
     counts = StoredTable(spark, f"{folder}/counts", _hourly_counts(seen.read(), revisions).schema, HOURLY_KEY)
 
     def per_hour(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(HOURLY_KEY).agg(*(F.sum(name).alias(name) for name in ("snapshot_count", *COUNTED_REVTYPES)))
+        sums = (F.sum(name).alias(name) for name in ("snapshot_count", *COUNTED_REVTYPES))
+        return rows.groupBy(HOURLY_KEY).agg(*sums)
 
     def apply(load: str, batch: DataFrame) -> None:
         new = append_unseen(seen, load, batch)

@@ -12,6 +12,8 @@ from revtrail.sources.tables import REQUIRED_COLUMNS
 
 INPUT_TABLES = (*REQUIRED_COLUMNS, "orders")
 
+csv.field_size_limit(10_000_000)
+
 
 def sample_folder(scale: str = "sf0.001") -> str:
     """The folder of sample extracts at a scale."""
@@ -34,7 +36,8 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
         database.register("actual", result.toArrow())
         database.execute(f"CREATE TABLE expected AS {sql}")
         actual, expected = (database.table(name) for name in ("actual", "expected"))
-        assert list(zip(actual.columns, map(str, actual.types))) == list(zip(expected.columns, map(str, expected.types)))
+        assert actual.columns == expected.columns
+        assert actual.types == expected.types
         shown = ", ".join(
             f"""printf('%.9e', "{name}")""" if str(kind) == "DOUBLE" else f'"{name}"'
             for name, kind in zip(actual.columns, actual.types)
