@@ -26,7 +26,9 @@ from revtrail.plans.comparisons import PROTOCOL_SKIP_TERMS
 from revtrail.plans.lookups import look_up, with_revision
 from revtrail.plans.trails import per_level, revision_trail, time_trail
 from revtrail.sources.tables import Source, open_tables
-from revtrail.sources.workspace import output_folder, stage, write_table
+from revtrail.sources.workspace import output_folder, output_writer, stage, write_table
+
+JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def any_table_changes(
@@ -105,8 +107,8 @@ def change_documents(spark: SparkSession, source: Source, output: str | None = N
     changes = F.array_compact(change_slots(edits, sorted(trail.fields)))
     documents = with_revision(edits.select("identifier", "rev", changes.alias("changes")), tables)
     documents = stage(documents.select("identifier", "rev", "user_id", "revtstmp", "changes"))
-    writer = documents.write.options(ignoreNullFields=False, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    writer.json(f"{output_folder(spark, output, 'change_documents')}/documents", mode="overwrite")
+    path = f"{output_folder(spark, output, 'change_documents')}/documents"
+    output_writer(documents, path).options(ignoreNullFields=False, timestampNTZFormat=JSON_TIME_FORMAT).json(path)
     return documents
 
 

@@ -14,6 +14,7 @@ from revtrail.plans import lookups
 from revtrail.plans.lookups import look_up, with_revision
 from revtrail.plans.trails import ENTITY_KEY, all_snapshots, per_level, revision_trail, time_trail
 from revtrail.sources.tables import Source, open_tables
+from revtrail.sources.workspace import stage
 
 CLOSED_STATUS = "Closed"
 
@@ -44,12 +45,8 @@ def changes_after_closure(spark: SparkSession, source: Source) -> DataFrame:
         snapshots = tables[level.audit_table].select(F.lit(level.name).alias("entity_type"), "identifier", "rev")
         return look_up(snapshots, join_summary(owners, ever_closed, ["cp_id"], "left_semi"), "identifier")
 
-    candidates = stack(
-        [
-            saves(EVENT, tables["protocol_events"], "collection_protocol_id"),
-            saves(REQUIREMENT, lookups.requirement_owners(tables), "cpid"),
-        ]
-    )
+    of_events = saves(EVENT, tables["protocol_events"], "collection_protocol_id")
+    candidates = stage(of_events.union(saves(REQUIREMENT, lookups.requirement_owners(tables), "cpid")))
     found = as_of_join(candidates, statuses, "cp_id", "rev", ENTITY_KEY, strictly_before=True).where("is_closed")
     return with_revision(found.select(*ENTITY_KEY, "rev", "cp_id", "protocol_rev"), tables)
 

@@ -129,12 +129,17 @@ def backdated_revisions(spark: SparkSession, source: Source) -> DataFrame:
     return backdated.where(time < latest).withColumn("seconds_behind", seconds_between(time, latest))
 
 
-def audit_hash_chain(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def audit_hash_chain(
+    spark: SparkSession, source: Source, output: str | None = None, earlier_seals: str | None = None
+) -> DataFrame:
     """Seal each event's trail with chained digests, so that altering or removing a snapshot later shows.
 
-    Each event's last link is written to a table of seals.
+    Each event's last link is written to a table of seals. Given the path of ``earlier_seals``, the job also writes
+    those of them that are no longer links of their chain to ``broken_seals``. New snapshots break no seal.
     """
     chain = hash_chain(open_tables(spark, source)["event_aud"], "identifier", BY_REVISION)
-    seals = latest_rows(chain, ["identifier"], ["link_no"])
-    write_table(seals, f"{output_folder(spark, output, 'audit_hash_chain')}/seals")
+    folder = output_folder(spark, output, "audit_hash_chain")
+    if earlier_seals:
+        write_table(spark.read.parquet(earlier_seals).join(chain, chain.columns, "left_anti"), f"{folder}/broken_seals")
+    write_table(latest_rows(chain, ["identifier"], ["link_no"]), f"{folder}/seals")
     return chain

@@ -134,7 +134,7 @@ def context_at_revision(spark: SparkSession, source: Source) -> DataFrame:
     live = tables["protocol_events"].select(
         F.col("identifier").alias("cpe_id"), F.col("collection_point_label").alias("label_now")
     )
-    with_event = stage(as_of_join(look_up(snapshots, live, "cpe_id", "left"), events, "cpe_id", "rev", ["identifier"]))
+    with_event = stage(look_up(as_of_join(snapshots, events, "cpe_id", "rev", ["identifier"]), live, "cpe_id", "left"))
     return as_of_join(with_event, protocols, "cp_id", "rev", ["identifier"]).select(
         "identifier", "rev", "cpe_id", "event_rev", "label_then", "label_now", "cp_id", "title_then"
     )

@@ -9,6 +9,7 @@ from revtrail.functions.columns import column, columns, matched_term
 from revtrail.functions.values import differs, empty_as_null
 from revtrail.model import EVENT, PROTOCOL, SNAPSHOT_KEY, Level, audited_fields
 from revtrail.operators.changes import has_changed, unpivot_slots
+from revtrail.operators.combine import without_copies
 from revtrail.operators.timeline import before, last_present
 from revtrail.plans import comparisons, histories, lookups
 from revtrail.plans.comparisons import CHANGES_KEPT, COMBINED_SKIP_TERMS
@@ -94,12 +95,12 @@ def misattributed_changes(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     audit, codes = tables["requirement_aud"], tables["coded_values"]
-    fields = audited_fields(audit)
     revisions = with_known_mark(lookups.revisions(tables), "user_id", tables["app_users"], "_has_author")
-    audit = with_known_mark(audit, "pathological_status_id", codes, "_has_status")
-    audit = with_known_mark(audit, "specimen_type_id", codes, "_has_type")
-    trail = time_trail(audit, revisions, fields)
-    snapshots = trail.snapshots.withColumn("kept", F.col("_has_author") & F.col("_has_status") & F.col("_has_type"))
+    trail = time_trail(audit, revisions)
+    fields = trail.fields
+    snapshots = with_known_mark(trail.snapshots, "pathological_status_id", codes, "_has_status")
+    snapshots = with_known_mark(snapshots, "specimen_type_id", codes, "_has_type")
+    snapshots = snapshots.withColumn("kept", F.col("_has_author") & F.col("_has_status") & F.col("_has_type"))
     kept, was_kept = F.col("kept"), before("kept")
     around_gaps = trail.timeline.with_previous(snapshots, [*fields, "kept"]).where(~kept | ~was_kept)
 
@@ -134,7 +135,7 @@ def dropped_audit_rows(spark: SparkSession, source: Source, output: str | None =
         checked, reasons = _with_lookups_checked(tables, level, audit)
         reason = F.coalesce(*(F.when(~F.col(mark).eqNullSafe(True), text) for mark, text in reasons.items()))
         dropped = checked.select(*columns(audit.columns), reason.alias("reason")).where(F.col("reason").isNotNull())
-        stored = write_table(dropped.dropDuplicates(SNAPSHOT_KEY), f"{folder}/{level.audit_table}")
+        stored = write_table(without_copies(dropped, SNAPSHOT_KEY), f"{folder}/{level.audit_table}")
         return stored.select("identifier", "rev", "reason")
 
     return per_level(tables, quarantine)

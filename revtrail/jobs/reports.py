@@ -169,8 +169,7 @@ def _publish(report: Report, compared: Mapping[str, Comparison], folder: str, si
         partial(_save_counts, comparisons.summary(compared, "entity_type"), f"{folder}/counts"),
     ]
     for level, comparison in compared.items():
-        rows, protocol = comparison.history_rows(), comparison.history.protocol_column
-        steps.append(partial(save_history, rows, protocol, f"{folder}/{level}_history"))
+        steps.append(partial(save_history, comparison.history, comparison.history_rows(), f"{folder}/{level}_history"))
     concurrently(report.edits.sparkSession, *steps)
     return report.rows()
 

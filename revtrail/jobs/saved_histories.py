@@ -113,9 +113,9 @@ def saved_history_report(
     files = stage(_checked_files(lines))
     is_ok = F.col("status") == "ok"
     headers = files.where(is_ok).select("file_id", "header", _reported_places(skip_terms).alias("places"))
-    records = look_up(lines.where(F.col("line_no") != 0), headers, "file_id")
-    timeline = Timeline.of(records, ["file_id"], ["line_no"], sized_by=lines)
-    compared = timeline.with_previous(records, ["fields"]).where(HAS_PREVIOUS)
+    records = lines.where(F.col("line_no") != 0)
+    successors = Timeline.of(records, ["file_id"], ["line_no"]).with_previous(records, ["fields"]).where(HAS_PREVIOUS)
+    compared = look_up(successors, headers, "file_id")
 
     def change_at(place: Column) -> Column:
         name, old, new = (F.get(fields, place) for fields in (F.col("header"), before("fields"), F.col("fields")))

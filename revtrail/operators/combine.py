@@ -20,6 +20,14 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per value of ``keys``, for rows that come from a join on a hot one of them.
+
+    Dropping duplicates by the keys themselves would reuse that join's partitioning, and so forbid splitting it.
+    """
+    return rows.withColumn("_key", F.struct(columns(keys))).dropDuplicates(["_key"]).drop("_key")
+
+
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each group's row with the greatest ``order``.
 

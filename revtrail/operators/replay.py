@@ -28,7 +28,7 @@ def replay_changes(log: DataFrame, keys: Sequence[str], order: Sequence[str], fi
     points = log.groupBy(columns([*keys, *order])).agg(entries.alias("_entries"))
     latest = {f"_entry_{index}": last_present(F.col("_entries")[name]) for index, name in enumerate(fields.names)}
     points = points.withColumn("changed_fields", F.size("_entries"))
-    states = Timeline.of(log, keys, order).with_running(points, latest, has_copies=False)
+    states = Timeline.of(points, keys, order, log.sample).with_running(points, latest, has_copies=False)
     values = [
         from_text(F.col(f"_entry_{index}.new_value"), field.dataType).alias(field.name)
         for index, field in enumerate(fields)

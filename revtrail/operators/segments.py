@@ -6,7 +6,7 @@ them. They decide only how the work is spread: any choice of cuts gives the same
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +31,9 @@ SAMPLES_PER_HOT_GROUP = 100
 SAMPLES_PER_SEGMENT = 16
 SAMPLE_SEED = 17
 
+# Draws rows given a fraction and a seed, like ``DataFrame.sample``.
+Sampler = Callable[[float, int], DataFrame]
+
 
 @dataclass(frozen=True, eq=False)
 class Segmentation:
@@ -61,15 +64,13 @@ class Segmentation:
         return rows.drop("_position")
 
 
-def plan_segments(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame
-) -> Segmentation | None:
-    """Choose segments for the hot groups of ``rows``, or return None if ``sized_by`` shows no such group."""
+def plan_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample: Sampler) -> Segmentation | None:
+    """Choose segments for the hot groups of ``rows``, or return None if ``sample`` shows no such group."""
     settings = rows.sparkSession.conf
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
     min_rows = int(settings.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
     group = F.xxhash64(F.lit(0), *columns(keys))
-    hot_groups = _hot_groups(sized_by.select(group.alias("group")), min_rows, partitions)
+    hot_groups = _hot_groups(sample, group, min_rows, partitions)
     if not hot_groups:
         return None
 
@@ -82,11 +83,12 @@ def plan_segments(
     return Segmentation(is_hot, position, _search_tree(cuts, positions.schema[0].dataType), has_mass_copies)
 
 
-def _hot_groups(groups: DataFrame, min_rows: int, partitions: int) -> dict[int, float]:
+def _hot_groups(sample: Sampler, group: Column, min_rows: int, partitions: int) -> dict[int, float]:
     """The estimated size of each group with at least ``min_rows`` rows and half an average partition."""
     fraction = min(1.0, SAMPLES_PER_HOT_GROUP / min_rows)
     largest = (
-        groups.sample(fraction, SAMPLE_SEED)
+        sample(fraction, SAMPLE_SEED)
+        .select(group.alias("group"))
         .rollup("group")
         .agg((F.count("*") / fraction).alias("size"))
         .where(F.col("size") >= min_rows)

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from revtrail.functions.columns import column, columns, require_columns
-from revtrail.operators.segments import SEGMENT, Segmentation, plan_segments
+from revtrail.operators.combine import without_copies
+from revtrail.operators.segments import SEGMENT, Sampler, Segmentation, plan_segments
 
 HAS_PREVIOUS = "_has_previous"
 HAS_NEXT = "_has_next"
@@ -97,7 +98,7 @@ class Timeline:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample: Sampler | None = None
     ) -> "Timeline":
         """Plan a timeline for ``rows``, which takes one pass over a sample of the key columns.
 
@@ -105,10 +106,10 @@ class Timeline:
             rows: The rows to order.
             keys: The grouping columns. Null is a group like any other; no keys make the table one group.
             order: The columns that order a group.
-            sized_by: A cheaper DataFrame with about as many rows per key, such as ``rows`` before its joins.
+            sample: A cheaper way than ``rows.sample`` to draw the keys, such as sampling before the joins.
         """
         require_columns(rows, [*keys, *order])
-        segments = plan_segments(rows, keys, order, rows if sized_by is None else sized_by)
+        segments = plan_segments(rows, keys, order, sample or rows.sample)
         return cls(tuple(keys), tuple(order), segments)
 
     def within(self, *keys: str) -> "Timeline":
@@ -125,7 +126,7 @@ class Timeline:
         self, rows: DataFrame, previous: Sequence[str] = (), following: Sequence[str] = ()
     ) -> DataFrame:
         """Like ``with_previous``, and also with ``HAS_NEXT`` and ``after(name)`` for each of ``following``."""
-        rows = self._without_copies(self._with_adjacent_rows(rows, {_LEADING: previous, _TRAILING: following}))
+        rows = self._first_of_copies(self._with_adjacent_rows(rows, {_LEADING: previous, _TRAILING: following}))
         window = self._window()
         ahead = {_after_name(name): F.lead(column(name)).over(window) for name in following}
         ahead[HAS_NEXT] = F.lead(F.lit(True), 1, False).over(window)
@@ -142,7 +143,7 @@ class Timeline:
         if self.segments:
             rows = self._segmented(rows, [self._carried_values(rows, aggregates, has_copies)])
         if has_copies:
-            rows = self._without_copies(rows)
+            rows = self._first_of_copies(rows)
         so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         results = {name: aggregate.in_order(column(name)).over(so_far) for name, aggregate in aggregates.items()}
         return self._own_rows(rows.withColumns(results))
@@ -167,7 +168,7 @@ class Timeline:
             is_copy &= value.eqNullSafe(F.lag(value).over(window))
         return is_copy
 
-    def _without_copies(self, rows: DataFrame) -> DataFrame:
+    def _first_of_copies(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_IS_COPY, self._is_copy()).where(~F.col(_IS_COPY)).drop(_IS_COPY)
 
     def _with_adjacent_rows(self, rows: DataFrame, names_by_edge: Mapping[int, Sequence[str]]) -> DataFrame:
@@ -188,7 +189,7 @@ class Timeline:
     def _carried_values(self, rows: DataFrame, aggregates: Mapping[str, Running], has_copies: bool) -> DataFrame:
         """For each segment, the aggregates over all earlier segments of its group."""
         if has_copies:
-            rows = rows.where(self.segments.is_hot).dropDuplicates([*self.keys, *self.order])
+            rows = without_copies(rows.where(self.segments.is_hot), [*self.keys, *self.order])
         earlier = self._across_segments().rowsBetween(Window.unboundedPreceding, -1)
         totals, carried = [], []
         for name, aggregate in aggregates.items():
@@ -209,11 +210,12 @@ class Timeline:
     def _segmented(self, rows: DataFrame, stand_ins: Sequence[DataFrame]) -> DataFrame:
         if self.segments.has_mass_copies:
             # No cut can part rows of one position, so they are merged on the map side first.
-            rows = rows.dropDuplicates([*self.keys, *self.order])
+            rows = without_copies(rows, [*self.keys, *self.order])
         rows = self.segments.assign(rows).withColumn(_EDGE, F.lit(_OWN))
         for lent in stand_ins:
             rows = rows.unionByName(lent, allowMissingColumns=True)
-        return rows
+        # Rows that are already partitioned by the keys alone would satisfy the window and stay in one task.
+        return rows.repartition(*columns(self.keys), SEGMENT)
 
     def _own_rows(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col(_EDGE) == _OWN).drop(SEGMENT, _EDGE) if self.segments else rows

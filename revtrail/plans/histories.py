@@ -39,18 +39,28 @@ class History:
     Attributes:
         rows: The joined snapshots. Copies are still among them; putting the rows in order removes those.
         labels: The history's columns in order, each with the name that reports give it.
-        owned: The snapshots with only their owners joined, which is enough to tell the size of each group.
-        protocol_column: The column that holds the protocol's id.
+        snapshots: The audit rows before any join.
+        owners: What each entity belongs to, by ``identifier``. Protocols belong to nothing.
     """
 
     rows: DataFrame
     labels: dict[str, str]
-    owned: DataFrame
-    protocol_column: str
+    snapshots: DataFrame
+    owners: DataFrame | None = None
+
+    @property
+    def protocol_column(self) -> str:
+        """The column that holds the protocol's id."""
+        return "identifier" if self.owners is None else "cpid"
+
+    @property
+    def csv_headers(self) -> dict[str, str]:
+        """The columns' labels, except that an audit column keeps an ``aud_`` that tells it from an added one."""
+        return {name: name.upper() if name.startswith("aud_") else label for name, label in self.labels.items()}
 
     def where(self, condition: Column) -> "History":
         """The part of the history whose owners meet a condition."""
-        return replace(self, rows=self.rows.where(condition), owned=self.owned.where(condition))
+        return replace(self, rows=self.rows.where(condition), owners=self.owners.where(condition))
 
     def without(self, name: str) -> "History":
         """The history with one column fewer."""
@@ -58,8 +68,12 @@ class History:
 
     def timeline(self, group: str) -> Timeline:
         """The order of the rows within each value of ``group``: by time, revision and entity."""
-        order = [name for name in HISTORY_ORDER if name != group]
-        return Timeline.of(self.rows, [group], order, sized_by=self.owned)
+
+        def sample(fraction: float, seed: int) -> DataFrame:
+            drawn = self.snapshots.sample(fraction, seed)
+            return drawn if group == "identifier" else look_up(drawn, self.owners, "identifier")
+
+        return Timeline.of(self.rows, [group], [name for name in HISTORY_ORDER if name != group], sample)
 
     def laid_out(self) -> DataFrame:
         """The rows with just the history's columns, in order."""
@@ -74,18 +88,20 @@ def protocol_history(tables: Tables, protocols: Scope = None, lookup_join: str =
     """Protocol snapshots with author, time and principal investigator. The protocol need not be live."""
     require_columns(tables["protocol_aud"], ["principal_investigator_id"], "protocol_aud")
     audit, labels = _laid_out(tables["protocol_aud"], *PROTOCOL_CONTEXT)
-    owned = audit if protocols is None else stage(in_scope(audit, "identifier", protocols))
-    rows = _with_author(owned, tables, lookup_join, is_scoped=protocols is not None)
-    return History(with_investigator(rows, tables, lookup_join), labels, owned, "identifier")
+    if protocols is not None:
+        audit, tables = _narrowed(in_scope(audit, "identifier", protocols), tables)
+    return History(with_investigator(_with_author(audit, tables, lookup_join), tables, lookup_join), labels, audit)
 
 
 def event_history(tables: Tables, protocols: Scope = None, lookup_join: str = "inner") -> History:
     """Event snapshots with author, time, and the event's current label and protocol."""
     audit, labels = _laid_out(tables["event_aud"], *EVENT_CONTEXT)
-    is_scoped = protocols is not None
-    owned = _with_owners(audit, in_scope(lookups.event_owners(tables), "cpid", protocols), is_scoped)
-    rows = _with_author(owned, tables, lookup_join, is_scoped).withColumn("cpe_id", F.col("identifier"))
-    return History(rows, labels, owned, "cpid")
+    owners = lookups.event_owners(tables)
+    if protocols is not None:
+        owners = stage(in_scope(owners, "cpid", protocols))
+        audit, tables = _narrowed(look_up(audit, owners, "identifier", "left_semi"), tables)
+    rows = _with_author(look_up(audit, owners, "identifier"), tables, lookup_join)
+    return History(rows.withColumn("cpe_id", F.col("identifier")), labels, audit, owners)
 
 
 def requirement_history(
@@ -97,11 +113,12 @@ def requirement_history(
     """
     require_columns(tables["requirement_aud"], ["pathological_status_id", "specimen_type_id"], "requirement_aud")
     audit, labels = _laid_out(tables["requirement_aud"], *REQUIREMENT_CONTEXT)
-    is_scoped = protocols is not None or parents is not None
-    owners = in_scope(in_scope(lookups.requirement_owners(tables), "cpid", protocols), "live_parent_id", parents)
-    owned = _with_owners(audit, owners, is_scoped)
-    rows = _with_author(owned, tables, lookup_join, is_scoped)
-    return History(with_decoded_values(rows, tables, lookup_join), labels, owned, "cpid")
+    owners = lookups.requirement_owners(tables)
+    if protocols is not None or parents is not None:
+        owners = stage(in_scope(in_scope(owners, "cpid", protocols), "live_parent_id", parents))
+        audit, tables = _narrowed(look_up(audit, owners, "identifier", "left_semi"), tables)
+    rows = _with_author(look_up(audit, owners, "identifier"), tables, lookup_join)
+    return History(with_decoded_values(rows, tables, lookup_join), labels, audit, owners)
 
 
 def with_investigator(snapshots: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
@@ -129,16 +146,17 @@ def _laid_out(audit: DataFrame, leading: Sequence[str], trailing: Sequence[str])
     return audit.toDF(*names), labels
 
 
-def _with_owners(audit: DataFrame, owners: DataFrame, is_scoped: bool) -> DataFrame:
-    """Staging a scope tells Spark its size, so a small one filters the large tables without shuffling them."""
-    if is_scoped:
-        return stage(look_up(audit, stage(owners), "identifier"))
-    return look_up(audit, owners, "identifier")
+def _narrowed(snapshots: DataFrame, tables: Tables) -> tuple[DataFrame, Tables]:
+    """A scope's snapshots, staged, and the tables with only their revisions.
+
+    Staging tells Spark a scope's real size, so a small one filters the large tables without shuffling them.
+    """
+    snapshots = stage(snapshots)
+    revisions = look_up(tables["revisions"], snapshots.select("rev").distinct(), "rev", "left_semi")
+    return snapshots, tables.replacing(revisions=revisions)
 
 
-def _with_author(snapshots: DataFrame, tables: Tables, how: str, is_scoped: bool) -> DataFrame:
+def _with_author(snapshots: DataFrame, tables: Tables, how: str) -> DataFrame:
     if how not in LOOKUP_JOINS:
         raise ValueError(f"lookup_join must be one of {LOOKUP_JOINS}, not {how!r}")
-    if is_scoped:
-        tables = tables.replacing(revisions=in_scope(tables["revisions"], "rev", snapshots.select("rev").distinct()))
     return look_up(snapshots, lookups.authored_revisions(tables, how), "rev")

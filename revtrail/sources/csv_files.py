@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from revtrail.functions.columns import column, columns
 from revtrail.functions.csv_text import is_decimal, to_long, to_time
 from revtrail.functions.values import as_text, from_text
+from revtrail.sources.workspace import output_writer
 
 # A file with quoted line breaks cannot be split between readers, so files are kept to a moderate length.
 RECORDS_PER_FILE = 2_000_000
@@ -43,8 +44,8 @@ def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
         if not isinstance(field.dataType, _PLAIN_TYPES)
     }
     text = rows.withColumns(shown)
-    writer = text.coalesce(1).write if single_file else text.write.option("maxRecordsPerFile", RECORDS_PER_FILE)
-    writer.options(**_DIALECT).csv(path, mode="overwrite", emptyValue="")
+    writer = output_writer(text.coalesce(1) if single_file else text, path)
+    writer.options(**_DIALECT, maxRecordsPerFile=0 if single_file else RECORDS_PER_FILE).csv(path, emptyValue="")
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

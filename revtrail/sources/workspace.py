@@ -4,7 +4,7 @@ import logging
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -33,10 +33,25 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     return folder
 
 
+def output_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer for ``path`` that replaces this library's earlier output there, and refuses to replace anything else.
+
+    A marker beside the folder records that the folder is such output. It is made first, so a run that stops
+    midway can be repeated.
+    """
+    file_system, folder = _locate(rows.sparkSession, path)
+    marker = f"{folder.getParent().toString()}/_{folder.getName()}.revtrail"
+    if not file_system.exists(_locate(rows.sparkSession, marker)[1]):
+        if file_system.exists(folder):
+            raise FileExistsError(f"{path} exists and is not output of an earlier run, so it is not replaced.")
+        create_marker(rows.sparkSession, marker)
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write rows as the Parquet table at ``path`` and return that table."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    output_writer(rows, path).parquet(path, partitionBy=partition_by)
+    return _read_like(rows, path)
 
 
 def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -45,7 +60,7 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Later steps read only the columns they
     need, and Spark plans their joins knowing the table's real size.
     """
-    return write_table(rows, _new_staging_path(rows.sparkSession), partition_by)
+    return _read_like(rows, _write_staged(rows, partition_by))
 
 
 class StagedParts:
@@ -57,13 +72,13 @@ class StagedParts:
 
     def add(self, rows: DataFrame) -> DataFrame:
         """Stage rows as a further part and return that part."""
-        self._paths.append(_new_staging_path(rows.sparkSession))
-        self._latest = write_table(rows, self._paths[-1])
+        self._paths.append(_write_staged(rows))
+        self._latest = _read_like(rows, self._paths[-1])
         return self._latest
 
     def read(self) -> DataFrame:
         """All parts so far. There must be at least one."""
-        return self._latest.sparkSession.read.schema(self._latest.schema).parquet(*self._paths)
+        return _read_like(self._latest, *self._paths)
 
 
 def release_staged(spark: SparkSession) -> None:
@@ -90,8 +105,14 @@ def _staging_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/{_RUN_FOLDER}/staged"
 
 
-def _new_staging_path(spark: SparkSession) -> str:
-    return f"{_staging_folder(spark)}/{uuid.uuid4().hex}"
+def _write_staged(rows: DataFrame, partition_by: str | None = None) -> str:
+    path = f"{_staging_folder(rows.sparkSession)}/{uuid.uuid4().hex}"
+    rows.write.parquet(path, partitionBy=partition_by)
+    return path
+
+
+def _read_like(rows: DataFrame, *paths: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(*paths)
 
 
 def _locate(spark: SparkSession, location: str):

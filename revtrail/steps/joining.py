@@ -77,7 +77,7 @@ def order_history(spark: SparkSession, source: Source) -> DataFrame:
     """Number the distinct rows of the whole requirement history by time, revision and requirement."""
     history = histories.requirement_history(open_tables(spark, source))
     rows = history.rows.select(*HISTORY_ORDER)
-    timeline = Timeline.of(rows, [], HISTORY_ORDER, sized_by=history.owned)
+    timeline = Timeline.of(rows, [], HISTORY_ORDER, history.snapshots.sample)
     return timeline.with_running(rows, {"row_no": running_count()})
 
 

@@ -12,7 +12,7 @@ from revtrail.plans.incremental import ChangeLog, append_unseen, within_revision
 from revtrail.plans.lookups import look_up
 from revtrail.sources.stored_table import StoredTable
 from revtrail.sources.tables import Tables, open_tables
-from revtrail.sources.workspace import output_folder
+from revtrail.sources.workspace import output_folder, stage
 from revtrail.streaming.feeds import read_feed, run_until_caught_up
 
 
@@ -66,7 +66,7 @@ def stream_event_history(
         revisions.append(load, batch.where(~is_snapshot))
         waiting = held.read(before=load).union(batch.where(is_snapshot).select(held.schema.names))
         arrived = within_revisions_of(revisions.read(), waiting)
-        append_unseen(history, load, _history_rows(tables, waiting, arrived))
+        append_unseen(history, load, stage(_history_rows(tables, waiting, arrived)))
         held.overwrite(load, look_up(waiting, arrived, "rev", "left_anti"))
 
     run_until_caught_up(stack([snapshot_feed, revision_feed]), folder, apply)

@@ -2,6 +2,7 @@
 
 from hashlib import sha256
 
+from revtrail.jobs.integrity import audit_hash_chain
 from revtrail.operators.hash_chain import hash_chain
 from revtrail.sources.tables import open_tables
 from revtrail.specifications import specification
@@ -28,3 +29,15 @@ def test_altering_a_row_alters_its_digest_and_all_later_ones_of_its_group(spark)
 def test_a_long_chain_continues_from_pass_to_pass(strained_spark, odd_folder):
     chain = hash_chain(open_tables(strained_spark, odd_folder)["event_aud"], "identifier", ["rev"], links_per_pass=40)
     assert_matches_sql(chain, odd_folder, specification("audit_hash_chain"))
+
+
+def test_altered_and_removed_snapshots_break_a_seal_and_new_ones_do_not(spark, tmp_path):
+    def seal(rows, **options):
+        audit = spark.createDataFrame(rows, "identifier int, rev int, label string")
+        audit_hash_chain(spark, {"event_aud": audit}, tmp_path, **options)
+
+    seal([(event, rev, "same") for event in (1, 2, 3, 4) for rev in (1, 2)])
+    later = [(1, 1, "same"), (1, 2, "same"), (1, 3, "new"), (2, 1, "altered"), (2, 2, "same"), (3, 2, "same")]
+    seal(later, earlier_seals=str(tmp_path / "audit_hash_chain/seals"))
+    broken = spark.read.parquet(str(tmp_path / "audit_hash_chain/broken_seals"))
+    assert sorted(bag(broken, "identifier")) == [(2,), (3,), (4,)]

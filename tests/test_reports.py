@@ -70,7 +70,7 @@ def records(text):
 def test_protocol_report_file(spark, traced_folder, tmp_path):
     reports.protocol_report(spark, traced_folder, tmp_path, single_file=True)
     assert csv_files(tmp_path / "protocol_report/report") == [records(PROTOCOL_REPORT)]
-    assert [row["rev"] for row in csv_records(tmp_path / "protocol_report/protocol_history")] == ["1", "3", "8"]
+    assert [row["REV"] for row in csv_records(tmp_path / "protocol_report/protocol_history")] == ["1", "3", "8"]
 
 
 def test_event_report_file(spark, traced_folder, tmp_path):

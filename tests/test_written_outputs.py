@@ -3,6 +3,8 @@
 import json
 from collections import Counter
 
+import pytest
+
 from revtrail.jobs import change_logs, integrity, maintenance, point_in_time, report_quality, saved_histories
 from revtrail.model import LEVELS
 from revtrail.sources.tables import open_tables
@@ -25,6 +27,15 @@ def test_other_files_in_the_output_folder_are_left_alone(spark, traced_folder, t
     assert note.read_text() == "kept"
 
 
+def test_a_folder_that_no_run_wrote_is_never_replaced(spark, traced_folder, tmp_path):
+    note = tmp_path / "full_change_log" / "log" / "note.txt"
+    note.parent.mkdir(parents=True)
+    note.write_text("kept")
+    with pytest.raises(FileExistsError, match="full_change_log/log"):
+        change_logs.full_change_log(spark, traced_folder, tmp_path)
+    assert note.read_text() == "kept"
+
+
 def test_change_documents_are_json_lines(spark, traced_folder, tmp_path):
     change_logs.change_documents(spark, traced_folder, tmp_path)
     files = (tmp_path / "change_documents/documents").glob("*.json")
