@@ -1,17 +1,23 @@
 """Finding, checking and choosing columns by name."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 
 class MissingColumnError(ValueError):
     """An input lacks a column that the job cannot do without."""
 
 
+@lru_cache(maxsize=4_096)
 def column(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
+    """The column with exactly this name, even if the name holds dots or backticks.
+
+    Columns are immutable and belong to no session. Reusing them saves many calls into the JVM on wide tables.
+    """
     return F.col("`" + name.replace("`", "``") + "`")
 
 
@@ -33,6 +39,12 @@ def require_columns(rows: DataFrame, names: Iterable[str], table: str = "the inp
         )
 
 
+def type_of(rows: DataFrame, name: str) -> DataType:
+    """The type of a column that must be there, in any letter case."""
+    require_columns(rows, [name])
+    return next(field.dataType for field in rows.schema if field.name.lower() == name.lower())
+
+
 def resolve_columns(rows: DataFrame, spellings: Mapping[str, Sequence[str]], table: str = "the input") -> DataFrame:
     """Give columns their standard names. For each, the first spelling present wins, in any letter case."""
     stored = {name.lower(): name for name in rows.columns}

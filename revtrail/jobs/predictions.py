@@ -15,8 +15,9 @@ from revtrail.model import BY_REVISION, BY_TIME, is_deletion
 from revtrail.operators.combine import latest_rows, stack
 from revtrail.operators.scoring import area_under_roc, share_where
 from revtrail.plans.lookups import look_up, timed_revisions, with_known_mark
+from revtrail.sources.csv_files import write_csv
 from revtrail.sources.tables import Source, open_tables
-from revtrail.sources.workspace import stage
+from revtrail.sources.workspace import output_folder, stage
 
 # Requirements whose id is divisible by this are kept out of training, to measure the model on.
 HOLDOUT_MODULUS = 5
@@ -32,11 +33,11 @@ FORECAST_HALF_LIFE_DAYS = 56
 log = logging.getLogger(__name__)
 
 
-def specimen_type_suggestions(spark: SparkSession, source: Source) -> DataFrame:
+def specimen_type_suggestions(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Suggest a specimen type for requirements whose code is missing or unknown, which hides them from reports.
 
     Naive Bayes learns it in one pass from the label's words, the storage type and the quantity's magnitude. The
-    held-out requirements are returned too, and the accuracy on them is logged.
+    held-out requirements are returned too, and the accuracy on them is logged and saved.
     """
     tables = open_tables(spark, source)
     snapshots = tables["requirement_aud"].select(
@@ -58,18 +59,23 @@ def specimen_type_suggestions(spark: SparkSession, source: Source) -> DataFrame:
         suggestions.select("identifier", "row_kind", "recorded_type_id", "suggested_type_id", "confidence")
     )
     holdout = suggestions.where(F.col("row_kind") == "holdout")
-    log.info("holdout accuracy: %s", share_where(holdout, F.col("suggested_type_id") == F.col("recorded_type_id")))
+    accuracy = share_where(holdout, F.col("suggested_type_id").eqNullSafe(F.col("recorded_type_id")))
+    _report_quality(spark, output_folder(spark, output, "specimen_type_suggestions"), "holdout_accuracy", accuracy)
     return suggestions
 
 
 def re_edit_risk(
-    spark: SparkSession, source: Source, cutoff: Moment = "2024-07-01", horizon_days: int = 180
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    cutoff: Moment = "2024-07-01",
+    horizon_days: int = 180,
 ) -> DataFrame:
     """Predict which requirements will be saved again within the horizon, and so are still unsettled.
 
     A logistic regression learns from the horizon that ends at the cutoff: how requirements looked at its start,
     and whether they were saved during it. What happened after the cutoff only fills ``saved_again`` and the
-    logged area under the ROC curve.
+    area under the ROC curve, which is logged and saved.
     """
     tables = open_tables(spark, source)
     now, horizon = as_datetime(cutoff), timedelta(days=horizon_days)
@@ -83,8 +89,10 @@ def re_edit_risk(
     scored = _with_risk(
         training=outlooks.where("past.existed").select("past.*"),
         rows=outlooks.where("now.existed").select("identifier", "now.*"),
-    ).select("identifier", "past_snapshots", "saved_again", "risk")
-    log.info("area under the ROC curve: %s", area_under_roc(scored, "risk", "saved_again"))
+    )
+    scored = stage(scored.select("identifier", "past_snapshots", "saved_again", "risk"))
+    area = area_under_roc(scored, "risk", "saved_again")
+    _report_quality(spark, output_folder(spark, output, "re_edit_risk"), "area_under_roc", area)
     return scored
 
 
@@ -119,6 +127,11 @@ def revision_volume_forecast(
     )
 
 
+def _report_quality(spark: SparkSession, folder: str, measure: str, value: float | None) -> None:
+    log.info("%s: %s", measure, value)
+    write_csv(spark.range(1).select(F.lit(value).cast("double").alias(measure)), f"{folder}/quality", single_file=True)
+
+
 def _type_clues() -> Column:
     """The label's words, the storage type and the quantity's magnitude in half powers of two, as tokens."""
     words = F.regexp_extract_all(F.lower(F.coalesce("spec_req_label", F.lit(""))), F.lit(r"\p{L}+"), 0)

@@ -18,7 +18,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revtrail.jobs.extracts import save_history
 from revtrail.model import LEVELS
 from revtrail.plans import comparisons, histories, reports
 from revtrail.plans.comparisons import BY_ENTITY, BY_SEQUENCE, Comparison
@@ -163,13 +162,18 @@ def save_report(report: Report, path: str, single_file: bool = False) -> None:
     write_csv(report.sorted_rows().withColumnsRenamed(CSV_HEADERS), path, single_file)
 
 
+def save_history(compared: Comparison, path: str) -> None:
+    """Write the history behind a report as CSV, under the names that the report gives its columns."""
+    write_csv(compared.sorted_history().withColumnsRenamed(compared.history.csv_headers), path)
+
+
 def _publish(report: Report, compared: Mapping[str, Comparison], folder: str, single_file: bool) -> DataFrame:
     steps = [
         partial(save_report, report, f"{folder}/report", single_file),
         partial(_save_counts, comparisons.summary(compared, "entity_type"), f"{folder}/counts"),
     ]
     for level, comparison in compared.items():
-        steps.append(partial(save_history, comparison.history, comparison.history_rows(), f"{folder}/{level}_history"))
+        steps.append(partial(save_history, comparison, f"{folder}/{level}_history"))
     concurrently(report.edits.sparkSession, *steps)
     return report.rows()
 

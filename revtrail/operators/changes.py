@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revtrail.functions.columns import column, columns, resolve_columns
+from revtrail.functions.columns import column, columns, resolve_columns, type_of
 from revtrail.functions.values import Renderer, as_text, count_true, differs, missing_as_null, pick_text
 from revtrail.operators.timeline import HAS_PREVIOUS, Timeline, before
 
@@ -32,8 +32,7 @@ def as_fields(fields: Iterable[str | Field]) -> list[Field]:
 
 def normalize_missing(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """The rows with empty text and NaN turned into null in the named columns."""
-    schema = rows.schema
-    return rows.withColumns({name: missing_as_null(column(name), schema[name].dataType) for name in names})
+    return rows.withColumns({name: missing_as_null(column(name), type_of(rows, name)) for name in names})
 
 
 def has_changed(name: str) -> Column:
@@ -53,7 +52,7 @@ def change_slots(compared: DataFrame, fields: Iterable[str | Field]) -> Column:
     """
     slots = []
     for field in as_fields(fields):
-        old, new, data_type = before(field.name), column(field.name), compared.schema[field.name].dataType
+        old, new, data_type = before(field.name), column(field.name), type_of(compared, field.name)
         change = F.struct(F.lit(field.label), field.render(old, data_type), field.render(new, data_type))
         slots.append(F.when(differs(old, new), change.cast(_CHANGE_TYPE)))
     return _slot_array(slots)
@@ -63,7 +62,7 @@ def value_slots(rows: DataFrame, fields: Iterable[str | Field]) -> Column:
     """Like ``change_slots`` for a row that appeared from nothing: a slot is filled if the field has a value."""
     slots = []
     for field in as_fields(fields):
-        value, data_type = column(field.name), rows.schema[field.name].dataType
+        value, data_type = column(field.name), type_of(rows, field.name)
         change = F.struct(F.lit(field.label), F.lit(None), field.render(value, data_type))
         slots.append(F.when(missing_as_null(value, data_type).isNotNull(), change.cast(_CHANGE_TYPE)))
     return _slot_array(slots)
@@ -86,7 +85,7 @@ def changed_fields(compared: DataFrame, fields: Iterable[str | Field], keep: Seq
     """
     places, labels, olds, news = [], [], [], []
     for place, field in enumerate(as_fields(fields)):
-        old, new, data_type = before(field.name), column(field.name), compared.schema[field.name].dataType
+        old, new, data_type = before(field.name), column(field.name), type_of(compared, field.name)
         places.append(F.when(differs(old, new), place))
         labels.append(F.lit(field.label))
         olds.append(field.render(old, data_type))

@@ -11,7 +11,7 @@ from revtrail.functions.values import as_flag_text, as_text, count_true
 from revtrail.operators.changes import Field, change_slots, count_changed, normalize_missing, value_slots
 from revtrail.operators.combine import stack
 from revtrail.operators.timeline import HAS_NEXT, HAS_PREVIOUS, before
-from revtrail.plans.histories import History
+from revtrail.plans.histories import History, sorted_by_time
 from revtrail.sources.workspace import stage
 
 # A report leaves out every column whose name contains one of its terms, ignoring case.
@@ -32,7 +32,7 @@ CHANGES = "_changes"
 CHANGES_KEPT = "_changes_kept"
 
 _IS_NEW = "_is_new"
-_FOUND = "_changes_found"
+_SKIPPED = "_changes_skipped"
 
 
 @dataclass(frozen=True)
@@ -42,12 +42,14 @@ class Comparison:
     Attributes:
         rows: The history's columns with empty text as null, and the previous values of the reported ones.
         history: The history that was compared.
+        group: The column within whose values rows were compared.
         fields: The reported columns.
         with_creations: Whether an entity with a single row is reported with all its values.
     """
 
     rows: DataFrame
     history: History
+    group: str
     fields: Sequence[Field]
     with_creations: bool
 
@@ -55,9 +57,9 @@ class Comparison:
         """This comparison computed once, after which history, report and counts each take a plain scan."""
         return replace(self, rows=stage(self.rows))
 
-    def history_rows(self) -> DataFrame:
-        """The distinct rows of the history."""
-        return self.rows.select(columns(self.history.labels))
+    def sorted_history(self) -> DataFrame:
+        """The distinct rows of the history in the order in which they were compared."""
+        return sorted_by_time(self.rows, self.group).select(columns(self.history.labels))
 
     def successors(self) -> DataFrame:
         """The rows that have a row before them, each giving ``CHANGES_KEPT`` report rows."""
@@ -81,7 +83,7 @@ class Comparison:
         values = count_true(column(field.name).isNotNull() for field in without_system_fields(self.fields))
         return self.rows.agg(
             F.count("*").alias("history_rows"),
-            _total(F.col(_FOUND), HAS_PREVIOUS).alias("changes_found"),
+            _total(F.col(CHANGES_KEPT) + F.col(_SKIPPED), HAS_PREVIOUS).alias("changes_found"),
             _total(F.col(CHANGES_KEPT), HAS_PREVIOUS).alias("changes_kept"),
             _total(values if self.with_creations else F.lit(0), _IS_NEW).alias("creation_rows"),
         )
@@ -106,9 +108,9 @@ def compare_history(
     names = list(history.labels)
     flags = history.labels.values() if recode_flags is True else recode_flags or ()
     recoded = {label.lower() for label in flags}
+    reported = without_terms(history.labels, skip_terms)
     fields = [
-        Field(name, label, as_flag_text if label.lower() in recoded else as_text)
-        for name, label in without_terms(history.labels, skip_terms).items()
+        Field(name, label, as_flag_text if label.lower() in recoded else as_text) for name, label in reported.items()
     ]
     timeline, rows = history.timeline(group), normalize_missing(history.rows, names)
     if with_creations:
@@ -116,14 +118,14 @@ def compare_history(
     else:
         rows, is_new = timeline.with_previous(rows, names), F.lit(False)
     rows = rows.select(
-        *columns(names),
+        *columns(dict.fromkeys([*names, group])),
         *(before(field.name) for field in fields),
         HAS_PREVIOUS,
         is_new.alias(_IS_NEW),
-        count_changed(names).alias(_FOUND),
-        count_changed(field.name for field in fields).alias(CHANGES_KEPT),
+        count_changed(reported).alias(CHANGES_KEPT),
+        count_changed(name for name in names if name not in reported).alias(_SKIPPED),
     )
-    return Comparison(rows, history, fields, with_creations)
+    return Comparison(rows, history, group, fields, with_creations)
 
 
 def compare_protocols(

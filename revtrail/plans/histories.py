@@ -99,7 +99,7 @@ def event_history(tables: Tables, protocols: Scope = None, lookup_join: str = "i
     owners = lookups.event_owners(tables)
     if protocols is not None:
         owners = stage(in_scope(owners, "cpid", protocols))
-        audit, tables = _narrowed(look_up(audit, owners, "identifier", "left_semi"), tables)
+        audit, tables = _narrowed(in_scope(audit, "identifier", owners.select("identifier")), tables)
     rows = _with_author(look_up(audit, owners, "identifier"), tables, lookup_join)
     return History(rows.withColumn("cpe_id", F.col("identifier")), labels, audit, owners)
 
@@ -116,11 +116,16 @@ def requirement_history(
     owners = lookups.requirement_owners(tables)
     if protocols is not None or parents is not None:
         owners = stage(in_scope(in_scope(owners, "cpid", protocols), "live_parent_id", parents))
-        audit, tables = _narrowed(look_up(audit, owners, "identifier", "left_semi"), tables)
+        audit, tables = _narrowed(in_scope(audit, "identifier", owners.select("identifier")), tables)
     rows = _with_author(look_up(audit, owners, "identifier"), tables, lookup_join)
     return History(with_decoded_values(rows, tables, lookup_join), labels, audit, owners)
 
 
+def sorted_by_time(rows: DataFrame, group: str) -> DataFrame:
+    """History rows group by group, each in time order with missing times last."""
+    return rows.orderBy([F.asc_nulls_last(name) for name in dict.fromkeys([group, *HISTORY_ORDER])])
+
+
 def with_investigator(snapshots: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
     """Protocol snapshots with the name of their ``principal_investigator``."""
     names = lookups.user_names(tables, "principal_investigator_id", "principal_investigator")
@@ -152,8 +157,7 @@ def _narrowed(snapshots: DataFrame, tables: Tables) -> tuple[DataFrame, Tables]:
     Staging tells Spark a scope's real size, so a small one filters the large tables without shuffling them.
     """
     snapshots = stage(snapshots)
-    revisions = look_up(tables["revisions"], snapshots.select("rev").distinct(), "rev", "left_semi")
-    return snapshots, tables.replacing(revisions=revisions)
+    return snapshots, tables.replacing(revisions=in_scope(tables["revisions"], "rev", snapshots.select("rev")))
 
 
 def _with_author(snapshots: DataFrame, tables: Tables, how: str) -> DataFrame:

@@ -13,7 +13,7 @@ from revtrail.operators.scoring import area_under_roc
 from revtrail.sources.tables import open_tables
 from revtrail.specifications import has_specification
 from tests.made_up_tables import SCHEMAS, named, write_tables
-from tests.support import assert_matches_sql, bag, connect, sample_folder
+from tests.support import assert_matches_sql, bag, connect, csv_records, sample_folder
 
 CURRENT_TYPES = """
     SELECT identifier, specimen_type_id AS recorded_type_id,
@@ -83,14 +83,16 @@ def test_no_rows_give_nothing_but_a_forecast_of_zero(spark, tmp_path, name):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_type_suggestions_beat_the_commonest_type(spark, scale):
+def test_type_suggestions_beat_the_commonest_type(spark, tmp_path, scale):
     folder = sample_folder(scale)
     with connect(folder) as database:
         sql = f"SELECT mode(recorded_type_id) FROM ({CURRENT_TYPES}) WHERE row_kind = 'training'"
         [(commonest,)] = database.sql(sql).fetchall()
-    holdout = predictions.specimen_type_suggestions(spark, folder).where("row_kind = 'holdout'").toPandas()
+    holdout = predictions.specimen_type_suggestions(spark, folder, tmp_path).where("row_kind = 'holdout'").toPandas()
     errors = (holdout.suggested_type_id != holdout.recorded_type_id).mean()
     assert errors <= 0.8 * (holdout.recorded_type_id != commonest).mean()
+    [quality] = csv_records(tmp_path / "specimen_type_suggestions/quality")
+    assert float(quality["holdout_accuracy"]) == pytest.approx(1 - errors)
 
 
 def test_held_out_types_are_never_learned(spark, tmp_path):
@@ -103,10 +105,14 @@ def test_held_out_types_are_never_learned(spark, tmp_path):
     assert bag(suggestions, "row_kind", "suggested_type_id") == {("holdout", 1): 8}
 
 
-def test_re_edit_risk_ranks_well_without_peeking(spark):
+def test_re_edit_risk_ranks_well_without_peeking(spark, tmp_path):
     folder = sample_folder("sf0.1")
-    risks = predictions.re_edit_risk(spark, folder)
-    assert area_under_roc(risks, "risk", "saved_again") >= 0.55
+    risks = predictions.re_edit_risk(spark, folder, tmp_path)
+    rows = risks.toPandas()
+    saved, unsaved = rows.saved_again.sum(), (~rows.saved_again).sum()
+    area = (rows.risk.rank()[rows.saved_again].sum() - saved * (saved + 1) / 2) / (saved * unsaved)
+    assert area >= 0.55
+    assert float(csv_records(tmp_path / "re_edit_risk/quality")[0]["area_under_roc"]) == pytest.approx(area)
     blind = predictions.re_edit_risk(spark, without_revisions_from(spark, folder, "2024-07-01"))
     assert bag(blind, "identifier", "risk") == bag(risks, "identifier", "risk")
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from revtrail.jobs import activity, change_logs, findings, integrity
 from revtrail.operators.combine import join_summary
 from revtrail.plans import comparisons, histories, reports
+from revtrail.plans.lookups import MAX_LISTED_IDS, in_scope
 from revtrail.plans.trails import revision_trail
 from revtrail.sources.tables import open_tables
-from tests.support import sample_folder
+from tests.support import bag, sample_folder
 
 
 @pytest.fixture
@@ -53,6 +54,14 @@ def test_a_period_reaches_the_scan_of_revisions(spark, plan_of):
     assert re.search(r"Scan parquet.*?revisions.parquet.*?revtstmp#\d+ < 2024-07-01.*?Join", plan, re.DOTALL)
 
 
+def test_a_small_scope_reaches_the_scan_and_a_large_one_is_joined(spark, plan_of):
+    audit = open_tables(spark, sample_folder())["requirement_aud"]
+    small, large = (in_scope(audit, "identifier", spark.range(3 - size, 3)) for size in (2, MAX_LISTED_IDS + 1))
+    assert "PushedFilters: [In(identifier" in plan_of(small, "formatted")
+    assert "LeftSemi" in plan_of(large)
+    assert bag(small) == bag(large) == bag(audit.where("identifier IN (1, 2)"))
+
+
 def test_only_the_needed_columns_are_read(spark, plan_of):
     plan = plan_of(integrity.lifecycle_violations(spark, sample_folder()), "formatted")
     assert set(re.findall("ReadSchema: (.*)", plan)) == {"struct<identifier:bigint,rev:bigint,revtype:int>"}
