@@ -73,7 +73,7 @@ def editing_sessions(spark: SparkSession, source: Source, gap_minutes: int = 30)
     timeline = Timeline.of(revisions, ["user_id"], BY_TIME)
     pause = F.col("revtstmp") - before("revtstmp")
     starts_session = ~F.col(HAS_PREVIOUS) | (pause > F.make_dt_interval(mins=F.lit(gap_minutes)))
-    paused = timeline.with_previous(revisions, ["revtstmp"])
+    paused = timeline.for_next_pass(timeline.with_previous(revisions, ["revtstmp"]))
     numbered = timeline.with_running(paused, {"session_no": running_count(starts_session)}, has_copies=False)
     numbered = stage(numbered.select(*session, "rev", "revtstmp"))
     spans = numbered.groupBy(session).agg(

@@ -81,7 +81,7 @@ def co_changed_fields(spark: SparkSession, source: Source, min_support: float =
     total = max(total, 1)
     single_support = F.map_from_arrays(F.lit(list(trail.fields)), F.lit([count / total for count in singles]))
 
-    # FP-growth rounds its threshold up in floating point, so it mines slightly below and the filter decides.
+    # FP-growth takes the ceiling of a floating-point product, so it mines slightly lower and the filter decides.
     frequent = FPGrowth(minSupport=min_support * 0.999).fit(edits).freqItemsets
     support = F.col("freq") / total
     expected = F.aggregate("items", F.lit(1.0), lambda product, name: product * single_support[name])

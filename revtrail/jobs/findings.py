@@ -9,7 +9,7 @@ from revtrail.functions.words import word_difference
 from revtrail.model import BY_REVISION, EVENT, PROTOCOL, REQUIREMENT, Level, is_deletion
 from revtrail.operators.as_of import as_of_join
 from revtrail.operators.combine import first_rows, join_summary, stack
-from revtrail.operators.timeline import HAS_PREVIOUS, Timeline, before, last_present
+from revtrail.operators.timeline import Timeline, before, last_present
 from revtrail.plans import lookups
 from revtrail.plans.lookups import look_up, with_revision
 from revtrail.plans.trails import ENTITY_KEY, all_snapshots, per_level, revision_trail, time_trail
@@ -54,9 +54,8 @@ def changes_after_closure(spark: SparkSession, source: Source) -> DataFrame:
 def reverted_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Find requirement edits that the next change of the same field undid, and who made each."""
     tables = open_tables(spark, source)
-    trail = revision_trail(tables["requirement_aud"])
-    pairs = trail.timeline.within("column_name").with_previous(trail.changes(), ["rev", "old_value"])
-    reverted = pairs.where(F.col(HAS_PREVIOUS) & F.col("new_value").eqNullSafe(before("old_value"))).select(
+    pairs = revision_trail(tables["requirement_aud"]).successive_changes(["rev", "old_value"])
+    reverted = pairs.where(F.col("new_value").eqNullSafe(before("old_value"))).select(
         "identifier",
         before("rev").alias("rev"),
         "column_name",
@@ -76,8 +75,7 @@ def overwritten_edits(spark: SparkSession, source: Source, max_gap_seconds: int
     tables = open_tables(spark, source)
     trail = time_trail(tables["requirement_aud"], lookups.timed_revisions(tables))
     described = ["rev", "user_id", "new_value"]
-    changes = trail.changes("user_id", "revtstmp")
-    pairs = trail.timeline.within("column_name").with_previous(changes, [*described, "revtstmp"])
+    pairs = trail.successive_changes([*described, "revtstmp"], "user_id", "revtstmp")
     is_soon = F.col("revtstmp") - before("revtstmp") <= F.make_dt_interval(secs=F.lit(max_gap_seconds))
     return pairs.where(is_soon & (F.col("user_id") != before("user_id"))).select(
         "identifier",

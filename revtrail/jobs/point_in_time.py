@@ -29,7 +29,8 @@ def requirement_versions(spark: SparkSession, source: Source, output: str | None
     snapshots = trail.snapshots.withColumn("deleted", is_deletion())
     compared = trail.timeline.with_previous(snapshots, [*trail.fields, "deleted"])
     is_turn = F.col("deleted") | ~F.col(HAS_PREVIOUS) | before("deleted") | (count_changed(trail.fields) > 0)
-    versions = _periods(compared.where(is_turn), trail.timeline, ~F.col("deleted")).select(
+    turns = compared.where(is_turn).select("identifier", *BY_TIME, "deleted", *columns(trail.fields))
+    versions = _periods(turns, trail.timeline, ~F.col("deleted")).select(
         "identifier",
         F.col("period_no").alias("version_no"),
         "rev",
@@ -176,8 +177,9 @@ def month_end_counts(
 
 def _periods(turns: DataFrame, timeline: Timeline, starts_period: Column) -> DataFrame:
     """The turns that start a period, with its ``period_no`` and the time of the next turn as its ``end_time``."""
-    ended = timeline.with_neighbours(turns, following=["revtstmp"]).withColumn("end_time", after("revtstmp"))
-    return timeline.with_running(ended.where(starts_period), {"period_no": running_count()}, has_copies=False)
+    turns = timeline.with_neighbours(timeline.for_next_pass(turns), following=["revtstmp"])
+    periods = turns.where(starts_period).withColumn("end_time", after("revtstmp"))
+    return timeline.with_running(periods, {"period_no": running_count()}, has_copies=False)
 
 
 def _first_day(month: Moment) -> date:

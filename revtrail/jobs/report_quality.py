@@ -111,7 +111,7 @@ def misattributed_changes(spark: SparkSession, source: Source) -> DataFrame:
         surfaces_here = ~has_changed(name) & differs(F.col("_last_kept")[name], column(name))
         made_by = F.col(f"_made_by_{index}").alias("made_by")
         slots.append(F.when(surfaces_here, F.struct(F.lit(name).alias("column_name"), made_by)))
-    tracked = trail.timeline.with_running(around_gaps, running, has_copies=False)
+    tracked = trail.timeline.with_running(trail.timeline.for_next_pass(around_gaps), running, has_copies=False)
     after_gaps = tracked.where(kept & F.col("_last_kept").isNotNull())
     return unpivot_slots(after_gaps, F.array(slots), ["identifier", "rev", "user_id"]).select(
         "identifier",
@@ -124,7 +124,7 @@ def misattributed_changes(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def dropped_audit_rows(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Quarantine the snapshots that the histories lose to a missing reference, each with the first reason.
+    """Quarantine the snapshots that the histories lose to a failed lookup, each with the first reason.
 
     The whole rows are written to a folder per audit table.
     """

@@ -10,6 +10,8 @@ after the job, and a rerun replaces them. The jobs share these options:
     Columns whose name contains one of these are not reported.
 ``lookup_join``
     ``"inner"`` drops snapshots with an unknown author, investigator or code; ``"left"`` keeps them.
+``single_file``
+    Writes the report as one file and the histories in the order they were compared in, for a person to read.
 """
 
 import logging
@@ -162,9 +164,9 @@ def save_report(report: Report, path: str, single_file: bool = False) -> None:
     write_csv(report.sorted_rows().withColumnsRenamed(CSV_HEADERS), path, single_file)
 
 
-def save_history(compared: Comparison, path: str) -> None:
+def save_history(compared: Comparison, path: str, in_order: bool = False) -> None:
     """Write the history behind a report as CSV, under the names that the report gives its columns."""
-    write_csv(compared.sorted_history().withColumnsRenamed(compared.history.csv_headers), path)
+    write_csv(compared.history_rows(in_order).withColumnsRenamed(compared.history.csv_headers), path)
 
 
 def _publish(report: Report, compared: Mapping[str, Comparison], folder: str, single_file: bool) -> DataFrame:
@@ -173,7 +175,7 @@ def _publish(report: Report, compared: Mapping[str, Comparison], folder: str, si
         partial(_save_counts, comparisons.summary(compared, "entity_type"), f"{folder}/counts"),
     ]
     for level, comparison in compared.items():
-        steps.append(partial(save_history, comparison, f"{folder}/{level}_history"))
+        steps.append(partial(save_history, comparison, f"{folder}/{level}_history", in_order=single_file))
     concurrently(report.edits.sparkSession, *steps)
     return report.rows()
 

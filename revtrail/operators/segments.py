@@ -6,14 +6,15 @@ them. They decide only how the work is spread: any choice of cuts gives the same
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import ArrayType
 
-from revtrail.functions.columns import columns
+from revtrail.functions.columns import column, columns, type_of
 
 SEGMENT = "_segment"
 
@@ -33,6 +34,14 @@ SAMPLE_SEED = 17
 
 # Draws rows given a fraction and a seed, like ``DataFrame.sample``.
 Sampler = Callable[[float, int], DataFrame]
+Projection = dict[str, Column]
+
+_PASSED = "_cuts_passed"
+_IS_DIVISIBLE = "_is_divisible"
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 @dataclass(frozen=True, eq=False)
@@ -41,27 +50,22 @@ class Segmentation:
 
     Attributes:
         is_hot: Whether a row belongs to a group that is cut.
-        position: A row's group and place in it, as one comparable value.
-        tree: The positions to cut at, as the levels of a search tree.
+        position: A row's place in its group, as one comparable value.
+        search: The projections that, one after another, find a row's segment.
         has_mass_copies: Whether a single position holds more rows than a segment should.
     """
 
     is_hot: Column
     position: Column
-    tree: Sequence[Column]
+    search: Sequence[Projection]
     has_mass_copies: bool
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """The rows with their ``SEGMENT``, which never decreases along a hot group and is 0 in all others.
-
-        One projection per level keeps the search in generated code, where a higher-order function is interpreted.
-        """
-        segment = F.col(SEGMENT)
-        rows = rows.withColumns({"_position": F.when(self.is_hot, self.position), SEGMENT: F.lit(0)})
-        for level in self.tree:
-            is_past_cut = F.get(level, segment) <= F.col("_position")
-            rows = rows.withColumn(SEGMENT, 2 * segment + F.when(is_past_cut, 1).otherwise(0))
-        return rows.drop("_position")
+        """The rows with their ``SEGMENT``, which never decreases along a hot group and is 0 in all others."""
+        rows = rows.withColumns({SEGMENT: F.lit(0).cast("long"), _IS_DIVISIBLE: self.is_hot})
+        for projection in self.search:
+            rows = rows.withColumns(projection)
+        return rows.drop(_PASSED, _IS_DIVISIBLE)
 
 
 def plan_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample: Sampler) -> Segmentation | None:
@@ -75,12 +79,11 @@ def plan_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sa
         return None
 
     is_hot = group.isin(list(hot_groups))
-    position = _position(keys, order)
-    positions = rows.where(is_hot).select(position.alias("position"))
     segments = min(MAX_SEGMENTS, SEGMENTS_PER_PARTITION * partitions)
-    cuts = _cuts(positions, min(1.0, segments * SAMPLES_PER_SEGMENT / sum(hot_groups.values())))
-    has_mass_copies = any(cut == following for cut, following in zip(cuts, cuts[1:]))
-    return Segmentation(is_hot, position, _search_tree(cuts, positions.schema[0].dataType), has_mass_copies)
+    fraction = min(1.0, segments * SAMPLES_PER_SEGMENT / sum(hot_groups.values()))
+    cuts = _evenly_spaced(rows.where(is_hot).sample(fraction, SAMPLE_SEED), order)
+    has_mass_copies = len(set(cuts)) < len(cuts)
+    return Segmentation(is_hot, _position(order), _search(rows, order, cuts), has_mass_copies)
 
 
 def _hot_groups(sample: Sampler, group: Column, min_rows: int, partitions: int) -> dict[int, float]:
@@ -100,23 +103,57 @@ def _hot_groups(sample: Sampler, group: Column, min_rows: int, partitions: int)
     return {group: size for group, size in sizes.items() if size >= all_rows / (2 * partitions)}
 
 
-def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
-    """Keys and order as a struct. Structs sort nulls first, so a flag before each order column puts them last."""
-    parts = columns(keys)
-    for value in columns(order):
-        parts += [value.isNull(), value]
-    return F.struct([part.alias(f"p{index}") for index, part in enumerate(parts)])
+def _position(order: Sequence[str]) -> Column:
+    """The order columns as a struct. Structs sort nulls first, so a flag before each value puts them last."""
+    parts = []
+    for depth, value in enumerate(columns(order)):
+        parts += [value.isNull().alias(f"is_null_{depth}"), value.alias(f"value_{depth}")]
+    return F.struct(parts)
 
 
-def _cuts(positions: DataFrame, fraction: float) -> list[dict]:
-    """Evenly spaced positions of a sample of about MAX_SEGMENTS * SAMPLES_PER_SEGMENT rows at most."""
-    in_order = F.sort_array(F.collect_list("position"))
-    spaced = F.filter(in_order, lambda _, index: (index + 1) % SAMPLES_PER_SEGMENT == 0)
-    return json.loads(positions.sample(fraction, SAMPLE_SEED).agg(F.to_json(spaced)).first()[0])
-
+def _evenly_spaced(sample: DataFrame, order: Sequence[str]) -> list[tuple[str, ...]]:
+    """Evenly spaced positions of a sample of about MAX_SEGMENTS * SAMPLES_PER_SEGMENT rows at most.
 
-def _search_tree(cuts: list[dict], position_type: T.DataType) -> list[Column]:
-    """Sorted cuts as the levels of a balanced search tree, from the root down, each level a constant array."""
-    strides = (2**power for power in reversed(range(len(cuts).bit_length())))
-    levels = (cuts[stride - 1 :: 2 * stride] for stride in strides)
-    return [F.from_json(F.lit(json.dumps(level)), T.ArrayType(position_type)) for level in levels]
+    Their values stay JSON text, which Spark can read back in any type.
+    """
+    in_order = F.sort_array(F.collect_list(_position(order)))
+    spaced = F.filter(in_order, lambda _, index: (index + 1) % SAMPLES_PER_SEGMENT == 0)
+    positions = json.loads(sample.agg(F.to_json(spaced, _EXACT_TIMES)).first()[0])
+    return [tuple(json.dumps(each.get(f"value_{depth}")) for depth in range(len(order))) for each in positions]
+
+
+def _search(rows: DataFrame, order: Sequence[str], cuts: Sequence[tuple[str, ...]]) -> list[Projection]:
+    """Divide by the first order column, and by further ones while cuts tie on those before and numbers fit."""
+    projections, segment_numbers = [], 1
+    for depth, name in enumerate(order):
+        values = sorted({cut[depth] for cut in cuts} - {"null"})
+        segment_numbers *= _slots(len(values))
+        if not cuts or segment_numbers >= 2**63:
+            break
+        constant = F.from_json(F.lit(f"[{','.join(values)}]"), ArrayType(type_of(rows, name)), _EXACT_TIMES)
+        projections += _divide_by(column(name), F.sort_array(constant), len(values))
+        ties = Counter(cut[: depth + 1] for cut in cuts)
+        cuts = [cut for cut in cuts if ties[cut[: depth + 1]] > 1]
+    return projections
+
+
+def _divide_by(value: Column, cuts: Column, count: int) -> Iterator[Projection]:
+    """Divide the segments of divisible rows by where ``value`` falls among ``count`` sorted cuts, null last.
+
+    The binary search has a projection per step, which keeps it in generated code. Rows that lie exactly on a cut
+    agree in this column, so only they stay divisible by the next.
+    """
+    passed, is_divisible = F.col(_PASSED), F.col(_IS_DIVISIBLE)
+    yield {_PASSED: F.lit(0)}
+    for power in reversed(range(count.bit_length())):
+        probed = passed + (2**power - 1)
+        is_below = F.coalesce(F.get(cuts, probed) < value, probed < count)
+        yield {_PASSED: F.when(is_below, probed + 1).otherwise(passed)}
+    is_on_cut = F.get(cuts, passed).eqNullSafe(value)
+    slot = F.when(is_divisible, 2 * passed + is_on_cut.cast("int")).otherwise(0)
+    yield {SEGMENT: F.col(SEGMENT) * _slots(count) + slot, _IS_DIVISIBLE: is_divisible & is_on_cut}
+
+
+def _slots(cuts: int) -> int:
+    """Each cut and null have a slot to themselves, and so has each stretch of values around the cuts."""
+    return 2 * cuts + 2

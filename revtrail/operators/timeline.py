@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from revtrail.functions.columns import column, columns, require_columns
 from revtrail.operators.combine import without_copies
 from revtrail.operators.segments import SEGMENT, Sampler, Segmentation, plan_segments
+from revtrail.sources.workspace import stage
 
 HAS_PREVIOUS = "_has_previous"
 HAS_NEXT = "_has_next"
@@ -116,9 +117,18 @@ class Timeline:
         """This timeline with each group divided further by ``keys``."""
         return replace(self, keys=(*self.keys, *keys))
 
+    def for_next_pass(self, rows: DataFrame) -> DataFrame:
+        """Prepare the result of one operation of this timeline as the input of another.
+
+        Without hot groups the next window reuses the shuffle, so nothing is done. With them every operation reads
+        its input twice, which would double the work with each further one, so the rows are staged.
+        """
+        return stage(rows) if self.segments else rows
+
     def with_previous(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
         """The distinct rows with ``HAS_PREVIOUS`` and with ``before(name)`` for each of ``names``."""
-        rows = self._with_adjacent_rows(rows, {_LEADING: names})
+        if self.segments:
+            rows = self._segmented(rows, self._adjacent_rows(rows, [_LEADING], names))
         marked = rows.withColumns({**self._previous_values(names), _IS_COPY: self._is_copy()})
         return self._own_rows(marked.where(~F.col(_IS_COPY)).drop(_IS_COPY))
 
@@ -126,7 +136,9 @@ class Timeline:
         self, rows: DataFrame, previous: Sequence[str] = (), following: Sequence[str] = ()
     ) -> DataFrame:
         """Like ``with_previous``, and also with ``HAS_NEXT`` and ``after(name)`` for each of ``following``."""
-        rows = self._first_of_copies(self._with_adjacent_rows(rows, {_LEADING: previous, _TRAILING: following}))
+        if self.segments:
+            rows = self._segmented(rows, self._adjacent_rows(rows, [_LEADING, _TRAILING], [*previous, *following]))
+        rows = self._first_of_copies(rows)
         window = self._window()
         ahead = {_after_name(name): F.lead(column(name)).over(window) for name in following}
         ahead[HAS_NEXT] = F.lead(F.lit(True), 1, False).over(window)
@@ -141,7 +153,7 @@ class Timeline:
         """
         rows = rows.withColumns({name: aggregate.value for name, aggregate in aggregates.items()})
         if self.segments:
-            rows = self._segmented(rows, [self._carried_values(rows, aggregates, has_copies)])
+            rows = self._segmented(rows, self._carried_values(rows, aggregates, has_copies))
         if has_copies:
             rows = self._first_of_copies(rows)
         so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -171,20 +183,19 @@ class Timeline:
     def _first_of_copies(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_IS_COPY, self._is_copy()).where(~F.col(_IS_COPY)).drop(_IS_COPY)
 
-    def _with_adjacent_rows(self, rows: DataFrame, names_by_edge: Mapping[int, Sequence[str]]) -> DataFrame:
-        if not self.segments:
-            return rows
-        stand_ins = [self._adjacent_rows(rows, edge, names) for edge, names in names_by_edge.items()]
-        return self._segmented(rows, stand_ins)
-
-    def _adjacent_rows(self, rows: DataFrame, edge: int, names: Sequence[str]) -> DataFrame:
-        """For each segment, the row just beyond one of its edges."""
-        outermost, neighbour = (F.max_by, F.lead) if edge == _LEADING else (F.min_by, F.lag)
-        lent = [name for name in dict.fromkeys(names) if name not in self.keys]
-        stand_in = F.struct(F.lit(edge).alias(_EDGE), *columns(lent))
-        ends = self._per_segment(rows, [outermost(stand_in, self.segments.position).alias("_row")])
-        receiver = neighbour(SEGMENT).over(self._across_segments()).alias(SEGMENT)
-        return ends.select(*columns(self.keys), receiver, "_row.*").where(F.col(SEGMENT).isNotNull())
+    def _adjacent_rows(self, rows: DataFrame, edges: Sequence[int], names: Sequence[str]) -> DataFrame:
+        """For each segment, the named values of the row just beyond each of its ``edges``."""
+        lent = columns(name for name in dict.fromkeys(names) if name not in self.keys)
+        ends, offers = [], []
+        for index, edge in enumerate(edges):
+            outermost, neighbour = (F.max_by, F.lead) if edge == _LEADING else (F.min_by, F.lag)
+            stand_in = F.struct(F.lit(edge).alias(_EDGE), *lent)
+            ends.append(outermost(stand_in, self.segments.position).alias(f"_end_{index}"))
+            receiver = neighbour(SEGMENT).over(self._across_segments())
+            offers.append(F.struct(receiver.alias(SEGMENT), F.col(f"_end_{index}").alias("_row")))
+        keys = columns(self.keys)
+        offered = self._per_segment(rows, ends).select(*keys, F.array(offers).alias("_offers"))
+        return offered.select(*keys, F.inline_outer("_offers")).dropna(subset=SEGMENT).select(*keys, SEGMENT, "_row.*")
 
     def _carried_values(self, rows: DataFrame, aggregates: Mapping[str, Running], has_copies: bool) -> DataFrame:
         """For each segment, the aggregates over all earlier segments of its group."""
@@ -207,13 +218,12 @@ class Timeline:
         """A window over one row per segment, which makes it small however large the group is."""
         return Window.partitionBy(columns(self.keys)).orderBy(SEGMENT)
 
-    def _segmented(self, rows: DataFrame, stand_ins: Sequence[DataFrame]) -> DataFrame:
+    def _segmented(self, rows: DataFrame, stand_ins: DataFrame) -> DataFrame:
         if self.segments.has_mass_copies:
             # No cut can part rows of one position, so they are merged on the map side first.
             rows = without_copies(rows, [*self.keys, *self.order])
         rows = self.segments.assign(rows).withColumn(_EDGE, F.lit(_OWN))
-        for lent in stand_ins:
-            rows = rows.unionByName(lent, allowMissingColumns=True)
+        rows = rows.unionByName(stand_ins, allowMissingColumns=True)
         # Rows that are already partitioned by the keys alone would satisfy the window and stay in one task.
         return rows.repartition(*columns(self.keys), SEGMENT)
 

@@ -57,9 +57,10 @@ class Comparison:
         """This comparison computed once, after which history, report and counts each take a plain scan."""
         return replace(self, rows=stage(self.rows))
 
-    def sorted_history(self) -> DataFrame:
-        """The distinct rows of the history in the order in which they were compared."""
-        return sorted_by_time(self.rows, self.group).select(columns(self.history.labels))
+    def history_rows(self, in_order: bool) -> DataFrame:
+        """The distinct rows of the history. Having them in the order they were compared in costs a shuffle."""
+        rows = sorted_by_time(self.rows, self.group) if in_order else self.rows
+        return rows.select(columns(self.history.labels))
 
     def successors(self) -> DataFrame:
         """The rows that have a row before them, each giving ``CHANGES_KEPT`` report rows."""

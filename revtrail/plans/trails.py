@@ -40,6 +40,11 @@ class Trail:
         """A row per field that differs from the previous snapshot: its key, ``keep``, then the change."""
         return changed_fields(self.successors(), self.fields, ["identifier", "rev", *keep])
 
+    def successive_changes(self, previous: Sequence[str], *keep: str) -> DataFrame:
+        """The ``changes`` that follow another of the same field, each with that one's ``previous`` columns."""
+        changes = self.timeline.for_next_pass(self.changes(*keep))
+        return self.timeline.within("column_name").with_previous(changes, previous).where(HAS_PREVIOUS)
+
     def with_empty_deletions(self) -> "Trail":
         """This trail with every field of a deletion taken as null, whatever the snapshot holds."""
         cleared = {name: F.when(~is_deletion(), column(name)) for name in self.fields}

@@ -30,7 +30,7 @@ def test_a_saved_history_gives_the_same_report_as_the_tables(spark, odd_folder,
     tables = {name: spark.read.parquet(f"{odd_folder}/{name}.parquet") for name in REQUIRED_COLUMNS}
     # Saved histories know times only to the second.
     tables["revisions"] = tables["revisions"].where("extract(SECOND FROM revtstmp) % 1 = 0")
-    from_tables = bag(reports.requirement_report(spark, tables, tmp_path, parent_ids=[3]))
+    from_tables = bag(reports.requirement_report(spark, tables, tmp_path, parent_ids=[3], single_file=True))
     lines = read_records(spark, str(tmp_path / "requirement_report/requirement_history"))
     from_files = saved_histories.saved_history_report(spark, {"history_lines": lines})
     assert from_tables and bag(from_files, *REQUIREMENT_LAYOUT) == from_tables

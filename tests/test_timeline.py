@@ -110,6 +110,15 @@ def test_a_key_with_a_third_of_the_rows_is_spread_evenly(spark):
     assert sizes.where((F.col("key") != -1) & (F.col(SEGMENT) != 0)).isEmpty()
 
 
+@pytest.mark.parametrize("tied", ["TIMESTAMP_NTZ '2024-01-01 10:00:00.123456'", "CAST(NULL AS DATE)", "'same'", "0.1D"])
+def test_rows_that_tie_on_the_first_order_column_are_cut_by_the_next(strained_spark, tied):
+    rows = strained_spark.range(20_000).selectExpr(f"{tied} AS first", "id % 2 AS second", "id")
+    segments = Timeline.of(rows, [], rows.columns).segments
+    in_order = [row[SEGMENT] for row in segments.assign(rows).orderBy("second", "id").collect()]
+    assert in_order == sorted(in_order)
+    assert max(Counter(in_order).values()) < 1_000
+
+
 def test_a_flood_of_copies_is_merged_before_the_window(strained_spark):
     rows = strained_spark.range(3_000).select(F.lit(1).alias("key"), F.least("id", F.lit(999)).alias("at"))
     timeline = Timeline.of(rows, ["key"], ["at"])
