@@ -32,7 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             result = write_table(result, f"{options.result.rstrip('/')}/{options.job}.parquet")
         if options.show:
             result.show(options.show)
-    except (MissingColumnError, UnreadableCsvError, FileExistsError) as error:
+    except (MissingColumnError, UnreadableCsvError, FileExistsError, FileNotFoundError) as error:
         print(f"revtrail: {error}", file=sys.stderr)
         return 1
     finally:

@@ -74,8 +74,7 @@ class ChangeLog:
         if load in self.entries.loads():
             return
         new = append_unseen(self.snapshots, load, snapshots)
-        entities = new.select("identifier").distinct()
-        known = join_summary(self.snapshots.read(before=load), entities, ["identifier"], "left_semi")
+        known = _surroundings(self.snapshots.read(before=load), new)
         touched = stage(stack([new.withColumn("_is_new", F.lit(True)), known.withColumn("_is_new", F.lit(False))]))
         trail = revision_trail(touched, audited_fields(new))
         affected = trail.successors("_is_new").where(F.col("_is_new") | before("_is_new"))
@@ -85,3 +84,15 @@ class ChangeLog:
     def read(self) -> DataFrame:
         """The log as of its last finished load."""
         return self.entries.read()
+
+
+def _surroundings(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The stored snapshots that new ones can border on: the last before an entity's first new one, and all after.
+
+    An entity that is saved in every load therefore brings one old snapshot into it, not its whole history.
+    """
+    first_new = new.groupBy("identifier").agg(F.min("rev").alias("_first_new"))
+    touched = join_summary(stored, first_new, ["identifier"], "inner")
+    # All earlier snapshots share one slot, and each later one has its own.
+    slotted = touched.withColumn("_slot", F.greatest("rev", "_first_new"))
+    return latest_rows(slotted, ["identifier", "_slot"], BY_REVISION).drop("_first_new", "_slot")

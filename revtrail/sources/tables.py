@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from revtrail.functions.columns import resolve_columns
@@ -45,18 +46,22 @@ class Tables:
 Source = str | os.PathLike | Database | Mapping[str, DataFrame]
 
 
-def table_path(folder: str | os.PathLike, name: str) -> str:
-    """Where a folder of extracts keeps a table, as one Parquet file or a folder of them."""
-    return f"{os.fspath(folder).rstrip('/')}/{name}.parquet"
-
-
 def open_tables(spark: SparkSession, source: Source) -> Tables:
     """The tables of a folder of Parquet extracts, of a database, or of a mapping from names to DataFrames."""
     if isinstance(source, Mapping):
         return Tables(spark, source.__getitem__)
     if isinstance(source, Database):
         return Tables(spark, lambda name: source.read(spark, name, _split_column(name)))
-    return Tables(spark, lambda name: spark.read.parquet(table_path(source, name)))
+    return Tables(spark, lambda name: _read_extract(spark, f"{os.fspath(source).rstrip('/')}/{name}.parquet"))
+
+
+def _read_extract(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"Required table missing: {path}") from error
+        raise
 
 
 def _split_column(table: str) -> str:

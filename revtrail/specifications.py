@@ -17,7 +17,7 @@ def specification(name: str) -> str:
 
 
 def has_specification(name: str) -> bool:
-    """Whether SQL is filed under a name. Estimates, samples and models have none."""
+    """Whether SQL is filed under a name. Estimates, samples and models have none under their own."""
     return name in _statements()
 
 

@@ -9,6 +9,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from revtrail.sources.tables import REQUIRED_COLUMNS
+from revtrail.specifications import specification
 
 INPUT_TABLES = (*REQUIRED_COLUMNS, "orders")
 
@@ -30,6 +31,12 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def specified_rows(folder: str, name: str) -> list[tuple]:
+    """The rows that one of the library's SQL statements gives over a folder."""
+    with connect(folder) as database:
+        return database.sql(specification(name)).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     """Assert that a result has exactly the columns, types and rows of a DuckDB query over a folder."""
     with connect(folder) as database:

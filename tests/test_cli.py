@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from revtrail.catalog import all_jobs
@@ -10,7 +12,9 @@ from tests.support import bag, csv_records
 
 def test_every_job_is_a_documented_command():
     parser = build_parser()
+    listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
     for name, job in all_jobs().items():
+        assert f"| `{name}` |" in listed
         assert parser.parse_args([name, "tables"]).job == name
         assert job.__doc__.splitlines()[0].endswith(".")
     assert "combined_report" in parser.format_help()
@@ -37,3 +41,9 @@ def test_a_missing_column_ends_the_run_with_a_message(tmp_path, capsys):
     tables = {**hand_traced_rows(), "revisions": [{"rev": 1, "user_id": 1}]}
     assert main(["backdated_revisions", write_tables(tmp_path, tables, complete=False)]) == 1
     assert "missing from revisions: revtstmp" in capsys.readouterr().err
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_missing_table_ends_the_run_with_a_message(tmp_path, capsys):
+    assert main(["backdated_revisions", str(tmp_path)]) == 1
+    assert f"Required table missing: {tmp_path}/revisions.parquet" in capsys.readouterr().err

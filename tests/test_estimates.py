@@ -9,10 +9,7 @@ from pyspark.sql import functions as F
 
 from revtrail.jobs import estimates, findings
 from revtrail.sources.tables import open_tables
-from revtrail.specifications import specification
-from tests.support import bag, connect, sample_folder
-
-SAVES = f"({specification('audit_snapshots')}) JOIN revisions USING (rev) WHERE revtstmp IS NOT NULL"
+from tests.support import bag, sample_folder, specified_rows
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -20,14 +17,9 @@ def folder(request, odd_folder):
     return sample_folder("sf0.01") if request.param == "sample" else odd_folder
 
 
-def exact(folder, sql):
-    with connect(folder) as database:
-        return database.sql(sql).fetchall()
-
-
 def test_distinct_counts_are_close(spark, folder):
     saved = defaultdict(set)
-    for level, time, identifier in exact(folder, f"SELECT entity_type, revtstmp, identifier FROM {SAVES}"):
+    for level, time, identifier in specified_rows(folder, "entity_save_times"):
         saved[level, 12 * time.year + time.month].add(identifier)
     rows = estimates.approx_distinct_edited(spark, folder).collect()
     assert len(rows) == len(saved)
@@ -53,12 +45,9 @@ def test_distinct_counts_beyond_the_sketch_size_ignore_repeats_and_order(spark):
 
 
 def test_interval_quantiles_have_close_ranks(spark, folder):
-    previous = "lag(revtstmp) OVER (PARTITION BY entity_type, identifier ORDER BY revtstmp, rev)"
-    sql = f"SELECT entity_type, year(revtstmp), date_sub('second', {previous}, revtstmp) FROM {SAVES} ORDER BY 3"
     intervals = defaultdict(list)
-    for level, year, seconds in exact(folder, sql):
-        if seconds is not None:
-            intervals[level, year].append(seconds)
+    for level, year, seconds in specified_rows(folder, "exact_edit_intervals"):
+        intervals[level, year].append(seconds)
     rows = estimates.approx_edit_intervals(spark, folder).collect()
     assert {(row[0], row[1]): row[2] for row in rows} == {group: len(values) for group, values in intervals.items()}
     for level, year, count, *quantiles in rows:
@@ -69,9 +58,7 @@ def test_interval_quantiles_have_close_ranks(spark, folder):
 
 
 def test_frequent_changes_are_all_found_with_close_counts(many_tasks_spark, folder):
-    changes = f"({specification('stream_requirement_changes')})"
-    rows = exact(folder, f"SELECT column_name, old_value, new_value, count(*) FROM {changes} GROUP BY ALL")
-    counts = {row[:3]: row[3] for row in rows}
+    counts = {row[:3]: row[3] for row in specified_rows(folder, "exact_change_counts")}
     total = sum(counts.values())
     found = {row[:3]: row[3] for row in bag(estimates.approx_frequent_changes(many_tasks_spark, folder))}
     assert {change for change, count in counts.items() if count >= 0.002 * total} <= set(found)
@@ -83,9 +70,7 @@ def test_frequent_changes_are_all_found_with_close_counts(many_tasks_spark, fold
 
 def test_the_review_sample_is_complete_and_even(spark, folder):
     strata = defaultdict(list)
-    for user, year, rev in exact(
-        folder, f"SELECT DISTINCT user_id, year(revtstmp), rev FROM {SAVES} AND user_id IS NOT NULL ORDER BY rev"
-    ):
+    for user, year, rev in specified_rows(folder, "revisions_eligible_for_review"):
         strata[user, year].append(rev)
     picks, places = defaultdict(list), []
     for user, year, pick_no, size, rev, _ in sorted(findings.review_sample(spark, folder).collect()):

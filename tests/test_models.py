@@ -11,44 +11,15 @@ from revtrail.catalog import all_jobs
 from revtrail.jobs import habits, predictions
 from revtrail.operators.scoring import area_under_roc
 from revtrail.sources.tables import open_tables
-from revtrail.specifications import has_specification
+from revtrail.specifications import has_specification, specification
 from tests.made_up_tables import SCHEMAS, named, write_tables
-from tests.support import assert_matches_sql, bag, connect, csv_records, sample_folder
-
-CURRENT_TYPES = """
-    SELECT identifier, specimen_type_id AS recorded_type_id,
-           CASE WHEN NOT coalesce(specimen_type_id IN (SELECT identifier FROM coded_values), false) THEN 'missing'
-                WHEN identifier % 5 = 0 THEN 'holdout' ELSE 'training' END AS row_kind
-    FROM requirement_aud
-    QUALIFY row_number() OVER (PARTITION BY identifier ORDER BY rev DESC) = 1 AND revtype IS DISTINCT FROM 2
-"""
+from tests.support import assert_matches_sql, bag, csv_records, sample_folder, specified_rows
+
 OBSERVED_COLUMNS = {
-    predictions.specimen_type_suggestions: f"""
-        SELECT identifier, row_kind, recorded_type_id FROM ({CURRENT_TYPES}) WHERE row_kind <> 'training'
-    """,
-    predictions.re_edit_risk: """
-        SELECT identifier, count(DISTINCT rev) FILTER (is_past) AS past_snapshots,
-               bool_or(NOT is_past AND revtstmp < TIMESTAMP '2024-07-01' + INTERVAL 180 DAY) AS saved_again
-        FROM (SELECT *, revtstmp < '2024-07-01' AS is_past FROM requirement_aud JOIN revisions USING (rev))
-        GROUP BY identifier
-        HAVING past_snapshots > 0 AND last(revtype ORDER BY revtstmp, rev) FILTER (is_past) IS DISTINCT FROM 2
-    """,
-    predictions.revision_volume_forecast: """
-        SELECT save_date, count(rev) AS actual_count
-        FROM (SELECT DATE '2024-11-01' + range::INTEGER AS save_date FROM range(56))
-        LEFT JOIN revisions ON revtstmp::DATE = save_date
-        GROUP BY save_date
-    """,
-    habits.editor_profiles: """
-        WITH bulk AS (SELECT rev FROM requirement_aud GROUP BY rev HAVING count(DISTINCT identifier) >= 5)
-        SELECT user_id, count(*) AS revision_count, avg((isodow(revtstmp) > 5)::INTEGER) AS weekend_share,
-               avg((hour(revtstmp) NOT BETWEEN 6 AND 17)::INTEGER) AS night_share,
-               avg((rev IN (SELECT rev FROM bulk))::INTEGER) AS bulk_share
-        FROM revisions
-        WHERE user_id IS NOT NULL AND revtstmp IS NOT NULL
-        GROUP BY user_id
-        HAVING count(*) >= 10
-    """,
+    predictions.specimen_type_suggestions: "untrained_specimen_types",
+    predictions.re_edit_risk: "re_edit_outcomes",
+    predictions.revision_volume_forecast: "daily_revision_counts",
+    habits.editor_profiles: "editor_habit_shares",
 }
 LEARNED_RANGES = {
     "suggested_type_id": (0, 5),
@@ -69,7 +40,7 @@ def without_revisions_from(spark, folder, cutoff):
 @pytest.mark.parametrize("job", OBSERVED_COLUMNS)
 def test_odd_rows_give_exact_observations_and_usable_predictions(strained_spark, odd_folder, job):
     result = job(strained_spark, odd_folder)
-    assert_matches_sql(result.drop(*LEARNED_RANGES), odd_folder, OBSERVED_COLUMNS[job])
+    assert_matches_sql(result.drop(*LEARNED_RANGES), odd_folder, specification(OBSERVED_COLUMNS[job]))
     for name in LEARNED_RANGES.keys() & set(result.columns):
         lowest, highest = LEARNED_RANGES[name]
         assert all(lowest <= value <= highest for (value,) in bag(result, name))
@@ -85,9 +56,7 @@ def test_no_rows_give_nothing_but_a_forecast_of_zero(spark, tmp_path, name):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_type_suggestions_beat_the_commonest_type(spark, tmp_path, scale):
     folder = sample_folder(scale)
-    with connect(folder) as database:
-        sql = f"SELECT mode(recorded_type_id) FROM ({CURRENT_TYPES}) WHERE row_kind = 'training'"
-        [(commonest,)] = database.sql(sql).fetchall()
+    [(commonest,)] = specified_rows(folder, "commonest_training_type")
     holdout = predictions.specimen_type_suggestions(spark, folder, tmp_path).where("row_kind = 'holdout'").toPandas()
     errors = (holdout.suggested_type_id != holdout.recorded_type_id).mean()
     assert errors <= 0.8 * (holdout.recorded_type_id != commonest).mean()

@@ -83,7 +83,7 @@ def database(spark, odd_folder):
 
 
 def test_a_database_extract_keeps_every_row_and_value(strained_spark, database, odd_folder, tmp_path):
-    expected = "SELECT a.*, r.user_id, r.revtstmp FROM event_aud a JOIN revisions r USING (rev)"
+    expected = specification("event_rows_with_revisions")
     for _ in range(2):
         assert_matches_sql(extracts.database_extract(strained_spark, database, tmp_path), odd_folder, expected)
 
