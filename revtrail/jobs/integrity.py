@@ -25,9 +25,9 @@ def audit_column_profile(spark: SparkSession, source: Source) -> DataFrame:
         # A row of nulls that counts for nothing makes the columns of an empty table appear too.
         rows = stack([spread(audit).withColumn("_weight", F.lit(1)), spark.range(1).select(F.lit(0).alias("_weight"))])
         place = F.col("_place")
-        value = pick_text(place, [as_text(column(field.name), field.dataType) for field in audit.schema])
+        text = pick_text(place, [as_text(column(field.name), field.dataType) for field in audit.schema])
         cells = rows.withColumn("_place", F.explode(F.lit(list(range(len(audit.columns))))))
-        counts = cells.groupBy(place, value.alias("value")).agg(F.sum("_weight").alias("uses"))
+        counts = cells.groupBy(place, text.alias("value")).agg(F.sum("_weight").alias("uses"))
         text_flags = F.lit([isinstance(field.dataType, StringType) for field in audit.schema])
         return counts.withColumns({"column_name": F.lit(audit.columns)[place], "is_text": text_flags[place]})
 

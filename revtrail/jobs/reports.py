@@ -15,7 +15,7 @@ after the job, and a rerun replaces them. The jobs share these options:
 """
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +50,7 @@ def protocol_report(
     recode_flags = True if flag_columns is None else flag_columns
     compared = comparisons.compare_protocols(history, skip_terms, recode_flags).staged()
     folder = output_folder(spark, output, "protocol_report")
-    return _publish(reports.protocol_report(compared), {"protocol": compared}, folder, single_file)
+    return _publish(spark, partial(reports.protocol_report, compared), {"protocol": compared}, folder, single_file)
 
 
 def event_report(
@@ -67,7 +67,7 @@ def event_report(
     history = histories.event_history(open_tables(spark, source), protocol_ids, lookup_join)
     compared = comparisons.compare_within_protocols(history, skip_terms, compare).staged()
     folder = output_folder(spark, output, "event_report")
-    return _publish(reports.event_report(compared), {"event": compared}, folder, single_file)
+    return _publish(spark, partial(reports.event_report, compared), {"event": compared}, folder, single_file)
 
 
 def requirement_report(
@@ -84,7 +84,8 @@ def requirement_report(
     history = histories.requirement_history(open_tables(spark, source), None, parent_ids, lookup_join)
     compared = comparisons.compare_within_parents(history, skip_terms, compare).staged()
     folder = output_folder(spark, output, "requirement_report")
-    return _publish(reports.requirement_report(compared), {"requirement": compared}, folder, single_file)
+    build_report = partial(reports.requirement_report, compared)
+    return _publish(spark, build_report, {"requirement": compared}, folder, single_file)
 
 
 def combined_report(
@@ -106,7 +107,7 @@ def combined_report(
     tables = open_tables(spark, source)
     levels = reports.compare_levels(tables, protocol_ids, compare, skip_terms, include_created, lookup_join)
     folder = output_folder(spark, output, "combined_report")
-    return _publish(reports.combined_report(levels), levels._asdict(), folder, single_file)
+    return _publish(spark, partial(reports.combined_report, levels), levels._asdict(), folder, single_file)
 
 
 def combined_report_by_entity(
@@ -169,18 +170,29 @@ def save_history(compared: Comparison, path: str, in_order: bool = False) -> Non
     write_csv(compared.history_rows(in_order).withColumnsRenamed(compared.history.csv_headers), path)
 
 
-def _publish(report: Report, compared: Mapping[str, Comparison], folder: str, single_file: bool) -> DataFrame:
-    steps = [
-        partial(save_report, report, f"{folder}/report", single_file),
-        partial(_save_counts, comparisons.summary(compared, "entity_type"), f"{folder}/counts"),
-    ]
-    for level, comparison in compared.items():
-        steps.append(partial(save_history, comparison, f"{folder}/{level}_history", in_order=single_file))
-    concurrently(report.edits.sparkSession, *steps)
-    return report.rows()
+def _publish(
+    spark: SparkSession,
+    build_report: Callable[[], Report],
+    compared: Mapping[str, Comparison],
+    folder: str,
+    single_file: bool,
+) -> DataFrame:
+    """Build and save the report while its histories and counts are being saved, and return its rows."""
+
+    def report_rows() -> DataFrame:
+        report = build_report()
+        save_report(report, f"{folder}/report", single_file)
+        return report.rows()
+
+    save_histories = (
+        partial(save_history, comparison, f"{folder}/{level}_history", in_order=single_file)
+        for level, comparison in compared.items()
+    )
+    return concurrently(spark, report_rows, partial(_save_counts, compared, f"{folder}/counts"), *save_histories)[0]
 
 
-def _save_counts(counts: DataFrame, path: str) -> None:
+def _save_counts(compared: Mapping[str, Comparison], path: str) -> None:
+    counts = comparisons.summary(compared, "entity_type")
     write_csv(counts, path, single_file=True)
     if log.isEnabledFor(logging.INFO):
         for level in read_csv(counts.sparkSession, path, counts.schema).take(len(LEVELS)):

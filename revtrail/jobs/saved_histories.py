@@ -4,6 +4,7 @@
 plan: records are split into arrays, and each is read through its own file's header.
 """
 
+import re
 from collections.abc import Sequence
 from functools import partial, reduce
 from operator import and_
@@ -35,6 +36,8 @@ HEADER_SPELLINGS = {
 }
 READABLE_STATUSES = ("ok", "single_row", "empty")
 
+_MATCHES_NOTHING = "(?!)"
+
 
 def saved_history_check(spark: SparkSession, source: Source) -> DataFrame:
     """Validate every saved history and find its revision and time columns. A bad file affects no other.
@@ -66,7 +69,8 @@ def saved_history_types(spark: SparkSession, source: Source) -> DataFrame:
         .when(to_time(value).isNotNull(), "timestamp")
         .otherwise("text")
     )
-    cells = lines.select("file_id", "line_no", F.posexplode("fields").alias("place", "value"))
+    # A plain explode would make Spark filter on the array first, and so split every line again.
+    cells = lines.select("file_id", "line_no", F.posexplode_outer("fields").alias("place", "value"))
     kinds = ("missing", "integer", "decimal", "timestamp", "text")
     counts = (
         cells.withColumn("kind", F.when(is_record, kind))
@@ -184,8 +188,5 @@ def _report_context() -> list[Column]:
 
 def _reported_places(skip_terms: Sequence[str]) -> Column:
     """The places in a file's header of the names that contain none of the terms."""
-
-    def place_if_reported(name: Column, place: Column) -> Column:
-        return F.when(reduce(and_, (~F.lower(name).contains(term.lower()) for term in skip_terms), F.lit(True)), place)
-
-    return F.array_compact(F.transform("header", place_if_reported))
+    pattern = f"(?iu){'|'.join(map(re.escape, skip_terms))}" if skip_terms else _MATCHES_NOTHING
+    return F.array_compact(F.transform("header", lambda name, place: F.when(~name.rlike(pattern), place)))

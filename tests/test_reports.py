@@ -107,6 +107,20 @@ def test_comparing_by_entity_leaves_only_real_edits(spark, traced_folder):
     assert bag(edits, "cpe_id", "rev", *CHANGE_COLUMNS) == {(11, 6, "EVENT_POINT", "7", "14"): 1}
 
 
+def test_both_ways_of_comparing_agree_for_an_only_child(spark, traced_folder):
+    by_sequence, by_entity = (
+        bag(reports.requirement_report(spark, traced_folder, compare=compare)) for compare in ("sequence", "entity")
+    )
+    assert by_sequence and by_sequence == by_entity
+
+
+def test_left_lookups_keep_snapshots_with_unknown_authors_and_codes(spark, traced):
+    unknown = {**traced, "app_users": traced["app_users"].limit(0), "coded_values": traced["coded_values"].limit(0)}
+    assert extracts.requirement_history(spark, unknown).isEmpty()
+    kept = extracts.requirement_history(spark, unknown, lookup_join="left")
+    assert bag(kept, "rev", "user_name", "value", "specimen_type") == {(rev, *[None] * 3): 1 for rev in (4, 5, 7, 9)}
+
+
 def test_left_lookups_credit_an_edit_to_the_revision_that_made_it(spark, traced_folder):
     report = reports.protocol_report(spark, traced_folder, protocol_ids=[1], lookup_join="left")
     assert bag(report.where("column_name = 'TITLE'"), "rev", "user_name") == {(2, "Ada Lee"): 1}
