@@ -1,8 +1,8 @@
 """Toxicity scores from a bidirectional gated recurrent network with attention pooling.
 
 Each word enters as its own embedding beside the pooled embeddings of its character n-grams, so unseen spellings of an
-insult still count. A text is read in overlapping windows and gets the score of its worst, so one abusive sentence is
-found however long the text is.
+insult still count. A text is read in overlapping windows. Its score rises with its worst window and with the number of
+toxic ones, and clean text does not dilute it, so one abusive sentence is found however long the text is.
 
 Labels belong to documents, not to windows. Training therefore alternates between finding each document's worst
 window and fitting the network to those windows, and to random ones of clean documents.
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revtrail.llm.arrays import Ragged, ranges, row_sums
+from revtrail.llm.arrays import Ragged, ranges, row_sums, run_starts
 from revtrail.llm.execution import with_computed
 from revtrail.llm.recurrent import Adam, ForwardPass, Weights, initial_weights, sigmoid
 from revtrail.llm.words import Words, character_grams, code_points, hash_strings
@@ -23,9 +23,9 @@ from revtrail.operators.combine import stack
 
 WINDOW_WORDS = 32
 STRIDE_WORDS = 24
-WINDOWS_PER_PASS = 512
+WINDOWS_PER_PASS = 256
 
-GRAM_ORDER = 4
+GRAM_ORDERS = (4, 6)
 GRAM_BITS = 20
 EMBEDDING_SIZE = 8
 HIDDEN_SIZE = 12
@@ -35,6 +35,9 @@ ATTENTION_SIZE = 8
 MIN_TEXTS = 3
 # How many standard errors a feature's share of toxic texts must lie above chance to count as evidence at the start.
 EVIDENCE_MARGIN = 3.0
+# The chance that a window counts as toxic though nothing in it is. Without it the network learns such ones by heart.
+STRAY_LABELS = 0.05
+CALIBRATION_STEPS = 1_000
 
 _PADDING = -1
 
@@ -56,11 +59,11 @@ class Training:
 
     max_texts_per_label: int = 4_000
     max_bytes_per_label: int = 6_000_000
-    passes: int = 3
-    steps_per_pass: int = 120
+    passes: int = 2
+    steps_per_pass: int = 100
     batch_windows: int = 96
     rate: float = 0.01
-    embedding_rate: float = 1.0
+    embedding_rate: float = 0.1
     seed: int = 0
 
 
@@ -74,6 +77,7 @@ class ToxicityModel:
         word_table: The word embeddings, one per column.
         gram_table: The n-gram embeddings.
         weights: The network's.
+        calibration: What turns the summary of a text's windows into its log odds.
     """
 
     known_words: np.ndarray
@@ -81,14 +85,15 @@ class ToxicityModel:
     word_table: np.ndarray
     gram_table: np.ndarray
     weights: Weights
+    calibration: np.ndarray
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic, or 0 if it has no words."""
-        vocabulary, indices = Words.of(texts).vocabulary()
+        vocabulary, indices = _read(texts)
         windows = _windows(indices)
         logits = self.window_logits(self.embed(*self.look_up(vocabulary)), windows.values)
-        scores, filled = np.zeros(len(texts)), np.flatnonzero(windows.lengths)
-        scores[filled] = sigmoid(np.maximum.reduceat(logits, windows.offsets[filled]).astype(np.float64))
+        scores = np.zeros(len(texts))
+        scores[windows.lengths > 0] = sigmoid(_summaries(logits, windows) @ self.calibration)
         return scores
 
     def look_up(self, vocabulary: pa.Array) -> tuple[np.ndarray, Ragged]:
@@ -120,7 +125,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     toxic texts the model finds nothing toxic, and with only toxic ones everything that has a word.
     """
     sample = _sample(docs, labels, training)
-    vocabulary, indices = Words.of(pa.array(sample, pa.large_string())).vocabulary()
+    vocabulary, indices = _read(pa.array(sample, pa.string()))
     worded = np.flatnonzero(indices.lengths)
     texts, is_toxic = indices.take(worded), np.array(list(sample.values()), bool)[worded]
     random = np.random.default_rng(training.seed)
@@ -163,6 +168,12 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> dict[str,
     return {text: chosen[text_key] for text_key, text in sorted(texts.collect())}
 
 
+def _read(texts: pa.Array) -> tuple[pa.Array, Ragged]:
+    """The distinct words, and each text as indices into them. A word that is repeated in a row is read once."""
+    vocabulary, indices = Words.of(texts).vocabulary()
+    return vocabulary, indices.where(run_starts(indices.values, indices.owners))
+
+
 def _windows(texts: Ragged) -> Ragged:
     """The overlapping windows of each text, as rows of a matrix. The last one ends with the text."""
     last_starts = np.maximum(texts.lengths - WINDOW_WORDS, 0)
@@ -174,9 +185,17 @@ def _windows(texts: Ragged) -> Ragged:
     return Ragged.from_lengths(windows, counts)
 
 
+def _summaries(logits: np.ndarray, windows: Ragged) -> np.ndarray:
+    """For each text that has windows: its highest logit, the logarithm of its number of toxic windows, and 1."""
+    starts = windows.offsets[:-1][windows.lengths > 0]
+    toxic_windows = np.add.reduceat(sigmoid(logits) * (logits > 0), starts)
+    return np.column_stack([np.maximum.reduceat(logits, starts), np.log1p(toxic_windows), np.ones(len(starts))])
+
+
 def _gram_slots(vocabulary: pa.Array) -> Ragged:
-    (slots,), offsets = character_grams(code_points(vocabulary), [GRAM_ORDER], GRAM_BITS)
-    return Ragged(slots, offsets).where(slots > 0)
+    slots, offsets = character_grams(code_points(vocabulary), GRAM_ORDERS, GRAM_BITS)
+    by_word = Ragged(slots.T.ravel(), offsets * len(GRAM_ORDERS))
+    return by_word.where(by_word.values > 0)
 
 
 def _gram_weights(grams: Ragged) -> np.ndarray:
@@ -201,21 +220,22 @@ def _initial_model(
     return ToxicityModel(
         np.append(np.uint64(0), hashes[words]),
         gram_columns,
-        _initial_table(word_counts[:, words], random),
-        _initial_table(gram_counts[:, grams], random),
+        _initial_table(word_counts[:, words]),
+        _initial_table(gram_counts[:, grams]),
         initial_weights(random, 2 * EMBEDDING_SIZE, HIDDEN_SIZE, ATTENTION_SIZE),
+        calibration=np.array([1.0, 0.0, 0.0]),
     )
 
 
-def _initial_table(counts: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Small random embeddings. Their first row is how far Wilson's bound on the share of toxic texts exceeds chance."""
+def _initial_table(counts: np.ndarray) -> np.ndarray:
+    """Embeddings whose first row is how far Wilson's bound on the share of toxic texts exceeds chance."""
     clean, toxic = counts
     total, margin = clean + toxic, EVIDENCE_MARGIN
     bound = (toxic + margin**2 / 2 - margin * np.sqrt(clean * toxic / total + margin**2 / 4)) / (total + margin**2)
     chance = toxic.sum() / (total.sum() + 1)
-    table = 0.02 * random.standard_normal((EMBEDDING_SIZE, len(total)))
-    table[0] = np.maximum(bound - chance, 0) / (1 - chance)
-    return np.pad(table, [(0, 0), (1, 0)]).astype(np.float32)
+    table = np.zeros((EMBEDDING_SIZE, 1 + len(total)), np.float32)
+    table[0, 1:] = np.maximum(bound - chance, 0) / (1 - chance)
+    return table
 
 
 def _fit(
@@ -230,12 +250,8 @@ def _fit(
     optimiser, share = Adam(training.rate), training.batch_windows // 3
     targets = np.repeat(np.float32([1, 0, 0]), share)
     clean_windows = np.flatnonzero(~is_toxic[windows.owners])
-    for done in range(training.passes):
-        vectors = model.embed(words, grams)
-        if done:
-            suspicion = model.window_logits(vectors, windows.values)
-        else:
-            suspicion = (vectors[0] + vectors[EMBEDDING_SIZE])[windows.values].max(axis=1)
+    suspicion = model.embed(words, grams)[::EMBEDDING_SIZE].sum(axis=0)[windows.values].max(axis=1)
+    for _ in range(training.passes):
         worst = np.lexsort([suspicion, windows.owners])[windows.offsets[1:] - 1]
         pools = (worst[is_toxic], worst[~is_toxic], clean_windows)
         for _ in range(training.steps_per_pass):
@@ -243,6 +259,17 @@ def _fit(
             used = np.unique(batch[batch != _PADDING])
             renumbered = np.where(batch == _PADDING, _PADDING, np.searchsorted(used, batch))
             _step(model, optimiser, training, words[used], grams.take(used), renumbered, targets)
+        suspicion = model.window_logits(model.embed(words, grams), windows.values)
+    _calibrate(model.calibration, _summaries(suspicion, windows), is_toxic)
+
+
+def _calibrate(calibration: np.ndarray, summaries: np.ndarray, is_toxic: np.ndarray) -> None:
+    """Logistic regression in place, held to its start by a unit prior. Each step minimises a bound on the loss."""
+    start = calibration.copy()
+    inverse_curvature = np.linalg.inv(summaries.T @ summaries / 4 + np.eye(len(start)))
+    for _ in range(CALIBRATION_STEPS):
+        errors = sigmoid(summaries @ calibration) - is_toxic
+        calibration -= inverse_curvature @ (errors @ summaries + calibration - start)
 
 
 def _step(
@@ -257,7 +284,9 @@ def _step(
     """One gradient step on the mean cross-entropy of a batch."""
     vectors = model.embed(words, grams)
     forward = model.forward(vectors, windows)
-    d_weights, d_inputs = forward.gradients((sigmoid(forward.logits) - targets) / len(targets))
+    chances = sigmoid(forward.logits)
+    deserved = targets * chances / (chances + STRAY_LABELS * (1 - chances))
+    d_weights, d_inputs = forward.gradients((chances - deserved) / len(targets))
     optimiser.update(model.weights, d_weights)
 
     d_vectors = np.zeros_like(vectors)
