@@ -8,26 +8,23 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from revtrail.sources.tables import REQUIRED_COLUMNS
 from revtrail.specifications import specification
 
-INPUT_TABLES = (*REQUIRED_COLUMNS, "orders")
-
 csv.field_size_limit(10_000_000)
 
 
 def sample_folder(scale: str = "sf0.001") -> str:
     """The folder of sample extracts at a scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the input tables of a folder as views."""
     database = duckdb.connect()
-    for table in INPUT_TABLES:
-        path = Path(folder) / f"{table}.parquet"
-        if path.exists():
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+    for path in Path(folder).glob("*.parquet"):
+        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return database
 
 
