@@ -10,6 +10,7 @@ from revtrail.operators.timeline import before
 from revtrail.plans.lookups import look_up, timed_revisions
 from revtrail.plans.trails import all_snapshots, per_level, revision_trail, time_trail
 from revtrail.sources.tables import Source, open_tables
+from revtrail.sources.workspace import stage
 
 # 2 ** 15 hashes per sketch: exact up to that many entities, with a standard error of 0.55% beyond.
 THETA_LOG_SIZE = 15
@@ -69,11 +70,11 @@ def approx_frequent_changes(spark: SparkSession, source: Source, min_share: floa
     """Find the most common old-to-new corrections of requirements, with approximate counts.
 
     Every correction with at least ``min_share`` of all changes is listed, and none with under half of that.
+    The sketches count digests of a fixed size, however long the values are, and the winners' texts are fetched after.
     """
     changes = revision_trail(open_tables(spark, source)["requirement_aud"]).changes()
-    items = changes.select(
-        F.to_json(F.array(*CHANGE_COLUMNS)).alias("item"), F.pmod(F.spark_partition_id(), MERGE_FAN_IN).alias("group")
-    )
+    changes = stage(changes.select(*CHANGE_COLUMNS, F.md5(F.to_json(F.array(*CHANGE_COLUMNS))).alias("item")))
+    items = changes.select("item", F.pmod(F.spark_partition_id(), MERGE_FAN_IN).alias("group"))
     tracked, listed = int(ITEMS_PER_INVERSE_SHARE / min_share), int(2 / min_share)
     # The sketch functions exist only in SQL.
     sketches = items.groupBy("group").agg(
@@ -85,8 +86,6 @@ def approx_frequent_changes(spark: SparkSession, source: Source, min_share: floa
     )
     top = F.expr(f"approx_top_k_estimate(sketch, {listed})")
     frequent = merged.select("changes", F.inline(top)).where(F.col("count") >= 0.75 * min_share * F.col("changes"))
-    parts = F.from_json("item", "array<string>")
-    return frequent.select(
-        *(parts[index].alias(name) for index, name in enumerate(CHANGE_COLUMNS)),
-        F.col("count").alias("estimated_count"),
-    )
+    # No more than ``listed`` digests are broadcast.
+    winners = F.broadcast(stage(frequent.select("item", F.col("count").alias("estimated_count"))))
+    return look_up(changes, winners, "item").drop("item").distinct()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from revtrail.functions.times import Moment, as_datetime, moment
 from revtrail.model import BY_REVISION, BY_TIME, is_deletion
-from revtrail.operators.combine import latest_rows, stack
+from revtrail.operators.combine import latest_rows
 from revtrail.operators.scoring import area_under_roc, share_where
 from revtrail.plans.lookups import look_up, timed_revisions, with_known_mark
 from revtrail.sources.csv_files import write_csv
@@ -27,7 +27,6 @@ CLUE_SMOOTHING = 0.002
 ACTIVE_STATUS = "Active"
 RISK_FEATURES = ("saves_grade", "idle_grade", "age_grade", "is_active")
 
-FORECAST_MEMORY_WEEKS = 52
 FORECAST_HALF_LIFE_DAYS = 56
 
 log = logging.getLogger(__name__)
@@ -101,24 +100,21 @@ def revision_volume_forecast(
 ) -> DataFrame:
     """Forecast the daily number of revisions from the cutoff on, beside the number that there turned out to be.
 
-    A day's forecast is the exponentially weighted mean of the same weekday before the cutoff. Empty days count as
-    zero from the first active day of the remembered weeks on.
+    A day's forecast is the exponentially weighted mean of the same weekday over all time before the cutoff.
+    Empty days count as zero from the first revision on.
     """
     first_day = F.lit(as_datetime(cutoff).date())
-    memory_days = 7 * FORECAST_MEMORY_WEEKS
     day, saves = F.col("day"), F.col("saves")
-    revisions = timed_revisions(open_tables(spark, source)).select(
-        F.datediff(F.col("revtstmp").cast("date"), first_day).alias("day"), F.lit(1).alias("saves")
-    )
-    calendar = spark.range(-memory_days, horizon_days, numPartitions=1).select(
-        F.col("id").cast("int").alias("day"), F.lit(0).alias("saves")
-    )
-    daily = stack([revisions.where(day.between(-memory_days, horizon_days - 1)), calendar])
-    daily = stage(daily.groupBy("day").agg(F.sum(saves).alias("saves")).withColumn("weekday", F.pmod(day, 7)))
+    revisions = timed_revisions(open_tables(spark, source))
+    days = revisions.select(F.datediff(F.col("revtstmp").cast("date"), first_day).alias("day"))
+    active = stage(days.where(day < horizon_days).groupBy("day").agg(F.count("*").alias("saves")))
+    first_active_day = min(active.agg(F.min(day)).first()[0] or 0, 0)
+    calendar = spark.range(first_active_day, horizon_days).select(F.col("id").cast("int"), F.lit(0))
+    daily = active.union(calendar).groupBy("day").agg(F.sum(saves).alias("saves"))
+    daily = daily.withColumn("weekday", F.pmod(day, 7))
 
-    first_active_day = daily.where((day < 0) & (saves > 0)).agg(F.min(day)).first()[0] or 0
     weight = F.pow(0.5, -day / FORECAST_HALF_LIFE_DAYS)
-    usual = daily.where(day.between(first_active_day, -1)).groupBy("weekday")
+    usual = daily.where(day < 0).groupBy("weekday")
     usual = usual.agg(F.round(F.sum(weight * saves) / F.sum(weight), 6).alias("usual"))
     return look_up(daily.where(day >= 0), usual, "weekday", "left").select(
         F.date_add(first_day, day).alias("save_date"),
@@ -129,7 +125,7 @@ def revision_volume_forecast(
 
 def _report_quality(spark: SparkSession, folder: str, measure: str, value: float | None) -> None:
     log.info("%s: %s", measure, value)
-    write_csv(spark.range(1).select(F.lit(value).cast("double").alias(measure)), f"{folder}/quality", single_file=True)
+    write_csv(spark.range(1, numPartitions=1).select(F.lit(value).cast("double").alias(measure)), f"{folder}/quality")
 
 
 def _type_clues() -> Column:

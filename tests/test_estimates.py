@@ -68,6 +68,14 @@ def test_frequent_changes_are_all_found_with_close_counts(many_tasks_spark, fold
         assert abs(estimate - counts[change]) <= 0.001 * total
 
 
+def test_frequent_changes_of_long_texts_come_back_whole(spark):
+    notes = ["x" * 50_000 + end for end in "ab"]
+    rows = [(1, rev, notes[rev % 2]) for rev in range(6)]
+    audit = spark.createDataFrame(rows, "identifier long, rev long, notes string")
+    found = estimates.approx_frequent_changes(spark, {"requirement_aud": audit})
+    assert bag(found) == {("notes", *notes, 3): 1, ("notes", *notes[::-1], 2): 1}
+
+
 def test_the_review_sample_is_complete_and_even(spark, folder):
     strata = defaultdict(list)
     for user, year, rev in specified_rows(folder, "revisions_eligible_for_review"):
