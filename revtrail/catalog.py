@@ -21,6 +21,7 @@ from revtrail.jobs import (
     report_quality,
     reports,
     saved_histories,
+    saved_reports,
 )
 from revtrail.steps import assembling, comparing, joining
 from revtrail.streaming import landing, monitors
@@ -32,6 +33,7 @@ JOB_MODULES = (
     report_quality,
     extracts,
     saved_histories,
+    saved_reports,
     change_logs,
     point_in_time,
     maintenance,

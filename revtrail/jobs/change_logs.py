@@ -5,26 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revtrail.functions.audit_names import stored_name, with_shown_names
 from revtrail.functions.columns import column, columns, matched_term
 from revtrail.functions.times import Moment, moment
 from revtrail.functions.values import as_short_text, as_text
-from revtrail.model import SNAPSHOT_KEY, Level, is_deletion
+from revtrail.model import BY_TIME, SNAPSHOT_KEY, Level, audited_fields, is_deletion
 from revtrail.operators.changes import (
     CHANGE_COLUMNS,
     change_slots,
     changed_fields,
     count_changed,
     has_changed,
+    normalize_missing,
     table_changes,
     unpivot_slots,
     value_slots,
 )
+from revtrail.operators.combine import latest_rows
 from revtrail.operators.replay import replay_changes
-from revtrail.operators.timeline import HAS_PREVIOUS
+from revtrail.operators.timeline import HAS_PREVIOUS, Timeline
 from revtrail.plans import lookups
 from revtrail.plans.comparisons import PROTOCOL_SKIP_TERMS
 from revtrail.plans.lookups import look_up, with_revision
-from revtrail.plans.trails import per_level, revision_trail, time_trail
+from revtrail.plans.trails import Trail, per_level, revision_trail
 from revtrail.sources.tables import Source, open_tables
 from revtrail.sources.workspace import output_folder, output_writer, stage, write_table
 
@@ -90,13 +93,18 @@ def changes_in_period(
 ) -> DataFrame:
     """Report the requirement changes from ``start`` up to but excluding ``end``.
 
-    Only the end is applied before comparing: the first change of the period needs its old value from before it.
+    The first change of the period needs its old value from before it. Each requirement's earlier snapshots are reduced
+    to that one baseline on the map side, so only the period itself is sorted and compared.
     """
     tables = open_tables(spark, source)
+    audit = tables["requirement_aud"]
+    fields, is_earlier = audited_fields(audit), F.col("revtstmp") < moment(start)
     revisions = lookups.timed_revisions(tables).where(F.col("revtstmp") < moment(end))
-    changes = time_trail(tables["requirement_aud"], revisions).changes("user_id", "revtstmp")
-    in_period = changes.where(F.col("revtstmp") >= moment(start))
-    return in_period.select("identifier", "rev", *CHANGE_COLUMNS, "user_id", "revtstmp")
+    # All earlier snapshots of a requirement share one slot, and each of the period has its own.
+    slotted = look_up(audit, revisions, "rev").withColumn("slot", F.when(~is_earlier, F.col("rev")))
+    snapshots = stage(normalize_missing(latest_rows(slotted, ["identifier", "slot"], BY_TIME), fields))
+    trail = Trail(snapshots, fields, Timeline.of(snapshots, ["identifier"], BY_TIME))
+    return trail.changes("user_id", "revtstmp").select("identifier", "rev", *CHANGE_COLUMNS, "user_id", "revtstmp")
 
 
 def change_documents(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -104,7 +112,7 @@ def change_documents(spark: SparkSession, source: Source, output: str | None = N
     tables = open_tables(spark, source)
     trail = revision_trail(tables["event_aud"])
     edits = trail.successors().where(count_changed(trail.fields) > 0)
-    changes = F.array_compact(change_slots(edits, sorted(trail.fields)))
+    changes = F.array_compact(change_slots(edits, sorted(trail.fields, key=stored_name)))
     documents = with_revision(edits.select("identifier", "rev", changes.alias("changes")), tables)
     documents = stage(documents.select("identifier", "rev", "user_id", "revtstmp", "changes"))
     path = f"{output_folder(spark, output, 'change_documents')}/documents"
@@ -118,7 +126,7 @@ def replay_change_log(spark: SparkSession, source: Source, output: str | None =
     trail = revision_trail(audit)
     entries = changed_fields(trail.compared(), trail.fields, SNAPSHOT_KEY).drop("old_value")
     log = write_table(entries, f"{output_folder(spark, output, 'replay_change_log')}/log")
-    return replay_changes(log, ["identifier"], ["rev"], audit.select(columns(trail.fields)).schema)
+    return with_shown_names(replay_changes(log, ["identifier"], ["rev"], audit.select(columns(trail.fields)).schema))
 
 
 def field_last_change(spark: SparkSession, source: Source) -> DataFrame:
@@ -131,7 +139,7 @@ def field_last_change(spark: SparkSession, source: Source) -> DataFrame:
         totals += [F.count(changed_in).alias(f"_count_{index}"), F.max(changed_in).alias(f"_rev_{index}")]
         slots.append(
             F.struct(
-                F.lit(name).alias("column_name"),
+                F.lit(stored_name(name)).alias("column_name"),
                 as_text(F.col("_last")[name], trail.snapshots.schema[name].dataType).alias("current_value"),
                 F.col(f"_count_{index}").alias("change_count"),
                 F.coalesce(f"_rev_{index}", "_first_rev").alias("rev"),

@@ -4,6 +4,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revtrail.functions.audit_names import stored_name
 from revtrail.functions.columns import column
 from revtrail.model import Level, is_edit
 from revtrail.operators.changes import count_changed, has_changed, unpivot_slots
@@ -27,7 +28,7 @@ def field_change_frequency(spark: SparkSession, source: Source) -> DataFrame:
             old, new = before(name), column(name)
             kinds = (old.isNull() & new.isNotNull(), old.isNotNull() & new.isNull(), old != new)
             counts = [F.count_if(happened).alias(kind) for kind, happened in zip(_KINDS, kinds)]
-            slots.append(F.struct(F.lit(name).alias("column_name"), *counts))
+            slots.append(F.struct(F.lit(stored_name(name)).alias("column_name"), *counts))
         edits = trail.successors().where(is_edit())
         entities = edits.groupBy("identifier").agg(F.count("*").alias("comparisons"), F.array(slots).alias("slots"))
         return unpivot_slots(entities, F.col("slots"), ["comparisons"])
@@ -72,14 +73,14 @@ def co_changed_fields(spark: SparkSession, source: Source, min_support: float =
     Lift above 1 means that they do so more often than independent fields would.
     """
     trail = revision_trail(open_tables(spark, source)["requirement_aud"])
-    changed = F.array_compact(F.array([F.when(has_changed(name), name) for name in trail.fields]))
+    labels = [stored_name(name) for name in trail.fields]
+    changed = F.array_compact(F.array([F.when(has_changed(name), label) for name, label in zip(trail.fields, labels)]))
     edits = trail.successors().where(is_edit() & (count_changed(trail.fields) > 0))
     edits = stage(edits.select(changed.alias("items")))
-    total, *singles = edits.agg(
-        F.count("*"), *(F.count_if(F.array_contains("items", name)) for name in trail.fields)
-    ).first()
+    uses = [F.count_if(F.array_contains("items", label)) for label in labels]
+    total, *singles = edits.agg(F.count("*"), *uses).first()
     total = max(total, 1)
-    single_support = F.map_from_arrays(F.lit(list(trail.fields)), F.lit([count / total for count in singles]))
+    single_support = F.map_from_arrays(F.lit(labels), F.lit([count / total for count in singles]))
 
     # FP-growth takes the ceiling of a floating-point product, so it mines slightly lower and the filter decides.
     frequent = FPGrowth(minSupport=min_support * 0.999).fit(edits).freqItemsets

@@ -110,6 +110,8 @@ def deleted_entities(spark: SparkSession, source: Source) -> DataFrame:
         return audit.select("identifier", "rev", "revtype", empty_as_null(F.col(level.label_column)).alias("label"))
 
     snapshots = per_level(tables, labels)
+    deleted = snapshots.where(is_deletion()).select(ENTITY_KEY).distinct()
+    snapshots = stage(join_summary(snapshots, deleted, ENTITY_KEY, "left_semi"))
     timeline = Timeline.of(snapshots, ENTITY_KEY, BY_REVISION)
     deletions = timeline.with_running(snapshots, {"last_label": last_present(F.col("label"))}).where(is_deletion())
     pointers = stack(

@@ -5,6 +5,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revtrail.functions.audit_names import stored_name
 from revtrail.functions.times import is_weekend
 from revtrail.model import Level, is_deletion
 from revtrail.operators.changes import has_changed
@@ -21,6 +22,7 @@ HABIT_SHARES = ("weekend_share", "night_share", "bulk_share")
 CLUSTER_SEED = 1
 
 HOURS_PER_SLOT = 3
+NOTHING_TOUCHED = "nothing touched"
 # An author's own history is blended with this many revisions of everyone's, so that newcomers are judged fairly.
 PRIOR_REVISIONS = 10
 
@@ -55,8 +57,8 @@ def unusual_revisions(spark: SparkSession, source: Source) -> DataFrame:
 
     A revision's traits are its slot of the week, its size class, and what it changed, created or deleted. A
     trait's score is its surprise in bits, given the author's other revisions. ``score`` adds up the time, the size
-    and the most surprising change, which ``rarest_change`` names. Rank 1 is the best lead. Revisions that have no
-    author, no time or no audit row cannot be judged and are left out.
+    and the most surprising change, which ``rarest_change`` names. Rank 1 is the best lead. Touching no audit table
+    is a size and a change like any other. Revisions without an author or a time cannot be judged and are left out.
     """
     revisions = stage(_with_traits(open_tables(spark, source)))
     surprise = F.col("surprise")
@@ -86,11 +88,11 @@ def _with_traits(tables: Tables) -> DataFrame:
 
     def actions(level: Level, audit: DataFrame) -> DataFrame:
         trail = revision_trail(audit)
-        edited = F.array_compact(F.array([F.when(has_changed(name), f"{level.name}.{name}") for name in trail.fields]))
+        edits = [F.when(has_changed(name), f"{level.name}.{stored_name(name)}") for name in trail.fields]
         done = (
             F.when(is_deletion(), F.array(F.lit(f"{level.name} deleted")))
             .when(~F.col(HAS_PREVIOUS), F.array(F.lit(f"{level.name} created")))
-            .otherwise(edited)
+            .otherwise(F.array_compact(F.array(edits)))
         )
         rows = trail.compared().select("rev", F.posexplode_outer(done).alias("place", "change"))
         return rows.fillna({"place": 0, "change": f"{level.name} saved unchanged"})
@@ -102,10 +104,12 @@ def _with_traits(tables: Tables) -> DataFrame:
         .agg(F.count_if(F.col("place") == 0).alias("entity_count"), F.collect_set("change").alias("changes"))
     )
     day_kind = F.when(is_weekend(F.col("revtstmp")), "weekend").otherwise("weekday")
-    return look_up(touched, signed_revisions(tables), "rev").withColumns(
+    revisions = look_up(signed_revisions(tables), touched, "rev", "left").fillna(0, "entity_count")
+    return revisions.withColumns(
         {
+            "changes": F.coalesce("changes", F.array(F.lit(NOTHING_TOUCHED))),
             "time_slot": _trait(day_kind, F.floor(F.hour("revtstmp") / HOURS_PER_SLOT)),
-            "size_class": _trait(F.lit("size"), F.floor(F.log2("entity_count"))),
+            "size_class": _trait(F.lit("size"), F.ceil(F.log2(F.col("entity_count") + 1))),
         }
     )
 

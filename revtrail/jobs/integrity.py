@@ -4,15 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from revtrail.functions.audit_names import stored_name, with_internal_names, with_shown_names
 from revtrail.functions.columns import column, columns
 from revtrail.functions.times import seconds_between
 from revtrail.functions.values import as_text, pick_text
-from revtrail.model import BY_REVISION, CREATION, DELETION, EDIT, FLAG_SUFFIX, Level, is_deletion, is_edit
+from revtrail.model import (
+    BY_REVISION,
+    CREATION,
+    DELETION,
+    EDIT,
+    FLAG_SUFFIX,
+    Level,
+    audited_fields,
+    is_deletion,
+    is_edit,
+    standard_columns,
+)
 from revtrail.operators.changes import change_slots, has_changed, normalize_missing, unpivot_slots
 from revtrail.operators.combine import latest_rows, spread, stack
 from revtrail.operators.hash_chain import hash_chain
+from revtrail.operators.reconcile import reconcile_extracts
 from revtrail.operators.timeline import HAS_PREVIOUS, Timeline, before, before_name, running_max
 from revtrail.plans import lookups
+from revtrail.plans.lookups import look_up
 from revtrail.plans.trails import per_level, revision_trail
 from revtrail.sources.tables import Source, open_tables
 from revtrail.sources.workspace import output_folder, write_table
@@ -29,7 +43,8 @@ def audit_column_profile(spark: SparkSession, source: Source) -> DataFrame:
         cells = rows.withColumn("_place", F.explode(F.lit(list(range(len(audit.columns))))))
         counts = cells.groupBy(place, text.alias("value")).agg(F.sum("_weight").alias("uses"))
         text_flags = F.lit([isinstance(field.dataType, StringType) for field in audit.schema])
-        return counts.withColumns({"column_name": F.lit(audit.columns)[place], "is_text": text_flags[place]})
+        names = F.lit([stored_name(name) for name in audit.columns])
+        return counts.withColumns({"column_name": names[place], "is_text": text_flags[place]})
 
     value, uses, is_text = F.col("value"), F.col("uses"), F.col("is_text")
     return (
@@ -54,9 +69,9 @@ def live_audit_drift(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
 
     def drift_of(level: Level, audit: DataFrame) -> DataFrame:
-        live = tables[level.live_table]
-        audited = {name.lower() for name in audit.columns}
-        names = [name for name in live.columns if name != "identifier" and name.lower() in audited]
+        live = with_internal_names(tables[level.live_table], standard_columns(level.audit_table))
+        audited = {name.lower() for name in audited_fields(audit)}
+        names = [name for name in live.columns if name.lower() in audited]
         snapshots = audit.select("identifier", "rev", "revtype", *(column(name).alias(name) for name in names))
         latest = latest_rows(normalize_missing(snapshots, names), ["identifier"], BY_REVISION)
         current = normalize_missing(live, names).select("identifier", *columns(names), F.lit(True).alias("_is_live"))
@@ -107,12 +122,13 @@ def modified_flag_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """Find edits whose ``_mod`` flag is null or contradicts what really changed."""
 
     def mismatches(_: Level, audit: DataFrame) -> DataFrame:
-        stored = {name.lower(): name for name in audit.columns}
+        stored = {stored_name(name).lower(): name for name in audit.columns}
         flags = {name: stored[key + FLAG_SUFFIX] for key, name in stored.items() if key + FLAG_SUFFIX in stored}
         slots = []
         for name, flag_name in flags.items():
             flag, changed = column(flag_name).cast("int"), has_changed(name)
-            slots.append(F.when(~flag.eqNullSafe(changed.cast("int")), F.struct(F.lit(name), flag, changed)))
+            mismatch = F.struct(F.lit(stored_name(name)), flag, changed)
+            slots.append(F.when(~flag.eqNullSafe(changed.cast("int")), mismatch))
         typed = F.array(slots).cast("array<struct<column_name:string,flag:int,changed:boolean>>")
         edits = revision_trail(audit, list(flags)).successors().where(is_edit())
         return unpivot_slots(edits, typed, ["identifier", "rev"])
@@ -143,3 +159,33 @@ def audit_hash_chain(
         write_table(spark.read.parquet(earlier_seals).join(chain, chain.columns, "left_anti"), f"{folder}/broken_seals")
     write_table(latest_rows(chain, ["identifier"], ["link_no"]), f"{folder}/seals")
     return chain
+
+
+def broken_seals(spark: SparkSession, source: Source, output: str | None = None, seals: str | None = None) -> DataFrame:
+    """List the events whose seal is no longer a link of their digest chain in the later extract ``event_aud_later``.
+
+    The check reads only the stored ``seals`` and leaves them unchanged. Without that path, ``event_aud`` is sealed
+    first. ``later_links`` and ``later_digest`` tell how the later chain stands at the sealed revision.
+    """
+    if seals is None:
+        folder = output_folder(spark, output, "broken_seals")
+        audit_hash_chain(spark, source, folder)
+        seals = f"{folder}/audit_hash_chain/seals"
+    sealed = spark.read.parquet(seals).select("identifier", "rev", "link_no", "digest")
+    sealed = sealed.toDF("identifier", "sealed_rev", "sealed_links", "sealed_digest")
+    chain = hash_chain(open_tables(spark, source)["event_aud_later"], "identifier", BY_REVISION)
+    covered = look_up(chain, sealed, "identifier").where(F.col("rev") <= F.col("sealed_rev"))
+    # Grouping by the plain key would reuse the join's partitioning, and so forbid splitting a hot event in it.
+    ends = covered.groupBy(F.struct("identifier").alias("event")).agg(
+        F.count("*").alias("later_links"), F.max_by("digest", "link_no").alias("later_digest")
+    )
+    checked = look_up(sealed, ends.select("event.identifier", "later_links", "later_digest"), "identifier", "left")
+    return checked.where(~F.col("later_digest").eqNullSafe(F.col("sealed_digest"))).fillna(0, "later_links")
+
+
+def extract_reconciliation(
+    spark: SparkSession, source: Source, earlier: str = "event_aud", later: str = "event_aud_later"
+) -> DataFrame:
+    """Show which snapshots a later extract of an audit table has removed, altered, inserted or merely appended."""
+    tables = open_tables(spark, source)
+    return reconcile_extracts(*(with_shown_names(tables[name]) for name in (earlier, later)))

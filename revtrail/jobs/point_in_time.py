@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from revtrail.functions.audit_names import with_shown_names
 from revtrail.functions.columns import columns
 from revtrail.functions.times import Moment, as_datetime, moment, month_start
 from revtrail.model import BY_TIME, EVENT, PROTOCOL, REQUIREMENT, Level, audited_fields, is_deletion
@@ -39,7 +40,7 @@ def requirement_versions(spark: SparkSession, source: Source, output: str | None
         F.col("end_time").isNull().alias("is_current"),
         *columns(trail.fields),
     )
-    return write_table(versions, f"{output_folder(spark, output, 'requirement_versions')}/versions")
+    return write_table(with_shown_names(versions), f"{output_folder(spark, output, 'requirement_versions')}/versions")
 
 
 def investigator_tenures(spark: SparkSession, source: Source) -> DataFrame:

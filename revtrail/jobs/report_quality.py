@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revtrail.functions.audit_names import stored_name, with_shown_names
 from revtrail.functions.columns import column, columns, matched_term
 from revtrail.functions.values import differs, empty_as_null
 from revtrail.model import EVENT, PROTOCOL, SNAPSHOT_KEY, Level, audited_fields
@@ -78,10 +79,10 @@ def hidden_changes(
     """Recover the edits of real fields, such as ``lead_time``, that the reports' name filter hides by accident."""
 
     def hidden(_: Level, audit: DataFrame) -> DataFrame:
-        terms = {name: term for name in audited_fields(audit) if (term := matched_term(name, skip_terms))}
-        term_of = F.create_map([F.lit(text) for entry in terms.items() for text in entry]).cast("map<string,string>")
-        changes = revision_trail(audit, list(terms)).changes()
-        return changes.withColumn("matched_term", term_of[F.col("column_name")])
+        fields = [name for name in audited_fields(audit) if matched_term(stored_name(name), skip_terms)]
+        entries = [F.lit(text) for name in map(stored_name, fields) for text in (name, matched_term(name, skip_terms))]
+        term_of = F.create_map(entries).cast("map<string,string>")
+        return revision_trail(audit, fields).changes().withColumn("matched_term", term_of[F.col("column_name")])
 
     return per_level(open_tables(spark, source), hidden)
 
@@ -110,7 +111,7 @@ def misattributed_changes(spark: SparkSession, source: Source) -> DataFrame:
         running[f"_made_by_{index}"] = last_present(F.when(has_changed(name), F.struct("rev", "user_id")))
         surfaces_here = ~has_changed(name) & differs(F.col("_last_kept")[name], column(name))
         made_by = F.col(f"_made_by_{index}").alias("made_by")
-        slots.append(F.when(surfaces_here, F.struct(F.lit(name).alias("column_name"), made_by)))
+        slots.append(F.when(surfaces_here, F.struct(F.lit(stored_name(name)).alias("column_name"), made_by)))
     tracked = trail.timeline.with_running(trail.timeline.for_next_pass(around_gaps), running, has_copies=False)
     after_gaps = tracked.where(kept & F.col("_last_kept").isNotNull())
     return unpivot_slots(after_gaps, F.array(slots), ["identifier", "rev", "user_id"]).select(
@@ -135,7 +136,7 @@ def dropped_audit_rows(spark: SparkSession, source: Source, output: str | None =
         checked, reasons = _with_lookups_checked(tables, level, audit)
         reason = F.coalesce(*(F.when(~F.col(mark).eqNullSafe(True), text) for mark, text in reasons.items()))
         dropped = checked.select(*columns(audit.columns), reason.alias("reason")).where(F.col("reason").isNotNull())
-        stored = write_table(without_copies(dropped, SNAPSHOT_KEY), f"{folder}/{level.audit_table}")
+        stored = write_table(with_shown_names(without_copies(dropped, SNAPSHOT_KEY)), f"{folder}/{level.audit_table}")
         return stored.select("identifier", "rev", "reason")
 
     return per_level(tables, quarantine)

@@ -117,6 +117,29 @@ def combined_report_by_entity(
     return combined_report(spark, source, output_folder(spark, output, f"by_{compare}"), compare=compare)
 
 
+def requirement_report_by_entity(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    parent_ids: Sequence[int] | None = None,
+    compare: str = BY_ENTITY,
+) -> DataFrame:
+    """Report the changes of derived requirements as a true edit history, comparing each only with itself."""
+    return requirement_report(spark, source, output_folder(spark, output, f"by_{compare}"), parent_ids, compare)
+
+
+def combined_report_complete(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    protocol_ids: Sequence[int] | None = None,
+    lookup_join: str = "left",
+) -> DataFrame:
+    """Report all three levels without losing the snapshots whose author, investigator or code is unknown."""
+    folder = output_folder(spark, output, f"{lookup_join}_lookups")
+    return combined_report(spark, source, folder, protocol_ids, lookup_join=lookup_join)
+
+
 def combined_report_one_protocol(
     spark: SparkSession, source: Source, output: str | None = None, protocol_id: int = 1
 ) -> DataFrame:
@@ -167,7 +190,7 @@ def save_report(report: Report, path: str, single_file: bool = False) -> None:
 
 def save_history(compared: Comparison, path: str, in_order: bool = False) -> None:
     """Write the history behind a report as CSV, under the names that the report gives its columns."""
-    write_csv(compared.history_rows(in_order).withColumnsRenamed(compared.history.csv_headers), path)
+    write_csv(compared.history.with_csv_headers(compared.history_rows(in_order)), path)
 
 
 def _publish(
@@ -193,7 +216,7 @@ def _publish(
 
 def _save_counts(compared: Mapping[str, Comparison], path: str) -> None:
     counts = comparisons.summary(compared, "entity_type")
-    write_csv(counts, path, single_file=True)
+    write_csv(counts.orderBy("entity_type").limit(len(LEVELS)), path)
     if log.isEnabledFor(logging.INFO):
         for level in read_csv(counts.sparkSession, path, counts.schema).take(len(LEVELS)):
             log.info("%s history: %d rows read, %d changes found, %d changes kept, %d creation records", *level)

@@ -1,9 +1,11 @@
 """Working from requirement histories that were saved as CSV, each file with a header of its own.
 
-``history_lines`` holds the files as one row per record, the header being line 0. All files are handled in one
-plan: records are split into arrays, and each is read through its own file's header.
+The source is a folder of such files, or has the table ``history_lines``, which holds them as one row per record with
+the header as line 0. All files are handled in one plan: records are split into arrays, and each is read through its
+own file's header.
 """
 
+import os
 import re
 from collections.abc import Sequence
 from functools import partial, reduce
@@ -22,6 +24,7 @@ from revtrail.plans.lookups import look_up
 from revtrail.plans.reports import CSV_HEADERS, REQUIREMENT_LAYOUT
 from revtrail.session import concurrently
 from revtrail.sources.csv_files import write_csv
+from revtrail.sources.csv_records import read_records
 from revtrail.sources.tables import Source, open_tables
 from revtrail.sources.workspace import output_folder, stage
 
@@ -141,7 +144,10 @@ def saved_history_report(
 
 
 def _split_lines(spark: SparkSession, source: Source) -> DataFrame:
-    lines = spread(open_tables(spark, source)["history_lines"])
+    try:
+        lines = spread(open_tables(spark, source)["history_lines"])
+    except FileNotFoundError:
+        lines = stage(read_records(spark, os.fspath(source)))
     return lines.select("file_id", "line_no", split_record(F.col("line_text")).alias("fields"))
 
 

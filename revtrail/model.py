@@ -23,6 +23,27 @@ FLAG_SUFFIX = "_mod"
 BY_REVISION = ("rev",)
 BY_TIME = ("revtstmp", "rev")
 
+# The standard columns of the audit tables. An installation may have any further ones.
+AUDIT_SCHEMAS = {
+    "protocol_aud": """
+        identifier bigint, rev bigint, revtype int, title string, short_title string,
+        principal_investigator_id bigint, irb_identifier string, review_board string, enrollment int,
+        start_date date, end_date date, consent_waived int, activity_status string, description string,
+        title_mod int, principal_investigator_id_mod int, activity_status_mod int
+    """,
+    "event_aud": """
+        identifier bigint, rev bigint, revtype int, collection_protocol_id bigint, collection_point_label string,
+        event_point int, time_unit string, clinical_status_id bigint, is_optional int, activity_status string,
+        collection_point_label_mod int, event_point_mod int
+    """,
+    "requirement_aud": """
+        identifier bigint, rev bigint, revtype int, collection_protocol_event_id bigint, parent_specimen_id bigint,
+        spec_req_label string, pathological_status_id bigint, specimen_type_id bigint, quantity decimal(12,2),
+        storage_type string, lead_time int, print_label int, activity_status string, notes string,
+        spec_req_label_mod int, specimen_type_id_mod int, quantity_mod int, storage_type_mod int
+    """,
+}
+
 
 @dataclass(frozen=True)
 class Level:
@@ -56,6 +77,11 @@ REQUIREMENT = Level(
 LEVELS = (PROTOCOL, EVENT, REQUIREMENT)
 
 
+def standard_columns(table: str) -> list[str]:
+    """The names in an audit table's standard schema, or none for any other table."""
+    return AUDIT_SCHEMAS.get(table, "").split()[::2]
+
+
 def audited_fields(audit: DataFrame) -> list[str]:
     """The columns of an audit table that hold the entity's own values, in table order."""
     return [

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revtrail.functions.audit_names import internal_name, stored_name, with_internal_names
 from revtrail.functions.columns import column, columns, resolve_columns, type_of
 from revtrail.functions.values import Renderer, as_text, count_true, differs, missing_as_null, pick_text
 from revtrail.operators.timeline import HAS_PREVIOUS, Timeline, before
@@ -27,7 +28,7 @@ class Field:
 
 def as_fields(fields: Iterable[str | Field]) -> list[Field]:
     """Complete a list of fields: a plain name stands for a column reported as it is stored."""
-    return [field if isinstance(field, Field) else Field(field, field) for field in fields]
+    return [field if isinstance(field, Field) else Field(field, stored_name(field)) for field in fields]
 
 
 def normalize_missing(rows: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -114,13 +115,15 @@ def table_changes(
     """
     context = [*keys, *(order[-1:] if identify_by is None else identify_by)]
     rows = resolve_columns(rows, {name: [name] for name in [*context, *order]})
+    rows = with_internal_names(rows, context)
     names = [name for name in rows.columns if name not in context]
+    order = [name if name in context else internal_name(name) for name in order]
     for key in columns(keys):
         rows = rows.where(key.isNotNull())
     rows = normalize_missing(_maps_as_entries(rows), names)
     rows = rows.withColumn("_content", F.xxhash64(F.to_json(F.struct(columns(rows.columns)))))
     compared = Timeline.of(rows, keys, [*order, "_content"]).with_previous(rows, names)
-    fields = [Field(name, name, render) for name in names]
+    fields = [Field(name, stored_name(name), render) for name in names]
     return changed_fields(compared.where(HAS_PREVIOUS), fields, columns(context))
 
 

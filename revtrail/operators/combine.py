@@ -20,6 +20,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def is_one_split(scan: DataFrame) -> bool:
+    """Whether a table is so small that Spark reads it in one task. Finding that out runs no job."""
+    return scan.rdd.getNumPartitions() <= 1
+
+
 def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per value of ``keys``, for rows that come from a join on a hot one of them.
 

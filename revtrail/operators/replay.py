@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from revtrail.functions.audit_names import stored_name
 from revtrail.functions.columns import columns
 from revtrail.functions.values import from_text
 from revtrail.operators.timeline import Timeline, last_present
@@ -26,7 +27,8 @@ def replay_changes(log: DataFrame, keys: Sequence[str], order: Sequence[str], fi
     # Wrapping a value in a struct tells an entry that clears a field from no entry at all.
     entries = F.map_from_entries(F.collect_list(F.struct("column_name", F.struct("new_value"))))
     points = log.groupBy(columns([*keys, *order])).agg(entries.alias("_entries"))
-    latest = {f"_entry_{index}": last_present(F.col("_entries")[name]) for index, name in enumerate(fields.names)}
+    logged = map(stored_name, fields.names)
+    latest = {f"_entry_{index}": last_present(F.col("_entries")[name]) for index, name in enumerate(logged)}
     points = points.withColumn("changed_fields", F.size("_entries"))
     states = Timeline.of(points, keys, order, log.sample).with_running(points, latest, has_copies=False)
     values = [

@@ -10,13 +10,15 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from revtrail.functions.columns import column, columns, type_of
 
 SEGMENT = "_segment"
+# Rows that were staged by whether they are hot say so in this column, and a scan for the hot ones skips the others.
+IN_HOT_GROUP = "in_hot_group"
 
 # A group with fewer rows than this is never worth cutting.
 HOT_GROUP_ROWS_SETTING = "spark.revtrail.hotGroupRows"
@@ -44,6 +46,14 @@ _EXACT_TIMES = {
 }
 
 
+@dataclass(frozen=True, eq=False)
+class HotGroups:
+    """The groups that are worth cutting: whether a row ``is_hot``, and about how many ``rows`` are."""
+
+    is_hot: Column
+    rows: float
+
+
 @dataclass(frozen=True, eq=False)
 class Segmentation:
     """How the hot groups of a table are cut.
@@ -68,22 +78,30 @@ class Segmentation:
         return rows.drop(_PASSED, _IS_DIVISIBLE)
 
 
-def plan_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample: Sampler) -> Segmentation | None:
-    """Choose segments for the hot groups of ``rows``, or return None if ``sample`` shows no such group."""
-    settings = rows.sparkSession.conf
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    min_rows = int(settings.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+def find_hot_groups(spark: SparkSession, keys: Sequence[str], sample: Sampler) -> HotGroups | None:
+    """The groups that ``sample`` shows to be hot, or None if there is none."""
+    min_rows = int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
     group = F.xxhash64(F.lit(0), *columns(keys))
-    hot_groups = _hot_groups(sample, group, min_rows, partitions)
-    if not hot_groups:
-        return None
-
-    is_hot = group.isin(list(hot_groups))
-    segments = min(MAX_SEGMENTS, SEGMENTS_PER_PARTITION * partitions)
-    fraction = min(1.0, segments * SAMPLES_PER_SEGMENT / sum(hot_groups.values()))
-    cuts = _evenly_spaced(rows.where(is_hot).sample(fraction, SAMPLE_SEED), order)
+    sizes = _hot_groups(sample, group, min_rows, _partitions(spark))
+    return HotGroups(group.isin(list(sizes)), sum(sizes.values())) if sizes else None
+
+
+def plan_segments(rows: DataFrame, order: Sequence[str], hot: HotGroups) -> Segmentation:
+    """Choose where to cut the hot groups of ``rows``."""
+    segments = min(MAX_SEGMENTS, SEGMENTS_PER_PARTITION * _partitions(rows.sparkSession))
+    fraction = min(1.0, segments * SAMPLES_PER_SEGMENT / hot.rows)
+    cuts = _evenly_spaced(hot_rows(rows, hot.is_hot).sample(fraction, SAMPLE_SEED), order)
     has_mass_copies = len(set(cuts)) < len(cuts)
-    return Segmentation(is_hot, _position(order), _search(rows, order, cuts), has_mass_copies)
+    return Segmentation(hot.is_hot, _position(order), _search(rows, order, cuts), has_mass_copies)
+
+
+def hot_rows(rows: DataFrame, is_hot: Column) -> DataFrame:
+    """The rows of the hot groups."""
+    return rows.where(IN_HOT_GROUP if IN_HOT_GROUP in rows.columns else is_hot)
+
+
+def _partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _hot_groups(sample: Sampler, group: Column, min_rows: int, partitions: int) -> dict[int, float]:

@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from revtrail.functions.columns import column, columns, require_columns
 from revtrail.operators.combine import without_copies
-from revtrail.operators.segments import SEGMENT, Sampler, Segmentation, plan_segments
+from revtrail.operators.segments import (
+    IN_HOT_GROUP,
+    SEGMENT,
+    Sampler,
+    Segmentation,
+    find_hot_groups,
+    hot_rows,
+    plan_segments,
+)
 from revtrail.sources.workspace import stage
 
 HAS_PREVIOUS = "_has_previous"
@@ -95,7 +103,8 @@ class Timeline:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    segments: Segmentation | None
+    segments: Segmentation | None = None
+    sorts_results: bool = False
 
     @classmethod
     def of(
@@ -110,8 +119,26 @@ class Timeline:
             sample: A cheaper way than ``rows.sample`` to draw the keys, such as sampling before the joins.
         """
         require_columns(rows, [*keys, *order])
-        segments = plan_segments(rows, keys, order, sample or rows.sample)
-        return cls(tuple(keys), tuple(order), segments)
+        hot = find_hot_groups(rows.sparkSession, keys, sample or rows.sample)
+        return cls(tuple(keys), tuple(order), hot and plan_segments(rows, order, hot))
+
+    @classmethod
+    def of_joined(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample: Sampler | None = None
+    ) -> tuple["Timeline", DataFrame]:
+        """Like ``of`` for rows that are costly to compute. Returns the timeline and the rows to use it with.
+
+        With hot groups the rows are read for the cuts, for the stand-ins and for the window. They are then computed
+        once and staged in two parts, and only the window reads more than the hot part.
+        """
+        hot = find_hot_groups(rows.sparkSession, keys, sample or rows.sample)
+        if hot:
+            rows = stage(rows.withColumn(IN_HOT_GROUP, hot.is_hot), partition_by=IN_HOT_GROUP)
+        return cls(tuple(keys), tuple(order), hot and plan_segments(rows, order, hot)), rows
+
+    def sorting(self) -> "Timeline":
+        """This timeline with results that come sorted by group and order, from the window's own shuffle and sort."""
+        return replace(self, sorts_results=True)
 
     def within(self, *keys: str) -> "Timeline":
         """This timeline with each group divided further by ``keys``."""
@@ -127,8 +154,7 @@ class Timeline:
 
     def with_previous(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
         """The distinct rows with ``HAS_PREVIOUS`` and with ``before(name)`` for each of ``names``."""
-        if self.segments:
-            rows = self._segmented(rows, self._adjacent_rows(rows, [_LEADING], names))
+        rows = self._dealt(rows, lambda: self._adjacent_rows(rows, [_LEADING], names))
         marked = rows.withColumns({**self._previous_values(names), _IS_COPY: self._is_copy()})
         return self._own_rows(marked.where(~F.col(_IS_COPY)).drop(_IS_COPY))
 
@@ -136,8 +162,7 @@ class Timeline:
         self, rows: DataFrame, previous: Sequence[str] = (), following: Sequence[str] = ()
     ) -> DataFrame:
         """Like ``with_previous``, and also with ``HAS_NEXT`` and ``after(name)`` for each of ``following``."""
-        if self.segments:
-            rows = self._segmented(rows, self._adjacent_rows(rows, [_LEADING, _TRAILING], [*previous, *following]))
+        rows = self._dealt(rows, lambda: self._adjacent_rows(rows, [_LEADING, _TRAILING], [*previous, *following]))
         rows = self._first_of_copies(rows)
         window = self._window()
         ahead = {_after_name(name): F.lead(column(name)).over(window) for name in following}
@@ -152,8 +177,7 @@ class Timeline:
         Pass ``has_copies=False`` for rows that are known to be distinct, which saves looking for copies.
         """
         rows = rows.withColumns({name: aggregate.value for name, aggregate in aggregates.items()})
-        if self.segments:
-            rows = self._segmented(rows, self._carried_values(rows, aggregates, has_copies))
+        rows = self._dealt(rows, lambda: self._carried_values(rows, aggregates, has_copies))
         if has_copies:
             rows = self._first_of_copies(rows)
         so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -161,8 +185,13 @@ class Timeline:
         return self._own_rows(rows.withColumns(results))
 
     def _window(self) -> WindowSpec:
-        keys = [*self.keys, SEGMENT] if self.segments else self.keys
-        return Window.partitionBy(columns(keys)).orderBy([value.asc_nulls_last() for value in self._sort_values()])
+        return Window.partitionBy(self._window_keys()).orderBy(self._window_order())
+
+    def _window_keys(self) -> list[Column]:
+        return columns([*self.keys, SEGMENT] if self.segments else self.keys)
+
+    def _window_order(self) -> list[Column]:
+        return [value.asc_nulls_last() for value in self._sort_values()]
 
     def _sort_values(self) -> list[Column]:
         return columns([_EDGE, *self.order] if self.segments else self.order)
@@ -200,7 +229,7 @@ class Timeline:
     def _carried_values(self, rows: DataFrame, aggregates: Mapping[str, Running], has_copies: bool) -> DataFrame:
         """For each segment, the aggregates over all earlier segments of its group."""
         if has_copies:
-            rows = without_copies(rows.where(self.segments.is_hot), [*self.keys, *self.order])
+            rows = without_copies(hot_rows(rows, self.segments.is_hot), [*self.keys, *self.order])
         earlier = self._across_segments().rowsBetween(Window.unboundedPreceding, -1)
         totals, carried = [], []
         for name, aggregate in aggregates.items():
@@ -211,21 +240,27 @@ class Timeline:
         )
 
     def _per_segment(self, rows: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
-        hot_rows = self.segments.assign(rows.where(self.segments.is_hot))
-        return hot_rows.groupBy(*columns(self.keys), SEGMENT).agg(*aggregates)
+        segmented = self.segments.assign(hot_rows(rows, self.segments.is_hot))
+        return segmented.groupBy(*columns(self.keys), SEGMENT).agg(*aggregates)
 
     def _across_segments(self) -> WindowSpec:
         """A window over one row per segment, which makes it small however large the group is."""
         return Window.partitionBy(columns(self.keys)).orderBy(SEGMENT)
 
-    def _segmented(self, rows: DataFrame, stand_ins: DataFrame) -> DataFrame:
-        if self.segments.has_mass_copies:
-            # No cut can part rows of one position, so they are merged on the map side first.
-            rows = without_copies(rows, [*self.keys, *self.order])
-        rows = self.segments.assign(rows).withColumn(_EDGE, F.lit(_OWN))
-        rows = rows.unionByName(stand_ins, allowMissingColumns=True)
+    def _dealt(self, rows: DataFrame, stand_ins: Callable[[], DataFrame]) -> DataFrame:
+        """The rows, with stand-ins if there are segments, in partitions that suit the window."""
+        if self.segments:
+            if self.segments.has_mass_copies:
+                # No cut can part rows of one position, so they are merged on the map side first.
+                rows = without_copies(rows, [*self.keys, *self.order])
+            rows = self.segments.assign(rows.drop(IN_HOT_GROUP)).withColumn(_EDGE, F.lit(_OWN))
+            rows = rows.unionByName(stand_ins(), allowMissingColumns=True)
+        if self.sorts_results and self._window_keys():
+            return rows.repartitionByRange(*self._window_keys())
         # Rows that are already partitioned by the keys alone would satisfy the window and stay in one task.
-        return rows.repartition(*columns(self.keys), SEGMENT)
+        return rows.repartition(*self._window_keys()) if self.segments else rows
 
     def _own_rows(self, rows: DataFrame) -> DataFrame:
+        if self.sorts_results:
+            rows = rows.sortWithinPartitions(*self._window_keys(), *self._window_order())
         return rows.where(F.col(_EDGE) == _OWN).drop(SEGMENT, _EDGE) if self.segments else rows

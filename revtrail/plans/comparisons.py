@@ -113,7 +113,8 @@ def compare_history(
     fields = [
         Field(name, label, as_flag_text if label.lower() in recoded else as_text) for name, label in reported.items()
     ]
-    timeline, rows = history.timeline(group), normalize_missing(history.rows, names)
+    timeline, rows = history.in_order(group)
+    rows = normalize_missing(rows, names)
     if with_creations:
         rows, is_new = timeline.with_neighbours(rows, names), ~F.col(HAS_PREVIOUS) & ~F.col(HAS_NEXT)
     else:

@@ -4,29 +4,33 @@ A snapshot enters a history only if everything it refers to exists. With ``looku
 author, investigator or code leaves a null instead, so that the snapshot's edits keep their own revision.
 """
 
-from collections.abc import Sequence
+import re
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revtrail.functions.audit_names import AUDIT_PREFIX, stored_name
 from revtrail.functions.columns import columns, require_columns
+from revtrail.model import EVENT, PROTOCOL, REQUIREMENT, Level
+from revtrail.operators.combine import is_one_split
 from revtrail.operators.timeline import Timeline, running_count
 from revtrail.plans import lookups
-from revtrail.plans.lookups import Scope, in_scope, look_up
+from revtrail.plans.lookups import look_up
+from revtrail.plans.scopes import Scope, scoped_tables
 from revtrail.sources.tables import Tables
 from revtrail.sources.workspace import stage
 
 HISTORY_ORDER = ("revtstmp", "rev", "identifier")
 LOOKUP_JOINS = ("inner", "left")
+ROW_NUMBER = "row_no"
 
 # The columns that each history puts before and after the audit table's own.
-PROTOCOL_CONTEXT = ((), ("user_id", "user_name", "revtstmp", "principal_investigator"))
-EVENT_CONTEXT = (("short_title", "cpid", "collection_point_label", "cpe_id"), ("user_name", "revtstmp"))
-REQUIREMENT_CONTEXT = (
-    (),
-    ("user_id", "revtstmp", "sr_name", "cpeid", "cpid", "user_name", "value", "specimen_type"),
-)
+CONTEXT = {
+    PROTOCOL: ((), ("user_id", "user_name", "revtstmp", "principal_investigator")),
+    EVENT: (("short_title", "cpid", "collection_point_label", "cpe_id"), ("user_name", "revtstmp")),
+    REQUIREMENT: ((), ("user_id", "revtstmp", "sr_name", "cpeid", "cpid", "user_name", "value", "specimen_type")),
+}
 
 # Reports call audit columns by their names in upper case, and added columns by their names except for these.
 CONTEXT_LABELS = {"user_name": "User", "principal_investigator": "Principal Investigator"}
@@ -37,71 +41,74 @@ class History:
     """The history of one level.
 
     Attributes:
+        level: Whose history it is.
         rows: The joined snapshots. Copies are still among them; putting the rows in order removes those.
         labels: The history's columns in order, each with the name that reports give it.
         snapshots: The audit rows before any join.
-        owners: What each entity belongs to, by ``identifier``. Protocols belong to nothing.
+        owners: What each entity belongs to, by ``identifier``, if the snapshots do not say so.
+        fits_one_task: Whether the snapshots are known to be so few that no group of them is worth cutting.
     """
 
+    level: Level
     rows: DataFrame
     labels: dict[str, str]
     snapshots: DataFrame
     owners: DataFrame | None = None
+    fits_one_task: bool = False
 
-    @property
-    def protocol_column(self) -> str:
-        """The column that holds the protocol's id."""
-        return "identifier" if self.owners is None else "cpid"
-
-    @property
-    def csv_headers(self) -> dict[str, str]:
-        """The columns' labels, except that an audit column keeps an ``aud_`` that tells it from an added one."""
-        return {name: name.upper() if name.startswith("aud_") else label for name, label in self.labels.items()}
+    def with_csv_headers(self, rows: DataFrame) -> DataFrame:
+        """Rows of this history under its labels, with ``AUD_`` before any that could be taken for an added column."""
+        labels = (self.labels.get(name, name) for name in rows.columns)
+        return rows.toDF(*(AUDIT_PREFIX.upper() * _is_contested(self.level, label) + label for label in labels))
 
     def where(self, condition: Column) -> "History":
         """The part of the history whose owners meet a condition."""
-        return replace(self, rows=self.rows.where(condition), owners=self.owners.where(condition))
+        owners = None if self.owners is None else self.owners.where(condition)
+        return replace(self, rows=self.rows.where(condition), owners=owners)
 
     def without(self, name: str) -> "History":
         """The history with one column fewer."""
         return replace(self, labels={kept: label for kept, label in self.labels.items() if kept != name})
 
-    def timeline(self, group: str) -> Timeline:
-        """The order of the rows within each value of ``group``: by time, revision and entity."""
+    def in_order(self, group: str) -> tuple[Timeline, DataFrame]:
+        """The order within each value of ``group``, by time, revision and entity, and the rows to use it with."""
+        order = tuple(name for name in HISTORY_ORDER if name != group)
+        rows = self.rows.select(columns(dict.fromkeys([*self.labels, group])))
+        if self.fits_one_task:
+            return Timeline((group,), order), rows
 
         def sample(fraction: float, seed: int) -> DataFrame:
             drawn = self.snapshots.sample(fraction, seed)
-            return drawn if group == "identifier" else look_up(drawn, self.owners, "identifier")
+            return drawn if group in drawn.columns else look_up(drawn, self.owners, "identifier")
 
-        return Timeline.of(self.rows, [group], [name for name in HISTORY_ORDER if name != group], sample)
+        return Timeline.of_joined(rows, [group], order, sample)
 
     def laid_out(self) -> DataFrame:
         """The rows with just the history's columns, in order."""
         return self.rows.select(columns(self.labels))
 
     def numbered(self) -> DataFrame:
-        """The distinct rows with ``row_no``, which counts each protocol's rows from 1."""
-        return self.timeline(self.protocol_column).with_running(self.laid_out(), {"row_no": running_count()})
+        """The distinct rows, protocol by protocol in time order, with ``row_no`` counting each protocol's from 1."""
+        timeline, rows = self.in_order("identifier" if self.level == PROTOCOL else "cpid")
+        # Sorting samples its input before it shuffles it, which must not repeat the joins.
+        rows = rows if timeline.segments else stage(rows)
+        return timeline.sorting().with_running(rows, {ROW_NUMBER: running_count()})
 
 
 def protocol_history(tables: Tables, protocols: Scope = None, lookup_join: str = "inner") -> History:
     """Protocol snapshots with author, time and principal investigator. The protocol need not be live."""
-    require_columns(tables["protocol_aud"], ["principal_investigator_id"], "protocol_aud")
-    audit, labels = _laid_out(tables["protocol_aud"], *PROTOCOL_CONTEXT)
-    if protocols is not None:
-        audit, tables = _narrowed(in_scope(audit, "identifier", protocols), tables)
-    return History(with_investigator(_with_author(audit, tables, lookup_join), tables, lookup_join), labels, audit)
+    tables = scoped_tables(tables, [PROTOCOL], protocols)
+    history = _snapshots(tables, PROTOCOL, "principal_investigator_id")
+    rows = _with_author(history.rows, tables, lookup_join)
+    return replace(history, rows=with_investigator(rows, tables, lookup_join))
 
 
 def event_history(tables: Tables, protocols: Scope = None, lookup_join: str = "inner") -> History:
     """Event snapshots with author, time, and the event's current label and protocol."""
-    audit, labels = _laid_out(tables["event_aud"], *EVENT_CONTEXT)
-    owners = lookups.event_owners(tables)
-    if protocols is not None:
-        owners = stage(in_scope(owners, "cpid", protocols))
-        audit, tables = _narrowed(in_scope(audit, "identifier", owners.select("identifier")), tables)
-    rows = _with_author(look_up(audit, owners, "identifier"), tables, lookup_join)
-    return History(rows.withColumn("cpe_id", F.col("identifier")), labels, audit, owners)
+    tables = scoped_tables(tables, [EVENT], protocols)
+    history, owners = _snapshots(tables, EVENT), lookups.event_owners(tables)
+    rows = _with_author(look_up(history.rows, owners, "identifier"), tables, lookup_join)
+    return replace(history, rows=rows.withColumn("cpe_id", F.col("identifier")), owners=owners)
 
 
 def requirement_history(
@@ -111,19 +118,22 @@ def requirement_history(
 
     ``parents`` keeps the direct children of some requirements. The rows also carry ``live_parent_id``.
     """
-    require_columns(tables["requirement_aud"], ["pathological_status_id", "specimen_type_id"], "requirement_aud")
-    audit, labels = _laid_out(tables["requirement_aud"], *REQUIREMENT_CONTEXT)
+    tables = scoped_tables(tables, [REQUIREMENT], protocols, parents)
+    history = _snapshots(tables, REQUIREMENT, "pathological_status_id", "specimen_type_id")
     owners = lookups.requirement_owners(tables)
-    if protocols is not None or parents is not None:
-        owners = stage(in_scope(in_scope(owners, "cpid", protocols), "live_parent_id", parents))
-        audit, tables = _narrowed(in_scope(audit, "identifier", owners.select("identifier")), tables)
-    rows = _with_author(look_up(audit, owners, "identifier"), tables, lookup_join)
-    return History(with_decoded_values(rows, tables, lookup_join), labels, audit, owners)
+    rows = _with_author(look_up(history.rows, owners, "identifier"), tables, lookup_join)
+    return replace(history, rows=with_decoded_values(rows, tables, lookup_join), owners=owners)
+
+
+def sorted_by_time(staged: DataFrame, group: str) -> DataFrame:
+    """Staged history rows group by group, each in time order with missing times last."""
+    order = [F.asc_nulls_last(name) for name in dict.fromkeys([group, *HISTORY_ORDER])]
+    return staged.sortWithinPartitions(order) if is_one_split(staged) else staged.orderBy(order)
 
 
-def sorted_by_time(rows: DataFrame, group: str) -> DataFrame:
-    """History rows group by group, each in time order with missing times last."""
-    return rows.orderBy([F.asc_nulls_last(name) for name in dict.fromkeys([group, *HISTORY_ORDER])])
+def label_of_header(level: Level, header: str) -> str:
+    """Undo ``History.with_csv_headers`` for one name."""
+    return header.removeprefix(AUDIT_PREFIX.upper()) if _is_contested(level, header) else header
 
 
 def with_investigator(snapshots: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
@@ -139,25 +149,25 @@ def with_decoded_values(snapshots: DataFrame, tables: Tables, how: str = "inner"
     return snapshots
 
 
-def _laid_out(audit: DataFrame, leading: Sequence[str], trailing: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
-    """The audit table with ``aud_`` before names that an added column takes, and the history's labels."""
-    added = {*leading, *trailing}
-    names = [f"aud_{name}" if name.lower() in added else name for name in audit.columns]
+def _snapshots(tables: Tables, level: Level, *required: str) -> History:
+    """A level's history before any join, with ``aud_`` before each standard name that an added column takes."""
+    audit, (leading, trailing) = tables[level.audit_table], CONTEXT[level]
+    require_columns(audit, required, level.audit_table)
+    names = [AUDIT_PREFIX + name if name.lower() in (*leading, *trailing) else name for name in audit.columns]
     labels = {
         **{name: CONTEXT_LABELS.get(name, name) for name in leading},
-        **{name: stored.upper() for name, stored in zip(names, audit.columns)},
+        **{name: stored_name(stored).upper() for name, stored in zip(names, audit.columns)},
         **{name: CONTEXT_LABELS.get(name, name) for name in trailing},
     }
-    return audit.toDF(*names), labels
+    snapshots = audit.toDF(*names)
+    is_small = level.audit_table in tables.replaced and is_one_split(audit)
+    return History(level, snapshots, labels, snapshots, fits_one_task=is_small)
 
 
-def _narrowed(snapshots: DataFrame, tables: Tables) -> tuple[DataFrame, Tables]:
-    """A scope's snapshots, staged, and the tables with only their revisions.
-
-    Staging tells Spark a scope's real size, so a small one filters the large tables without shuffling them.
-    """
-    snapshots = stage(snapshots)
-    return snapshots, tables.replacing(revisions=in_scope(tables["revisions"], "rev", snapshots.select("rev")))
+def _is_contested(level: Level, label: str) -> bool:
+    """Whether a label is an added column's in upper case, behind any number of ``AUD_``."""
+    added = [ROW_NUMBER, *(CONTEXT_LABELS.get(name, name) for names in CONTEXT[level] for name in names)]
+    return re.sub(f"^({AUDIT_PREFIX.upper()})+", "", label) in map(str.upper, added)
 
 
 def _with_author(snapshots: DataFrame, tables: Tables, how: str) -> DataFrame:

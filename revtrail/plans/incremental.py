@@ -1,15 +1,18 @@
 """Stored results that follow the audit tables load by load, for batch loads and stream batches alike.
 
 Loads may overlap and arrive in any order. Every step is a named load of a ``StoredTable``, so applying a load
-again, or after a stop between two steps, does only the steps that are still open.
+again, or after a stop between two steps, does only the steps that are still open. A load reads only the ranges of
+stored keys that it touches.
 """
 
 from collections.abc import Callable
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
+from revtrail.functions.columns import type_of
 from revtrail.model import BY_REVISION, SNAPSHOT_KEY, audited_fields
 from revtrail.operators.changes import CHANGE_COLUMNS, changed_fields
 from revtrail.operators.combine import join_summary, latest_rows, stack
@@ -19,26 +22,53 @@ from revtrail.plans.trails import revision_trail
 from revtrail.sources.stored_table import StoredTable
 from revtrail.sources.workspace import stage
 
+# The key of snapshots that are looked up by when they were saved.
+REVISION_FIRST = ["rev", "identifier"]
 
-def append_unseen(table: StoredTable, load: str, snapshots: DataFrame) -> DataFrame:
-    """Append the snapshots whose keys the table does not hold yet, each once, and return those.
+# A load's keys are summed up in this many cells, and those in this many ranges. Fewer would only read more rows.
+KEY_CELLS = 4_096
+MAX_KEY_RANGES = 64
+
+
+def near(stored: DataFrame, arrivals: DataFrame, name: str) -> DataFrame:
+    """The stored rows in a few ranges that cover the arrivals' numbers or times in the column ``name``.
 
-    Repeats are looked for only within the load's range of revisions, which lets the scan skip older files.
+    The ranges leave out the widest gaps, so a few late arrivals do not draw in everything since. The filter reaches
+    the scan, which skips the files and pages outside.
     """
-    done = table.loads()
-    if load not in done:
-        unseen = snapshots.dropDuplicates(table.keys)
-        if done:
-            seen = within_revisions_of(table.read(), snapshots).select(table.keys)
-            unseen = unseen.join(seen, table.keys, "left_anti")
-        table.append(load, unseen)
-    return table.read_load(load)
+    data_type, value = type_of(arrivals, name), F.col(name)
+    grade = (value if isinstance(data_type, NumericType) else value.cast("timestamp")).cast("double")
+    values = arrivals.select(value, grade.alias("grade")).dropna()
+    lowest, highest = values.agg(F.min("grade"), F.max("grade")).first()
+    if lowest is None:
+        return stored.limit(0)
+    cell = F.floor((F.col("grade") - lowest) * KEY_CELLS / (highest - lowest + 1))
+    cells = sorted(values.groupBy(cell).agg(F.min(value).cast("string"), F.max(value).cast("string")).collect())
+    by_gap = sorted(range(1, len(cells)), key=lambda index: cells[index - 1][0] - cells[index][0])
+    ranges = [
+        value.between(F.lit(cells[start][1]).cast(data_type), F.lit(cells[end - 1][2]).cast(data_type))
+        for start, end in pairwise([0, *sorted(by_gap[: MAX_KEY_RANGES - 1]), len(cells)])
+    ]
+    while len(ranges) > 1:
+        ranges = [*ranges[2:], ranges[0] | ranges[1]]
+    return stored.where(ranges[0])
+
+
+def stored_matches(table: StoredTable, load: str, arrivals: DataFrame) -> DataFrame:
+    """The rows that the table had before a load under the keys of ``arrivals``."""
+    stored = table.read(before=load)
+    if table.loads()[:1] in ([], [load]):
+        return stored
+    keys = arrivals.select(table.keys).distinct()
+    return join_summary(near(stored, arrivals, table.keys[0]), keys, table.keys, "left_semi")
 
 
-def within_revisions_of(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The stored rows from the lowest to the highest ``rev`` among the arrivals."""
-    lowest, highest = arrivals.agg(F.min("rev"), F.max("rev")).first()
-    return stored.where(F.col("rev").between(F.lit(lowest), F.lit(highest)))
+def append_unseen(table: StoredTable, load: str, snapshots: DataFrame) -> DataFrame:
+    """Append the snapshots whose keys the table does not hold yet, each once, and return those."""
+    if load not in table.loads():
+        seen = stored_matches(table, load, snapshots).select(table.keys)
+        table.append(load, snapshots.dropDuplicates(table.keys).join(seen, table.keys, "left_anti"))
+    return table.read_load(load)
 
 
 def merge_latest(table: StoredTable, load: str, snapshots: DataFrame) -> None:
@@ -46,20 +76,25 @@ def merge_latest(table: StoredTable, load: str, snapshots: DataFrame) -> None:
 
     Deletions are kept too. Without them a late snapshot of a lower revision would revive the entity.
     """
-    arrivals = latest_rows(snapshots.select(table.schema.names), ["identifier"], BY_REVISION)
-    stored = table.read().select("identifier", F.col("rev").alias("_stored_rev"))
-    is_newer = F.col("_stored_rev").isNull() | (F.col("rev") > F.col("_stored_rev"))
-    table.upsert(load, look_up(arrivals, stored, "identifier", "left").where(is_newer))
+    if load not in table.loads():
+        arrivals = latest_rows(snapshots, ["identifier"], BY_REVISION)
+        stored = stored_matches(table, load, snapshots).select("identifier", F.col("rev").alias("_stored_rev"))
+        is_newer = F.col("_stored_rev").isNull() | (F.col("rev") > F.col("_stored_rev"))
+        table.upsert(load, look_up(arrivals, stored, "identifier", "left").where(is_newer))
 
 
 def merge_totals(table: StoredTable, load: str, parts: DataFrame, add_up: Callable[[DataFrame], DataFrame]) -> None:
     """Update the stored rows that ``parts`` have keys of. ``add_up`` reduces both kinds of row to one per key."""
-    stored = table.read().join(parts.select(table.keys).distinct(), table.keys, "left_semi")
-    table.upsert(load, add_up(stored.unionByName(parts)))
+    if load not in table.loads():
+        table.upsert(load, add_up(stored_matches(table, load, parts).unionByName(parts)))
 
 
 class ChangeLog:
-    """A stored field-level change log, and the snapshots it needs to repair itself when one arrives late."""
+    """A stored field-level change log.
+
+    A snapshot that arrives in order is compared with its entity's ``latest``. Only a late one makes the log look into
+    the ``snapshots`` of the past, to repair the entries around it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, audit_schema: StructType):
         log_schema = StructType([audit_schema["identifier"], audit_schema["rev"]])
@@ -67,16 +102,19 @@ class ChangeLog:
         for name in CHANGE_COLUMNS:
             log_schema.add(name, "string")
         self.snapshots = StoredTable(spark, f"{folder}/snapshots", audit_schema, SNAPSHOT_KEY)
+        self.latest = StoredTable(spark, f"{folder}/latest", audit_schema, ["identifier"])
         self.entries = StoredTable(spark, f"{folder}/log", log_schema, SNAPSHOT_KEY)
 
     def apply(self, load: str, snapshots: DataFrame) -> None:
         """Log the changes of new snapshots, and replace those of each snapshot that has a new one before it."""
         if load in self.entries.loads():
             return
-        new = append_unseen(self.snapshots, load, snapshots)
-        known = _surroundings(self.snapshots.read(before=load), new)
+        known = self._bordering(load, snapshots)
+        new = snapshots.dropDuplicates(SNAPSHOT_KEY).join(known.select(SNAPSHOT_KEY), SNAPSHOT_KEY, "left_anti")
         touched = stage(stack([new.withColumn("_is_new", F.lit(True)), known.withColumn("_is_new", F.lit(False))]))
-        trail = revision_trail(touched, audited_fields(new))
+        self.snapshots.append(load, touched.where("_is_new"))
+        self.latest.upsert(load, latest_rows(touched, ["identifier"], BY_REVISION).where("_is_new"))
+        trail = revision_trail(touched, audited_fields(snapshots))
         affected = trail.successors("_is_new").where(F.col("_is_new") | before("_is_new"))
         changes = changed_fields(affected, trail.fields, [*SNAPSHOT_KEY, before("rev").alias("previous_rev")])
         self.entries.replace(load, affected.where(~F.col("_is_new")), changes)
@@ -85,14 +123,34 @@ class ChangeLog:
         """The log as of its last finished load."""
         return self.entries.read()
 
+    def _bordering(self, load: str, arrivals: DataFrame) -> DataFrame:
+        """The stored snapshots that arrivals can repeat or border on."""
+        latest = stored_matches(self.latest, load, arrivals)
+        if not self.entries.loads():
+            return latest
+        latest = stage(latest)
+        firsts = arrivals.groupBy("identifier").agg(F.min("rev").alias("_first"))
+        late = stage(firsts.join(latest.select(SNAPSHOT_KEY), "identifier").where(F.col("_first") < F.col("rev")))
+        earliest, newest = late.agg(F.min("_first"), F.max("rev")).first()
+        if earliest is None:
+            return latest
+        is_recent = F.col("rev") >= max(2 * earliest - newest, -(2**63))
+        return stage(latest.unionByName(_surroundings(self.snapshots.read(before=load), late.drop("rev"), is_recent)))
+
+
+def _surroundings(past: DataFrame, late: DataFrame, is_recent: Column) -> DataFrame:
+    """Each late entity's last snapshot up to its ``_first`` arrival, and all after.
+
+    An entity that is saved often has those among the recent revisions. Only the others are looked for further back, so
+    no long history is read whole.
+    """
 
-def _surroundings(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The stored snapshots that new ones can border on: the last before an entity's first new one, and all after.
+    def around(rows: DataFrame, entities: DataFrame) -> DataFrame:
+        own = look_up(near(rows, entities, "identifier"), entities, "identifier")
+        # All earlier snapshots share one slot, and each later one has its own.
+        slotted = own.withColumn("_slot", F.greatest("rev", "_first"))
+        return latest_rows(slotted, ["identifier", "_slot"], BY_REVISION).drop("_slot")
 
-    An entity that is saved in every load therefore brings one old snapshot into it, not its whole history.
-    """
-    first_new = new.groupBy("identifier").agg(F.min("rev").alias("_first_new"))
-    touched = join_summary(stored, first_new, ["identifier"], "inner")
-    # All earlier snapshots share one slot, and each later one has its own.
-    slotted = touched.withColumn("_slot", F.greatest("rev", "_first_new"))
-    return latest_rows(slotted, ["identifier", "_slot"], BY_REVISION).drop("_first_new", "_slot")
+    recent = stage(around(past.where(is_recent), late))
+    rarely_saved = look_up(late, recent.where(F.col("rev") <= F.col("_first")), "identifier", "left_anti")
+    return recent.unionByName(around(past.where(~is_recent), rarely_saved)).drop("_first")

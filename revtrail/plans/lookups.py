@@ -5,36 +5,12 @@ otherwise, and splits hot keys adaptively. Narrow tables are joined with each ot
 rows are shuffled only by entity and by revision.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revtrail.functions.values import full_name
-from revtrail.operators.combine import join_summary
 from revtrail.sources.tables import Tables
 
-# Which protocols or parents a job covers: listed ids, a one-column table of ids, or None for all.
-Scope = Sequence[int] | DataFrame | None
-
-MAX_LISTED_IDS = 500
-
-
-def in_scope(rows: DataFrame, name: str, scope: Scope) -> DataFrame:
-    """The rows whose column ``name`` holds one of the scope's ids.
-
-    A table of up to ``MAX_LISTED_IDS`` ids becomes a filter, which a file scan or a database applies itself. A
-    larger one is joined.
-    """
-    if scope is None:
-        return rows
-    if isinstance(scope, DataFrame):
-        ids = scope.toDF(name).dropna().distinct()
-        scope = [row[0] for row in ids.take(MAX_LISTED_IDS + 1)]
-        if len(scope) > MAX_LISTED_IDS:
-            return join_summary(rows, ids, [name], "left_semi")
-    return rows.where(F.col(name).isin(list(scope)))
-
 
 def revisions(tables: Tables) -> DataFrame:
     """``rev``, ``user_id`` and ``revtstmp`` of every revision."""

@@ -1,12 +1,14 @@
 """The four change reports: their columns, their order, and how the combined one is put together."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revtrail.model import EVENT, LEVELS, PROTOCOL, REQUIREMENT, Level
 from revtrail.operators.changes import CHANGE_COLUMNS, unpivot_slots
 from revtrail.operators.combine import stack
 from revtrail.operators.fill import fill_missing
@@ -20,7 +22,9 @@ from revtrail.plans.comparisons import (
     compare_protocols,
     compare_within_protocols,
 )
-from revtrail.plans.lookups import Scope, look_up
+from revtrail.plans.histories import History
+from revtrail.plans.lookups import look_up
+from revtrail.plans.scopes import Scope, scoped_tables
 from revtrail.session import concurrently
 from revtrail.sources.tables import Tables
 from revtrail.sources.workspace import stage
@@ -73,11 +77,11 @@ class Report:
     def numbered_rows(self, per: Sequence[str] = ()) -> DataFrame:
         """``sorted_rows`` behind a ``line_no`` that counts from 1 within each value of the leading sort keys."""
         edits = self.edits.withColumn(CHANGES, F.array_compact(CHANGES))
-        timeline = Timeline.of(edits, per, [name for name in self.order if name not in per])
-        counted = timeline.with_running(edits, {"_last_line": running_sum(F.size(CHANGES))}, has_copies=False)
+        timeline, edits = Timeline.of_joined(edits, per, [name for name in self.order if name not in per])
+        last_line = {"_last_line": running_sum(F.size(CHANGES))}
+        counted = timeline.sorting().with_running(edits, last_line, has_copies=False)
         lines = (
             counted.withColumn("_first_line", F.col("_last_line") - F.size(CHANGES) + 1)
-            .orderBy(*per, "_first_line")
             .select("*", F.posexplode(CHANGES).alias("_place", "_change"))
             .select("*", "_change.*")
         )
@@ -126,20 +130,32 @@ def compare_levels(
     lookup_join: str = "inner",
 ) -> LevelComparisons:
     """Compare and stage the three histories of some or all protocols, side by side."""
+    tables = scoped_tables(tables, LEVELS, protocols)
+    joins = {
+        PROTOCOL: histories.protocol_history,
+        EVENT: histories.event_history,
+        REQUIREMENT: histories.requirement_history,
+    }
+    return compare_histories(
+        tables.spark, lambda level: joins[level](tables, lookup_join=lookup_join), compare, skip_terms, with_creations
+    )
 
-    def of_protocols() -> Comparison:
-        history = histories.protocol_history(tables, protocols, lookup_join)
-        return compare_protocols(history, skip_terms, recode_flags=False, with_creations=with_creations).staged()
 
-    def of_events() -> Comparison:
-        history = histories.event_history(tables, protocols, lookup_join)
-        return compare_within_protocols(history, skip_terms, compare).staged()
+def compare_histories(
+    spark: SparkSession,
+    history_of: Callable[[Level], History],
+    compare: str,
+    skip_terms: Sequence[str],
+    with_creations: bool = False,
+) -> LevelComparisons:
+    """Compare and stage the history of each level as the combined report does."""
 
-    def of_requirements() -> Comparison:
-        history = histories.requirement_history(tables, protocols, lookup_join=lookup_join)
-        return compare_within_protocols(history, skip_terms, compare).staged()
+    def compared(level: Level) -> Comparison:
+        if level == PROTOCOL:
+            return compare_protocols(history_of(level), skip_terms, False, with_creations).staged()
+        return compare_within_protocols(history_of(level), skip_terms, compare).staged()
 
-    return LevelComparisons(*concurrently(tables.spark, of_protocols, of_events, of_requirements))
+    return LevelComparisons(*concurrently(spark, *(partial(compared, level) for level in LEVELS)))
 
 
 def stacked_report(levels: LevelComparisons) -> Report:

@@ -61,7 +61,8 @@ def time_trail(audit: DataFrame, revisions: DataFrame, fields: Sequence[str] | N
     """The snapshots of the given revisions in clock order, each with the columns of its revision."""
     fields = audited_fields(audit) if fields is None else fields
     snapshots = look_up(normalize_missing(audit, fields), revisions, "rev")
-    return Trail(snapshots, fields, Timeline.of(snapshots, ["identifier"], BY_TIME, audit.sample))
+    timeline, snapshots = Timeline.of_joined(snapshots, ["identifier"], BY_TIME, audit.sample)
+    return Trail(snapshots, fields, timeline)
 
 
 def states_before(tables: Tables, level: Level, at: Moment, fields: Sequence[str]) -> DataFrame:

@@ -4,6 +4,9 @@ The dialect is RFC 4180 with LF line ends: a field that holds a comma, quote or
 quotes, inner quotes are doubled, nothing is trimmed, and an empty field is a missing value.
 """
 
+import csv
+import io
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +15,11 @@ from pyspark.sql import types as T
 from revtrail.functions.columns import column, columns
 from revtrail.functions.csv_text import is_decimal, to_long, to_time
 from revtrail.functions.values import as_text, from_text
-from revtrail.sources.workspace import output_writer
+from revtrail.sources.workspace import join_files, list_names, new_staging_path, output_writer
 
 # A file with quoted line breaks cannot be split between readers, so files are kept to a moderate length.
 RECORDS_PER_FILE = 2_000_000
+SINGLE_FILE_NAME = "part-00000.csv"
 
 _DIALECT = {
     "header": True,
@@ -35,8 +39,8 @@ class UnreadableCsvError(OSError):
 def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
     """Write rows as the folder of CSV files at ``path``, each file with a header.
 
-    Sorted rows stay sorted: the files, taken in name order, run in the order of the rows. ``single_file`` streams
-    the partitions one after another through one writer, so it is meant for extracts that a person will open.
+    Sorted rows stay sorted: the files, taken in name order, run in the order of the rows. For a ``single_file`` the
+    rows are sorted and encoded in parallel all the same, and only the bytes are joined one part after another.
     """
     shown = {
         field.name: as_text(column(field.name), field.dataType)
@@ -44,8 +48,10 @@ def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
         if not isinstance(field.dataType, _PLAIN_TYPES)
     }
     text = rows.withColumns(shown)
-    writer = output_writer(text.coalesce(1) if single_file else text, path)
-    writer.options(**_DIALECT, maxRecordsPerFile=0 if single_file else RECORDS_PER_FILE).csv(path, emptyValue="")
+    if single_file:
+        _write_joined(text, path)
+    else:
+        output_writer(text, path).options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(path, emptyValue="")
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -66,6 +72,18 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return text.select([from_text(column(field.name), field.dataType).alias(field.name) for field in fields])
 
 
+def _write_joined(text: DataFrame, path: str) -> None:
+    spark, header = text.sparkSession, io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(text.columns)
+    folder = new_staging_path(spark)
+    text.write.options(**_DIALECT, maxRecordsPerFile=0).csv(folder, header=False, emptyValue="")
+    parts = {int(name.split("-")[1]): f"{folder}/{name}" for name in list_names(spark, folder) if name[:5] == "part-"}
+    # A partitioned table without rows has no files, so this replaces earlier output by an empty folder.
+    nothing = spark.range(0).withColumn("part", F.lit(0))
+    output_writer(nothing, path).partitionBy("part").csv(path)
+    join_files(spark, header.getvalue().encode(), map(parts.get, sorted(parts)), f"{path}/{SINGLE_FILE_NAME}")
+
+
 def _inferred_schema(text: DataFrame) -> T.StructType:
     """For each text column, the narrowest type that changes none of its values.
 

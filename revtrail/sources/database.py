@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from revtrail.functions.columns import require_columns
 
-_BACKTICK_DIALECTS = ("jdbc:mysql:", "jdbc:mariadb:")
+_MYSQL_DIALECTS = ("jdbc:mysql:", "jdbc:mariadb:")
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ class Database:
         undivided = self._reader(spark).load(dbtable=name)
         require_columns(undivided, [split_on], name)
         key = next(stored for stored in undivided.columns if stored.lower() == split_on.lower())
-        quoted = f"`{key}`" if self.url.startswith(_BACKTICK_DIALECTS) else f'"{key}"'
+        quoted = f"`{key}`" if self.url.startswith(_MYSQL_DIALECTS) else f'"{key}"'
         bounds = f"(SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {name}) bounds"
         lowest, highest = self._reader(spark).load(dbtable=bounds).first()
         if lowest is None:
@@ -50,6 +50,13 @@ class Database:
             numPartitions=self.connections,
         )
 
+    def reader_options(self) -> dict[str, str]:
+        """The options of every read: defaults that keep its memory bounded, and the caller's own over them."""
+        defaults = {"url": self.url, "preferTimestampNTZ": "true", "fetchsize": "10000"}
+        if self.url.startswith(_MYSQL_DIALECTS):
+            # Without this, MySQL's connector ignores the fetch size and buffers a whole key range.
+            defaults["useCursorFetch"] = "true"
+        return {**defaults, **self.options}
+
     def _reader(self, spark: SparkSession) -> DataFrameReader:
-        options = {"url": self.url, "preferTimestampNTZ": "true", "fetchsize": "10000", **self.options}
-        return spark.read.format("jdbc").options(**options)
+        return spark.read.format("jdbc").options(**self.reader_options())

@@ -1,13 +1,17 @@
 """The input tables, wherever they are kept."""
 
 import os
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
+from threading import Lock
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from revtrail.functions.audit_names import with_internal_names
 from revtrail.functions.columns import resolve_columns
+from revtrail.model import standard_columns
 from revtrail.sources.database import Database
+from revtrail.sources.workspace import stage
 
 # The columns without which a table is of no use. Audit tables may have any others.
 REQUIRED_COLUMNS = {
@@ -25,37 +29,66 @@ REQUIRED_COLUMNS = {
 
 
 class Tables:
-    """Input tables by name. Each is opened on first use and checked for its required columns."""
-
-    def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame]):
+    """Input tables by name, each opened on first use.
+
+    The tables of a live database can change between two reads, and a job passes over them several times. So each is
+    read once and staged.
+
+    Attributes:
+        spark: The session.
+        scan: Reads a table straight from its source, so that filters reach the source.
+        is_live: Whether the source is a database.
+        replaced: The tables that were exchanged for staged parts of themselves.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        scan: Callable[[str], DataFrame],
+        is_live: bool = False,
+        replaced: Collection[str] = (),
+    ):
         self.spark = spark
-        self._load = load
+        self.scan = scan
+        self.is_live = is_live
+        self.replaced = replaced
         self._opened: dict[str, DataFrame] = {}
+        self._locks: dict[str, Lock] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            spellings = {required: [required] for required in REQUIRED_COLUMNS.get(name, ())}
-            self._opened.setdefault(name, resolve_columns(self._load(name), spellings, name))
+        with self._locks.setdefault(name, Lock()):
+            if name not in self._opened:
+                self._opened[name] = stage(self.scan(name)) if self.is_live else self.scan(name)
         return self._opened[name]
 
     def replacing(self, **frames: DataFrame) -> "Tables":
         """The same tables, with some exchanged for other DataFrames."""
-        return Tables(self.spark, lambda name: frames[name] if name in frames else self[name])
+        return Tables(self.spark, lambda name: frames[name] if name in frames else self[name], replaced=frames)
 
 
 Source = str | os.PathLike | Database | Mapping[str, DataFrame]
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """The tables of a folder of Parquet extracts, of a database, or of a mapping from names to DataFrames."""
-    if isinstance(source, Mapping):
-        return Tables(spark, source.__getitem__)
-    if isinstance(source, Database):
-        return Tables(spark, lambda name: source.read(spark, name, _split_column(name)))
-    return Tables(spark, lambda name: _read_extract(spark, f"{os.fspath(source).rstrip('/')}/{name}.parquet"))
+    """The tables of a folder of Parquet extracts, of a database, or of a mapping from names to DataFrames.
+
+    Each is checked for its required columns. An audit table's further columns get internal names.
+    """
 
+    def scan(name: str) -> DataFrame:
+        spellings = {required: [required] for required in REQUIRED_COLUMNS.get(name, ())}
+        rows = resolve_columns(_read(spark, source, name), spellings, name)
+        return with_internal_names(rows, standard_columns(name) or rows.columns)
 
-def _read_extract(spark: SparkSession, path: str) -> DataFrame:
+    return Tables(spark, scan, is_live=isinstance(source, Database))
+
+
+def _read(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    if isinstance(source, Mapping):
+        return source[name]
+    if isinstance(source, Database):
+        return source.read(spark, name, _split_column(name))
+    path = f"{os.fspath(source).rstrip('/')}/{name}.parquet"
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:

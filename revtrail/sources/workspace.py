@@ -3,12 +3,15 @@
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _RUN_FOLDER = f"revtrail-{uuid.uuid4().hex}"
+_COPY_BUFFER_BYTES = 2**20
 
 log = logging.getLogger(__name__)
 
@@ -101,12 +104,31 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(marker, False).close()
 
 
+def new_staging_path(spark: SparkSession) -> str:
+    """An unused path among this process's staged tables."""
+    return f"{_staging_folder(spark)}/{uuid.uuid4().hex}"
+
+
+def join_files(spark: SparkSession, head: bytes, parts: Iterable[str], path: str) -> None:
+    """Create a file of ``head`` and the bytes of ``parts``, through a fixed buffer. It appears once it is complete."""
+    file_system, target = _locate(spark, path)
+    unfinished = _locate(spark, f"{target.getParent().toString()}/_{target.getName()}")[1]
+    with closing(file_system.create(unfinished, False)) as joined:
+        joined.write(head)
+        for part in parts:
+            part_system, source = _locate(spark, part)
+            with closing(part_system.open(source)) as content:
+                spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(content, joined, _COPY_BUFFER_BYTES)
+    if not file_system.rename(unfinished, target):
+        raise OSError(f"Cannot create {path}.")
+
+
 def _staging_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/{_RUN_FOLDER}/staged"
 
 
 def _write_staged(rows: DataFrame, partition_by: str | None = None) -> str:
-    path = f"{_staging_folder(rows.sparkSession)}/{uuid.uuid4().hex}"
+    path = new_staging_path(rows.sparkSession)
     rows.write.parquet(path, partitionBy=partition_by)
     return path
 

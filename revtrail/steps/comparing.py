@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revtrail.functions.audit_names import stored_name, with_shown_names
 from revtrail.functions.columns import column, columns, without_terms
 from revtrail.functions.values import Renderer, as_flag_text, as_text
 from revtrail.model import SNAPSHOT_KEY, audited_fields
@@ -19,7 +20,7 @@ from revtrail.sources.tables import Source, open_tables
 def normalize_missing(spark: SparkSession, source: Source, audit_table: str = "requirement_aud") -> DataFrame:
     """Show an audit table as it is compared: with empty text and NaN as null."""
     audit = open_tables(spark, source)[audit_table]
-    return changes.normalize_missing(audit, audit.columns)
+    return with_shown_names(changes.normalize_missing(audit, audit.columns))
 
 
 def render_value(spark: SparkSession, source: Source, audit_table: str = "requirement_aud") -> DataFrame:
@@ -35,14 +36,14 @@ def recode_flags(spark: SparkSession, source: Source, audit_table: str = "protoc
 def previous_in_entity(spark: SparkSession, source: Source, audit_table: str = "event_aud") -> DataFrame:
     """Show, for each distinct snapshot, the revision and fields of the same entity's snapshot before it."""
     trail = revision_trail(open_tables(spark, source)[audit_table])
-    previous = [before(name).alias(f"previous_{name}") for name in ("rev", *trail.fields)]
+    previous = [before(name).alias(f"previous_{stored_name(name)}") for name in ("rev", *trail.fields)]
     return trail.compared().select(*SNAPSHOT_KEY, *previous)
 
 
 def previous_in_scope(spark: SparkSession, source: Source) -> DataFrame:
     """Show which snapshot the event report compares each one with, though it may be another event's."""
-    history = histories.event_history(open_tables(spark, source))
-    compared = history.timeline("cpid").with_previous(history.rows, SNAPSHOT_KEY)
+    timeline, rows = histories.event_history(open_tables(spark, source)).in_order("cpid")
+    compared = timeline.with_previous(rows, SNAPSHOT_KEY)
     return compared.select("cpid", *SNAPSHOT_KEY, *(before(name).alias(f"previous_{name}") for name in SNAPSHOT_KEY))
 
 
@@ -55,7 +56,8 @@ def rows_with_predecessor(spark: SparkSession, source: Source) -> DataFrame:
 def value_changed(spark: SparkSession, source: Source, audit_table: str = "event_aud") -> DataFrame:
     """Say for each field of each later snapshot whether it differs from the entity's snapshot before."""
     trail = revision_trail(open_tables(spark, source)[audit_table])
-    return trail.successors().select(*SNAPSHOT_KEY, *(changes.has_changed(name).alias(name) for name in trail.fields))
+    flags = [changes.has_changed(name).alias(name) for name in trail.fields]
+    return with_shown_names(trail.successors().select(*SNAPSHOT_KEY, *flags))
 
 
 def entity_changes(spark: SparkSession, source: Source) -> DataFrame:
@@ -78,7 +80,8 @@ def exclude_by_substring(
 ) -> DataFrame:
     """List the changes to those columns of an audit table that a list of skip terms lets through."""
     audit = open_tables(spark, source)[audit_table]
-    return revision_trail(audit, list(without_terms({name: name for name in audit.columns}, skip_terms))).changes()
+    reported = without_terms({name: stored_name(name) for name in audit.columns}, skip_terms)
+    return revision_trail(audit, list(reported)).changes()
 
 
 def attach_change_time(spark: SparkSession, source: Source, audit_table: str = "protocol_aud") -> DataFrame:
@@ -95,14 +98,14 @@ def new_entities(spark: SparkSession, source: Source) -> DataFrame:
 def single_revision_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Show the one history row of each new protocol."""
     protocols = _protocols(spark, source)
-    return protocols.new_rows().select(columns(protocols.history.labels))
+    return with_shown_names(protocols.new_rows().select(columns(protocols.history.labels)))
 
 
 def exclude_system_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Show each new protocol's history row without the bookkeeping that creation records never list."""
     protocols = _protocols(spark, source)
     listed = columns(field.name for field in comparisons.without_system_fields(protocols.fields))
-    return protocols.new_rows().select(F.col("identifier").alias("cp_id"), *listed)
+    return with_shown_names(protocols.new_rows().select(F.col("identifier").alias("cp_id"), *listed))
 
 
 def populated_values(spark: SparkSession, source: Source, audit_table: str = "protocol_aud") -> DataFrame:
@@ -124,4 +127,4 @@ def _protocols(spark: SparkSession, source: Source) -> comparisons.Comparison:
 
 def _rendered(audit: DataFrame, render: Renderer) -> DataFrame:
     texts = [render(column(name), audit.schema[name].dataType).alias(name) for name in audited_fields(audit)]
-    return audit.select(*SNAPSHOT_KEY, *texts)
+    return with_shown_names(audit.select(*SNAPSHOT_KEY, *texts))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revtrail.functions.audit_names import with_shown_names
 from revtrail.model import SNAPSHOT_KEY
 from revtrail.operators.timeline import Timeline, running_count
 from revtrail.plans import histories, lookups
@@ -21,19 +22,19 @@ def full_name(spark: SparkSession, source: Source) -> DataFrame:
 def attach_revision(spark: SparkSession, source: Source, audit_table: str = "requirement_aud") -> DataFrame:
     """Add its revision's author id and time to each audit row."""
     tables = open_tables(spark, source)
-    return lookups.with_revision(tables[audit_table], tables, "inner")
+    return with_shown_names(lookups.with_revision(tables[audit_table], tables, "inner"))
 
 
 def attach_author(spark: SparkSession, source: Source, audit_table: str = "event_aud") -> DataFrame:
     """Add its revision's author id, time and author name to each audit row."""
     tables = open_tables(spark, source)
-    return look_up(tables[audit_table], lookups.authored_revisions(tables), "rev")
+    return with_shown_names(look_up(tables[audit_table], lookups.authored_revisions(tables), "rev"))
 
 
 def attach_investigator(spark: SparkSession, source: Source) -> DataFrame:
     """Add the principal investigator's name to each protocol snapshot."""
     tables = open_tables(spark, source)
-    return histories.with_investigator(tables["protocol_aud"], tables)
+    return with_shown_names(histories.with_investigator(tables["protocol_aud"], tables))
 
 
 def attach_event_context(spark: SparkSession, source: Source) -> DataFrame:
@@ -51,33 +52,34 @@ def attach_requirement_context(spark: SparkSession, source: Source) -> DataFrame
 def decode_values(spark: SparkSession, source: Source) -> DataFrame:
     """Add the texts of its pathological status and specimen type to each requirement snapshot."""
     tables = open_tables(spark, source)
-    return histories.with_decoded_values(tables["requirement_aud"], tables)
+    return with_shown_names(histories.with_decoded_values(tables["requirement_aud"], tables))
 
 
 def project_history(spark: SparkSession, source: Source) -> DataFrame:
     """Lay out the event history: current context, every audit column, then author and time."""
-    return histories.event_history(open_tables(spark, source)).laid_out()
+    return with_shown_names(histories.event_history(open_tables(spark, source)).laid_out())
 
 
 def scope_by_protocol(spark: SparkSession, source: Source, protocol_ids: Sequence[int] | None = None) -> DataFrame:
     """Restrict the requirement history to some protocols, by default to all that are live."""
     tables = open_tables(spark, source)
     scope = tables["protocols"].select("identifier") if protocol_ids is None else protocol_ids
-    return histories.requirement_history(tables, protocols=scope).laid_out()
+    return with_shown_names(histories.requirement_history(tables, protocols=scope).laid_out())
 
 
 def scope_by_parent(spark: SparkSession, source: Source, parent_ids: Sequence[int] | None = None) -> DataFrame:
     """Restrict the requirement history to the direct children of some requirements, by default of all primary ones."""
     tables = open_tables(spark, source)
     primary = tables["requirements"].where(F.col("parent_specimen_id").isNull()).select("identifier")
-    return histories.requirement_history(tables, parents=primary if parent_ids is None else parent_ids).laid_out()
+    history = histories.requirement_history(tables, parents=primary if parent_ids is None else parent_ids)
+    return with_shown_names(history.laid_out())
 
 
 def order_history(spark: SparkSession, source: Source) -> DataFrame:
     """Number the distinct rows of the whole requirement history by time, revision and requirement."""
     history = histories.requirement_history(open_tables(spark, source))
     rows = history.rows.select(*HISTORY_ORDER)
-    timeline = Timeline.of(rows, [], HISTORY_ORDER, history.snapshots.sample)
+    timeline, rows = Timeline.of_joined(rows, [], HISTORY_ORDER, history.snapshots.sample)
     return timeline.with_running(rows, {"row_no": running_count()})
 
 

@@ -5,28 +5,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revtrail.functions.audit_names import with_internal_names
+from revtrail.model import AUDIT_SCHEMAS, standard_columns
 from revtrail.session import session_settings
 
-STREAM_SCHEMAS = {
-    "revisions": "rev bigint, user_id bigint, revtstmp timestamp_ntz",
-    "protocol_aud": """
-        identifier bigint, rev bigint, revtype int, title string, short_title string,
-        principal_investigator_id bigint, irb_identifier string, review_board string, enrollment int,
-        start_date date, end_date date, consent_waived int, activity_status string, description string,
-        title_mod int, principal_investigator_id_mod int, activity_status_mod int
-    """,
-    "event_aud": """
-        identifier bigint, rev bigint, revtype int, collection_protocol_id bigint, collection_point_label string,
-        event_point int, time_unit string, clinical_status_id bigint, is_optional int, activity_status string,
-        collection_point_label_mod int, event_point_mod int
-    """,
-    "requirement_aud": """
-        identifier bigint, rev bigint, revtype int, collection_protocol_event_id bigint, parent_specimen_id bigint,
-        spec_req_label string, pathological_status_id bigint, specimen_type_id bigint, quantity decimal(12,2),
-        storage_type string, lead_time int, print_label int, activity_status string, notes string,
-        spec_req_label_mod int, specimen_type_id_mod int, quantity_mod int, storage_type_mod int
-    """,
-}
+STREAM_SCHEMAS = {"revisions": "rev bigint, user_id bigint, revtstmp timestamp_ntz", **AUDIT_SCHEMAS}
 
 # Keeps the state of stateful operators on the executors' disks, and checkpoints only what a batch changed.
 _STATE_ON_DISK = {
@@ -37,13 +20,19 @@ _STATE_ON_DISK = {
 }
 
 
-def read_feed(spark: SparkSession, source: str | os.PathLike, table: str, files_per_batch: int | None) -> DataFrame:
-    """The stream of a table's Parquet files in a folder of extracts, read with the declared schema."""
-    reader = spark.readStream.schema(STREAM_SCHEMAS[table])
+def read_feed(
+    spark: SparkSession, source: str | os.PathLike, table: str, files_per_batch: int | None, schema: str | None = None
+) -> DataFrame:
+    """The stream of a table's Parquet files in a folder of extracts.
+
+    It has the columns that ``schema`` declares as DDL text, or else the standard ones.
+    """
+    reader = spark.readStream.schema(schema or STREAM_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a plain path the table would have to be a folder. As a pattern it may also be a single file.
-    return reader.parquet(f"{os.fspath(source).rstrip('/')}/{{{table}.parquet}}")
+    feed = reader.parquet(f"{os.fspath(source).rstrip('/')}/{{{table}.parquet}}")
+    return with_internal_names(feed, standard_columns(table) or feed.columns)
 
 
 def run_until_caught_up(

@@ -5,10 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revtrail.functions.audit_names import with_shown_names
 from revtrail.model import SNAPSHOT_KEY
 from revtrail.operators.combine import stack
 from revtrail.plans import lookups
-from revtrail.plans.incremental import ChangeLog, append_unseen, within_revisions_of
+from revtrail.plans.incremental import REVISION_FIRST, ChangeLog, append_unseen, near, stored_matches
 from revtrail.plans.lookups import look_up
 from revtrail.sources.stored_table import StoredTable
 from revtrail.sources.tables import Tables, open_tables
@@ -22,20 +23,31 @@ def stream_audit_ingest(
     output: str | None = None,
     audit_table: str = "requirement_aud",
     files_per_batch: int | None = None,
+    schema: str | None = None,
 ) -> DataFrame:
-    """Land overlapping extracts of an audit table in a table that holds every snapshot exactly once."""
-    feed = read_feed(spark, source, audit_table, files_per_batch)
+    """Land overlapping extracts of an audit table in a table that holds every snapshot exactly once.
+
+    If the table has other columns than the standard ones, declare all of them as DDL text in ``schema``.
+    """
+    feed = read_feed(spark, source, audit_table, files_per_batch, schema)
     folder = f"{output_folder(spark, output, 'stream_audit_ingest')}/{audit_table}"
-    landed = StoredTable(spark, f"{folder}/snapshots", feed.schema, SNAPSHOT_KEY)
+    landed = StoredTable(spark, f"{folder}/snapshots", feed.schema, REVISION_FIRST)
     run_until_caught_up(feed, folder, partial(append_unseen, landed))
-    return landed.read()
+    return with_shown_names(landed.read())
 
 
 def stream_requirement_changes(
-    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    schema: str | None = None,
 ) -> DataFrame:
-    """Keep a field-level change log of requirements current. A late snapshot takes its place by revision."""
-    feed = read_feed(spark, source, "requirement_aud", files_per_batch)
+    """Keep a field-level change log of requirements current. A late snapshot takes its place by revision.
+
+    If the table has other columns than the standard ones, declare all of them as DDL text in ``schema``.
+    """
+    feed = read_feed(spark, source, "requirement_aud", files_per_batch, schema)
     folder = output_folder(spark, output, "stream_requirement_changes")
     log = ChangeLog(spark, folder, feed.schema)
     run_until_caught_up(feed, folder, log.apply)
@@ -56,18 +68,19 @@ def stream_event_history(
         *SNAPSHOT_KEY, "revtype", "event_point", "activity_status"
     )
     folder = output_folder(spark, output, "stream_event_history")
-    revisions = StoredTable(spark, f"{folder}/revisions", revision_feed.schema)
-    held = StoredTable(spark, f"{folder}/held_snapshots", snapshot_feed.schema)
+    revisions = StoredTable(spark, f"{folder}/revisions", revision_feed.schema, ["rev"])
+    held = StoredTable(spark, f"{folder}/held_snapshots", snapshot_feed.schema, ["rev"])
     history_schema = _history_rows(tables, held.read(), revisions.read()).schema
-    history = StoredTable(spark, f"{folder}/history", history_schema, ["cpe_id", "rev"])
+    history = StoredTable(spark, f"{folder}/history", history_schema, ["rev", "cpe_id"])
 
     def apply(load: str, batch: DataFrame) -> None:
         is_snapshot = F.col("identifier").isNotNull()
         revisions.append(load, batch.where(~is_snapshot))
-        waiting = held.read(before=load).union(batch.where(is_snapshot).select(held.schema.names))
-        arrived = within_revisions_of(revisions.read(), waiting)
+        released = stored_matches(held, load, revisions.read_load(load))
+        waiting = stage(released.union(batch.where(is_snapshot).select(held.schema.names)))
+        arrived = near(revisions.read(), waiting, "rev")
         append_unseen(history, load, stage(_history_rows(tables, waiting, arrived)))
-        held.overwrite(load, look_up(waiting, arrived, "rev", "left_anti"))
+        held.replace(load, released, look_up(waiting, arrived, "rev", "left_anti"))
 
     run_until_caught_up(stack([snapshot_feed, revision_feed]), folder, apply)
     return history.read()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from revtrail.functions.times import hour_start
 from revtrail.model import CREATION, DELETION, EDIT, LEVELS, SNAPSHOT_KEY, is_deletion
 from revtrail.operators.combine import stack
-from revtrail.plans.incremental import append_unseen, merge_totals, within_revisions_of
+from revtrail.plans.incremental import REVISION_FIRST, append_unseen, merge_totals, near
 from revtrail.plans.lookups import look_up, timed_revisions
 from revtrail.sources.stored_table import StoredTable
 from revtrail.sources.tables import open_tables
@@ -32,7 +32,7 @@ def stream_current_protocols(
     feed = read_feed(spark, source, "protocol_aud", files_per_batch).select(*SNAPSHOT_KEY, "revtype", *REGISTER_FIELDS)
     feed = feed.withColumn("revision_count", F.lit(1).cast("long"))
     folder = output_folder(spark, output, "stream_current_protocols")
-    seen = StoredTable(spark, f"{folder}/snapshots", feed.schema, SNAPSHOT_KEY)
+    seen = StoredTable(spark, f"{folder}/snapshots", feed.schema, REVISION_FIRST)
     register = StoredTable(spark, f"{folder}/register", feed.schema, ["identifier"])
 
     def per_protocol(rows: DataFrame) -> DataFrame:
@@ -59,8 +59,8 @@ def stream_hourly_activity(
         for level in LEVELS
     )
     folder = output_folder(spark, output, "stream_hourly_activity")
-    seen = StoredTable(spark, f"{folder}/snapshots", feed.schema, ["entity_type", *SNAPSHOT_KEY])
-    counts = StoredTable(spark, f"{folder}/counts", _hourly_counts(seen.read(), revisions).schema, HOURLY_KEY)
+    seen = StoredTable(spark, f"{folder}/snapshots", feed.schema, [*REVISION_FIRST, "entity_type"])
+    counts = StoredTable(spark, f"{folder}/counts", _hourly_counts(seen.read(), revisions).schema, HOURLY_KEY[::-1])
 
     def per_hour(rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("snapshot_count", *COUNTED_REVTYPES))
@@ -68,7 +68,7 @@ def stream_hourly_activity(
 
     def apply(load: str, batch: DataFrame) -> None:
         new = append_unseen(seen, load, batch)
-        merge_totals(counts, load, _hourly_counts(new, within_revisions_of(revisions, new)), per_hour)
+        merge_totals(counts, load, _hourly_counts(new, near(revisions, new, "rev")), per_hour)
 
     run_until_caught_up(feed, folder, apply)
     return counts.read()

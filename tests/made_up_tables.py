@@ -16,6 +16,7 @@ Rows = list[dict]
 
 SCHEMAS = {
     **STREAM_SCHEMAS,
+    "event_aud_later": STREAM_SCHEMAS["event_aud"],
     "app_users": "identifier bigint, first_name string, last_name string",
     "coded_values": "identifier bigint, value string, list_name string",
     "protocols": "identifier bigint, short_title string",
@@ -148,7 +149,7 @@ def odd_rows(seed: int = 7) -> dict[str, Rows]:
     requirement_aud = _audit_rows(chance, requirements, 4, revs[:-1], requirement_fields)
     moved = {row["identifier"]: row for row in requirement_aud if row["identifier"] % 3 == 1}
     requirement_aud += [{**row, "rev": revs[-1], "storage_type": "Moved"} for row in moved.values()]
-    return {
+    tables = {
         "revisions": _revisions(chance, revs, users),
         "app_users": named(
             "identifier first_name last_name", *((user, pick(ODD_TEXTS), pick(ODD_TEXTS)) for user in range(7))
@@ -171,6 +172,17 @@ def odd_rows(seed: int = 7) -> dict[str, Rows]:
         "history_lines": _history_lines(chance),
         "orders": _orders(chance),
     }
+    return {**tables, "event_aud_later": _later_extract(chance, tables["event_aud"], event_fields)}
+
+
+def _later_extract(chance: random.Random, earlier: Rows, fields: dict[str, list]) -> Rows:
+    """The same snapshots with a few altered, removed, moved to the next revision or given to a new entity."""
+    rows = []
+    for row in {(row["identifier"], row["rev"]): row for row in earlier}.values():
+        name = chance.choice(list(fields))
+        edits = [{name: chance.choice(fields[name])}, {"rev": row["rev"] + 1}, {"identifier": row["identifier"] + 100}]
+        rows += [{**row, **chance.choice([{}] * 20 + edits)}] * chance.choice([0, 2] + [1] * 20)
+    return rows
 
 
 def _revisions(chance: random.Random, revs: list[int], users: list) -> Rows:

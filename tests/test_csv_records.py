@@ -19,11 +19,13 @@ def test_records_are_found_across_quoted_line_breaks_and_splits(strained_spark,
     assert bag(loaded, "line_no", "line_text") == Counter([*enumerate(records)] * 2)
 
 
-def test_an_unclosed_quote_loses_no_line_and_makes_no_huge_row(spark, tmp_path):
+def test_a_record_of_any_length_is_read_whole_and_an_unclosed_quote_joins_nothing(spark, tmp_path):
+    header, start = "IDENTIFIER,REV,cpid,cpeid,User,time,NOTES\n", '1,1,1,1,Ada,,"'
+    (tmp_path / "long.csv").write_text(header + start + "line\n" * 100_001 + '"\n1,2,1,1,Ada,,short\n')
     # The damage is made up for this test.
-    (tmp_path / "damaged.csv").write_text('id\n"1\n2\n3\n4\n5\n')
-    loaded = read_records(spark, str(tmp_path), max_lines_per_record=3)
-    assert sorted(bag(loaded, "line_no", "line_text")) == [(0, "id"), (1, '"1\n2\n3'), (2, "4\n5")]
+    (tmp_path / "damaged.csv").write_text(header + start + "line\n" * 1_000)
+    checked = saved_histories.saved_history_check(spark, tmp_path)
+    assert bag(checked, "status", "record_count") == {("ok", 2): 1, ("unreadable", 1_000): 1}
 
 
 def test_a_saved_history_gives_the_same_report_as_the_tables(spark, odd_folder, tmp_path):
@@ -31,6 +33,5 @@ def test_a_saved_history_gives_the_same_report_as_the_tables(spark, odd_folder,
     # Saved histories know times only to the second.
     tables["revisions"] = tables["revisions"].where("extract(SECOND FROM revtstmp) % 1 = 0")
     from_tables = bag(reports.requirement_report(spark, tables, tmp_path, parent_ids=[3], single_file=True))
-    lines = read_records(spark, str(tmp_path / "requirement_report/requirement_history"))
-    from_files = saved_histories.saved_history_report(spark, {"history_lines": lines})
+    from_files = saved_histories.saved_history_report(spark, tmp_path / "requirement_report/requirement_history")
     assert from_tables and bag(from_files, *REQUIREMENT_LAYOUT) == from_tables

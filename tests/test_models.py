@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from revtrail.catalog import all_jobs
-from revtrail.jobs import habits, predictions
+from revtrail.jobs import habits, predictions, saved_reports
 from revtrail.operators.scoring import area_under_roc
 from revtrail.sources.tables import open_tables
 from revtrail.specifications import has_specification, specification
@@ -28,7 +28,7 @@ LEARNED_RANGES = {
     "forecast_count": (0, 1_000),
     "cluster_no": (0, 3),
 }
-INEXACT_JOBS = [name for name in all_jobs() if not has_specification(name)]
+INEXACT_JOBS = [name for name in all_jobs() if not has_specification(name) and name not in vars(saved_reports)]
 
 
 def without_revisions_from(spark, folder, cutoff):
@@ -102,6 +102,16 @@ def test_the_forecast_beats_the_recent_mean_without_peeking(spark):
     assert bag(blind, "save_date", "forecast_count") == bag(forecast, "save_date", "forecast_count")
 
 
+def test_the_forecast_learns_from_all_days_since_the_first_revision(spark, tmp_path):
+    def first_forecast(*activity):
+        times = [datetime(2024, 11, 1) - timedelta(weeks=ago) for ago, saves in activity for _ in range(saves)]
+        folder = write_tables(tmp_path, {"revisions": named("rev revtstmp", *enumerate(times))})
+        return min(predictions.revision_volume_forecast(spark, folder).collect()).forecast_count
+
+    assert first_forecast((1, 70)) == 70
+    assert first_forecast((1, 70), (104, 1)) < first_forecast((1, 70), (104, 2)) < 7
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_editor_clusters_are_tight(spark, scale):
     profiles = habits.editor_profiles(spark, sample_folder(scale)).toPandas()
@@ -132,7 +142,8 @@ def test_a_break_with_an_authors_habits_ranks_first(spark, tmp_path):
     assert [row.rank_no for row in ranking] == list(range(1, 82))
 
 
-def test_unusual_revisions_are_ranked_by_finite_scores(strained_spark, odd_folder):
+def test_every_revision_with_an_author_and_a_time_is_ranked(strained_spark, odd_folder):
     scores = [row.score for row in habits.unusual_revisions(strained_spark, odd_folder).orderBy("rank_no").collect()]
     assert scores == sorted(scores, reverse=True)
+    assert len(scores) == open_tables(strained_spark, odd_folder)["revisions"].dropna().count()
     assert scores and all(0 <= score < math.inf for score in scores)

@@ -5,10 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from revtrail.jobs import activity, change_logs, findings, integrity
+from revtrail.jobs import activity, findings, integrity
 from revtrail.operators.combine import join_summary
 from revtrail.plans import comparisons, histories, reports
-from revtrail.plans.lookups import MAX_LISTED_IDS, in_scope
+from revtrail.plans.scopes import in_scope
 from revtrail.plans.trails import revision_trail
 from revtrail.sources.tables import open_tables
 from tests.support import bag, sample_folder
@@ -49,17 +49,28 @@ def test_a_report_stays_in_the_jvm_and_needs_no_broadcast(cluster_spark, plan_of
     assert not re.search("Python|Cartesian|Broadcast|SinglePartition", plan)
 
 
-def test_a_period_reaches_the_scan_of_revisions(spark, plan_of):
-    plan = plan_of(change_logs.changes_in_period(spark, sample_folder()), "formatted")
-    assert re.search(r"Scan parquet.*?revisions.parquet.*?revtstmp#\d+ < 2024-07-01.*?Join", plan, re.DOTALL)
+def test_a_history_with_hot_groups_is_joined_once(spark, strained_spark, odd_folder, plan_of):
+    plain, cut = (
+        comparisons.compare_within_protocols(histories.requirement_history(open_tables(session, odd_folder))).rows
+        for session in (spark, strained_spark)
+    )
+    plan = plan_of(cut, "formatted")
+    assert "Join" not in plan and len({file.split("/staged/")[1].split("/")[0] for file in cut.inputFiles()}) == 1
+    assert (plan.count("ReadSchema"), len(re.findall("PartitionFilters.*in_hot_group", plan))) == (2, 1)
+    assert bag(cut) == bag(plain)
 
 
-def test_a_small_scope_reaches_the_scan_and_a_large_one_is_joined(spark, plan_of):
+def test_numbering_a_history_sorts_it_in_the_same_shuffle(spark, plan_of):
+    plan = plan_of(histories.requirement_history(open_tables(spark, sample_folder())).numbered())
+    assert [plan.count(step) for step in ("Exchange", "Exchange rangepartitioning", "Sort ")] == [1, 1, 1]
+
+
+def test_listed_ids_reach_the_scan_and_a_table_of_ids_is_joined(spark, plan_of):
     audit = open_tables(spark, sample_folder())["requirement_aud"]
-    small, large = (in_scope(audit, "identifier", spark.range(3 - size, 3)) for size in (2, MAX_LISTED_IDS + 1))
-    assert "PushedFilters: [In(identifier" in plan_of(small, "formatted")
-    assert "LeftSemi" in plan_of(large)
-    assert bag(small) == bag(large) == bag(audit.where("identifier IN (1, 2)"))
+    listed, joined = (in_scope(audit, "identifier", scope) for scope in ([1, 2], spark.range(-500, 3)))
+    assert "PushedFilters: [In(identifier" in plan_of(listed, "formatted")
+    assert "LeftSemi" in plan_of(joined)
+    assert bag(listed) == bag(joined) == bag(audit.where("identifier IN (1, 2)"))
 
 
 def test_only_the_needed_columns_are_read(spark, plan_of):

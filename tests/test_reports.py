@@ -95,9 +95,10 @@ def test_combined_report_file_and_histories(spark, traced_folder, tmp_path):
     assert lengths == [2, 3, 4]
 
 
-def test_a_rerun_without_changes_leaves_only_a_header(spark, traced_folder, tmp_path):
+@pytest.mark.parametrize("single_file", [False, True])
+def test_a_rerun_without_changes_leaves_only_a_header(spark, traced_folder, tmp_path, single_file):
     full = reports.event_report(spark, traced_folder, tmp_path)
-    empty = reports.event_report(spark, traced_folder, tmp_path, protocol_ids=[404])
+    empty = reports.event_report(spark, traced_folder, tmp_path, protocol_ids=[404], single_file=single_file)
     assert (empty.count(), empty.dtypes) == (0, full.dtypes)
     assert csv_files(tmp_path / "event_report/report") == [records(EVENT_REPORT)[:1]]
 
@@ -170,14 +171,15 @@ def test_an_unknown_option_value_is_refused(spark, traced_folder, option):
         reports.event_report(spark, traced_folder, **{option: "sideways"})
 
 
-@pytest.mark.parametrize("single_file", [False, True])
-def test_report_files_run_in_time_order_with_missing_times_last(many_tasks_spark, odd_folder, tmp_path, single_file):
-    report = reports.requirement_report(many_tasks_spark, odd_folder, tmp_path, single_file=single_file)
+def test_one_file_holds_the_records_of_many_in_the_same_time_order(many_tasks_spark, odd_folder, tmp_path):
+    report = reports.requirement_report(many_tasks_spark, odd_folder, tmp_path)
     folder = tmp_path / "requirement_report/report"
-    times = [row["timestamp"] for row in csv_records(folder)]
-    assert (len(csv_files(folder)) == 1) == single_file
-    assert (len(times), times[-1]) == (report.count(), "")
+    files, times = csv_files(folder), [row["timestamp"] for row in csv_records(folder)]
+    assert (len(files), len(times), times[-1]) == (8, report.count(), "")
     assert times == sorted(times, key=lambda time: (time == "", time))
+    for _ in range(2):
+        reports.requirement_report(many_tasks_spark, odd_folder, tmp_path, single_file=True)
+        assert csv_files(folder) == [[files[0][0], *(record for file in files for record in file[1:])]]
 
 
 def test_exported_files_run_by_protocol_and_line(many_tasks_spark, odd_folder, tmp_path):

@@ -88,8 +88,30 @@ def test_a_database_extract_keeps_every_row_and_value(strained_spark, database,
         assert_matches_sql(extracts.database_extract(strained_spark, database, tmp_path), odd_folder, expected)
 
 
-def test_a_report_runs_straight_from_a_database(spark, database, odd_folder):
-    assert_matches_sql(reports.event_report(spark, database), odd_folder, specification("event_report"))
+@pytest.mark.parametrize(("protocol_ids", "condition"), [(None, "true"), ([1], "cp_id = 1")])
+def test_a_report_reads_each_table_of_a_database_once(
+    strained_spark, database, odd_folder, monkeypatch, protocol_ids, condition
+):
+    read, passes = Database.read, {}
+
+    def counted_read(self, spark, table, split_on):
+        rows, counter = read(self, spark, table, split_on), passes.setdefault(table, spark.sparkContext.accumulator(0))
+
+        def count_pass(batches):
+            counter.add(1)
+            yield from batches
+
+        return rows.coalesce(1).mapInArrow(count_pass, rows.schema)
+
+    monkeypatch.setattr(Database, "read", counted_read)
+    report = reports.event_report(strained_spark, database, protocol_ids=protocol_ids)
+    assert_matches_sql(report, odd_folder, f"SELECT * FROM ({specification('event_report')}) WHERE {condition}")
+    assert [counter.value for counter in passes.values()] == [1] * 5
+
+
+def test_mysql_is_told_to_fetch_rows_in_batches():
+    assert Database("jdbc:mysql://made-up/audit").reader_options()["useCursorFetch"] == "true"
+    assert "useCursorFetch" not in Database("jdbc:derby:made-up").reader_options()
 
 
 def test_a_divided_read_loses_no_row_with_a_null_key(spark, database, odd_folder):
