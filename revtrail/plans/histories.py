@@ -160,8 +160,7 @@ def _snapshots(tables: Tables, level: Level, *required: str) -> History:
         **{name: CONTEXT_LABELS.get(name, name) for name in trailing},
     }
     snapshots = audit.toDF(*names)
-    is_small = level.audit_table in tables.replaced and is_one_split(audit)
-    return History(level, snapshots, labels, snapshots, fits_one_task=is_small)
+    return History(level, snapshots, labels, snapshots, fits_one_task=level.audit_table in tables.small)
 
 
 def _is_contested(level: Level, label: str) -> bool:

@@ -1,8 +1,8 @@
 """Joins from snapshots to their revisions, authors, owners and coded values.
 
-No side is broadcast by hint. Spark broadcasts one whose measured size is under its threshold, shuffles it
-otherwise, and splits hot keys adaptively. Narrow tables are joined with each other first, so that the wide audit
-rows are shuffled only by entity and by revision.
+Spark broadcasts a side whose measured size is under its threshold, shuffles it otherwise, and splits hot keys
+adaptively. Only the lookups of a scope that was found small are broadcast by hint. Narrow tables are joined with each
+other first, so that the wide audit rows are shuffled only by entity and by revision.
 """
 
 from pyspark.sql import DataFrame
@@ -40,7 +40,7 @@ def user_names(tables: Tables, id_as: str = "user_id", name_as: str = "user_name
 
 def authored_revisions(tables: Tables, how: str = "inner") -> DataFrame:
     """Revisions with their author's ``user_name``. A left join also keeps those of unknown authors."""
-    return look_up(revisions(tables), user_names(tables), "user_id", how)
+    return _sized_like(look_up(revisions(tables), user_names(tables), "user_id", how), tables, "revisions")
 
 
 def code_texts(tables: Tables, id_as: str, text_as: str) -> DataFrame:
@@ -53,7 +53,8 @@ def event_owners(tables: Tables) -> DataFrame:
     events = tables["protocol_events"].select(
         "identifier", "collection_point_label", F.col("collection_protocol_id").alias("cpid")
     )
-    return look_up(events, tables["protocols"].select(F.col("identifier").alias("cpid"), "short_title"), "cpid")
+    titles = tables["protocols"].select(F.col("identifier").alias("cpid"), "short_title")
+    return _sized_like(look_up(events, titles, "cpid"), tables, "protocol_events")
 
 
 def requirement_owners(tables: Tables) -> DataFrame:
@@ -67,7 +68,7 @@ def requirement_owners(tables: Tables) -> DataFrame:
     events = tables["protocol_events"].select(
         F.col("identifier").alias("cpeid"), F.col("collection_protocol_id").alias("cpid")
     )
-    return look_up(requirements, events, "cpeid")
+    return _sized_like(look_up(requirements, events, "cpeid"), tables, "requirements")
 
 
 def with_known_mark(rows: DataFrame, pointer: str, table: DataFrame, mark: str) -> DataFrame:
@@ -80,3 +81,8 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") ->
     """The rows in their own column order, followed by the other columns of the ``table`` row with their key."""
     keyed = table.withColumnRenamed(key, "_lookup_key")
     return rows.join(keyed, F.col(key) == F.col("_lookup_key"), how).drop("_lookup_key")
+
+
+def _sized_like(extended: DataFrame, tables: Tables, table: str) -> DataFrame:
+    """A table after a lookup, which adds no rows to it. Spark would estimate its size as the product of both sides."""
+    return F.broadcast(extended) if table in tables.small else extended

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revtrail.model import EVENT, PROTOCOL, REQUIREMENT, Level
-from revtrail.operators.combine import stack
+from revtrail.operators.combine import is_one_split, stack
 from revtrail.plans.lookups import look_up
 from revtrail.session import concurrently
 from revtrail.sources.tables import Tables
@@ -48,7 +48,9 @@ def scoped_tables(tables: Tables, levels: Sequence[Level], protocols: Scope, par
     if protocols is not None and list(levels) != [PROTOCOL]:
         events = narrow(EVENT.live_table, collection_protocol_id=protocols).select("identifier")
     narrow("revisions", rev=stack(concurrently(tables.spark, *(partial(revisions_of, level) for level in levels))))
-    return tables.replacing(**narrowed)
+    scoped = tables.replacing(**narrowed)
+    scoped.small.update(table for table, rows in narrowed.items() if is_one_split(rows))
+    return scoped
 
 
 def in_scope(rows: DataFrame, name: str, scope: Scope) -> DataFrame:

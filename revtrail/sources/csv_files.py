@@ -78,9 +78,10 @@ def _write_joined(text: DataFrame, path: str) -> None:
     folder = new_staging_path(spark)
     text.write.options(**_DIALECT, maxRecordsPerFile=0).csv(folder, header=False, emptyValue="")
     parts = {int(name.split("-")[1]): f"{folder}/{name}" for name in list_names(spark, folder) if name[:5] == "part-"}
-    # A partitioned table without rows has no files, so this replaces earlier output by an empty folder.
-    nothing = spark.range(0).withColumn("part", F.lit(0))
-    output_writer(nothing, path).partitionBy("part").csv(path)
+    writer = output_writer(spark.range(0).withColumn("part", F.lit(0)), path)
+    if list_names(spark, path):
+        # A partitioned table without rows has no files, so this replaces earlier output by an empty folder.
+        writer.partitionBy("part").csv(path)
     join_files(spark, header.getvalue().encode(), map(parts.get, sorted(parts)), f"{path}/{SINGLE_FILE_NAME}")
 
 

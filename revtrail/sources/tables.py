@@ -1,7 +1,7 @@
 """The input tables, wherever they are kept."""
 
 import os
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Mapping
 from threading import Lock
 
 from pyspark.errors import AnalysisException
@@ -38,20 +38,14 @@ class Tables:
         spark: The session.
         scan: Reads a table straight from its source, so that filters reach the source.
         is_live: Whether the source is a database.
-        replaced: The tables that were exchanged for staged parts of themselves.
+        small: The tables that are known to fit one split of a scan, which is a few megabytes.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        scan: Callable[[str], DataFrame],
-        is_live: bool = False,
-        replaced: Collection[str] = (),
-    ):
+    def __init__(self, spark: SparkSession, scan: Callable[[str], DataFrame], is_live: bool = False):
         self.spark = spark
         self.scan = scan
         self.is_live = is_live
-        self.replaced = replaced
+        self.small: set[str] = set()
         self._opened: dict[str, DataFrame] = {}
         self._locks: dict[str, Lock] = {}
 
@@ -63,7 +57,7 @@ class Tables:
 
     def replacing(self, **frames: DataFrame) -> "Tables":
         """The same tables, with some exchanged for other DataFrames."""
-        return Tables(self.spark, lambda name: frames[name] if name in frames else self[name], replaced=frames)
+        return Tables(self.spark, lambda name: frames[name] if name in frames else self[name])
 
 
 Source = str | os.PathLike | Database | Mapping[str, DataFrame]

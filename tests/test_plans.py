@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revtrail.jobs import activity, findings, integrity
+from revtrail.jobs.reports import combined_report, combined_report_one_protocol
 from revtrail.operators.combine import join_summary
 from revtrail.plans import comparisons, histories, reports
 from revtrail.plans.scopes import in_scope
@@ -65,6 +66,16 @@ def test_numbering_a_history_sorts_it_in_the_same_shuffle(spark, plan_of):
     assert [plan.count(step) for step in ("Exchange", "Exchange rangepartitioning", "Sort ")] == [1, 1, 1]
 
 
+def test_one_protocol_takes_fewer_jobs_than_all(spark):
+    def jobs_of(job):
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", job.__name__)
+        job(spark, sample_folder())
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(job.__name__))
+
+    assert jobs_of(combined_report_one_protocol) < jobs_of(combined_report)
+
+
 def test_listed_ids_reach_the_scan_and_a_table_of_ids_is_joined(spark, plan_of):
     audit = open_tables(spark, sample_folder())["requirement_aud"]
     listed, joined = (in_scope(audit, "identifier", scope) for scope in ([1, 2], spark.range(-500, 3)))
