@@ -12,6 +12,8 @@ A window is a fixed number of consecutive words. It recurs if it occurs in sever
 No automaton is broadcast and no text visits all shards, so the work is linear in the corpus.
 """
 
+import hashlib
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -36,6 +38,10 @@ MAX_STRETCH_WINDOWS = 64
 PASSAGES_PER_SHARD = 500
 STRETCHES_PER_SLICE = 2_000
 
+# A longer word is matched by its digest. That bounds an automaton's depth, which its C code walks by recursion.
+MAX_WORD_BYTES = 63
+_LONG_WORD = re.compile(b"(?<= )[^ ]{%d,}" % (MAX_WORD_BYTES + 1))
+
 # Boilerplate phrases would make hot keys, so windows avoid those that a sample finds common. That changes only how
 # the work is spread: any choice of common phrases gives the same result.
 SAMPLE_BYTES = 2**23
@@ -98,12 +104,15 @@ class _Router:
         is_wanted = np.isin(found[-1], Ragged.from_lists(wanted).values)
         rows, starts, ends, keys = (values[is_wanted] for values in found)
         spaced = words.single_spaced()
+        stretches = spaced.cut(spaced.offsets[starts], spaced.offsets[ends] + 1).to_bytes()
+        if (words.ends - words.starts > MAX_WORD_BYTES).any():
+            stretches = pa.array([_LONG_WORD.sub(_digest, text) for text in stretches.to_pylist()], pa.binary())
         return {
             "key": keys,
             "doc_id": doc_ids.take(rows),
             "text_hash": text_hashes.take(rows),
             "start": starts - words.offsets[rows],
-            "text": spaced.cut(spaced.offsets[starts], spaced.offsets[ends] + 1).to_bytes().view(pa.string()),
+            "text": stretches.view(pa.string()),
         }
 
     def _stretches(self, words: Words) -> tuple[np.ndarray, ...]:
@@ -127,6 +136,11 @@ class _Router:
         return slots
 
 
+def _digest(word: re.Match) -> bytes:
+    """It is longer than any word that stands for itself, so the two cannot be mistaken."""
+    return hashlib.sha256(word[0]).hexdigest().encode()
+
+
 def _sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
     covered = 1
     while covered < length:

@@ -60,6 +60,11 @@ def test_a_passage_in_most_documents_is_split_between_shards(spark, monkeypatch)
     assert_matches_brute_force(spark, [*rows, (200, " ".join(long_text)), (201, " ".join(long_text[-50:]))], 50)
 
 
+def test_a_shared_passage_may_hold_a_huge_word(spark):
+    huge = "y" * 1_000_000
+    assert_matches_brute_force(spark, [(1, f"a {huge} b c"), (2, f"x a {huge} b"), (3, f"a {huge}z b c")], 3)
+
+
 def test_odd_rows_and_other_columns_come_back(spark):
     rows = [(1, "a b c a b c"), (2, " x\ta  b\nc\n y "), (2, "a b c"), (3, "a b"), (None, "a b c"), (None, "p q r")]
     rows += [(4, "p q r"), (4, "p q r"), (5, "A b c xa b c"), *enumerate(ODD_TEXTS, 10)]
