@@ -1,5 +1,6 @@
 """The pipeline's stages each take effect on documents that are made up for them."""
 
+import random
 from collections import Counter
 
 import pyarrow as pa
@@ -18,7 +19,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark):
     toxic = {row["doc_id"]: row["toxic"] for row in sample_rows("labels", SCALE)}
     sample = sample_rows("documents", SCALE)
     clean = [row["text"] for row in sample if toxic.get(row["doc_id"]) == 0 and row["lang"] == "en"]
-    first, second = (text.split()[::-1][:200] for text in sorted(set(clean), key=len)[-20:-18])
+    first, second = (random.Random(seed).sample(" ".join(clean).split(), 200) for seed in (1, 2))
     planted = {
         -9: " ".join(first),
         -8: " ".join([*first, "the"]),
