@@ -9,6 +9,7 @@ The index is sharded by bucket, and a query travels only to the shards of its bu
 the query's nearest there, so no table of pairs is ever shuffled.
 """
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from functools import partial
@@ -27,8 +28,9 @@ ENTRIES_PER_SHARD = 20_000
 PROBES_PER_SLICE = 2_000
 QUERIES_PER_BLOCK = 32
 
-# The fit widens the slots by this factor at a time.
+# The fit tries slots as wide as the usual distance to a neighbour, times a power of this.
 WIDTH_STEP = 1.1
+MAX_WIDTH_STEPS = 1_023
 
 _NEAREST_SCHEMA = "query_id long, vec_id long, score double"
 
@@ -153,12 +155,16 @@ def fit_family(vectors: DataFrame, queries: DataFrame, dimensions: int, search:
     distances = distances[(distances > 0) & np.isfinite(distances)]
     family = HashFamily.draw(search, dimensions, float(np.median(distances)) if len(distances) else 1.0)
     askers, neighbours = truth["query_id"].to_numpy(), _matrix(truth["vector"].combine_chunks(), dimensions)
-    while len(distances):
-        is_probed = family.probe_order(points, search.probes)[askers] == family.buckets(neighbours)[..., None]
-        if is_probed.any(axis=(1, 2)).mean() >= search.recall:
-            break
-        family = replace(family, width=family.width * WIDTH_STEP)
-    return family
+
+    def widened(steps: int) -> HashFamily:
+        return replace(family, width=family.width * WIDTH_STEP**steps)
+
+    def finds_enough(steps: int) -> bool:
+        trial = widened(steps)
+        is_probed = trial.probe_order(points, search.probes)[askers] == trial.buckets(neighbours)[..., None]
+        return bool(is_probed.any(axis=(1, 2)).sum() >= search.recall * len(askers))
+
+    return widened(bisect_left(range(MAX_WIDTH_STEPS), True, key=finds_enough))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
