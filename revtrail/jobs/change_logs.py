@@ -45,7 +45,7 @@ def any_table_changes(
 
     The last ``order`` column names the newer row. Every other column besides the keys is compared.
     """
-    return table_changes(open_tables(spark, source)[table], keys, order, render=as_short_text)
+    return table_changes(with_shown_names(open_tables(spark, source)[table]), keys, order, render=as_short_text)
 
 
 def full_change_log(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

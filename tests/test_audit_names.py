@@ -9,7 +9,7 @@ import pytest
 
 from revtrail.catalog import all_jobs
 from revtrail.functions.audit_names import internal_name, shown_names
-from revtrail.jobs import maintenance, report_quality, reports, saved_reports
+from revtrail.jobs import change_logs, maintenance, report_quality, reports, saved_reports
 from revtrail.model import AUDIT_SCHEMAS
 from revtrail.plans.trails import revision_trail
 from revtrail.sources.tables import open_tables
@@ -95,6 +95,11 @@ def test_streams_keep_the_columns_that_the_caller_declares(spark, clashing):
     assert {name for (name,) in bag(logged, "column_name")} >= set(CLASHING)
 
 
+def test_any_table_reports_further_columns_by_their_own_names(spark, clashing):
+    changes = change_logs.any_table_changes(spark, clashing, "event_aud", ["identifier"], ["year", "rev"])
+    assert {name for (name,) in bag(changes, "column_name")} >= set(CLASHING)
+
+
 def test_a_taken_name_gets_the_first_free_prefix():
     names = ["year", *map(internal_name, ("Year", "aud_year", "other"))]
     assert shown_names(names) == ["year", "aud_aud_Year", "aud_year", "other"]
