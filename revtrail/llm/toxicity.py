@@ -8,15 +8,18 @@ Labels belong to documents, not to windows. Training therefore alternates betwee
 window and fitting the network to those windows, and to random ones of clean documents.
 """
 
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revtrail.llm.arrays import Ragged, ranges, row_sums, run_starts
-from revtrail.llm.execution import with_computed
+from revtrail.llm.execution import BATCH_BYTES, Columns, map_groups, with_computed
 from revtrail.llm.recurrent import Adam, ForwardPass, Weights, initial_weights, sigmoid
 from revtrail.llm.words import Words, character_grams, code_points, hash_strings
 from revtrail.operators.combine import stack
@@ -44,7 +47,7 @@ _PADDING = -1
 
 @dataclass(frozen=True)
 class Training:
-    """How the network is fitted. It is fitted in one process, on a sample of whole labelled texts.
+    """How the network is fitted. It is fitted in one task, on a bounded sample of whole labelled texts.
 
     Attributes:
         max_texts_per_label: Bounds the sample, which is drawn by hash from the distinct texts of each label.
@@ -105,8 +108,11 @@ class ToxicityModel:
 
     def embed(self, words: np.ndarray, grams: Ragged) -> np.ndarray:
         """The network's input for each word, one per column, and a last column of zeros for padding."""
-        spelling = row_sums(self.gram_table.take(grams.values, axis=1), grams.offsets) * _gram_weights(grams)
-        return np.pad(np.concatenate([self.word_table[:, words], spelling]), [(0, 0), (0, 1)])
+        vectors, weights = np.zeros((2 * EMBEDDING_SIZE, len(words) + 1), np.float32), _gram_weights(grams)
+        vectors[:EMBEDDING_SIZE, :-1] = self.word_table[:, words]
+        for spelling, row in zip(vectors[EMBEDDING_SIZE:], self.gram_table):
+            spelling[:-1] = row_sums(row[grams.values], grams.offsets) * weights
+        return vectors
 
     def window_logits(self, vectors: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """The log odds that each window, a row of columns of ``vectors``, is toxic."""
@@ -124,10 +130,22 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     Null labels and texts without words are ignored. Equal texts count once, as toxic if any label says so. Without
     toxic texts the model finds nothing toxic, and with only toxic ones everything that has a word.
     """
-    sample = _sample(docs, labels, training)
-    vocabulary, indices = _read(pa.array(sample, pa.string()))
+
+    def fit(_: pa.Array, keys: pa.Array, texts: pa.Array, is_toxic: pa.Array) -> Columns:
+        order = pc.sort_indices(keys)
+        model = fit_network(texts.take(order), is_toxic.take(order).to_numpy(zero_copy_only=False), training)
+        return {"model": [pickle.dumps(model)]}
+
+    sample = _sample(docs, labels, training).select(F.lit("all").alias("group"), "key", "text", "is_toxic")
+    fitted = map_groups(sample, "group", fit, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else fit_network(pa.array([], pa.string()), np.empty(0, bool))
+
+
+def fit_network(sample: pa.Array, is_toxic: np.ndarray, training: Training = Training()) -> ToxicityModel:
+    """Fit the network to texts that are in memory."""
+    vocabulary, indices = _read(sample)
     worded = np.flatnonzero(indices.lengths)
-    texts, is_toxic = indices.take(worded), np.array(list(sample.values()), bool)[worded]
+    texts, is_toxic = indices.take(worded), is_toxic[worded]
     random = np.random.default_rng(training.seed)
     model = _initial_model(vocabulary, texts, is_toxic, random)
     if is_toxic.all() or not is_toxic.any():
@@ -149,7 +167,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return scored.where(F.col("score") < threshold).select("row.*")
 
 
-def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> dict[str, bool]:
+def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     """The sampled texts and their labels. They are chosen by hash and size alone, so no other text is shuffled."""
     key = F.xxhash64("text").alias("key")
     sizes = docs.select("doc_id", key, F.octet_length("text").alias("size")).where(F.col("size") > 0)
@@ -163,25 +181,38 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> dict[str,
         if size <= room[label]:
             chosen[text_key] = bool(label)
             room[label] -= size
-    wanted = docs.sparkSession.createDataFrame(pa.table({"key": pa.array(chosen, pa.int64())}), "key long")
-    texts = docs.select(key, "text").join(F.broadcast(wanted), "key", "left_semi").distinct()
-    return {text: chosen[text_key] for text_key, text in sorted(texts.collect())}
+    wanted = pa.table({"key": pa.array(chosen, pa.int64()), "is_toxic": pa.array(chosen.values(), pa.bool_())})
+    return docs.select(key, "text").join(F.broadcast(docs.sparkSession.createDataFrame(wanted)), "key").distinct()
 
 
 def _read(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     """The distinct words, and each text as indices into them. A word that is repeated in a row is read once."""
+    if len(texts) > 1 and texts.nbytes > 2 * BATCH_BYTES:
+        (first_words, first), (second_words, second) = map(_read, _halves(texts))
+        merged = pa.concat_arrays([first_words, second_words]).dictionary_encode()
+        renumbered = merged.indices.to_numpy()[len(first_words) :][second.values]
+        return merged.dictionary, _joined(first, Ragged(renumbered, second.offsets))
     vocabulary, indices = Words.of(texts).vocabulary()
     return vocabulary, indices.where(run_starts(indices.values, indices.owners))
 
 
+def _halves(strings: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """The training sample is worked through in halves, until they need no more memory than a task's batch."""
+    return strings[: len(strings) // 2], strings[len(strings) // 2 :]
+
+
+def _joined(first: Ragged, second: Ragged) -> Ragged:
+    return Ragged.from_lengths(np.append(first.values, second.values), np.append(first.lengths, second.lengths))
+
+
 def _windows(texts: Ragged) -> Ragged:
     """The overlapping windows of each text, as rows of a matrix. The last one ends with the text."""
     last_starts = np.maximum(texts.lengths - WINDOW_WORDS, 0)
     counts = (-(-last_starts // STRIDE_WORDS) + 1) * (texts.lengths > 0)
     rows = np.repeat(np.arange(len(texts)), counts)
     starts = np.minimum(ranges(np.zeros_like(counts), counts) * STRIDE_WORDS, last_starts[rows])
-    places = (texts.offsets[rows] + starts)[:, None] + np.arange(WINDOW_WORDS)
-    windows = np.where(places < texts.offsets[rows + 1, None], texts.values.take(places, mode="clip"), _PADDING)
+    windows = sliding_window_view(np.pad(texts.values, (0, WINDOW_WORDS)), WINDOW_WORDS)[texts.offsets[rows] + starts]
+    windows[np.arange(WINDOW_WORDS) >= texts.lengths[rows, None]] = _PADDING
     return Ragged.from_lengths(windows, counts)
 
 
@@ -193,8 +224,10 @@ def _summaries(logits: np.ndarray, windows: Ragged) -> np.ndarray:
 
 
 def _gram_slots(vocabulary: pa.Array) -> Ragged:
+    if len(vocabulary) > 1 and vocabulary.nbytes > BATCH_BYTES // 4:
+        return _joined(*map(_gram_slots, _halves(vocabulary)))
     slots, offsets = character_grams(code_points(vocabulary), GRAM_ORDERS, GRAM_BITS)
-    by_word = Ragged(slots.T.ravel(), offsets * len(GRAM_ORDERS))
+    by_word = Ragged(slots.astype(np.int32).T.ravel(), offsets * len(GRAM_ORDERS))
     return by_word.where(by_word.values > 0)
 
 
