@@ -21,22 +21,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revtrail.llm.arrays import Ragged, offsets_of, row_sums, scramble
-from revtrail.llm.execution import Columns, map_batches, materialize
+from revtrail.llm.execution import BATCH_BYTES, Columns, map_batches, materialize
 from revtrail.llm.tokens import TOKEN_ID, Codec, codec, read_definition, word_breaks
 from revtrail.operators.combine import join_summary
 
 CHUNK_BYTES = 512
+COMPRESSED_BATCH_BYTES = BATCH_BYTES // 3
 
 # The gear hash shifts by one bit per byte, so its 32 bits depend on the last 32 bytes.
 _HASH_BYTES = 32
 _GEAR = scramble(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str | os.PathLike, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer_path: str | os.PathLike, chunk_bytes: int = CHUNK_BYTES, decode: bool = False
+) -> DataFrame:
     """The ``doc_id`` and ``token_ids`` of each row, and the ``reused_bytes`` of its text that lay in shared chunks.
 
     The ids are those that the tokenizer gives the whole text, without special tokens, truncation or padding. A null
     text is empty. Every row comes back, also one that is repeated or has no ``doc_id``. Other columns are ignored.
+
+    ``decode`` adds what ``with_decoded_text`` would, without a second Python worker for each task.
     """
     definition = read_definition(tokenizer_path)
     # A collision of rows is harmless, because a row looks its chunks up by digest in what it is sent.
@@ -52,8 +57,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | os.PathLike, chunk_b
     delivered = uses.join(shared, "digest").groupBy("row").agg(F.collect_list(F.struct("digest", "ids")).alias("known"))
     travelling = map_batches(texts, _compress, "row long, doc_id long, compressed binary")
     supplied = travelling.join(delivered, "row", "left").select("doc_id", "compressed", "known")
-    schema = "doc_id long, token_ids binary, reused_bytes long"
-    return map_batches(supplied, partial(_assemble, definition, chunk_bytes), schema)
+    schema = "doc_id long, token_ids binary, reused_bytes long" + (", decoded string" if decode else "")
+    return map_batches(supplied, partial(_assemble, definition, chunk_bytes, decode), schema, COMPRESSED_BATCH_BYTES)
 
 
 def cut_chunks(text: Ragged, chunk_bytes: int) -> Ragged:
@@ -165,7 +170,9 @@ def _compress(rows: pa.Array, doc_ids: pa.Array, texts: pa.Array) -> Columns:
     return {"row": rows, "doc_id": doc_ids, "compressed": compressed}
 
 
-def _assemble(definition: str, chunk_bytes: int, doc_ids: pa.Array, compressed: pa.Array, known: pa.Array) -> Columns:
+def _assemble(
+    definition: str, chunk_bytes: int, decode: bool, doc_ids: pa.Array, compressed: pa.Array, known: pa.Array
+) -> Columns:
     """Encode the chunks that no one else has, put them together with the shared ones, and repair the joins."""
     encoder, decompressor = codec(definition), zstandard.ZstdDecompressor()
     text = Ragged.from_bytes(pa.array(map(decompressor.decompress, compressed.to_pylist()), pa.large_binary()))
@@ -175,9 +182,11 @@ def _assemble(definition: str, chunk_bytes: int, doc_ids: pa.Array, compressed:
     is_new = places < 0
     new_ids = encoder.encode(chunks.take(np.flatnonzero(is_new))).to_bytes()
     places[is_new] = len(known_ids) + np.arange(len(new_ids))
-    ids = Ragged.from_bytes(pa.concat_arrays([known_ids, new_ids]).take(places), TOKEN_ID)
+    chunk_ids = Ragged.from_bytes(pa.concat_arrays([known_ids, new_ids]).take(places), TOKEN_ID)
+    ids = repair_joins(text, chunks, chunk_ids, encoder)
     return {
         "doc_id": doc_ids,
-        "token_ids": repair_joins(text, chunks, ids, encoder).to_bytes(),
+        "token_ids": ids.to_bytes(),
+        "decoded": encoder.decode(ids) if decode else None,
         "reused_bytes": row_sums(chunks.lengths * ~is_new, np.searchsorted(chunks.offsets, text.offsets)),
     }

@@ -44,12 +44,14 @@ def materialize(rows: DataFrame) -> DataFrame:
         return stage(rows)
 
 
-def map_batches(rows: DataFrame, function: Callable[..., Columns], schema: str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, function: Callable[..., Columns], schema: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Turn each batch into any number of rows. ``function`` gets one Arrow array per column of ``rows``."""
     layout = prepare_workers(rows.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, batch_bytes):
             yield to_batch(function(*batch.columns), layout)
 
     return rows.mapInArrow(run, schema)
@@ -86,11 +88,11 @@ def with_computed(rows: DataFrame, function: Callable[..., Columns], schema: str
     return computed.withColumns({name: F.col(unused)[name] for name in layout.names}).drop(unused)
 
 
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``BATCH_BYTES`` plus one row. None is empty."""
+def small_batches(batches: Iterable[pa.RecordBatch], batch_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``batch_bytes`` plus one row. None is empty."""
     for batch in batches:
         sizes = sum((_row_bytes(column) for column in batch.columns), np.zeros(len(batch), np.int64))
-        starts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // BATCH_BYTES))
+        starts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // batch_bytes))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
 

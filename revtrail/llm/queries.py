@@ -17,7 +17,7 @@ from revtrail.llm.minhash import MinHash, near_duplicate_components
 from revtrail.llm.neighbours import nearest_neighbours
 from revtrail.llm.packing import pack_documents
 from revtrail.llm.substrings import remove_repeated_passages
-from revtrail.llm.tokens import TOKEN_ID, tokenizer_file, with_decoded_text
+from revtrail.llm.tokens import TOKEN_ID, tokenizer_file
 from revtrail.llm.toxicity import score_toxicity, train_toxicity
 from revtrail.llm.urls import ALLOW, BLOCK, Rule, judge_pages, rule_table
 from revtrail.sources.tables import Source, open_tables
@@ -82,7 +82,7 @@ def page_verdicts(spark: SparkSession, source: Source) -> DataFrame:
 def token_round_trip(spark: SparkSession, source: Source, tokenizer_folder: str | None = None) -> DataFrame:
     """Encode and decode every document, and digest its ids and its decoded text."""
     vocabulary = tokenizer_file(ROUND_TRIP_VOCABULARY, tokenizer_folder)
-    decoded = with_decoded_text(encode_documents(read_table(spark, source, "documents"), vocabulary), vocabulary)
+    decoded = encode_documents(read_table(spark, source, "documents"), vocabulary, decode=True)
     return decoded.select(
         "doc_id",
         (F.length("token_ids") / TOKEN_ID.itemsize).cast("long").alias("n_tokens"),

@@ -7,7 +7,7 @@ maps into memory, and Spark moves it without looking at each id.
 import json
 import os
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +26,8 @@ TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 # Together these hold a worker's cache to about 100 MB.
 MAX_CACHED_WORDS = 600_000
 MAX_CACHED_WORD_BYTES = 48
+# The tokenizer returns over a kilobyte for each word, however short.
+WORDS_PER_CALL = 1_000
 
 # Steps of a tokenizer that treat the two sides of a word break independently (see ``word_breaks``).
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -109,7 +111,11 @@ class Codec:
         encoded = list(map(self._cache.get, words))
         missing = [index for index, ids in enumerate(encoded) if ids is None]
         texts = [words[index].decode() for index in missing]
-        for index, encoding in zip(missing, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+        calls = (
+            self._tokenizer.encode_batch_fast(texts[start : start + WORDS_PER_CALL], add_special_tokens=False)
+            for start in range(0, len(texts), WORDS_PER_CALL)
+        )
+        for index, encoding in zip(missing, chain.from_iterable(calls)):
             encoded[index] = np.array(encoding.ids, TOKEN_ID).tobytes()
             if len(words[index]) <= MAX_CACHED_WORD_BYTES:
                 self._cache[words[index]] = encoded[index]
