@@ -35,6 +35,8 @@ CONTEXT = {
 # Reports call audit columns by their names in upper case, and added columns by their names except for these.
 CONTEXT_LABELS = {"user_name": "User", "principal_investigator": "Principal Investigator"}
 
+_HEADER_PREFIX = AUDIT_PREFIX.upper()
+
 
 @dataclass(frozen=True)
 class History:
@@ -59,7 +61,7 @@ class History:
     def with_csv_headers(self, rows: DataFrame) -> DataFrame:
         """Rows of this history under its labels, with ``AUD_`` before any that could be taken for an added column."""
         labels = (self.labels.get(name, name) for name in rows.columns)
-        return rows.toDF(*(AUDIT_PREFIX.upper() * _is_contested(self.level, label) + label for label in labels))
+        return rows.toDF(*(_HEADER_PREFIX + label if _is_contested(self.level, label) else label for label in labels))
 
     def where(self, condition: Column) -> "History":
         """The part of the history whose owners meet a condition."""
@@ -133,7 +135,7 @@ def sorted_by_time(staged: DataFrame, group: str) -> DataFrame:
 
 def label_of_header(level: Level, header: str) -> str:
     """Undo ``History.with_csv_headers`` for one name."""
-    return header.removeprefix(AUDIT_PREFIX.upper()) if _is_contested(level, header) else header
+    return header.removeprefix(_HEADER_PREFIX) if _is_contested(level, header) else header
 
 
 def with_investigator(snapshots: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
@@ -166,7 +168,7 @@ def _snapshots(tables: Tables, level: Level, *required: str) -> History:
 def _is_contested(level: Level, label: str) -> bool:
     """Whether a label is an added column's in upper case, behind any number of ``AUD_``."""
     added = [ROW_NUMBER, *(CONTEXT_LABELS.get(name, name) for names in CONTEXT[level] for name in names)]
-    return re.sub(f"^({AUDIT_PREFIX.upper()})+", "", label) in map(str.upper, added)
+    return re.sub(f"^({_HEADER_PREFIX})+", "", label) in map(str.upper, added)
 
 
 def _with_author(snapshots: DataFrame, tables: Tables, how: str) -> DataFrame:

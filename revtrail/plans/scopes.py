@@ -42,7 +42,9 @@ def scoped_tables(tables: Tables, levels: Sequence[Level], protocols: Scope, par
             entities = live.select("identifier")
         else:
             entities = events if level == EVENT else protocols
-        return narrow(level.audit_table, identifier=entities).select("rev")
+        revisions = narrow(level.audit_table, identifier=entities).select("rev")
+        # One revision may have touched much of a large scope.
+        return revisions if is_one_split(revisions) else revisions.distinct()
 
     events = None
     if protocols is not None and list(levels) != [PROTOCOL]:
