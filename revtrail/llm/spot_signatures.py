@@ -76,7 +76,8 @@ def common_words(docs: DataFrame, count: int = ANCHOR_COUNT) -> tuple[str, ...]:
 
     counted = map_batches(docs.select("text"), count_words, "word string, uses long").where(F.col("word") != "")
     totals = counted.groupBy("word").agg(F.sum("uses").alias("uses"))
-    return tuple(row.word for row in totals.orderBy(F.desc("uses"), "word").take(count))
+    commonest = materialize(totals.orderBy(F.desc("uses"), "word").limit(count)).collect()
+    return tuple(row.word for row in sorted(commonest, key=lambda row: (-row.uses, row.word)))
 
 
 def with_fingerprint(docs: DataFrame, spot_sigs: SpotSigs) -> DataFrame:
