@@ -7,7 +7,7 @@ maps into memory, and Spark moves it without looking at each id.
 import json
 import os
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain, compress, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,8 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from revtrail.llm.arrays import Ragged
+from revtrail.llm.arrays import Ragged, offsets_of
 from revtrail.llm.execution import Columns, with_computed
 from revtrail.llm.words import is_blank
 
@@ -26,8 +27,9 @@ TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 # Together these hold a worker's cache to about 100 MB.
 MAX_CACHED_WORDS = 600_000
 MAX_CACHED_WORD_BYTES = 48
-# The tokenizer returns over a kilobyte for each word, however short.
-WORDS_PER_CALL = 1_000
+# The tokenizer returns over a kilobyte for each text, however short.
+TEXTS_PER_CALL = 100
+WORDS_PER_RUN = 50
 
 # Steps of a tokenizer that treat the two sides of a word break independently (see ``word_breaks``).
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -84,17 +86,19 @@ class Codec:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._encodes_by_word = _respects_word_breaks(json.loads(definition))
+        settings = json.loads(definition)
+        self._encodes_by_word = _respects_word_breaks(settings)
+        self._spells_bytes = self._encodes_by_word and _spells_bytes(settings)
         self._cache: dict[bytes, bytes] = {}
         size = max(self._tokenizer.get_vocab().values()) + 1
         self._tokens = pa.array(map(self._tokenizer.id_to_token, range(size)), pa.string())
+        self._token_lengths = pc.utf8_length(self._tokens).fill_null(0).to_numpy()
 
     def encode(self, text: Ragged) -> Ragged:
         """The ids of each row of UTF-8 bytes."""
         breaks = word_breaks(text) if self._encodes_by_word else np.unique(text.offsets)
         words = Ragged(text.values, breaks).to_bytes().dictionary_encode()
-        distinct = pa.array(self._encode_distinct(words.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
-        ids = Ragged.from_bytes(distinct.take(words.indices), TOKEN_ID)
+        ids = Ragged.from_bytes(self._encode_distinct(words.dictionary).take(words.indices), TOKEN_ID)
         return Ragged(ids.values, ids.offsets[np.searchsorted(breaks, text.offsets)])
 
     def decode(self, ids: Ragged) -> pa.Array:
@@ -104,22 +108,34 @@ class Codec:
             return pc.binary_join(tokens, " ")
         return pa.array([self._tokenizer.decode(row.tolist(), skip_special_tokens=False) for row in ids], pa.string())
 
-    def _encode_distinct(self, words: np.ndarray) -> list[bytes]:
+    def _encode_distinct(self, words: pa.Array) -> pa.Array:
         if len(self._cache) > MAX_CACHED_WORDS:
             # Frequent words are met early, so the older half is the one worth keeping.
             self._cache = dict(islice(self._cache.items(), MAX_CACHED_WORDS // 2))
-        encoded = list(map(self._cache.get, words))
-        missing = [index for index, ids in enumerate(encoded) if ids is None]
-        texts = [words[index].decode() for index in missing]
-        calls = (
-            self._tokenizer.encode_batch_fast(texts[start : start + WORDS_PER_CALL], add_special_tokens=False)
-            for start in range(0, len(texts), WORDS_PER_CALL)
-        )
-        for index, encoding in zip(missing, chain.from_iterable(calls)):
-            encoded[index] = np.array(encoding.ids, TOKEN_ID).tobytes()
-            if len(words[index]) <= MAX_CACHED_WORD_BYTES:
-                self._cache[words[index]] = encoded[index]
-        return encoded
+        keys = words.to_numpy(zero_copy_only=False)
+        cached = pa.array(list(map(self._cache.get, keys)), pa.binary())
+        is_new = cached.is_null()
+        new = Ragged.from_bytes(words.filter(is_new))
+        ids = (self._encode_joined(new) if self._spells_bytes else self._encode_each(new)).to_bytes()
+        entries = zip(keys[is_new.to_numpy(zero_copy_only=False)], ids.to_numpy(zero_copy_only=False))
+        self._cache.update(compress(entries, new.lengths <= MAX_CACHED_WORD_BYTES))
+        return pc.replace_with_mask(cached, is_new, ids)
+
+    def _encode_joined(self, words: Ragged) -> Ragged:
+        """Encode words in runs, at half the cost of one by one, and part the ids by counting the bytes they spell."""
+        breaks = word_breaks(Ragged.from_lengths(words.values, [len(words.values)]))
+        starts_run = ~np.isin(words.offsets, breaks)
+        starts_run[::WORDS_PER_RUN] = starts_run[-1] = True
+        ids = self._encode_each(Ragged(words.values, words.offsets[starts_run])).values
+        return Ragged(ids, np.searchsorted(offsets_of(self._token_lengths[ids]), words.offsets))
+
+    def _encode_each(self, text: Ragged) -> Ragged:
+        data, ids = text.values.tobytes(), []
+        texts = [data[start:end].decode() for start, end in pairwise(text.offsets.tolist())]
+        for start in range(0, len(texts), TEXTS_PER_CALL):
+            some = texts[start : start + TEXTS_PER_CALL]
+            ids += (encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False))
+        return Ragged.from_lengths(np.fromiter(chain.from_iterable(ids), TOKEN_ID), list(map(len, ids)))
 
 
 @lru_cache(maxsize=1)
@@ -165,3 +181,16 @@ def _respects_word_breaks(settings: dict) -> bool:
         and not any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
         and len(word_breaks(contents)) == len(contents.offsets)
     )
+
+
+def _spells_bytes(settings: dict) -> bool:
+    """Whether the tokens of any text have one character for each of its bytes, and no others."""
+    model = settings["model"]
+    return (
+        not settings.get("normalizer")
+        and settings["pre_tokenizer"]["type"] == "ByteLevel"
+        and model["type"] == "BPE"
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and all(token["content"].isascii() for token in settings.get("added_tokens", []))
+    )

@@ -84,6 +84,13 @@ def test_sample_digests_match_the_tokenizer(spark):
     assert bag(token_round_trip(spark, sample_folder()).drop("reused_bytes")) == expected
 
 
+def test_long_texts_are_encoded_in_runs_of_new_words():
+    tokenizer, codec = tokenizers_of(PACKING_VOCABULARY)
+    texts = [separator.join(made_up_words(9, 6_000)) for separator in (" ", ".\n\n", "\N{NO-BREAK SPACE} ", "'s, ")]
+    encoded = codec.encode(Ragged.from_bytes(pa.array(texts)))
+    assert encoded.to_lists().to_pylist() == [plain_ids(tokenizer, text) for text in texts]
+
+
 def test_a_full_cache_changes_no_ids(monkeypatch):
     monkeypatch.setattr(tokens, "MAX_CACHED_WORDS", 10)
     tokenizer, codec = tokenizers_of(PACKING_VOCABULARY)
