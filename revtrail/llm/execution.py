@@ -27,6 +27,8 @@ STAGING_SETTINGS = {
     # Once a table is written nothing reads the shuffles behind it, which are as large as the corpus.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Both the JVM and the worker keep the memory of the largest batch that they have exchanged.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
 }
 
 # Output columns by name, each in any form that Arrow takes.
