@@ -46,6 +46,11 @@ def materialize(rows: DataFrame) -> DataFrame:
         return stage(rows)
 
 
+def dealt_in_turn(rows: DataFrame, number: str) -> DataFrame:
+    """Partition rows by an integer that counts equal groups. Hashing it would pile some of them up in one task."""
+    return rows.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), number)
+
+
 def map_batches(
     rows: DataFrame, function: Callable[..., Columns], schema: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revtrail.llm.arrays import Ragged
-from revtrail.llm.execution import Columns, map_batches, map_groups, small_batches
+from revtrail.llm.execution import Columns, dealt_in_turn, map_batches, map_groups, small_batches
 from revtrail.llm.tokens import TOKEN_ID, codec, read_definition
 
 POOL_BYTES = 2**22
@@ -104,9 +104,9 @@ def pack_documents(
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 1
-    pool = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(size / pool_bytes))).alias("pool")
+    pool = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(size / pool_bytes))).cast("int").alias("pool")
     pack = partial(_pack_pool, read_definition(tokenizer_path), packing)
-    return map_groups(texts.select(pool, "doc_id", "text"), "pool", pack, PIECES_SCHEMA)
+    return map_groups(dealt_in_turn(texts.select(pool, "doc_id", "text"), "pool"), "pool", pack, PIECES_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revtrail.llm.arrays import run_starts
-from revtrail.llm.execution import Columns, materialize, prepare_workers, small_batches, to_batch
+from revtrail.llm.execution import Columns, dealt_in_turn, materialize, prepare_workers, small_batches, to_batch
 from revtrail.operators.combine import stack
 
 # Bounds what is broadcast. A key outside this many largest stays whole, and has a smaller share than its inverse.
@@ -44,7 +44,8 @@ def assign_shards(
     def dealt(rows: DataFrame, part: Column, slice_: Column) -> DataFrame:
         sized = rows.join(crowded, "key", "left").fillna(1, ["parts", "slices"])
         placed = sized.select(*rows.columns, part.alias("part"), slice_.alias("slice"))
-        return placed.select(F.pmod(F.xxhash64("key", "part", "slice"), F.lit(shards)).alias("shard"), *rows.columns)
+        shard = F.pmod(F.xxhash64("key", "part", "slice"), F.lit(shards)).cast("int")
+        return placed.select(shard.alias("shard"), *rows.columns)
 
     def one_of(rows: DataFrame, count: str) -> Column:
         return F.when(F.col(count) > 1, F.pmod(F.xxhash64(*rows.columns), count)).otherwise(0)
@@ -71,7 +72,7 @@ def search_shards(entries: DataFrame, probes: DataFrame, build: ShardBuilder, sc
                 yield from (to_batch(search(rows), layout) for _, rows in runs)
 
     both = stack([entries.withColumn("is_probe", F.lit(0)), probes.withColumn("is_probe", F.lit(1))])
-    return both.repartition("shard").sortWithinPartitions("shard", "is_probe").mapInArrow(run, schema)
+    return dealt_in_turn(both, "shard").sortWithinPartitions("shard", "is_probe").mapInArrow(run, schema)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
