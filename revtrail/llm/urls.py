@@ -61,7 +61,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     """
     links = declared_links(pages)
     links = materialize(links if redirects is None else links.union(redirects.select("url", "target")))
-    urls = pages.select("url").union(links.select(F.explode(F.array("url", "target")))).distinct()
+    urls = pages.select("url").union(links.select(F.explode(F.array("url", "target"))))
     ruled = materialize(_longest_rules(urls, rules))
 
     aliases = star_components(links.select(address(F.col("url")), address(F.col("target"))))
@@ -117,14 +117,21 @@ def _part(url: Column, group: int) -> Column:
 
 
 def _longest_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """The deciding ``rule`` and its ``verdict`` for each ``url`` that some rule fits."""
+    """The deciding ``rule`` and its ``verdict`` for each distinct ``url`` that some rule fits.
+
+    One site may hold a large share of both the URLs and the rules. So a URL does not meet all rules of its host: it
+    cuts its path at each length that they have, and looks those prefixes up.
+    """
     ruled_host = F.translate("host", string.ascii_uppercase, string.ascii_lowercase)
     rules = rules.select(ruled_host.alias("domain"), F.col("path").alias("prefix"), "verdict").dropna()
     depth = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     located = urls.select("url", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
     domains = F.array_distinct(F.array([F.substring_index("host", ".", -labels) for labels in range(1, depth + 1)]))
     candidates = located.where(F.col("host") != "").select("url", "path", F.explode(domains).alias("domain"))
-    fitting = candidates.join(rules, "domain").where(F.col("path").startswith(F.col("prefix")))
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    prefix = F.explode(F.array_distinct(F.transform("lengths", lambda length: F.left("path", length))))
+    asked = join_summary(candidates, lengths, ["domain"], "inner").select("url", "domain", prefix.alias("prefix"))
+    fitting = join_summary(asked, rules.distinct(), ["domain", "prefix"], "inner")
     rule = F.concat("domain", "prefix")
     precedence = F.struct(F.length(rule), F.col("verdict") == ALLOW, F.length("domain"))
     best = fitting.groupBy("url").agg(F.max_by(F.struct(rule.alias("rule"), "verdict"), precedence).alias("best"))

@@ -42,6 +42,18 @@ def test_the_longest_rule_decides(spark):
     )
 
 
+def test_a_site_with_many_rules_and_many_pages(spark):
+    rules = {f"/{number}": BLOCK if number % 2 else ALLOW for number in range(0, 30_000, 3)}
+    paths = [f"/{number}" for number in range(30_000)]
+    expected = {}
+    for path in paths:
+        longest = next((path[:end] for end in range(len(path), 0, -1) if path[:end] in rules), None)
+        expected[path, longest and f"big.test{longest}", rules.get(longest, ALLOW)] = 1
+    table = rule_table(spark, [Rule(verdict, "big.test", path) for path, verdict in rules.items()] * 2)
+    judged = judge_pages(pages(spark, [(0, f"http://a.big.test{path}", None) for path in paths]), table)
+    assert bag(judged, "path", "rule", "verdict") == expected
+
+
 def test_blocks_spread_to_all_aliases_but_the_allowed(spark):
     rows = [
         (1, "http://mirror.test/a", canonical("https://bad.test/uncrawled")),
