@@ -46,9 +46,14 @@ def materialize(rows: DataFrame) -> DataFrame:
         return stage(rows)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks the session divides a shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def dealt_in_turn(rows: DataFrame, number: str) -> DataFrame:
     """Partition rows by an integer that counts equal groups. Hashing it would pile some of them up in one task."""
-    return rows.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), number)
+    return rows.repartitionById(shuffle_tasks(rows.sparkSession), number)
 
 
 def map_batches(

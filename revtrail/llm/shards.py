@@ -15,7 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revtrail.llm.arrays import run_starts
-from revtrail.llm.execution import Columns, dealt_in_turn, materialize, prepare_workers, small_batches, to_batch
+from revtrail.llm.execution import (
+    Columns,
+    dealt_in_turn,
+    materialize,
+    prepare_workers,
+    shuffle_tasks,
+    small_batches,
+    to_batch,
+)
 from revtrail.operators.combine import stack
 
 # Bounds what is broadcast. A key outside this many largest stays whole, and has a smaller share than its inverse.
@@ -30,19 +38,23 @@ def assign_shards(
 ) -> tuple[DataFrame, DataFrame]:
     """Both tables with a ``shard`` column, such that each probe shares a shard with each entry of its ``key``.
 
-    Rows of crowded keys come back once for each shard that needs them.
+    Rows of crowded keys come back once for each shard that needs them. There are enough shards to hold those copies
+    too, and to spread the slices over all tasks even if the whole index would fit one shard.
     """
-    shards = max(1, math.ceil(entries.count() / entries_per_shard))
     sides = stack([entries.select("key", F.lit(1).alias("entry")), probes.select("key", F.lit(1).alias("probe"))])
     sizes = sides.groupBy("key").agg(
+        F.count("entry").alias("entries"),
         F.ceil(F.count("entry") / entries_per_shard).alias("parts"),
         F.ceil(F.count("probe") / probes_per_slice).alias("slices"),
     )
     cells = F.col("parts") * F.col("slices")
-    crowded = F.broadcast(materialize(sizes.where(cells > 1).orderBy(cells.desc(), "key").limit(MAX_CROWDED_KEYS)))
+    crowded = materialize(sizes.where(cells > 1).orderBy(cells.desc(), "key").limit(MAX_CROWDED_KEYS))
+    copies, all_cells = crowded.agg(F.sum(F.col("entries") * (F.col("slices") - 1)), F.sum(cells)).fillna(0).first()
+    to_hold = math.ceil((entries.count() + copies) / entries_per_shard)
+    shards = max(1, to_hold, min(all_cells, shuffle_tasks(entries.sparkSession)))
 
     def dealt(rows: DataFrame, part: Column, slice_: Column) -> DataFrame:
-        sized = rows.join(crowded, "key", "left").fillna(1, ["parts", "slices"])
+        sized = rows.join(F.broadcast(crowded), "key", "left").fillna(1, ["parts", "slices"])
         placed = sized.select(*rows.columns, part.alias("part"), slice_.alias("slice"))
         shard = F.pmod(F.xxhash64("key", "part", "slice"), F.lit(shards)).cast("int")
         return placed.select(shard.alias("shard"), *rows.columns)
