@@ -6,7 +6,8 @@ some functions, likeliest first (Lv et al., VLDB 2007), so few tables are enough
 distance, and the tables' candidates are merged.
 
 The index is sharded by bucket, and a query travels only to the shards of its buckets. A shard returns no more than
-the query's nearest there, so no table of pairs is ever shuffled.
+the query's nearest there, so no table of pairs is ever shuffled. Queries with equal vectors share one search, so a
+large group of copies costs linear work.
 """
 
 from bisect import bisect_left
@@ -122,17 +123,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
     dimensions = vectors.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
     vectors, queries = (rows.where(F.size("vector") == dimensions) for rows in (vectors, queries))
     queries = materialize(queries.distinct())
-    family = fit_family(vectors, queries, dimensions, search)
+    firsts = queries.groupBy("vector").agg(F.min("id").alias("id"))
+    points = materialize(firsts.withColumn("point", F.monotonically_increasing_id()))
+    family = fit_family(vectors, points, dimensions, search)
 
-    found = materialize(_ranked(_probe(vectors, queries, family, search), search))
-    served = found.where(F.col("rank") == search.neighbours).select(F.col("query_id").alias("id"))
-    short = materialize(queries.join(served, "id", "left_anti"))
-    if short.isEmpty():
-        return found
-    # With slots of infinite width, one bucket holds everything.
-    exhaustive = replace(search, tables=1, functions=1, probes=1)
-    compared = _probe(vectors, short, HashFamily.draw(exhaustive, dimensions, np.inf), exhaustive)
-    return _ranked(compared.union(found.drop("rank")), search)
+    # One of a point's nearest may be the query that asks, so a spare one is looked for.
+    with_spare = replace(search, neighbours=search.neighbours + 1)
+    found = _search(vectors, points.select(F.col("point").alias("id"), "vector"), family, with_spare)
+    askers = queries.toDF("query_id", "vector").join(points, "vector").select("query_id", "point")
+    answers = askers.join(found.withColumnRenamed("query_id", "point"), "point")
+    return _ranked(answers.where(F.col("vec_id") != F.col("query_id")), search)
 
 
 def fit_family(vectors: DataFrame, queries: DataFrame, dimensions: int, search: Search) -> HashFamily:
@@ -145,8 +145,8 @@ def fit_family(vectors: DataFrame, queries: DataFrame, dimensions: int, search:
 
     def compare(ids: pa.Array, batch: pa.Array) -> Columns:
         ids, matrix = ids.to_numpy(), _matrix(batch, dimensions)
-        everything = [np.arange(len(ids))] * len(points)
-        numbers, rows, scores = _nearest(sample_ids, points, ids, matrix, everything, search.neighbours)
+        others = (np.flatnonzero(ids != own) for own in sample_ids)
+        numbers, rows, scores = _nearest(points, ids, matrix, others, search.neighbours)
         return {"query_id": numbers, "vec_id": ids[rows], "score": scores, "vector": batch.take(rows)}
 
     compared = map_batches(vectors, compare, f"{_NEAREST_SCHEMA}, vector array<double>")
@@ -179,6 +179,19 @@ def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
     return Ragged.from_lists(vectors).values.reshape(-1, dimensions)
 
 
+def _search(vectors: DataFrame, queries: DataFrame, family: HashFamily, search: Search) -> DataFrame:
+    """Each query's nearest in its buckets, or among all vectors if its buckets hold too few."""
+    found = materialize(_ranked(_probe(vectors, queries, family, search), search))
+    served = found.where(F.col("rank") == search.neighbours).select(F.col("query_id").alias("id"))
+    short = materialize(queries.join(served, "id", "left_anti"))
+    if short.isEmpty():
+        return found
+    # With slots of infinite width, one bucket holds everything.
+    exhaustive = replace(search, tables=1, functions=1, probes=1)
+    one_bucket = HashFamily.draw(exhaustive, len(family.directions), np.inf)
+    return materialize(_ranked(_probe(vectors, short, one_bucket, exhaustive).union(found.drop("rank")), search))
+
+
 def _probe(vectors: DataFrame, queries: DataFrame, family: HashFamily, search: Search) -> DataFrame:
     """Each query's nearest candidates from each shard that it visits."""
     dimensions = len(family.directions)
@@ -207,24 +220,18 @@ def _build_shard(dimensions: int, count: int, entries: pa.RecordBatch) -> Callab
         starts = Ragged(np.searchsorted(keys, wanted.values), wanted.offsets)
         sizes = Ragged(np.searchsorted(keys, wanted.values, "right") - starts.values, wanted.offsets)
         points = _matrix(visits["vector"], dimensions)
-        numbers, rows, scores = _nearest(query_ids, points, ids, matrix, map(ranges, starts, sizes), count)
+        numbers, rows, scores = _nearest(points, ids, matrix, map(ranges, starts, sizes), count)
         return {"query_id": query_ids[numbers], "vec_id": ids[rows], "score": scores}
 
     return answer
 
 
 def _nearest(
-    query_ids: np.ndarray,
-    points: np.ndarray,
-    ids: np.ndarray,
-    matrix: np.ndarray,
-    candidates: Iterable[np.ndarray],
-    count: int,
+    points: np.ndarray, ids: np.ndarray, matrix: np.ndarray, candidates: Iterable[np.ndarray], count: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The query number, row and exact distance of the ``count`` nearest ids among each query's candidate rows."""
     numbers, nearest, distances = [], [], []
-    for number, (query_id, point, rows) in enumerate(zip(query_ids, points, candidates)):
-        rows = rows[ids[rows] != query_id]
+    for number, (point, rows) in enumerate(zip(points, candidates)):
         differences = matrix[rows] - point
         scores = np.sqrt(np.square(differences, out=differences).sum(axis=1))
         order = np.lexsort([ids[rows], scores])

@@ -73,3 +73,14 @@ def test_buckets_are_probed_likeliest_first():
     best_moves = np.array(sorted(product((-1, 0, 1), repeat=5), key=cost)[:40])
     expected = family.buckets(query)[0] + best_moves @ family.weights[0]
     assert family.probe_order(query, 40)[0, 0].tolist() == expected.tolist()
+
+
+def test_copies_share_a_search_but_none_finds_itself(spark):
+    copies = [(vec_id, [1.0, -0.0 if vec_id % 2 else 0.0]) for vec_id in range(300)]
+    table = spark.createDataFrame([*copies, (300, [4.0, 4.0])], "vec_id long, embedding array<double>")
+    expected = [
+        (query_id, rank, vec_id, 5.0 if query_id == 300 else 0.0)
+        for query_id in range(301)
+        for rank, vec_id in enumerate([other for other in range(11) if other != query_id][:10], 1)
+    ]
+    assert sorted(map(tuple, nearest_neighbours(table, table).collect())) == expected
