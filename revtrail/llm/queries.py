@@ -16,6 +16,7 @@ from revtrail.llm.language import identify_languages, learn_languages
 from revtrail.llm.minhash import MinHash, near_duplicate_components
 from revtrail.llm.neighbours import nearest_neighbours
 from revtrail.llm.packing import pack_documents
+from revtrail.llm.spot_signatures import SpotSigs, common_words, match_documents
 from revtrail.llm.substrings import remove_repeated_passages
 from revtrail.llm.tokens import TOKEN_ID, tokenizer_file
 from revtrail.llm.toxicity import score_toxicity, train_toxicity
@@ -68,6 +69,12 @@ def near_duplicates(spark: SparkSession, source: Source) -> DataFrame:
     return near_duplicate_components(read_table(spark, source, "documents"), MinHash(shingle_words=3, threshold=0.85))
 
 
+def fingerprint_classes(spark: SparkSession, source: Source) -> DataFrame:
+    """Group the documents whose spot signatures are at least 80% alike, whatever menus or tables surround the prose."""
+    docs = read_table(spark, source, "documents")
+    return match_documents(docs, SpotSigs(common_words(docs)))
+
+
 def packed_pieces(spark: SparkSession, source: Source, tokenizer_folder: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list the pieces with a checksum of their ids."""
     vocabulary = tokenizer_file(PACKING_VOCABULARY, tokenizer_folder)

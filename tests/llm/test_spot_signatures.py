@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from revtrail.llm.queries import fingerprint_classes
 from revtrail.llm.spot_signatures import (
     SpotSigs,
     common_words,
@@ -17,8 +18,16 @@ from revtrail.llm.spot_signatures import (
     with_fingerprint,
 )
 from revtrail.llm.words import PUNCTUATION
-from tests.llm.support import ODD_TEXTS, brute_force_classes, documents, drifting_copies, made_up_words, words_of
-from tests.support import bag
+from tests.llm.support import (
+    ODD_TEXTS,
+    brute_force_classes,
+    documents,
+    drifting_copies,
+    made_up_words,
+    sample_rows,
+    words_of,
+)
+from tests.support import bag, sample_folder
 
 ANCHORS = tuple(made_up_words(1, 120)[::3])
 
@@ -54,6 +63,16 @@ def test_matching_loses_no_link(spark):
     assert 20 < len(set(classes.values())) < 120
 
 
+def test_the_sample_is_grouped_as_by_comparing_all_pairs(spark):
+    texts = {row["doc_id"]: row["text"] for row in sample_rows("documents")}
+    spot_sigs = SpotSigs(common_words(documents(spark, texts.items())))
+    sets = dict(zip(texts, map(set, spot_sigs.signatures(pa.array(texts.values())))))
+    classes = brute_force_classes(sets, 80)
+    grouped = fingerprint_classes(spark, sample_folder("sf0.001"))
+    assert bag(grouped) == Counter((key, len(sets[key]), classes[key]) for key in sets)
+    assert len(set(classes.values())) < len(sets)
+
+
 def test_anchors_are_the_commonest_words(spark):
     docs = documents(spark, [(1, "The cat, the dog; THE end ... ... ... ..."), (None, "a dog"), (2, None)])
     assert common_words(docs, 3) == ("the", "dog", "a")
