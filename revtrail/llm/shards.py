@@ -41,6 +41,14 @@ def assign_shards(
     Rows of crowded keys come back once for each shard that needs them. There are enough shards to hold those copies
     too, and to spread the slices over all tasks even if the whole index would fit one shard.
     """
+    entries, probes = assign_cells(entries, probes, entries_per_shard, probes_per_slice)
+    return entries.drop("cell"), probes.drop("cell")
+
+
+def assign_cells(
+    entries: DataFrame, probes: DataFrame, entries_per_shard: int, probes_per_slice: int
+) -> tuple[DataFrame, DataFrame]:
+    """Like ``assign_shards``, with a ``cell`` within the shard. A probe and an entry of one key share exactly one."""
     sides = stack([entries.select("key", F.lit(1).alias("entry")), probes.select("key", F.lit(1).alias("probe"))])
     sizes = sides.groupBy("key").agg(
         F.count("entry").alias("entries"),
@@ -56,8 +64,8 @@ def assign_shards(
     def dealt(rows: DataFrame, part: Column, slice_: Column) -> DataFrame:
         sized = rows.join(F.broadcast(crowded), "key", "left").fillna(1, ["parts", "slices"])
         placed = sized.select(*rows.columns, part.alias("part"), slice_.alias("slice"))
-        shard = F.pmod(F.xxhash64("key", "part", "slice"), F.lit(shards)).cast("int")
-        return placed.select(shard.alias("shard"), *rows.columns)
+        cell = F.xxhash64("key", "part", "slice")
+        return placed.select(F.pmod(cell, F.lit(shards)).cast("int").alias("shard"), cell.alias("cell"), *rows.columns)
 
     def one_of(rows: DataFrame, count: str) -> Column:
         return F.when(F.col(count) > 1, F.pmod(F.xxhash64(*rows.columns), count)).otherwise(0)
