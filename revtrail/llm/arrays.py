@@ -1,12 +1,18 @@
 """Lists of unequal length as two flat NumPy arrays, so that a task handles a whole batch of texts at once."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from numpy.typing import DTypeLike
 
+PAIRS_PER_RUN = 2**16
+
+# Pairs of positions, as the array of their first members and the array of their second.
+Pairs = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Ragged:
@@ -98,6 +104,26 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def pairs_in_ranges(starts: np.ndarray, ends: np.ndarray) -> Iterator[Pairs]:
+    """Each position beside every position from its start up to its end, in runs of about ``PAIRS_PER_RUN`` pairs."""
+    lengths = ends - starts
+    cuts = np.flatnonzero(run_starts(offsets_of(lengths)[:-1] // PAIRS_PER_RUN))
+    for first, last in pairwise([*cuts, len(starts)]):
+        yield np.repeat(np.arange(first, last), lengths[first:last]), ranges(starts[first:last], lengths[first:last])
+
+
+def first_linked(count: int, links: Iterable[Pairs]) -> np.ndarray:
+    """For each of ``count`` positions, the first one that links lead to. The links are not kept."""
+    firsts = np.arange(count)
+    for left, right in links:
+        while (is_apart := firsts[left] != firsts[right]).any():
+            left, right = firsts[left[is_apart]], firsts[right[is_apart]]
+            np.minimum.at(firsts, np.maximum(left, right), np.minimum(left, right))
+            while (firsts != firsts[firsts]).any():
+                firsts = firsts[firsts]
+    return firsts
+
+
 def run_starts(*keys: np.ndarray) -> np.ndarray:
     """Marks the first position and every one at which some key differs from the position before."""
     starts = np.zeros(len(keys[0]), bool)
