@@ -11,16 +11,20 @@ from pyspark.sql import functions as F
 
 from revtrail.llm.chat import format_conversations, read_headed_turns, unescape
 from revtrail.llm.chunk_reuse import encode_documents
-from revtrail.llm.execution import prepare_workers, read_table, small_batches
+from revtrail.llm.execution import materialize, prepare_workers, read_table, small_batches
+from revtrail.llm.hard_negatives import mine_hard_negatives
 from revtrail.llm.language import identify_languages, learn_languages
 from revtrail.llm.minhash import MinHash, near_duplicate_components
 from revtrail.llm.neighbours import nearest_neighbours
 from revtrail.llm.packing import pack_documents
+from revtrail.llm.quantization import compress_vectors, train_codebooks
+from revtrail.llm.simhash import SimHash, simhash_components
 from revtrail.llm.spot_signatures import SpotSigs, common_words, match_documents
 from revtrail.llm.substrings import remove_repeated_passages
 from revtrail.llm.tokens import TOKEN_ID, tokenizer_file
 from revtrail.llm.toxicity import score_toxicity, train_toxicity
 from revtrail.llm.urls import ALLOW, BLOCK, Rule, judge_pages, rule_table
+from revtrail.operators.combine import join_summary
 from revtrail.sources.tables import Source, open_tables
 
 PACKING_VOCABULARY = "byte_bpe_50k.json"
@@ -99,6 +103,33 @@ def token_round_trip(spark: SparkSession, source: Source, tokenizer_folder: str
     )
 
 
+def hard_negatives(spark: SparkSession, source: Source) -> DataFrame:
+    """Mine five hard negatives for each of the five best positives of every hundredth embedding."""
+    embeddings = open_tables(spark, source)["embeddings"]
+    return mine_hard_negatives(embeddings, embeddings.where(F.col("vec_id") % 100 == 0))
+
+
+def simhash_duplicates(spark: SparkSession, source: Source) -> DataFrame:
+    """Group the documents whose SimHash fingerprints, made of three-word shingles, differ in at most two bits."""
+    components = simhash_components(read_table(spark, source, "documents"), SimHash(shingle_words=3, radius=2))
+    return components.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def embedding_codes(spark: SparkSession, source: Source) -> DataFrame:
+    """Compress every embedding to four bytes, and show what that loses for the embedding and for its whole label."""
+    embeddings = read_table(spark, source, "embeddings").select("vec_id", "label", "embedding")
+    codebooks = train_codebooks(embeddings)
+    coded = materialize(compress_vectors(embeddings, codebooks).drop("embedding"))
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return join_summary(coded, by_label, ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.digest).alias("codebooks_sha256"),
+    )
+
+
 def with_ids_checksum(pieces: DataFrame) -> DataFrame:
     """Packed pieces with the CRC-32 of their ids, by which a reader can verify them."""
     checksum = F.crc32("token_ids").alias("ids_crc32")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import sample_folder
 
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "Straße İstanbul é é 😀 世界", "a\x00b \x1c", "y" * 70_000]
+ODD_VECTORS = [None, [1.0, None], [float("nan"), 1.0], [1.0, float("inf")], [float("-inf")]]
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = ("id", "key", "row", "size", "count", "spans", "shard", "class", "pool", "_result", "a.b")
@@ -39,6 +40,11 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
     return with_clashing_columns(spark.createDataFrame(table).repartition(3))
 
 
+def labelled_vectors(spark: SparkSession, rows: Iterable[tuple[int | None, list | None, int | None]]) -> DataFrame:
+    """A table of ``vec_id``, ``embedding`` and ``label``, with further columns under clashing names."""
+    return with_clashing_columns(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """The rows with a constant column under each of ``CLASHING_NAMES``."""
     return rows.withColumns({name: F.lit(name) for name in CLASHING_NAMES})
