@@ -1,9 +1,7 @@
 """How the corpus operators run on Spark: in batches of bounded size, with results staged in the shared folder."""
 
-import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import revtrail
 from revtrail.llm.arrays import offsets_of, run_starts
 from revtrail.operators.combine import spread
-from revtrail.session import session_settings
+from revtrail.session import session_settings, share_package
 from revtrail.sources.tables import Source, open_tables
 from revtrail.sources.workspace import stage
 
@@ -80,7 +77,13 @@ def map_groups(rows: DataFrame, key: str, function: Callable[..., Columns], sche
     return rows.groupBy(key).applyInArrow(run, schema)
 
 
-def with_computed(rows: DataFrame, function: Callable[..., Columns], schema: str, *inputs: Column | str) -> DataFrame:
+def with_computed(
+    rows: DataFrame,
+    function: Callable[..., Columns],
+    schema: str,
+    *inputs: Column | str,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
     """Add or replace the columns of ``schema``, which ``function`` computes row for row from ``inputs``.
 
     All other columns stay in the JVM, so their names and types do not matter.
@@ -89,7 +92,7 @@ def with_computed(rows: DataFrame, function: Callable[..., Columns], schema: str
 
     @F.arrow_udf(schema)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in small_batches(map(pa.RecordBatch.from_struct_array, batches)):
+        for batch in small_batches(map(pa.RecordBatch.from_struct_array, batches), batch_bytes):
             yield to_batch(function(*batch.columns), layout).to_struct_array()
 
     arguments = [F.col(each) if isinstance(each, str) else each for each in inputs]
@@ -115,15 +118,8 @@ def to_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
 
 
 def prepare_workers(spark: SparkSession, schema: str) -> pa.Schema:
-    """Let a local session's Python workers import this package, and return the Arrow form of their output.
-
-    On a cluster the package is installed, or shipped with ``--py-files``.
-    """
-    context = spark.sparkContext
-    root = str(Path(revtrail.__file__).parents[1])
-    paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if context.master.startswith("local") and root not in paths:
-        context.environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+    """Let the Python workers import this package, and return the Arrow form of their output."""
+    share_package(spark)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 

@@ -55,13 +55,18 @@ class Words:
         """A 64-bit hash of each word, by text."""
         return Ragged(_hash_ranges(self.text.values, self.starts, self.ends), self.offsets)
 
-    def vocabulary(self) -> tuple[pa.Array, Ragged]:
-        """The distinct words in lower case without punctuation at their ends, and each text as indices into them."""
+    def spellings(self) -> tuple[pa.Array, np.ndarray]:
+        """The distinct words as they are written, and the index of each word among them."""
         edges = np.append(np.column_stack([self.starts, self.ends]), len(self.text.values))
         words_and_gaps = Ragged(self.text.values, edges).to_bytes().view(pa.string())
         written = words_and_gaps.take(np.arange(0, len(words_and_gaps), 2)).dictionary_encode()
-        bare = pc.utf8_trim(pc.utf8_lower(written.dictionary), PUNCTUATION).dictionary_encode()
-        return bare.dictionary, Ragged(bare.indices.to_numpy()[written.indices.to_numpy()], self.offsets)
+        return written.dictionary, written.indices.to_numpy()
+
+    def vocabulary(self) -> tuple[pa.Array, Ragged]:
+        """The distinct words in lower case without punctuation at their ends, and each text as indices into them."""
+        spellings, uses = self.spellings()
+        bare = pc.utf8_trim(pc.utf8_lower(spellings), PUNCTUATION).dictionary_encode()
+        return bare.dictionary, Ragged(bare.indices.to_numpy()[uses], self.offsets)
 
     def single_spaced(self) -> Ragged:
         """One row per word, which holds a space and the word. One more space follows the last row."""
