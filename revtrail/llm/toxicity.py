@@ -18,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revtrail.llm.arrays import Ragged, ranges, row_sums, run_starts
+from revtrail.llm.arrays import Ragged, ranges, row_sums
 from revtrail.llm.execution import BATCH_BYTES, Columns, map_groups, with_computed
 from revtrail.llm.recurrent import Adam, ForwardPass, Weights, initial_weights, sigmoid
 from revtrail.llm.words import Words, character_grams, code_points, hash_strings
@@ -40,6 +40,8 @@ MIN_TEXTS = 3
 EVIDENCE_MARGIN = 3.0
 # The chance that a window counts as toxic though nothing in it is. Without it the network learns such ones by heart.
 STRAY_LABELS = 0.05
+# In one of so many training windows a word is repeated. Otherwise a long run of a harmless word would add up to abuse.
+STUTTER_EVERY = 8
 CALIBRATION_STEPS = 1_000
 
 _PADDING = -1
@@ -157,7 +159,10 @@ def fit_network(sample: pa.Array, is_toxic: np.ndarray, training: Training = Tra
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add or replace ``score``: the probability that the row's ``text`` is toxic, or 0 if it is null or has no word."""
+    """Add or replace ``score``: the probability that the row's ``text`` is toxic, or 0 if it is null or has no word.
+
+    Every word is read. Every row comes back with its other columns, so an empty table stays empty.
+    """
     return with_computed(docs, lambda texts: {"score": model.score(texts)}, "score double", "text")
 
 
@@ -186,14 +191,13 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
 
 
 def _read(texts: pa.Array) -> tuple[pa.Array, Ragged]:
-    """The distinct words, and each text as indices into them. A word that is repeated in a row is read once."""
+    """The distinct words, and each text as indices into them."""
     if len(texts) > 1 and texts.nbytes > 2 * BATCH_BYTES:
         (first_words, first), (second_words, second) = map(_read, _halves(texts))
         merged = pa.concat_arrays([first_words, second_words]).dictionary_encode()
         renumbered = merged.indices.to_numpy()[len(first_words) :][second.values]
         return merged.dictionary, _joined(first, Ragged(renumbered, second.offsets))
-    vocabulary, indices = Words.of(texts).vocabulary()
-    return vocabulary, indices.where(run_starts(indices.values, indices.owners))
+    return Words.of(texts).vocabulary()
 
 
 def _halves(strings: pa.Array) -> tuple[pa.Array, pa.Array]:
@@ -283,12 +287,14 @@ def _fit(
     optimiser, share = Adam(training.rate), training.batch_windows // 3
     targets = np.repeat(np.float32([1, 0, 0]), share)
     clean_windows = np.flatnonzero(~is_toxic[windows.owners])
-    suspicion = model.embed(words, grams)[::EMBEDDING_SIZE].sum(axis=0)[windows.values].max(axis=1)
+    evidence = model.embed(words, grams)[::EMBEDDING_SIZE].sum(axis=0)
+    suspicion = evidence[windows.values].max(axis=1)
     for _ in range(training.passes):
         worst = np.lexsort([suspicion, windows.owners])[windows.offsets[1:] - 1]
         pools = (worst[is_toxic], worst[~is_toxic], clean_windows)
         for _ in range(training.steps_per_pass):
             batch = windows.values[np.concatenate([random.choice(pool, share) for pool in pools])]
+            batch[::STUTTER_EVERY] = _stuttering(batch[::STUTTER_EVERY], evidence, random)
             used = np.unique(batch[batch != _PADDING])
             renumbered = np.where(batch == _PADDING, _PADDING, np.searchsorted(used, batch))
             _step(model, optimiser, training, words[used], grams.take(used), renumbered, targets)
@@ -296,6 +302,13 @@ def _fit(
     _calibrate(model.calibration, _summaries(suspicion, windows), is_toxic)
 
 
+def _stuttering(windows: np.ndarray, evidence: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """The windows with their most suspicious word repeated over a random stretch around it, which keeps their label."""
+    places = evidence[windows].argmax(axis=1)[:, None]
+    is_covered = np.abs(np.arange(WINDOW_WORDS) - places) <= random.integers(1, 2 * WINDOW_WORDS, places.shape)
+    return np.where(is_covered, np.take_along_axis(windows, places, axis=1), windows)
+
+
 def _calibrate(calibration: np.ndarray, summaries: np.ndarray, is_toxic: np.ndarray) -> None:
     """Logistic regression in place, held to its start by a unit prior. Each step minimises a bound on the loss."""
     start = calibration.copy()

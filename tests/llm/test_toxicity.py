@@ -51,6 +51,54 @@ def test_one_insult_is_found_anywhere_in_a_text(model):
     assert model.score(pa.array([" ".join(words), long_text])).max() < 0.5
 
 
+def plain_windows(words):
+    starts = [*range(0, len(words) - 32, 24), max(len(words) - 32, 0)]
+    return [words[start : start + 32] for start in starts]
+
+
+def logistic(values):
+    return 1 / (1 + np.exp(-values))
+
+
+def plain_states(weights, direction, inputs):
+    state, states = np.zeros(weights["recurrent"].shape[-1]), []
+    for vector in inputs:
+        driven = np.split(weights["input"][direction] @ vector + weights["bias"][direction, :, 0], 3)
+        recalled = np.split(weights["recurrent"][direction] @ state, 3)
+        reset, update = logistic(driven[0] + recalled[0]), logistic(driven[1] + recalled[1])
+        state = update * state + (1 - update) * np.tanh(driven[2] + reset * recalled[2])
+        states.append(state)
+    return states
+
+
+def plain_logit(model, window):
+    inputs = [model.embed(*model.look_up(pa.array([word])))[:, 0] for word in window]
+    inputs += [0 * inputs[0]] * (32 - len(window))
+    weights = model.weights
+    both = zip(plain_states(weights, 0, inputs), plain_states(weights, 1, inputs[::-1])[::-1])
+    annotations = [np.concatenate(pair) for pair in both][: len(window)]
+    attention = [np.exp(weights["context"][0] @ np.tanh(weights["attention"] @ each)) for each in annotations]
+    return weights["output"] @ np.average(annotations, axis=0, weights=attention) + weights["output_bias"][0]
+
+
+def test_scores_are_those_of_a_plain_network_over_every_window(model):
+    runs = [[INSULT] * 1_000, [VOCABULARY[0]] * 1_000, [*prose(1, 40), INSULT, INSULT, *[VOCABULARY[1]] * 9]]
+    texts = [*runs, *(prose(count, count) for count in (1, 31, 32, 33, 56, 57))]
+    assert len(plain_windows(texts[0])) == 42
+    expected = []
+    for words in texts:
+        logits = [plain_logit(model, window) for window in plain_windows(words)]
+        summary = [max(logits), np.log1p(sum(logistic(logit) for logit in logits if logit > 0)), 1]
+        expected.append(summary @ model.calibration)
+    scores = model.score(pa.array(map(" ".join, texts), pa.string()))
+    assert np.log(scores / (1 - scores)) == pytest.approx(expected, abs=1e-3)
+
+
+def test_repeating_a_word_does_not_change_what_it_is(model):
+    scores = model.score(pa.array([f"{word} " * 1_000 for word in (INSULT, *VOCABULARY)]))
+    assert scores[0] >= 0.5 > scores[1:].max()
+
+
 def test_spelling_counts_for_unseen_words(model):
     plain, misspelled = model.score(pa.array([" ".join([*prose(5, 20), word]) for word in ("zzz", f"{INSULT}s")]))
     assert misspelled > 2 * plain
