@@ -1,12 +1,14 @@
 """Language identification for texts that may mix languages.
 
-A word's script narrows the languages that it can belong to. Among those it is scored by its character n-grams.
-Viterbi then labels the words, paying a penalty for each switch, which divides the text into spans of one language.
+A word's script narrows the languages that it can belong to, and words are first cut so that each has one (see
+``scripts``). Among those languages it is scored by its character n-grams. Viterbi then labels the words, paying a
+penalty for each switch, which divides the text into spans of one language.
+
+That only compares the learned languages with each other, and Polish would come out as a confident Spanish. So each word
+is also held against how likely its language's own training words are.
 """
 
-import sys
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,33 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revtrail.llm.arrays import Ragged, row_sums
-from revtrail.llm.execution import Columns, map_batches, with_computed
+from revtrail.llm.execution import BATCH_BYTES, Columns, map_batches, with_computed
+from revtrail.llm.scripts import SCRIPTS, Segments
 from revtrail.llm.viterbi import Spans, best_spans
-from revtrail.llm.words import Words, character_grams, code_points
+from revtrail.llm.words import character_grams
 
 UNDETERMINED = "und"
 
-# The Unicode blocks of the major scripts. All other letters count as one further script.
-SCRIPT_RANGES = {
-    "Latin": [(0x0041, 0x02AF), (0x1E00, 0x1EFF), (0x2C60, 0x2C7F), (0xA720, 0xA7FF), (0xFF21, 0xFF5A)],
-    "Greek": [(0x0370, 0x03FF), (0x1F00, 0x1FFF)],
-    "Cyrillic": [(0x0400, 0x052F), (0xA640, 0xA69F)],
-    "Armenian": [(0x0530, 0x058F)],
-    "Hebrew": [(0x0590, 0x05FF)],
-    "Arabic": [(0x0600, 0x06FF), (0x0750, 0x077F), (0xFB50, 0xFDFF), (0xFE70, 0xFEFF)],
-    "Devanagari": [(0x0900, 0x097F)],
-    "Bengali": [(0x0980, 0x09FF)],
-    "Tamil": [(0x0B80, 0x0BFF)],
-    "Telugu": [(0x0C00, 0x0C7F)],
-    "Thai": [(0x0E00, 0x0E7F)],
-    "Georgian": [(0x10A0, 0x10FF)],
-    "Hangul": [(0x1100, 0x11FF), (0x3130, 0x318F), (0xAC00, 0xD7AF)],
-    "Ethiopic": [(0x1200, 0x139F)],
-    "Kana": [(0x3040, 0x30FF), (0xFF66, 0xFF9F)],
-    "Han": [(0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x323AF)],
-}
-SCRIPTS = len(SCRIPT_RANGES) + 1
-
 # A language is a candidate for a script if at least this share of its words is written in it.
 MIN_SCRIPT_SHARE = 0.01
 
@@ -51,140 +33,189 @@ GRAM_SLOTS = 2**GRAM_BITS
 # The share of each language's n-grams that is taken to come from the mean of all languages.
 SMOOTHING = 0.01
 
-# Bounds the model, which is collected and sent to every task, at 128 MB.
-MAX_LANGUAGES = 256
-
 # Scores are in nats. One word counts against a language by no more than MAX_WORD_EVIDENCE, unless its script rules
 # the language out. Viterbi works on whole multiples of SCORE_STEP, so that its sums are exact.
 SWITCH_PENALTY = 12.0
 MAX_WORD_EVIDENCE = 8.0
 SCORE_STEP = 1 / 16
 
-RESULT_SCHEMA = "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
+# A word is familiar if the mean log probability of its n-grams is within so many standard deviations of the training
+# n-grams'. No n-gram is rarer than MIN_PROBABILITY, so the test does not sharpen as the corpus grows.
+FAMILIAR_DEVIATIONS = 0.5
+MIN_PROBABILITY = 1e-6
+# Every text is credited with so many familiar words, because a few words prove nothing.
+PRESUMED_FAMILIAR = 3
+
+# A task holds a score per word and language, so with more languages than this it takes smaller batches.
+LANGUAGES_PER_FULL_BATCH = 8
+
+RESULT_SCHEMA = (
+    "lang_pred string, score double, familiarity double, spans array<struct<start: long, end: long, lang: string>>"
+)
+
+# The slots of some words' n-grams, with a row per order, and the offsets of the words in those rows.
+Grams = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """What is known of each language.
+class Profile:
+    """What is known of one language. It holds only the n-grams that the language has.
 
     Attributes:
-        languages: Their names, the one with most words first.
-        gram_scores: The log probability of each n-gram slot, with a row per language.
-        uses_script: Whether a language (row) is written in a script (column).
+        uses_script: Whether it is written in each script.
+        slots: The slots of its n-grams.
+        gains: By how much each speaks for it, against a language that lacks that n-gram.
+        likelihoods: The log probability of each.
+        unseen_likelihood: That of any other n-gram.
+        familiar_likelihood: The least mean log probability of the n-grams of a familiar word.
     """
 
-    languages: tuple[str, ...]
-    gram_scores: np.ndarray
     uses_script: np.ndarray
+    slots: np.ndarray
+    gains: np.ndarray
+    likelihoods: np.ndarray
+    unseen_likelihood: float
+    familiar_likelihood: float
+
+    @classmethod
+    def of(cls, scripts: np.ndarray, slots: np.ndarray, counts: np.ndarray, background: np.ndarray) -> "Profile":
+        """From a language's counts, and the mean share of each slot in all languages."""
+        shares = counts / counts.sum()
+
+        def likelihood(count: np.ndarray | int) -> np.ndarray:
+            return np.log(np.maximum((count + 0.5) / counts.sum(), MIN_PROBABILITY))
+
+        # Leaving each occurrence out of its own count makes the training texts look like new ones.
+        held_out = likelihood(counts - 1)
+        usual = shares @ held_out
+        return cls(
+            scripts >= MIN_SCRIPT_SHARE * scripts.sum(),
+            slots,
+            np.log1p((1 - SMOOTHING) * shares / (SMOOTHING * background[slots])).astype(np.float32),
+            likelihood(counts).astype(np.float32),
+            likelihood(0),
+            usual - FAMILIAR_DEVIATIONS * np.sqrt(shares @ (held_out - usual) ** 2),
+        )
+
+    def score(self, grams: Grams) -> np.ndarray:
+        """The log likelihood of each word, less a term that is the same in all languages."""
+        return self._sums(grams, self.gains, 0) / len(GRAM_ORDERS)
+
+    def is_familiar(self, grams: Grams) -> np.ndarray:
+        """Whether each word is about as likely as the words that the language was learned from."""
+        bar = self.familiar_likelihood
+        return self._sums(grams, self.likelihoods - bar, self.unseen_likelihood - bar) >= 0
+
+    def _sums(self, grams: Grams, values: np.ndarray, unseen: float) -> np.ndarray:
+        table = np.full(GRAM_SLOTS, unseen, np.float32)
+        table[self.slots], table[0] = values, 0
+        return row_sums(table.take(grams[0]).sum(axis=0), grams[1])
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """The names of the ``languages``, the one with most words first, and their ``profiles``."""
 
-    def score_words(self, letters: Ragged, ruled_out: float) -> tuple[np.ndarray, np.ndarray]:
+    languages: tuple[str, ...]
+    profiles: tuple[Profile, ...]
+
+    def score_words(self, grams: Grams, scripts: np.ndarray, ruled_out: float) -> tuple[np.ndarray, np.ndarray]:
         """Each word's score per language, relative to its best, and whether any language uses its script."""
-        slots, offsets = character_grams(letters, GRAM_ORDERS, GRAM_BITS)
-        scores = np.stack([row_sums(table.take(slots).mean(axis=0), offsets) for table in self.gram_scores])
-        candidates = self.uses_script[:, _scripts(letters)]
+        candidates = np.stack([profile.uses_script[scripts] for profile in self.profiles])
+        scores = np.zeros(candidates.shape, np.float32)
+        for language in np.flatnonzero(candidates.any(axis=1)):
+            scores[language] = self.profiles[language].score(grams) * candidates[language]
+        relative = np.where(candidates, np.maximum(scores - scores.max(axis=0), -MAX_WORD_EVIDENCE), -ruled_out)
         is_known = candidates.any(axis=0)
-        best = np.where(candidates | ~is_known, scores, -np.inf).max(axis=0)
-        relative = np.where(candidates, np.maximum(scores - best, -MAX_WORD_EVIDENCE), -ruled_out)
         return np.rint(relative * is_known / SCORE_STEP).astype(np.int32), is_known
 
 
 def learn_languages(docs: DataFrame) -> LanguageModel:
     """Count the scripts and character n-grams of every ``text`` that has a ``lang``.
 
-    Rows in which either is null are ignored, a repeated row counts each time, and a language without any letter is
-    not learned.
+    There may be any number of languages, and each adds at most 1.5 MB to the model however much text it has. Rows in
+    which either column is null are ignored, a repeated row counts each time, and a language without any letter is not
+    learned. An empty table gives a model without languages.
     """
-    counted = map_batches(docs.select("lang", "text").dropna(), _count_features, "lang string, slot long, count long")
+    counted = map_batches(docs.select("lang", "text").dropna(), _count_features, "lang string, slot int, count long")
     totals = counted.groupBy("lang", "slot").agg(F.sum("count").alias("count"))
-    by_language = totals.groupBy("lang").agg(F.collect_list(F.struct("slot", "count")).alias("features"))
-    learned = by_language.orderBy("lang").limit(MAX_LANGUAGES + 1).toArrow()
-    if len(learned) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
-
-    counts = np.zeros((len(learned), GRAM_SLOTS + SCRIPTS))
-    for row, features in zip(counts, learned["features"]):
-        row[features.values.field("slot")] = features.values.field("count")
-    order = np.argsort(-counts[:, GRAM_SLOTS:].sum(axis=1), kind="stable")
-    counts[:, 0] = 0
-    grams, scripts = (part / part.sum(axis=1, keepdims=True) for part in np.split(counts[order], [GRAM_SLOTS], axis=1))
-    mixed = (1 - SMOOTHING) * grams + SMOOTHING * grams.sum(axis=0) / max(len(grams), 1)
-    # An n-gram that no language has says nothing.
-    gram_scores = np.log(np.where(mixed > 0, mixed, 1)).astype(np.float32)
-    return LanguageModel(tuple(learned["lang"].take(order).to_pylist()), gram_scores, scripts >= MIN_SCRIPT_SHARE)
+    words = F.sum(F.when(F.col("slot") >= GRAM_SLOTS, F.col("count"))).alias("words")
+    by_slot = F.sort_array(F.collect_list(F.struct("slot", "count"))).alias("by_slot")
+    learned = totals.groupBy("lang").agg(words, by_slot).toArrow()
+    learned = learned.sort_by([("words", "descending"), ("lang", "ascending")])
+
+    features, background = [], np.zeros(GRAM_SLOTS)
+    for listed in learned["by_slot"]:
+        slots, counts = (listed.values.field(name).to_numpy() for name in ("slot", "count"))
+        is_gram = slots < GRAM_SLOTS
+        scripts = np.bincount(slots[~is_gram] - GRAM_SLOTS, counts[~is_gram], SCRIPTS)
+        background[slots[is_gram]] += counts[is_gram] / counts[is_gram].sum() / len(learned)
+        features.append((scripts, slots[is_gram], counts[is_gram]))
+    return LanguageModel(tuple(learned["lang"].to_pylist()), tuple(Profile.of(*own, background) for own in features))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float = SWITCH_PENALTY) -> DataFrame:
-    """Add or replace ``lang_pred``, ``score`` and ``spans``, judging each row by its whole ``text`` alone.
+    """Add or replace ``lang_pred``, ``score``, ``familiarity`` and ``spans``, judging each row by its whole ``text``.
 
     The spans give the ``lang`` of the code points from ``start`` up to ``end``. The prediction is the language whose
     spans hold most letters, and on a tie the one with more training words. The score is its share of the letters
-    times its probability within its spans; letters of a script that no language uses count against it.
+    times its probability, among the learned languages, within its spans; letters of a script that no language uses
+    count against it. The familiarity is the share of words that are usual for their span's language. It is near 1 for
+    learned languages, mixed or not, and low for others.
 
-    A text that is null or has no letter is ``und`` with score 0 and no spans, as is every text if nothing was learned.
+    A text that is null or has no letter is ``und`` with both numbers 0 and no spans, as is every text if nothing was
+    learned. Every row comes back with its other columns, so an empty table stays empty.
     """
-    return with_computed(docs, lambda texts: _identify(model, switch_penalty, texts), RESULT_SCHEMA, "text")
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    size = BATCH_BYTES * LANGUAGES_PER_FULL_BATCH // max(len(model.languages), LANGUAGES_PER_FULL_BATCH)
 
+    def identify(texts: pa.Array) -> Columns:
+        return _identify(shared.value, switch_penalty, texts)
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.25) -> DataFrame:
-    """The rows, unchanged, whose text is in a learned language with at least ``min_score``.
+    return with_computed(docs, identify, RESULT_SCHEMA, "text", batch_bytes=size)
 
-    The default keeps texts that mix a few learned languages. A model that learned nothing rejects nothing.
+
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.25, min_familiarity: float = 0.4
+) -> DataFrame:
+    """The rows, unchanged, whose text is in learned languages with at least ``min_score`` and ``min_familiarity``.
+
+    The defaults keep texts that mix a few learned languages, and a close relative of a learned language may pass. A
+    model that learned nothing rejects nothing.
     """
     if not model.languages:
         return docs
     judged = identify_languages(docs.select(F.struct("*").alias("row"), "text"), model)
-    return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
-
-
-@cache
-def _script_table() -> np.ndarray:
-    """The script of every code point, or -1 if it is no letter."""
-    table = np.full(sys.maxunicode + 1, SCRIPTS - 1, np.int8)
-    for script, blocks in enumerate(SCRIPT_RANGES.values()):
-        for first, last in blocks:
-            table[first : last + 1] = script
-    table[~np.char.isalpha(np.arange(len(table), dtype=np.uint32).view("U1"))] = -1
-    return table
-
-
-def _scripts(letters: Ragged) -> np.ndarray:
-    """The script of each word, which is that of its middle letter."""
-    return _script_table()[letters.values[letters.offsets[:-1] + letters.lengths // 2]]
-
-
-def _lettered_words(words: Words) -> tuple[Ragged, Ragged, np.ndarray]:
-    """The letters of the distinct words that have any, each text as indices into those, and the words' numbers."""
-    vocabulary, texts = words.vocabulary()
-    characters = code_points(vocabulary)
-    letters = characters.where(_script_table()[characters.values] >= 0)
-    has_letters = letters.lengths > 0
-    renumbered = Ragged((np.cumsum(has_letters) - 1)[texts.values], texts.offsets)
-    is_kept = has_letters[texts.values]
-    return letters.take(np.flatnonzero(has_letters)), renumbered.where(is_kept), np.flatnonzero(is_kept)
+    is_convincing = (F.col("score") >= min_score) & (F.col("familiarity") >= min_familiarity)
+    return judged.where((F.col("lang_pred") != UNDETERMINED) & is_convincing).select("row.*")
 
 
 def _count_features(languages: pa.Array, texts: pa.Array) -> Columns:
     """How often each language of a batch has each n-gram slot. The scripts are counted in slots after those."""
-    names = languages.unique()
-    counts = np.zeros((len(names), GRAM_SLOTS + SCRIPTS), np.int64)
-    for row, name in zip(counts, names):
-        letters, indices, _ = _lettered_words(Words.of(texts.filter(pc.equal(languages, name))))
-        uses = np.bincount(indices.values, minlength=len(letters))
-        slots, offsets = character_grams(letters, GRAM_ORDERS, GRAM_BITS)
+    names, found = languages.unique(), []
+    for number, name in enumerate(names):
+        segments = Segments.of(texts.filter(pc.equal(languages, name)))
+        uses = np.bincount(segments.by_word.values, minlength=len(segments.letters))
+        slots, offsets = character_grams(segments.letters, GRAM_ORDERS, GRAM_BITS)
         weights = np.tile(np.repeat(uses, np.diff(offsets)), len(GRAM_ORDERS))
-        row[:GRAM_SLOTS] = np.bincount(slots.ravel(), weights, GRAM_SLOTS)
-        row[GRAM_SLOTS:] = np.bincount(_scripts(letters), uses, SCRIPTS)
-    rows, slots = np.nonzero(counts)
-    return {"lang": names.take(rows), "slot": slots, "count": counts[rows, slots]}
+        grams = np.bincount(slots.ravel(), weights, GRAM_SLOTS)
+        counts = np.append(grams, np.bincount(segments.scripts, uses, SCRIPTS))
+        used = np.flatnonzero(counts[1:]) + 1
+        found.append([np.full(len(used), number), used, counts[used].astype(np.int64)])
+    numbers, slots, counts = np.concatenate(found, axis=1)
+    return {"lang": names.take(numbers), "slot": slots, "count": counts}
 
 
 def _identify(model: LanguageModel, switch_penalty: float, texts: pa.Array) -> Columns:
     if not model.languages:
-        return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts)), "spans": [[]] * len(texts)}
-    words = Words.of(texts)
-    letters, indices, numbers = _lettered_words(words)
+        nothing = {"lang_pred": UNDETERMINED, "score": 0.0, "familiarity": 0.0, "spans": []}
+        return {name: [value] * len(texts) for name, value in nothing.items()}
+    segments = Segments.of(texts)
+    letters, indices = segments.letters, segments.by_text
+    grams = character_grams(letters, GRAM_ORDERS, GRAM_BITS)
     # Leaving a language and coming back must be cheaper than giving it a word of a foreign script.
-    word_scores, is_known = model.score_words(letters, ruled_out=2 * switch_penalty + MAX_WORD_EVIDENCE + 1)
+    ruled_out = 2 * switch_penalty + MAX_WORD_EVIDENCE + 1
+    word_scores, is_known = model.score_words(grams, segments.scripts, ruled_out)
     scores = word_scores.take(indices.values, axis=1)
     spans = best_spans(scores, indices.offsets, round(switch_penalty / SCORE_STEP))
 
@@ -197,23 +228,22 @@ def _identify(model: LanguageModel, switch_penalty: float, texts: pa.Array) -> C
     odds = np.exp(evidence - evidence.max(axis=0))
     probability = odds[winners, np.arange(len(texts))] / odds.sum(axis=0)
 
+    familiar = row_sums(_are_familiar(model, grams, indices.values, spans) & is_known[indices.values], indices.offsets)
     names = pa.array([*model.languages, UNDETERMINED])
+    fields = [segments.locate(spans.starts)[0], segments.locate(spans.ends - 1)[1], names.take(spans.labels)]
+    listed = pa.StructArray.from_arrays(fields, ["start", "end", "lang"])
     return {
         "lang_pred": names.take(np.where(all_letters > 0, winners, len(model.languages))),
         "score": probability * held.max(axis=0) / np.maximum(all_letters, 1),
-        "spans": _in_code_points(spans, labels, words, numbers, names),
+        "familiarity": (familiar + PRESUMED_FAMILIAR) / (indices.lengths + PRESUMED_FAMILIAR) * (all_letters > 0),
+        "spans": pa.ListArray.from_arrays(labels.offsets.astype(np.int32), listed),
     }
 
 
-def _in_code_points(spans: Spans, labels: Ragged, words: Words, numbers: np.ndarray, names: pa.Array) -> pa.Array:
-    """Each text's spans as a list of structs, counted in code points from the text's start."""
-    continuations = np.flatnonzero(words.text.values & 0xC0 == 0x80)
-    in_bytes = (
-        words.text.offsets[labels.owners],
-        words.starts[numbers[spans.starts]],
-        words.ends[numbers[spans.ends - 1]],
-    )
-    origins, starts, ends = (positions - np.searchsorted(continuations, positions) for positions in in_bytes)
-    fields = [pa.array(starts - origins), pa.array(ends - origins), names.take(spans.labels)]
-    structs = pa.StructArray.from_arrays(fields, ["start", "end", "lang"])
-    return pa.ListArray.from_arrays(labels.offsets.astype(np.int32), structs)
+def _are_familiar(model: LanguageModel, grams: Grams, words: np.ndarray, spans: Spans) -> np.ndarray:
+    """Whether each word, given as an index into ``grams``, is familiar in the language of its span."""
+    used, rows = np.unique(spans.labels, return_inverse=True)
+    table = np.zeros((len(used), len(grams[1]) - 1), bool)
+    for row, language in zip(table, used):
+        row[:] = model.profiles[language].is_familiar(grams)
+    return table[np.repeat(rows, spans.ends - spans.starts), words]

@@ -1,6 +1,9 @@
 """Language identification on held-out documents, mixed texts and odd rows. All sentences are made up."""
 
-from itertools import pairwise
+import random
+import re
+from collections import Counter
+from itertools import groupby, pairwise
 
 import numpy as np
 import pytest
@@ -10,9 +13,11 @@ from hypothesis import strategies as st
 from revtrail.llm.arrays import offsets_of
 from revtrail.llm.language import identify_languages, keep_identified, learn_languages
 from revtrail.llm.queries import document_languages
+from revtrail.llm.scripts import SCRIPT_RANGES, SEGMENT_LETTERS
 from revtrail.llm.viterbi import best_spans
-from tests.llm.support import ODD_TEXTS, documents, sample_rows, with_clashing_columns
-from tests.support import sample_folder
+from revtrail.llm.words import MULTIPLIER
+from tests.llm.support import ODD_TEXTS, documents, made_up_words, sample_rows, with_clashing_columns
+from tests.support import bag, sample_folder
 
 SENTENCES = {
     "en": "the weather was fine and the children were playing with their dog through the whole day",
@@ -20,6 +25,14 @@ SENTENCES = {
     "ru": "погода была хорошая и дети весь день играли со своей собакой",
 }
 
+CHINESE = "今天天气很好孩子们和他们的狗玩了一整天直到妈妈叫他们回家吃晚饭"
+UNLEARNED = [
+    "Sää oli kaunis ja lapset leikkivät koiransa kanssa koko päivän, kunnes äiti kutsui heidät sisälle syömään.",
+    "Pogoda była piękna i dzieci przez cały dzień bawiły się ze swoim psem, dopóki matka ich nie zawołała.",
+    "Hava çok güzeldi ve çocuklar bütün gün köpekleriyle oynadılar, sonunda anneleri onları eve çağırdı.",
+    " ".join("".join(random.Random(seed).choices("bcdfghjklmnpqrstvwxz", k=3 + seed % 7)) for seed in range(40)),
+]
+
 
 def training(spark, rows):
     return with_clashing_columns(spark.createDataFrame(rows, "lang string, text string"))
@@ -49,6 +62,85 @@ def test_mixed_text_is_divided_into_spans(spark, model):
     assert row.lang_pred == "en" and 0.6 < row.score < 0.75
 
 
+def test_unspaced_text_is_divided_where_its_script_changes(spark):
+    model = learn_languages(training(spark, [*SENTENCES.items(), ("zh", CHINESE)]))
+    parts = [("zh", f"「{CHINESE * 3}"), ("en", "iPhone15，"), ("zh", f"{CHINESE * 3}。")]
+    text = "".join(part for _, part in parts)
+    (row,) = identified(spark, model, [text])
+    assert [(span.lang, text[span.start : span.end]) for span in row.spans] == parts
+    assert row.lang_pred == "zh" and row.score > 0.95 and row.familiarity > 0.9
+
+
+def test_the_filter_drops_unlearned_languages_of_a_learned_script(spark):
+    sample = sample_rows("documents", "sf0.01")
+    model = learn_languages(training(spark, [(row["lang"], row["text"]) for row in sample]))
+    docs = documents(spark, [*((row["doc_id"], row["text"]) for row in sample), *((-1, text) for text in UNLEARNED)])
+    assert bag(keep_identified(docs, model), "doc_id") == Counter((row["doc_id"],) for row in sample)
+    assert all(row.lang_pred in model.languages for row in identified(spark, model, UNLEARNED))
+
+
+def test_hundreds_of_languages_are_learned(spark):
+    words = {f"l{number}": made_up_words(number, 40) for number in range(300)}
+    model = learn_languages(training(spark, [(name, " ".join(own)) for name, own in words.items()]))
+    rows = identified(spark, model, [" ".join(own[::-4]) for own in words.values()])
+    assert [row.lang_pred for row in rows] == list(words)
+
+
+def plain_segments(text):
+    """The place of the first letter, the script, the number of letters and the n-gram slots of each segment."""
+
+    def script_of(place):
+        return next(name for name, blocks in SCRIPT_RANGES.items() for a, b in blocks if a <= ord(text[place]) <= b)
+
+    def slot(gram):
+        value = 0
+        for character in gram:
+            value = (value + ord(character)) * int(MULTIPLIER) % 2**64
+        return value >> 47
+
+    for word in re.finditer(r"[^ \n]+", text):
+        for script, run in groupby((place for place in range(*word.span()) if text[place].isalpha()), script_of):
+            run = list(run)
+            for first in range(0, len(run), SEGMENT_LETTERS):
+                padded = f" {''.join(text[place] for place in run[first : first + SEGMENT_LETTERS])} ".lower()
+                grams = [padded[at : at + n] for n in (1, 2, 3, 4) for at in range(len(padded) - n + 1)]
+                yield run[first], script, len(padded) - 2, [each for each in map(slot, grams) if each]
+
+
+def plain_labels(corpus, text):
+    """The language of each segment, by a table of probabilities and the textbook recurrence."""
+    learned = {name: list(plain_segments(own)) for name, own in corpus.items()}
+    counts = {name: Counter(each for *_, slots in own for each in slots) for name, own in learned.items()}
+    scripts = {name: {script for _, script, *_ in own} for name, own in learned.items()}
+
+    def likelihood(name, slot):
+        shares = {other: own[slot] / own.total() for other, own in counts.items()}
+        return np.log(0.99 * shares[name] + 0.01 * np.mean(list(shares.values())) or 1)
+
+    paths = dict.fromkeys(corpus, (0, []))
+    for _, script, _, slots in plain_segments(text):
+        raw = {name: sum(likelihood(name, slot) for slot in slots) / 4 for name in corpus if script in scripts[name]}
+        scores = {name: round(16 * max(score - max(raw.values()), -8)) for name, score in raw.items()}
+        best, best_path = max(paths.values(), key=lambda path: path[0])
+        for name, (score, path) in paths.items():
+            score, path = (score, path) if score >= best - 16 * 12 else (best - 16 * 12, best_path)
+            paths[name] = score + scores.get(name, -16 * 33), [*path, name]
+    return max(paths.values(), key=lambda path: path[0])[1]
+
+
+def test_mixtures_are_labelled_as_by_plain_counting_and_the_plain_recurrence(spark):
+    corpus, draw = {**SENTENCES, "zh": CHINESE}, random.Random(0)
+    phrases = [text[start : start + 45] for text in corpus.values() for start in range(0, 30, 7)]
+    phrases = [phrase + gap for phrase in phrases for gap in ("", " ", "! 7\n")]
+    texts = ["".join(draw.choices(phrases, k=5)) for _ in range(30)]
+    for row in identified(spark, learn_languages(training(spark, corpus.items())), texts):
+        segments, labels, letters = list(plain_segments(row.text)), plain_labels(corpus, row.text), Counter()
+        assert [span.lang for place, *_ in segments for span in row.spans if span.start <= place < span.end] == labels
+        for (_, _, length, _), label in zip(segments, labels):
+            letters[label] += length
+        assert row.lang_pred == max(corpus, key=letters.__getitem__)
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     (row,) = identified(spark, model, [f"{SENTENCES['en']} " * 3000 + f"{SENTENCES['de']} " * 4000])
     assert (row.lang_pred, len(row.spans)) == ("de", 2)
