@@ -1,16 +1,11 @@
-"""Approximate nearest neighbours by multiprobe p-stable hashing.
+"""Approximate nearest neighbours by multiprobe p-stable hashing (see ``pstable``).
 
-A hash function projects a vector on a Gaussian direction and cuts the line into slots (Datar et al., SoCG 2004). A
-table's bucket is one slot of each of its functions. A query visits its own bucket and those that differ by one slot in
-some functions, likeliest first (Lv et al., VLDB 2007), so few tables are enough. Candidates are ranked by their exact
-distance, and the tables' candidates are merged.
-
-The index is sharded by bucket, and a query travels only to the shards of its buckets. A shard returns no more than
-the query's nearest there, so no table of pairs is ever shuffled. Queries with equal vectors share one search, so a
-large group of copies costs linear work.
+The index is sharded by bucket, and a query travels only to the shards of its buckets. A candidate is measured exactly,
+and only in the first table that finds it. A shard returns no more than the query's nearest there, so no table of pairs
+is ever shuffled, and the shards' candidates are merged. Queries with equal vectors share one search, so a large group
+of copies costs linear work.
 """
 
-from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from functools import partial
@@ -20,229 +15,213 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revtrail.llm.arrays import Ragged, ranges
-from revtrail.llm.execution import Columns, map_batches, materialize
-from revtrail.llm.shards import assign_shards, search_shards
-from revtrail.operators.combine import first_rows
+from revtrail.llm.arrays import Ragged, ranges, run_starts
+from revtrail.llm.execution import BATCH_BYTES, Columns, map_batches, materialize
+from revtrail.llm.pstable import WIDTH_STEP, HashFamily, Shape, bucket_costs, cheapest_shape, move_costs
+from revtrail.llm.shards import assign_cells, search_shards
+from revtrail.llm.vectors import is_finite, largest_component
+from revtrail.operators.combine import first_rows, stack
 
 ENTRIES_PER_SHARD = 20_000
 PROBES_PER_SLICE = 2_000
-QUERIES_PER_BLOCK = 32
 
-# The fit tries slots as wide as the usual distance to a neighbour, times a power of this.
-WIDTH_STEP = 1.1
-MAX_WIDTH_STEPS = 1_023
+# By how many steps the slots are widened, in turn, if the functions that were drawn find less than expected.
+EXTRA_WIDTH_STEPS = (0, *(2**power for power in range(12)))
 
 _NEAREST_SCHEMA = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
 class Search:
-    """What to find, and the shape of the index.
+    """What to find, and the bounds within which the index is fitted.
 
     Attributes:
         neighbours: How many to return per query.
-        tables: Hash tables. Every vector is stored once in each.
-        functions: Hash functions per table.
-        probes: Buckets that a query visits in each table.
-        recall: The share of true neighbours that the slots are made wide enough to find.
-        fit_queries: Bounds the sample of queries on which that share is measured, against all vectors.
+        recall: The share of true neighbours to find. The index takes the shape that does so with the least work.
+        max_tables: The most hash tables. Every vector is stored once in each.
+        fit_queries: Bounds the sample of queries on which the recall is measured, against all vectors.
+        fit_vectors: Bounds the sample of vectors from which the number of candidates is estimated.
         seed: Chooses the hash functions.
     """
 
     neighbours: int = 10
-    tables: int = 6
-    functions: int = 14
-    probes: int = 256
     recall: float = 0.97
+    max_tables: int = 8
     fit_queries: int = 128
+    fit_vectors: int = 2_048
     seed: int = 0
 
 
-@dataclass(frozen=True)
-class HashFamily:
-    """The hash functions, in arrays with an axis for tables and one for functions.
-
-    A bucket's key is the sum of its slots times random ``weights``, so moving by one slot adds one weight.
-    """
-
-    directions: np.ndarray
-    shifts: np.ndarray
-    weights: np.ndarray
-    table_keys: np.ndarray
-    width: float
-
-    @classmethod
-    def draw(cls, search: Search, dimensions: int, width: float) -> "HashFamily":
-        """Random functions with slots of the given width."""
-        random, shape = np.random.default_rng(search.seed), (search.tables, search.functions)
-        keys = random.integers(-(2**63), 2**63, (search.tables, search.functions + 1))
-        return cls(random.standard_normal((dimensions, *shape)), random.random(shape), keys[:, 1:], keys[:, 0], width)
-
-    def buckets(self, vectors: np.ndarray) -> np.ndarray:
-        """The key of each vector's bucket in each table."""
-        return self._locate(vectors)[0]
-
-    def probe_order(self, queries: np.ndarray, count: int) -> np.ndarray:
-        """The keys of the ``count`` buckets per query and table that most likely hold a neighbour, likeliest first.
-
-        A neighbour's projection is Gaussian around the query's. So a bucket is the likelier the smaller the sum of
-        squared distances to the slot borders that lie between. That sum only grows with each function, which allows
-        keeping just the best ``count`` after each.
-        """
-        if len(queries) > QUERIES_PER_BLOCK:
-            return np.concatenate([self.probe_order(half, count) for half in np.array_split(queries, 2)])
-        own, within = self._locate(queries)
-        keys, costs = own[..., None], np.zeros((*own.shape, 1))
-        for function in range(self.weights.shape[1]):
-            step, below = self.weights[:, function, None], within[..., function, None]
-            keys = np.concatenate([keys, keys - step, keys + step], axis=-1)
-            costs = np.concatenate([costs, costs + below**2, costs + (1 - below) ** 2], axis=-1)
-            best = np.argsort(costs, axis=-1, kind="stable")[..., :count]
-            keys, costs = np.take_along_axis(keys, best, -1), np.take_along_axis(costs, best, -1)
-        return keys
-
-    def _locate(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bucket keys, and where in its slot each projection lies, from 0 to 1."""
-        projected = np.tensordot(vectors, self.directions, 1) / self.width + self.shifts
-        slots, within = np.divmod(np.clip(projected, -(2.0**62), 2.0**62), 1)
-        return (slots.astype(np.int64) * self.weights).sum(axis=-1) + self.table_keys, within
-
-
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search = Search()) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, search: Search = Search(), with_effort: bool = False
+) -> DataFrame:
     """Each query's nearest vectors found, as ``query_id``, ``rank`` from 1, ``vec_id`` and Euclidean ``score``.
 
     Both inputs have a ``vec_id`` and an ``embedding``, and other columns are ignored. A query is not its own
     neighbour, and ties go to the smaller ``vec_id``. A query whose buckets hold too few vectors is compared with all,
-    so every query gets as many neighbours as there are.
+    so every query gets as many neighbours as there are. ``with_effort`` adds how many distances that took, as
+    ``n_measured``.
 
-    A row takes no part if its id or vector is null, or if the vector is zero, has a null or non-finite component or
-    has another length than most. Repeated rows count once, and of several vectors under one id the nearest counts.
+    Vectors of different lengths have no distance, so each length is searched on its own. A row takes no part if its id
+    or vector is null, or if the vector is zero or has a null or non-finite component. Repeated rows count once, and of
+    several vectors under one id the nearest counts. An empty table gives no rows.
     """
-    vectors, queries = _usable(vectors), _usable(queries)
-    dimensions = vectors.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
-    vectors, queries = (rows.where(F.size("vector") == dimensions) for rows in (vectors, queries))
-    queries = materialize(queries.distinct())
-    firsts = queries.groupBy("vector").agg(F.min("id").alias("id"))
-    points = materialize(firsts.withColumn("point", F.monotonically_increasing_id()))
-    family = fit_family(vectors, points, dimensions, search)
-
-    # One of a point's nearest may be the query that asks, so a spare one is looked for.
-    with_spare = replace(search, neighbours=search.neighbours + 1)
-    found = _search(vectors, points.select(F.col("point").alias("id"), "vector"), family, with_spare)
-    askers = queries.toDF("query_id", "vector").join(points, "vector").select("query_id", "point")
-    answers = askers.join(found.withColumnRenamed("query_id", "point"), "point")
-    return _ranked(answers.where(F.col("vec_id") != F.col("query_id")), search)
+    # Single precision is widened in the tasks, which halves what is shuffled.
+    is_single = {dict(rows.dtypes)["embedding"] for rows in (vectors, queries)} == {"array<float>"}
+    vectors, queries = (_usable(rows, "array<float>" if is_single else "array<double>") for rows in (vectors, queries))
+    queries, length = materialize(queries.distinct()), F.size("vector")
+    lengths = sorted(row[0] for row in queries.select(length).distinct().collect()) or [1]
+    answers = stack(_answer(vectors.where(length == n), queries.where(length == n), n, search) for n in lengths)
+    nearest = _ranked(answers.where(F.col("vec_id") != F.col("query_id")), search.neighbours)
+    return nearest if with_effort else nearest.drop("n_measured")
 
 
 def fit_family(vectors: DataFrame, queries: DataFrame, dimensions: int, search: Search) -> HashFamily:
-    """The functions with the narrowest slots that reach the wanted recall on a sample of the queries.
+    """The functions that reach the wanted recall with the least work, both in expectation and on a sample of queries.
 
-    The sample's true neighbours come from one pass over all vectors, so the slots shrink as the data gets denser.
+    The sample's true neighbours come from one pass over all vectors, so the buckets shrink as the data gets denser.
     """
-    sample = queries.orderBy(F.xxhash64("id", "vector")).limit(search.fit_queries).toArrow()
-    sample_ids, points = sample["id"].to_numpy(), _matrix(sample["vector"].combine_chunks(), dimensions)
+
+    def drawn(rows: DataFrame, count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+        sample = rows.orderBy(F.xxhash64(F.lit(seed), "id", "vector")).limit(count).toArrow()
+        return sample["id"].to_numpy(), _matrix(sample["vector"].combine_chunks(), dimensions)
+
+    (sample_ids, points), (_, others) = drawn(queries, search.fit_queries, 0), drawn(vectors, search.fit_vectors, 1)
 
     def compare(ids: pa.Array, batch: pa.Array) -> Columns:
         ids, matrix = ids.to_numpy(), _matrix(batch, dimensions)
-        others = (np.flatnonzero(ids != own) for own in sample_ids)
-        numbers, rows, scores = _nearest(points, ids, matrix, others, search.neighbours)
-        return {"query_id": numbers, "vec_id": ids[rows], "score": scores, "vector": batch.take(rows)}
+        found = _nearest(points, ids, matrix, (np.flatnonzero(ids != own) for own in sample_ids), search.neighbours)
+        return {**found, "vector": batch.take(found["row"])}
 
     compared = map_batches(vectors, compare, f"{_NEAREST_SCHEMA}, vector array<double>")
     truth = first_rows(compared, ["query_id"], [F.col("score"), F.col("vec_id")], search.neighbours, "rank").toArrow()
-    distances = truth["score"].to_numpy()
-    distances = distances[(distances > 0) & np.isfinite(distances)]
-    family = HashFamily.draw(search, dimensions, float(np.median(distances)) if len(distances) else 1.0)
     askers, neighbours = truth["query_id"].to_numpy(), _matrix(truth["vector"].combine_chunks(), dimensions)
+    distances = truth["score"].to_numpy(), np.ravel([_distances(others, point) for point in points])
+    shape = cheapest_shape(*distances, vectors.count(), queries.count(), search.recall, search.max_tables)
+    for steps in EXTRA_WIDTH_STEPS:
+        family = HashFamily.draw(replace(shape, width=shape.width * WIDTH_STEP**steps), dimensions, search.seed)
+        is_found = family.probe_order(points)[0][askers] == family.buckets(neighbours)[..., None]
+        if is_found.any(axis=(1, 2)).sum() >= search.recall * len(askers):
+            break
+    return family
 
-    def widened(steps: int) -> HashFamily:
-        return replace(family, width=family.width * WIDTH_STEP**steps)
-
-    def finds_enough(steps: int) -> bool:
-        trial = widened(steps)
-        is_probed = trial.probe_order(points, search.probes)[askers] == trial.buckets(neighbours)[..., None]
-        return bool(is_probed.any(axis=(1, 2)).sum() >= search.recall * len(askers))
 
-    return widened(bisect_left(range(MAX_WIDTH_STEPS), True, key=finds_enough))
-
-
-def _usable(rows: DataFrame) -> DataFrame:
-    typed = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).toDF("id", "vector")
-    # Spark orders NaN above infinity.
-    largest = F.greatest(F.abs(F.array_max("vector")), F.abs(F.array_min("vector")))
-    is_whole = F.size(F.array_compact("vector")) == F.size("vector")
-    return typed.where(F.col("id").isNotNull() & is_whole & (largest > 0) & (largest < float("inf")))
+def _usable(rows: DataFrame, vector_type: str) -> DataFrame:
+    typed = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast(vector_type)).toDF("id", "vector")
+    return typed.where(F.col("id").isNotNull() & is_finite("vector") & (largest_component("vector") > 0))
 
 
 def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
-    return Ragged.from_lists(vectors).values.reshape(-1, dimensions)
-
+    return Ragged.from_lists(vectors).values.astype(np.float64, copy=False).reshape(-1, dimensions)
 
-def _search(vectors: DataFrame, queries: DataFrame, family: HashFamily, search: Search) -> DataFrame:
-    """Each query's nearest in its buckets, or among all vectors if its buckets hold too few."""
-    found = materialize(_ranked(_probe(vectors, queries, family, search), search))
-    served = found.where(F.col("rank") == search.neighbours).select(F.col("query_id").alias("id"))
-    short = materialize(queries.join(served, "id", "left_anti"))
-    if short.isEmpty():
-        return found
-    # With slots of infinite width, one bucket holds everything.
-    exhaustive = replace(search, tables=1, functions=1, probes=1)
-    one_bucket = HashFamily.draw(exhaustive, len(family.directions), np.inf)
-    return materialize(_ranked(_probe(vectors, short, one_bucket, exhaustive).union(found.drop("rank")), search))
 
-
-def _probe(vectors: DataFrame, queries: DataFrame, family: HashFamily, search: Search) -> DataFrame:
-    """Each query's nearest candidates from each shard that it visits."""
+def _answer(vectors: DataFrame, queries: DataFrame, dimensions: int, search: Search) -> DataFrame:
+    """The nearest of each query of one length. One of them may be the query itself, so there is one to spare."""
+    firsts, count = queries.groupBy("vector").agg(F.min("id").alias("id")), search.neighbours + 1
+    points = materialize(firsts.withColumn("point", F.monotonically_increasing_id()))
+    family = fit_family(vectors, points, dimensions, search)
+    points = points.select(F.col("point").alias("id"), "vector")
+    found = materialize(_probe(vectors, points, family, count))
+
+    served = found.groupBy(F.col("query_id").alias("id")).agg(F.count_distinct("vec_id").alias("found"))
+    short = materialize(points.join(served.where(F.col("found") >= count), "id", "left_anti"))
+    if not short.isEmpty():
+        # With slots of infinite width, one bucket holds everything.
+        one_bucket = HashFamily.draw(Shape(tables=1, functions=1, probes=1, width=np.inf), dimensions)
+        found = found.union(materialize(_probe(vectors, short, one_bucket, count)))
+    effort = found.groupBy("query_id").agg(F.sum("n_measured").alias("n_measured"))
+    nearest = _ranked(found, count).drop("n_measured").join(effort, "query_id").withColumnRenamed("query_id", "id")
+    return queries.toDF("query_id", "vector").join(points, "vector").drop("vector").join(nearest, "id")
+
+
+def _probe(vectors: DataFrame, queries: DataFrame, family: HashFamily, count: int) -> DataFrame:
+    """Each query's nearest candidates from each shard that it visits. The first also says how many were measured."""
     dimensions = len(family.directions)
 
     def stored_in(ids: pa.Array, batch: pa.Array) -> Columns:
         return {"id": ids, "vector": batch, "keys": list(family.buckets(_matrix(batch, dimensions)))}
 
     def visited_by(ids: pa.Array, batch: pa.Array) -> Columns:
-        keys = family.probe_order(_matrix(batch, dimensions), search.probes)
-        return {"id": ids, "vector": batch, "keys": list(keys.reshape(len(ids), -1))}
-
-    schema, key = "id long, vector array<double>, keys array<long>", F.explode("keys").alias("key")
-    entries = materialize(map_batches(vectors, stored_in, schema)).select("id", "vector", key)
-    probes = materialize(map_batches(queries, visited_by, schema).drop("vector")).select("id", key)
-    entries, probes = assign_shards(entries, probes, ENTRIES_PER_SHARD, PROBES_PER_SLICE)
-    visits = probes.groupBy("id", "shard").agg(F.collect_set("key").alias("keys")).join(queries, "id")
-    return search_shards(entries, visits, partial(_build_shard, dimensions, search.neighbours), _NEAREST_SCHEMA)
-
-
-def _build_shard(dimensions: int, count: int, entries: pa.RecordBatch) -> Callable[[pa.RecordBatch], Columns]:
-    entries = entries.sort_by("key")
-    keys, ids, matrix = entries["key"].to_numpy(), entries["id"].to_numpy(), _matrix(entries["vector"], dimensions)
+        keys, reach = family.probe_order(_matrix(batch, dimensions))
+        return {"id": ids, "vector": batch, "keys": list(keys.reshape(len(ids), -1)), "reach": list(reach)}
+
+    schema = f"id long, vector {dict(vectors.dtypes)['vector']}, keys array<long>"
+    stored = materialize(map_batches(vectors, stored_in, schema))
+    query_bytes = BATCH_BYTES * dimensions // (dimensions + family.shape.tables * family.shape.probes)
+    asking = materialize(map_batches(queries, visited_by, f"{schema}, reach array<long>", query_bytes))
+    entries = stored.select("id", "vector", F.posexplode("keys").alias("table", "key"))
+    probes = asking.select("id", F.explode("keys").alias("key"))
+    entries, probes = assign_cells(entries, probes, ENTRIES_PER_SHARD, PROBES_PER_SLICE)
+    visits = probes.groupBy("id", "shard").agg(F.collect_list("cell").alias("cells")).join(asking.drop("keys"), "id")
+    build = partial(_build_shard, family, count)
+    return search_shards(entries.drop("key"), visits, build, f"{_NEAREST_SCHEMA}, n_measured long")
+
+
+def _build_shard(family: HashFamily, count: int, entries: pa.RecordBatch) -> Callable[[pa.RecordBatch], Columns]:
+    entries, dimensions = entries.sort_by("cell"), len(family.directions)
+    cells, ids, tables = (entries[name].to_numpy() for name in ("cell", "id", "table"))
+    matrix = _matrix(entries["vector"], dimensions)
+    slots_by_table = family.locate(matrix)[0].swapaxes(0, 1).copy()
+
+    def first_found(wanted: np.ndarray, own: np.ndarray, within: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        """The rows of a query's cells, less those that it meets in an earlier table, in whichever shard."""
+        starts, costs, fresh = np.searchsorted(cells, wanted), move_costs(within), []
+        rows = ranges(starts, np.searchsorted(cells, wanted, "right") - starts)
+        for table, slots in enumerate(slots_by_table):
+            is_here = tables[rows] == table
+            fresh.append(rows[is_here])
+            rows = rows[~is_here]
+            rows = rows[bucket_costs(costs[table], slots.take(rows, axis=0) - own[table]) >= reach[table]]
+        return np.concatenate(fresh)
 
     def answer(visits: pa.RecordBatch) -> Columns:
-        wanted, query_ids = Ragged.from_lists(visits["keys"]), visits["id"].to_numpy()
-        starts = Ragged(np.searchsorted(keys, wanted.values), wanted.offsets)
-        sizes = Ragged(np.searchsorted(keys, wanted.values, "right") - starts.values, wanted.offsets)
         points = _matrix(visits["vector"], dimensions)
-        numbers, rows, scores = _nearest(points, ids, matrix, map(ranges, starts, sizes), count)
-        return {"query_id": query_ids[numbers], "vec_id": ids[rows], "score": scores}
+        wanted, reaches = Ragged.from_lists(visits["cells"]), Ragged.from_lists(visits["reach"])
+        found = _nearest(points, ids, matrix, map(first_found, wanted, *family.locate(points), reaches), count)
+        return {**found, "query_id": visits["id"].take(found["query_id"])}
 
     return answer
 
 
 def _nearest(
     points: np.ndarray, ids: np.ndarray, matrix: np.ndarray, candidates: Iterable[np.ndarray], count: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The query number, row and exact distance of the ``count`` nearest ids among each query's candidate rows."""
-    numbers, nearest, distances = [], [], []
+) -> dict[str, np.ndarray]:
+    """The ``count`` nearest ids among each query's candidate rows, with their ``row``. Queries are numbered from 0."""
+    numbers, nearest, distances, measured = [], [], [], []
     for number, (point, rows) in enumerate(zip(points, candidates)):
-        differences = matrix[rows] - point
-        scores = np.sqrt(np.square(differences, out=differences).sum(axis=1))
-        order = np.lexsort([ids[rows], scores])
-        best = order[np.sort(np.unique(ids[rows[order]], return_index=True)[1])[:count]]
+        scores = _distances(matrix.take(rows, axis=0), point)
+        best = _first_ids(scores, ids[rows], count)
         numbers += [number] * len(best)
         nearest += rows[best].tolist()
         distances += scores[best].tolist()
-    return np.array(numbers, np.int64), np.array(nearest, np.int64), np.array(distances, np.float64)
-
-
-def _ranked(candidates: DataFrame, search: Search) -> DataFrame:
-    merged = candidates.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    nearest = first_rows(merged, ["query_id"], [F.col("score"), F.col("vec_id")], search.neighbours, "rank")
-    return nearest.select("query_id", "rank", "vec_id", "score")
+        measured.append(len(rows))
+    numbers, nearest, measured = (np.array(each, np.int64) for each in (numbers, nearest, measured))
+    return {
+        "query_id": numbers,
+        "row": nearest,
+        "vec_id": ids[nearest],
+        "score": np.array(distances, np.float64),
+        "n_measured": measured[numbers] * run_starts(numbers),
+    }
+
+
+def _distances(matrix: np.ndarray, point: np.ndarray) -> np.ndarray:
+    differences = matrix - point
+    return np.sqrt(np.square(differences, out=differences).sum(axis=1))
+
+
+def _first_ids(scores: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
+    """The places of the first ``count`` distinct ids by score and id. All are sorted only if ids repeat among them."""
+    places = np.arange(len(scores))
+    if len(scores) > count:
+        lowest = np.flatnonzero(scores <= np.partition(scores, count)[count])
+        places = lowest if len(np.unique(ids[lowest])) >= count else places
+    order = places[np.lexsort([ids[places], scores[places]])]
+    return order[np.sort(np.unique(ids[order], return_index=True)[1])[:count]]
+
+
+def _ranked(candidates: DataFrame, count: int) -> DataFrame:
+    least = F.min("score").alias("score"), F.sum("n_measured").alias("n_measured")
+    merged = candidates.groupBy("query_id", "vec_id").agg(*least)
+    nearest = first_rows(merged, ["query_id"], [F.col("score"), F.col("vec_id")], count, "rank")
+    return nearest.select("query_id", "rank", "vec_id", "score", "n_measured")

@@ -48,16 +48,17 @@ def repeated_passages(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the ten nearest embeddings of every hundredth one."""
+    """Find the ten nearest embeddings of every hundredth one, and count the distances that each search took."""
     embeddings = read_table(spark, source, "embeddings")
-    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 100 == 0))
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 100 == 0), with_effort=True)
 
 
 def document_languages(spark: SparkSession, source: Source) -> DataFrame:
     """Predict the language of every document, having learned from the three quarters that are not held out."""
     docs = read_table(spark, source, "documents").select("doc_id", "text", "lang", _in_fold(2, of=4))
     identified = identify_languages(docs, learn_languages(docs.where(~F.col("held_out"))))
-    return identified.select("doc_id", "held_out", "lang_pred", "score", F.size("spans").alias("n_spans"))
+    n_spans = F.size("spans").alias("n_spans")
+    return identified.select("doc_id", "held_out", "lang_pred", "score", n_spans, "familiarity")
 
 
 def document_toxicity(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from revtrail.llm import neighbours
-from revtrail.llm.neighbours import HashFamily, Search, nearest_neighbours
+from revtrail.llm.neighbours import Search, nearest_neighbours
+from revtrail.llm.pstable import HashFamily, Shape
 from revtrail.llm.queries import nearest_embeddings
 from tests.llm.support import sample_rows, with_clashing_columns
 from tests.support import bag, sample_folder
@@ -49,6 +50,42 @@ def test_recall_beyond_the_fitted_queries_with_a_hot_vector(spark, monkeypatch):
     assert recall_of(result, matrix, range(0, 1500, 5)) >= 0.9
 
 
+def test_clustered_vectors_are_found_by_measuring_few_of_them(spark):
+    random = np.random.default_rng(2)
+    matrix = random.standard_normal((200, 32))[random.integers(200, size=10_000)] + random.normal(0, 0.2, (10_000, 32))
+    vectors = table(spark, enumerate(matrix.tolist()))
+    result = nearest_neighbours(vectors, vectors.where("vec_id % 25 = 0"), Search(fit_queries=40), with_effort=True)
+    assert recall_of(result, matrix, range(0, 10_000, 25)) >= 0.92
+    assert np.mean([row.n_measured for row in result.collect()]) < 0.03 * len(matrix)
+
+
+def test_every_vector_in_a_probed_bucket_is_measured_exactly_once(spark, monkeypatch):
+    matrix, family = np.random.default_rng(3).standard_normal((800, 8)), HashFamily.draw(Shape(5, 6, 16, 7.0), 8)
+    monkeypatch.setattr(neighbours, "fit_family", lambda *_: family)
+    monkeypatch.setattr(neighbours, "ENTRIES_PER_SHARD", 40)
+    monkeypatch.setattr(neighbours, "PROBES_PER_SLICE", 10)
+    is_probed = (family.probe_order(matrix[:30])[0][:, None] == family.buckets(matrix)[..., None]).any(axis=-1)
+    vectors = table(spark, enumerate(matrix.tolist()))
+    result = nearest_neighbours(vectors, vectors.where("vec_id < 30"), with_effort=True).collect()
+    assert {row.query_id: row.n_measured for row in result} == dict(enumerate(is_probed.any(axis=-1).sum(axis=1)))
+    assert is_probed.sum() > 2 * is_probed.any(axis=-1).sum()
+
+
+def test_the_chance_to_find_a_vector_is_estimated_well():
+    random, shape = np.random.default_rng(4), Shape(tables=3, functions=10, probes=16, width=2.5)
+    queries, steps = 10 * random.standard_normal((2_000, 256)), random.standard_normal((2_000, 256)) / 16
+    family = HashFamily.draw(shape, 256)
+    is_found = (family.probe_order(queries)[0] == family.buckets(queries + steps)[..., None]).any(axis=(1, 2))
+    assert 0.2 < is_found.mean() == pytest.approx(shape.chance_to_find(np.ones(1))[0], abs=0.05)
+
+
+def test_each_length_is_searched_on_its_own(spark):
+    vectors = table(spark, enumerate([[1.0], [3.0], [7.0], [1.0, 1.0], [4.0, 5.0]]))
+    assert bag(nearest_neighbours(vectors, vectors, Search(neighbours=1))) == Counter(
+        [(0, 1, 1, 2.0), (1, 1, 0, 2.0), (2, 1, 1, 4.0), (3, 1, 4, 5.0), (4, 1, 3, 5.0)]
+    )
+
+
 def test_few_candidates_are_all_returned_and_odd_vectors_take_no_part(spark):
     usable = [(1, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (2, [1.0, -2.0]), (4, [1e6 + 1, 0.0])]
     odd = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [1.0, float("-inf")], [1.0, 0.0, 0.0]]
@@ -63,7 +100,7 @@ def test_no_candidates(spark, rows):
 
 
 def test_buckets_are_probed_likeliest_first():
-    family = HashFamily.draw(Search(tables=1, functions=5), dimensions=3, width=1.0)
+    family = HashFamily.draw(Shape(tables=1, functions=5, probes=40, width=1.0), dimensions=3)
     query = np.array([[0.3, -1.2, 2.5]])
     within = (query[0] @ family.directions[:, 0] + family.shifts[0]) % 1
 
@@ -72,7 +109,7 @@ def test_buckets_are_probed_likeliest_first():
 
     best_moves = np.array(sorted(product((-1, 0, 1), repeat=5), key=cost)[:40])
     expected = family.buckets(query)[0] + best_moves @ family.weights[0]
-    assert family.probe_order(query, 40)[0, 0].tolist() == expected.tolist()
+    assert family.probe_order(query)[0][0, 0].tolist() == expected.tolist()
 
 
 def test_copies_share_a_search_but_none_finds_itself(spark):
