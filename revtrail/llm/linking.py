@@ -6,14 +6,20 @@ Two sets are linked if their Jaccard similarity reaches a threshold, and a class
 2. Every member of a bucket is compared with the bucket's first. That settles groups of near copies in linear time.
 3. Where a bucket still holds several classes, a link may be missing. Only a set that shares enough elements with
    other classes can have one, which rules out the many that merely have boilerplate in common.
-4. The few that remain are compared inside tasks, in tiles of bounded size. A tile returns only the links that join
-   two classes, and members of the largest class are never compared with each other.
+4. Pages from one template still crowd some buckets. Where that is cheaper than comparing them, they are dealt into
+   finer buckets, as often as it pays.
+5. The members of each bucket are screened by small bitmaps (see ``bitmaps``), which lose no link and pass little else.
+6. Only the sets that pass are fetched and compared in full, each within the area that its plausible partners span.
+
+The last two steps run inside tasks, in tiles of bounded size. A tile returns one link per member at most, and members
+of the largest class are never compared with each other.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +27,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revtrail.llm.arrays import Ragged, row_sums
-from revtrail.llm.execution import Columns, map_groups, materialize
+from revtrail.llm.bitmaps import BITMAP_SCHEMA, screen_tiles, set_bitmaps
+from revtrail.llm.execution import Columns, map_batches, map_groups, materialize, shuffle_tasks
 from revtrail.llm.stars import star_components, with_component
-from revtrail.operators.combine import join_summary
+from revtrail.operators.combine import join_summary, stack
 
 # A tile holds two blocks of about this many elements. Each set weighs at least MIN_SET_WEIGHT, to bound their number.
 BLOCK_ELEMENTS = 2**18
 MIN_SET_WEIGHT = 256
+# The same for tiles of bitmaps, in bytes.
+BLOCK_BYTES = 2**18
+MIN_BITMAP_WEIGHT = 64
+
+# A bucket is crowded if more sets than this lie outside its largest class.
+CROWDED_BUCKET = 512
+# Screening so many pairs costs about as much as entering one set in one more bucket.
+PAIRS_PER_ENTRY = 200
 
 Count = Column | np.ndarray | int
 
@@ -53,8 +68,18 @@ class Similarity:
         return part * self.threshold.denominator >= whole * self.threshold.numerator
 
 
+class Banding(NamedTuple):
+    """A way to enter each set in so many ``bands``. ``buckets`` gives a row of that many for each set."""
+
+    bands: int
+    buckets: Callable[[Ragged], np.ndarray]
+
+
 def similarity_classes(
-    sketches: DataFrame, sets_of: Callable[[DataFrame], DataFrame], similarity: Similarity
+    sketches: DataFrame,
+    sets_of: Callable[[DataFrame], DataFrame],
+    similarity: Similarity,
+    finer_bandings: Iterable[Banding] = (),
 ) -> DataFrame:
     """The ``node`` and ``component`` of each id that is connected to a smaller one.
 
@@ -63,6 +88,7 @@ def similarity_classes(
             ``buckets`` in which to look for partners. Empty sets and null ids are linked with nothing.
         sets_of: Returns the ``id`` and ``elements`` of the sets with the given ids.
         similarity: When two sets are linked.
+        finer_bandings: Ever finer buckets for crowded sets. Linked sets must share a bucket in each.
     """
     sketches = sketches.where(F.col("id").isNotNull() & (F.col("size") > 0))
     copies = materialize(_followers(sketches.select("id", "digest"), "digest"))
@@ -79,7 +105,12 @@ def similarity_classes(
         unsettled = materialize(_in_mixed_groups(materialize(hopeful), "bucket"))
     if unsettled.isEmpty():
         return classes
-    tiles = _tiles(_neighbourhoods(unsettled, sketches), sets)
+    members = materialize(_plausible_members(unsettled, sets, similarity, finer_bandings))
+    if members.isEmpty():
+        return classes
+    members = materialize(members.join(sketches.select("id", "size", "signature"), "id"))
+    tiles = _tiles(members, "area", F.greatest("size", F.lit(MIN_SET_WEIGHT)), BLOCK_ELEMENTS).join(sets, "id")
+    tiles = tiles.select("tile", "side", "class", "signature", "elements")
     merges = star_components(map_groups(tiles, "tile", partial(_link_tile, similarity), "a long, b long"))
     return with_component(classes, merges, "component", "component").union(merges)
 
@@ -127,33 +158,70 @@ def _able_to_link(unsettled: DataFrame, sets: DataFrame, similarity: Similarity)
     return foreign.where(similarity.is_reached(F.col("count"), F.col("size"))).select("id")
 
 
-def _neighbourhoods(unsettled: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Each unsettled set once, in the ``area`` of all that it is connected to through buckets."""
-    areas = star_components(_followers(unsettled.select("id", "bucket"), "bucket").select("id", "leader"))
-    members = with_component(unsettled.select("id", "class").distinct(), areas, "id", "area")
-    return materialize(members.join(sketches.select("id", "size", "signature"), "id"))
+def _in_finer_buckets(members: DataFrame, sets: DataFrame, bandings: Iterable[Banding]) -> DataFrame:
+    """The members, with the crowded buckets exchanged for those of the next banding for as long as that saves work."""
+    settled = []
+    for banding in bandings:
+        main, rest = F.max("count").alias("main"), (F.sum("count") - F.max("count")).alias("rest")
+        buckets = members.groupBy("bucket", "class").count().groupBy("bucket").agg(main, rest)
+        crowded = materialize(buckets.where(F.col("rest") > CROWDED_BUCKET))
+        pairs = crowded.agg(F.sum(F.col("rest") * (F.col("rest") / 2 + F.col("main")))).first()[0]
+        crowd = join_summary(members, crowded, ["bucket"], "left_semi").select("id", "class").distinct()
+        if not pairs or pairs <= PAIRS_PER_ENTRY * banding.bands * crowd.count():
+            break
+        settled.append(join_summary(members, crowded, ["bucket"], "left_anti"))
+        banded = map_batches(crowd.join(sets, "id"), partial(_band, banding), "id long, class long, finer array<long>")
+        entries = materialize(banded).select("id", "class", F.explode("finer").alias("bucket"))
+        members = materialize(_in_mixed_groups(entries, "bucket"))
+    return stack([*settled, members])
 
 
-def _tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Deal each area into blocks, and copy each block into a ``tile`` with each block that it must meet.
+def _band(banding: Banding, ids: pa.Array, classes: pa.Array, elements: pa.Array) -> Columns:
+    return {"id": ids, "class": classes, "finer": list(banding.buckets(Ragged.from_lists(elements)))}
 
-    The area's largest class gets the last blocks, which meet only the blocks of the rest.
+
+def _plausible_members(
+    unsettled: DataFrame, sets: DataFrame, similarity: Similarity, bandings: Iterable[Banding]
+) -> DataFrame:
+    """Each set that may have a link to another class, in the ``area`` of all that such links would connect it to."""
+    classed = materialize(unsettled.select("id", "class").distinct())
+    own_sets = sets.join(classed, "id", "left_semi")
+    bitmaps = materialize(map_batches(own_sets, partial(set_bitmaps, similarity.threshold), BITMAP_SCHEMA))
+    members = _in_finer_buckets(unsettled.select("id", "class", "bucket"), sets, bandings).join(bitmaps, "id")
+    members = members.withColumn("shelf", F.xxhash64("bucket", "width"))
+    tiles = _tiles(members, "shelf", F.greatest("width", F.lit(MIN_BITMAP_WEIGHT)), BLOCK_BYTES)
+    listed = F.sort_array(F.collect_list(F.struct("side", "id", "class", "size", "bitmap")))
+    # A tile is far more work than its bytes suggest, so its shuffle must not be merged into few tasks.
+    tiles = tiles.repartition(shuffle_tasks(sets.sparkSession), "tile")
+    tiles = tiles.groupBy("tile", "width").agg(listed.alias("members")).drop("tile")
+    links = map_batches(tiles, partial(screen_tiles, similarity.threshold), "a long, b long")
+    areas = star_components(links).select(F.explode(F.array("node", "component")).alias("id"), "component")
+    return classed.join(areas.toDF("id", "area").distinct(), "id")
+
+
+def _tiles(members: DataFrame, group: str, weight: Column, block_weight: int) -> DataFrame:
+    """Deal each group into blocks, and copy each block to its ``side`` of a ``tile`` with each that it must meet.
+
+    The group's largest class gets the last blocks, which meet only the blocks of the rest. If it is less than half of
+    the group, setting it apart would save little and cost a copy of the rest, so it is dealt with the others.
     """
-    weights = members.groupBy("area", "class").agg(F.sum(F.greatest("size", F.lit(MIN_SET_WEIGHT))).alias("weight"))
-    layouts = weights.groupBy("area").agg(
-        F.max_by("class", F.struct("weight", "class")).alias("main_class"),
-        F.ceil(F.max("weight") / BLOCK_ELEMENTS).alias("main_blocks"),
-        F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_ELEMENTS).alias("rest_blocks"),
+    weights = members.groupBy(group, "class").agg(F.sum(weight).alias("weight"))
+    has_main = 2 * F.max("weight") >= F.sum("weight")
+    main_weight = F.when(has_main, F.max("weight")).otherwise(0)
+    layouts = weights.groupBy(group).agg(
+        F.when(has_main, F.max_by("class", F.struct("weight", "class"))).alias("main_class"),
+        F.ceil(main_weight / block_weight).alias("main_blocks"),
+        F.ceil((F.sum("weight") - main_weight) / block_weight).alias("rest_blocks"),
     )
     is_main, rest_blocks = F.col("class") == F.col("main_class"), F.col("rest_blocks")
     draw = F.xxhash64("id")
     block = F.when(is_main, rest_blocks + F.pmod(draw, "main_blocks")).otherwise(F.pmod(draw, rest_blocks))
     partners = F.when(is_main, rest_blocks).otherwise(rest_blocks + F.col("main_blocks"))
-    placed = join_summary(members, layouts, ["area"], "inner").join(sets, "id")
+    placed = join_summary(members, layouts.where(rest_blocks > 0), [group], "inner")
     copied = placed.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"))
-    tile = F.concat_ws("/", "area", F.least("block", "partner"), F.greatest("block", "partner"))
+    tile = F.concat_ws("/", group, F.least("block", "partner"), F.greatest("block", "partner"))
     side = F.signum(F.col("block") - F.col("partner"))
-    return copied.select(tile.alias("tile"), side.alias("side"), "class", "signature", "elements")
+    return copied.select(tile.alias("tile"), side.alias("side"), *members.columns)
 
 
 def _link_tile(

@@ -6,9 +6,11 @@ sets, and links are closed into components by large-star and small-star (see ``l
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from fractions import Fraction
-from itertools import accumulate
+from functools import partial, reduce
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from revtrail.llm.arrays import Ragged, offsets_of, ranges, scramble
 from revtrail.llm.execution import Columns, map_batches, materialize
-from revtrail.llm.linking import Similarity, similarity_classes
+from revtrail.llm.linking import Banding, Similarity, similarity_classes
 from revtrail.llm.stars import with_component
 from revtrail.llm.words import Words, phrase_hashes
 
@@ -32,7 +34,7 @@ class MinHash:
         shingle_words: The length of a shingle. A text with fewer words has its whole sequence as one shingle.
         threshold: The least Jaccard similarity of two linked documents' shingle sets.
         hashes: The length of a signature.
-        miss_chance: How likely banding, and likewise verification, may lose a link right at the threshold.
+        miss_chance: How likely banding, finer banding and verification may each lose a link right at the threshold.
         seed: Chooses the hash functions.
     """
 
@@ -51,8 +53,8 @@ class MinHash:
     @property
     def similarity(self) -> Similarity:
         """The threshold, and the agreement of signatures that a link falls short of with ``miss_chance`` at most."""
-        count, share = self.hashes, self.threshold
-        chances = (math.comb(count, same) * share**same * (1 - share) ** (count - same) for same in range(count))
+        hashes, share = self.hashes, self.threshold
+        chances = (math.comb(hashes, same) * share**same * (1 - share) ** (hashes - same) for same in range(hashes))
         min_agreement = sum(chance <= self.miss_chance for chance in accumulate(chances))
         return Similarity(Fraction(share).limit_denominator(), min_agreement)
 
@@ -81,19 +83,33 @@ class MinHash:
     def bands(self, signatures: np.ndarray) -> np.ndarray:
         """One row of buckets per signature. Different bands never share a bucket."""
         rows = self.band_rows
-        count = self.hashes // rows
-        buckets = scramble(np.arange(count, dtype=np.uint64))
+        bands = self.hashes // rows
+        buckets = scramble(np.arange(bands, dtype=np.uint64))
         for row in range(rows):
-            buckets = scramble(buckets + signatures[:, row * count : (row + 1) * count])
+            buckets = scramble(buckets + signatures[:, row * bands : (row + 1) * bands])
         return buckets
 
+    def finer_bandings(self) -> Iterator[Banding]:
+        """Ever longer bands of fresh hash functions. Their chances to lose a link add up to ``miss_chance``."""
+        for depth in count(1):
+            rows = (depth + 1) * self.band_rows
+            bands = math.ceil(-math.log(self.miss_chance / 2**depth) / self.threshold**rows)
+            yield Banding(bands, partial(self._fresh_bands, rows, bands))
+
+    def _fresh_bands(self, rows: int, bands: int, sets: Ragged) -> np.ndarray:
+        shingles, buckets = Ragged(sets.values.view(np.uint64), sets.offsets), []
+        for seed in np.random.default_rng([self.seed, rows]).integers(2**64, size=bands, dtype=np.uint64):
+            minima = replace(self, hashes=rows, seed=int(seed)).signatures(shingles)
+            buckets.append(reduce(lambda bucket, minimum: scramble(bucket + minimum), minima.T, seed))
+        return np.column_stack(buckets).view(np.int64)
+
 
 def near_duplicate_components(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """For each row its ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
     The component is the smallest ``doc_id`` that links lead to, and that document is the one kept. A null text or one
     without words is linked with nothing. Rows that share a ``doc_id`` are one node with the links of all their texts.
-    A row without ``doc_id`` has no component and is kept. Other columns are ignored.
+    A row without ``doc_id`` has no component and is kept. Other columns are ignored, and an empty table gives no rows.
     """
 
     def sketch(ids: pa.Array, texts: pa.Array) -> Columns:
@@ -117,7 +133,7 @@ def near_duplicate_components(docs: DataFrame, minhash: MinHash = MinHash()) ->
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     schema = "id long, size long, digest binary, signature array<short>, buckets array<long>"
     sketches = materialize(map_batches(rows, sketch, schema))
-    classes = similarity_classes(sketches, sets_of, minhash.similarity)
+    classes = similarity_classes(sketches, sets_of, minhash.similarity, minhash.finer_bandings())
     sizes = sketches.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"))
     labelled = with_component(sizes, classes, "doc_id", "component_id")
     return labelled.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

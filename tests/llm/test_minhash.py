@@ -2,11 +2,15 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from revtrail.llm import linking
+from revtrail.llm.bitmaps import screen_tiles, set_bitmaps
 from revtrail.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_components
 from revtrail.llm.queries import near_duplicates
 from revtrail.llm.stars import star_components
@@ -34,6 +38,7 @@ def test_sample_matches_sql(spark):
 
 def test_links_near_the_threshold_are_all_found_across_tiles(spark, monkeypatch):
     monkeypatch.setattr(linking, "BLOCK_ELEMENTS", 4_000)
+    monkeypatch.setattr(linking, "BLOCK_BYTES", 2_000)
     boilerplate = made_up_words(7, 60)
     texts = [*drifting_copies(1, 150), *(" ".join(boilerplate + made_up_words(100 + n, n)) for n in range(40))]
     texts += ODD_TEXTS * 2
@@ -44,6 +49,45 @@ def test_links_near_the_threshold_are_all_found_across_tiles(spark, monkeypatch)
     assert 50 < len(set(classes.values())) < 150
 
 
+def templated_pages(count):
+    """Pages that differ only in every tenth word, and so are alike but far from linked."""
+    draw, template = random.Random(0), made_up_words(1, 300)
+    return [[word + str(draw.randrange(10)) * (n % 10 == 0) for n, word in enumerate(template)] for _ in range(count)]
+
+
+@pytest.mark.parametrize("is_crowded", [False, True])
+def test_of_templated_pages_only_the_near_copies_are_compared_in_full(spark, monkeypatch, is_crowded):
+    monkeypatch.setattr(linking, "CROWDED_BUCKET", 8 if is_crowded else linking.CROWDED_BUCKET)
+    monkeypatch.setattr(linking, "PAIRS_PER_ENTRY", 0.2)
+    tiles, groups = linking._tiles, {"area": Counter()}
+
+    def recording(members, group, *weights):
+        groups[group] = bag(members, group)
+        return tiles(members, group, *weights)
+
+    monkeypatch.setattr(linking, "_tiles", recording)
+    pages = templated_pages(400)
+    texts = [*map(" ".join, pages), *(" ".join(page[: 240 + 3 * n]) for n, page in enumerate(pages[-20:]))]
+    classes = brute_force_classes({doc_id: shingles(text, 3) for doc_id, text in enumerate(texts)}, 85)
+    # With so few hashes the bands are short, and a near copy shares no bucket with its original alone.
+    found = near_duplicate_components(documents(spark, enumerate(texts)), MinHash(3, 0.85, hashes=20))
+    assert bag(found, "doc_id", "component_id") == Counter(classes.items())
+    assert 0 < groups["area"].total() <= 40
+    assert (max(groups["shelf"].values()) < 100) == is_crowded
+
+
+@settings(deadline=None)
+@given(st.integers(1, 3_000), st.integers(0, 300), st.integers(0, 300))
+def test_bitmaps_pass_a_pair_that_is_right_at_the_threshold(shared, only_left, only_right):
+    threshold = Fraction(shared, shared + only_left + only_right)
+    sets = pa.array([range(-only_left, shared), range(shared + only_right)], pa.list_(pa.int64()))
+    rows = pa.table(set_bitmaps(threshold, pa.array([1, 2]), sets)).to_pylist()
+    (width, holders), *_ = Counter(row["width"] for row in rows).most_common()
+    tile = [{**row, "side": 0, "class": row["id"]} for row in rows if row["width"] == width]
+    links = screen_tiles(threshold, pa.array([width]), pa.array([tile]))
+    assert (holders, *links["a"], *links["b"]) == (2, 2, 1)
+
+
 def test_ties_case_and_odd_rows(spark):
     words, others = made_up_words(1, 24), made_up_words(2, 24)
     at_threshold = [(1, " ".join(words)), (2, " ".join(words[:20]))]
