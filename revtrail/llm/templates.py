@@ -21,7 +21,7 @@ import operator
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 MAX_CONSTANT_LENGTH = 100_000
 
@@ -81,6 +81,15 @@ class Choice:
     otherwise: "Node"
 
 
+@dataclass(frozen=True)
+class ShortCircuit:
+    """``or`` and ``and``: the left operand if its truth is the ``deciding`` one, and otherwise the right operand."""
+
+    deciding: bool
+    left: "Node"
+    right: "Node"
+
+
 @dataclass(frozen=True)
 class Write:
     """Appends a value to the output."""
@@ -117,7 +126,7 @@ class Loop:
     body: "Node"
 
 
-Node = Constant | Variable | Call | Choice | Write | Assignment | Block | Generation | Loop
+Node = Constant | Variable | Call | Choice | ShortCircuit | Write | Assignment | Block | Generation | Loop
 
 
 @dataclass
@@ -194,8 +203,15 @@ def fold(node: Node, constants: Scope) -> Node:
             if isinstance(condition, Constant):
                 return fold(then if condition.value else otherwise, constants)
             return Choice(condition, fold(then, constants), fold(otherwise, constants))
-        case Write(inner) | Generation(inner) | Loop(inner):
+        case ShortCircuit(deciding, left, right):
+            left = fold(left, constants)
+            if isinstance(left, Constant):
+                return left if bool(left.value) == deciding else fold(right, constants)
+            return ShortCircuit(deciding, left, fold(right, constants))
+        case Write(inner) | Generation(inner):
             return type(node)(fold(inner, constants))
+        case Loop(body):
+            return Loop(fold(body, {name: value for name, value in constants.items() if name not in _LOOP_VARIABLES}))
         case Block(statements):
             return _fold_block(statements, dict(constants))
     return node
@@ -248,6 +264,8 @@ def _generate(node: Node, variables: frozenset[str]) -> Closure:
         case Choice(condition, then, otherwise):
             test, first, second = (_generate(each, variables) for each in (condition, then, otherwise))
             return lambda scope, output: (first if test(scope, output) else second)(scope, output)
+        case ShortCircuit(deciding, left, right):
+            return _short_circuiting(deciding, _generate(left, variables), _generate(right, variables))
         case Block(statements):
             steps = [_generate(statement, variables) for statement in statements]
             return lambda scope, output: [step(scope, output) for step in steps]
@@ -258,6 +276,14 @@ def _generate(node: Node, variables: frozenset[str]) -> Closure:
     raise TemplateError("The loop over the messages must be at the top level.")
 
 
+def _short_circuiting(deciding: bool, left: Closure, right: Closure) -> Closure:
+    def evaluate(scope: Scope, output: Rendering) -> object:
+        value = left(scope, output)
+        return value if bool(value) == deciding else right(scope, output)
+
+    return evaluate
+
+
 def _writing(value: Closure) -> Closure:
     def write(scope: Scope, output: Rendering) -> None:
         text = str(value(scope, output))
@@ -346,10 +372,8 @@ class _Parser:
                 return call(_OPERATORS[type(sign)], operand)
             case ast.BinOp(left, sign, right) | ast.Compare(left, [sign], [right]) if type(sign) in _OPERATORS:
                 return call(_OPERATORS[type(sign)], left, right)
-            case ast.BoolOp(ast.And(), operands):
-                return reduce(lambda left, right: Choice(left, right, Constant(False)), map(self._convert, operands))
-            case ast.BoolOp(ast.Or(), operands):
-                return reduce(lambda left, right: Choice(left, Constant(True), right), map(self._convert, operands))
+            case ast.BoolOp(sign, operands):
+                return reduce(partial(ShortCircuit, isinstance(sign, ast.Or)), map(self._convert, operands))
             case ast.IfExp(condition, then, otherwise):
                 return Choice(*map(self._convert, (condition, then, otherwise)))
         raise SyntaxError(ast.unparse(node))

@@ -2,14 +2,15 @@
 
 import hashlib
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from revtrail.llm.chat import HEADED_TURNS, ChatFormat, format_conversations, read_headed_turns, unescape
 from revtrail.llm.queries import conversation_digests
-from revtrail.llm.templates import Block, Constant, TemplateError, Write, compile_template, fold, parse
+from revtrail.llm.templates import FUNCTIONS, Block, Constant, TemplateError, Write, compile_template, fold, parse
 from tests.llm.support import ODD_TEXTS, with_clashing_columns
 from tests.support import bag
 
@@ -40,6 +41,69 @@ def test_constants_are_folded_into_one_text():
     assert fold(parse(source), {"name": "bot", "size": 5}) == Block((Write(Constant("<BOT> }}4")),))
 
 
+TEXTS = st.deferred(
+    lambda: st.sampled_from(["''", "'a'", "' }} '", "name", "message.text", "message.role"])
+    | st.builds("({} {} {})".format, TEXTS, st.sampled_from(["+", "and", "or"]), TEXTS)
+    | st.builds("{}({})".format, st.sampled_from(["upper", "trim"]), TEXTS)
+    | st.builds("({} if {} else {})".format, TEXTS, VALUES, TEXTS)
+)
+VALUES = st.deferred(
+    lambda: st.sampled_from(["0", "2", "None", "loop.index", "loop.first", "loop.last"])
+    | TEXTS
+    | st.builds("({} {} {})".format, TEXTS, st.sampled_from(["==", "<", "in", "not in"]), TEXTS)
+    | st.builds("({} or {} and not {})".format, VALUES, VALUES, VALUES)
+)
+BLOCKS = st.recursive(
+    st.lists(st.tuples(st.just("write"), VALUES) | st.tuples(st.just("set"), st.sampled_from(["''", "name + '!'"]))),
+    lambda body: st.lists(st.tuples(st.just("if"), VALUES, body, body) | st.tuples(st.just("mark"), body), max_size=3),
+    max_leaves=5,
+)
+
+
+def source_of(block):
+    tags = {
+        "write": "{{{{ {} }}}}|",
+        "set": "{{% set name = {} %}}",
+        "if": "{{% if {} %}}{}{{% else %}}{}{{% endif %}}",
+        "mark": "{{% generation %}}{}{{% endgeneration %}}",
+    }
+    return "".join(
+        tags[kind].format(*(part if isinstance(part, str) else source_of(part) for part in parts))
+        for kind, *parts in block
+    )
+
+
+def interpret(block, names, is_marked=False):
+    """Each character that a block writes and whether it is marked, with Python itself working out the expressions."""
+    names = dict(names)
+    for kind, first, *branches in block:
+        if kind == "write":
+            yield from ((character, is_marked) for character in f"{eval(first, names)}|")
+        elif kind == "set":
+            names["name"] = eval(first, names)
+        elif kind == "if":
+            yield from interpret(branches[not eval(first, names)], names, is_marked)
+        else:
+            yield from interpret(first, names, True)
+
+
+@settings(deadline=None, suppress_health_check=list(HealthCheck))
+@given(BLOCKS)
+def test_compiled_templates_render_as_a_plain_interpreter_does(block):
+    turns, expected = messages([("user", "hi "), ("assistant", ""), ("", "a")]), []
+    for index, turn in enumerate(turns):
+        loop = SimpleNamespace(index=index, first=index == 0, last=index == 2)
+        expected += interpret(block, {**FUNCTIONS, "name": "bot", "message": SimpleNamespace(**turn), "loop": loop})
+    rendered = compile_template(looped(source_of(block)), {"name": "bot", "loop": "shadowed"}).render(turns)
+    marked = {place for start, end in rendered.spans for place in range(start, end)}
+    assert [(character, place in marked) for place, character in enumerate(rendered.text)] == expected
+
+
+def test_and_and_or_give_an_operand():
+    renderer = compile_template(looped("{{ message.text or 'empty' }}/{{ message.text and 'full' }};"))
+    assert renderer.render(messages([("user", "hello"), ("user", "")])).text == "hello/full;empty/;"
+
+
 def test_markers_cover_what_they_enclose_and_parts_add_up():
     body = "{% generation %}{{ loop.index }}{% generation %}{{ trim(message.text) }}{% endgeneration %}"
     renderer = compile_template("[" + looped(body + "{% endgeneration %}{{ '' if loop.last else ',' }}") + "]")
