@@ -6,8 +6,10 @@ member spreads to all, except to those that a rule explicitly allows.
 """
 
 import html
+import re
 import string
 from collections.abc import Iterable
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import urljoin
 
@@ -24,8 +26,13 @@ ALLOW, BLOCK = "allow", "block"
 _URL_PARTS = r"(?s)://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 _TRACKING_PARAMETER = r"^(utm_\w*|fbclid|gclid)="
 _INERT_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script\s*>|\z)"
-_POINTING_TAG = r"""(?i)<(?:link\b[^<>]*\srel\s*=\s*["']?canonical|meta\b[^<>]*\shttp-equiv\s*=\s*["']?refresh)[^<>]*"""
-_TAG_TARGET = r"""(?i)(?:\shref|\scontent\s*=\s*["']?[\d.\s]*[;,]\s*url)\s*=\s*["']?\s*([^"'\s]+)"""
+_TAG = r"""(?i)<(?:link|meta|base)\s(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^<>])*+"""
+_MAY_POINT = r"(?i)canonical|refresh"
+
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# A reference without its semicolon stays as it is, because in a URL it is a parameter.
+_CHARACTER_REFERENCE = re.compile(r"&#?\w+;")
+_REFRESH = re.compile(r"""(?is)\s*[\d.]++(?:\s*+[;,]|\s)\s*+(?:url\s*=\s*)?(?:"([^"]*)|'([^']*)|(.*))""")
 
 
 class Rule(NamedTuple):
@@ -83,12 +90,15 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
 
 
 def declared_links(pages: DataFrame) -> DataFrame:
-    """The absolute ``target`` of each canonical link and refresh redirect in the ``html`` of each ``url``."""
-    tags = F.regexp_extract_all(F.regexp_replace("html", _INERT_MARKUP, ""), F.lit(_POINTING_TAG), 0)
-    pointing = pages.where(F.col("url").isNotNull() & F.col("html").rlike(_POINTING_TAG))
-    found = pointing.select("url", F.explode(tags).alias("tag"))
-    written = found.select("url", F.regexp_extract("tag", _TAG_TARGET, 1).alias("target")).where(F.col("target") != "")
-    return map_batches(written, _resolve, "url string, target string")
+    """The absolute ``target`` of each canonical link and refresh redirect in the ``html`` of each ``url``.
+
+    Comments and scripts are passed over, and a target is relative to the page's ``<base>`` if it has one. The markup
+    stays in the JVM, and only the few tags that matter are read in Python.
+    """
+    tags = F.regexp_extract_all(F.regexp_replace("html", _INERT_MARKUP, ""), F.lit(_TAG), 0)
+    pointing = pages.where(F.col("url").isNotNull() & F.col("html").rlike(_MAY_POINT))
+    found = pointing.select("url", F.filter(tags, lambda tag: tag.rlike(f"{_MAY_POINT}|^<base")).alias("tags"))
+    return map_batches(found, _read_links, "url string, target string")
 
 
 def host(url: Column) -> Column:
@@ -138,11 +148,34 @@ def _longest_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return best.select("url", "best.*")
 
 
-def _resolve(urls: pa.Array, targets: pa.Array) -> Columns:
-    def absolute(url: str, target: str) -> str | None:
-        try:
-            return urljoin(url, html.unescape(target) if ";" in target else target)
-        except ValueError:
-            return None
+def _read_links(urls: pa.Array, tags: pa.Array) -> Columns:
+    links = [(url, target) for url, own in zip(urls.to_pylist(), tags.to_pylist()) for target in _targets(url, own)]
+    return {"url": [url for url, _ in links], "target": [target for _, target in links]}
+
+
+def _targets(url: str, tags: list[str]) -> list[str | None]:
+    bases, written = [], []
+    for name, attributes in map(_parse_tag, tags):
+        if name == "base" and "href" in attributes:
+            bases.append(attributes["href"])
+        elif name == "link" and "canonical" in attributes.get("rel", "").lower().split():
+            written.append(attributes.get("href", ""))
+        elif name == "meta" and attributes.get("http-equiv", "").strip().lower() == "refresh":
+            refresh = _REFRESH.match(attributes.get("content", ""))
+            written.append("".join(refresh.groups("")) if refresh else "")
+    base = (_absolute(url, bases[0]) if bases else None) or url
+    return [_absolute(base, target) for target in written if target.strip()]
+
+
+def _parse_tag(tag: str) -> tuple[str, dict[str, str]]:
+    """A tag's name and attributes, with the names in lower case. Of a repeated attribute the first counts."""
+    name, *attributes = _ATTRIBUTE.findall(tag, 1)
+    unescape = partial(_CHARACTER_REFERENCE.sub, lambda reference: html.unescape(reference[0]))
+    return name[0].lower(), {key.lower(): unescape("".join(value)) for key, *value in reversed(attributes)}
+
 
-    return {"url": urls, "target": list(map(absolute, urls.to_pylist(), targets.to_pylist()))}
+def _absolute(base: str, target: str) -> str | None:
+    try:
+        return urljoin(base, target.strip())
+    except ValueError:
+        return None

@@ -1,11 +1,13 @@
 """Rules decide the pages that they fit, and blocks spread to aliases. All addresses are made up."""
 
+import random
+
 import pytest
 
 from revtrail.llm.queries import page_verdicts
 from revtrail.llm.urls import ALLOW, BLOCK, Rule, declared_links, judge_pages, rule_table
 from revtrail.specifications import specification
-from tests.llm.support import with_clashing_columns
+from tests.llm.support import smallest_reachable, with_clashing_columns
 from tests.support import assert_matches_sql, bag, sample_folder
 
 RULES = [Rule(BLOCK, "bad.test"), Rule(ALLOW, "bad.test", "/fine"), Rule(ALLOW, "Good.test"), Rule(BLOCK, "good.test")]
@@ -73,6 +75,21 @@ def test_blocks_spread_to_all_aliases_but_the_allowed(spark):
     assert {(row.verdict, row.blocked_by) for row in judged} == {(ALLOW, None), (BLOCK, "https://bad.test/uncrawled")}
 
 
+def test_a_random_alias_graph_is_judged_as_by_merging_sets(spark):
+    draw = random.Random(0)
+    urls = [f"http://{draw.choice(['bad', 'good', 'good', *['plain'] * 12])}.test/{n}" for n in range(600)]
+    edges = [(url, draw.choice(urls)) for url in draw.sample(urls, 280)]
+    declared, redirects = dict(edges[:200]), spark.createDataFrame(edges[200:], ["url", "target"])
+    classes, expected = smallest_reachable(urls, edges), {}
+    for page_id, url in enumerate(urls):
+        blocker = min((other for other in urls if "bad" in other and classes[other] == classes[url]), default=None)
+        verdict = ALLOW if "good" in url or not blocker else BLOCK
+        expected[page_id, verdict, blocker if "plain" in url else None] = 1
+    rows = [(page_id, url, canonical(declared[url]) if url in declared else "") for page_id, url in enumerate(urls)]
+    judged = judge_pages(pages(spark, rows), rule_table(spark, RULES), redirects)
+    assert bag(judged, "page_id", "verdict", "blocked_by") == expected
+
+
 @pytest.mark.parametrize(
     ("markup", "targets"),
     [
@@ -81,8 +98,13 @@ def test_blocks_spread_to_all_aliases_but_the_allowed(spark):
         ("<meta content=\"5;url='/d'\" http-equiv=refresh>" + "<link " * 50_000, ["http://a.test/d"]),
         (f"<link rel=stylesheet href=e><script>{canonical('f')}</script><meta http-equiv=refresh content=5>", []),
         (canonical("http://[broken"), [None]),
+        ('<link rel="alternate Canonical" href=/g><link rel="canonical-x" href=/no>', ["http://a.test/g"]),
+        ('<meta http-equiv="refresh" content="0; http://b.test/h">', ["http://b.test/h"]),
+        (f'{canonical("i")}<base target=_top><BASE href="//b.test/x/"><base href=/no/>', ["http://b.test/x/i"]),
+        (canonical("/it's"), ["http://a.test/it's"]),
+        ('<link title="a > rel=canonical" href=/no><link title="href=/no" rel=canonical href=/j>', ["http://a.test/j"]),
     ],
-    ids=["relative", "unquoted", "refresh", "inert", "malformed"],
+    ids=["relative", "unquoted", "refresh", "inert", "malformed", "tokens", "bare", "base", "apostrophe", "quoted"],
 )
 def test_links_are_read_from_markup(spark, markup, targets):
     links = declared_links(pages(spark, [(1, "http://a.test/dir/page", markup)]))
