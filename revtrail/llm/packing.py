@@ -23,10 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revtrail.llm.arrays import Ragged
-from revtrail.llm.execution import Columns, dealt_in_turn, map_batches, map_groups, small_batches
+from revtrail.llm.execution import Columns, dealt_in_turn, map_batches, map_groups, materialize, small_batches
 from revtrail.llm.tokens import TOKEN_ID, codec, read_definition
 
 POOL_BYTES = 2**22
+# What a row weighs besides its text, and the share of a pool that the copies of one row may take.
+ROW_BYTES = 16
+CROWDING_SHARE = 1 / 8
 PIECES_SCHEMA = (
     "doc_id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 )
@@ -96,17 +99,15 @@ def pack_documents(
 
     A null text is empty and so gives one id. A repeated row is packed as often as it occurs, and a row without
     ``doc_id`` like any other. Ties go to the smaller ``doc_id``, so the result does not depend on the input's order
-    or partitions. Other columns are ignored.
+    or partitions. Other columns are ignored, and an empty table gives no rows.
 
     Returns:
         One row per piece: ``doc_id``, its ``start`` and ``length`` among the ``doc_tokens`` of the document, its
         ``token_ids``, and its ``offset`` in the sequence ``sequence_id``. Sequence ids are not consecutive.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 1
-    pool = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(size / pool_bytes))).cast("int").alias("pool")
+    pooled = _in_pools(docs.select(F.col("doc_id").cast("long"), "text"), pool_bytes)
     pack = partial(_pack_pool, read_definition(tokenizer_path), packing)
-    return map_groups(dealt_in_turn(texts.select(pool, "doc_id", "text"), "pool"), "pool", pack, PIECES_SCHEMA)
+    return map_groups(dealt_in_turn(pooled, "pool"), "pool", pack, PIECES_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
@@ -130,9 +131,36 @@ def assemble_sequences(pieces: DataFrame, packing: Packing = Packing()) -> DataF
     return map_batches(grouped, join, "sequence_id long, token_ids binary, piece_lengths array<long>")
 
 
-def _pack_pool(definition: str, packing: Packing, pools: pa.Array, doc_ids: pa.Array, texts: pa.Array) -> Columns:
+def _in_pools(texts: DataFrame, pool_bytes: int) -> DataFrame:
+    """The ``pool`` of each row, and how many ``copies`` of the row it gets.
+
+    Hashing would put all copies of a row in one pool. A row whose copies would crowd it is therefore counted on the map
+    side, and its count is divided among consecutive pools.
+    """
+    keyed, copies = texts.withColumn("key", F.xxhash64("doc_id", "text")), F.col("copies")
+    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES).alias("size")
+    sizes = materialize(keyed.groupBy("key").agg(size, F.count("*").alias("copies")))
+    pools = math.ceil((sizes.agg(F.sum("size")).first()[0] or 1) / pool_bytes)
+    crowded = materialize(sizes.where((copies > 1) & (F.col("size") > pool_bytes * CROWDING_SHARE)).select("key"))
+
+    single = keyed.join(crowded, "key", "left_anti").withColumns({"turn": F.lit(0), "copies": F.lit(1)})
+    counted = keyed.join(crowded, "key", "left_semi").groupBy("doc_id", "text")
+    turns = F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(pools)) - 1))
+    divided = (
+        counted.agg(F.min("key").alias("key"), F.count("*").alias("copies"))
+        .withColumn("turn", turns)
+        .withColumn("copies", F.ceil((copies - F.col("turn")) / pools))
+    )
+    pool = ((F.pmod("key", F.lit(pools)) + F.col("turn")) % pools).cast("int").alias("pool")
+    return single.unionByName(divided).select(pool, "doc_id", "text", "copies")
+
+
+def _pack_pool(
+    definition: str, packing: Packing, pools: pa.Array, doc_ids: pa.Array, texts: pa.Array, copies: pa.Array
+) -> Columns:
     docs = pa.record_batch({"doc_id": doc_ids, "text": texts})
-    docs = docs.take(pc.sort_indices(docs, [("doc_id", "ascending"), ("text", "ascending")]))
+    order = pc.sort_indices(docs, [("doc_id", "ascending"), ("text", "ascending")]).to_numpy()
+    docs = docs.take(np.repeat(order, copies.to_numpy()[order]))
     encoded = [codec(definition).encode(Ragged.from_bytes(batch["text"])).to_bytes() for batch in small_batches([docs])]
     bare = Ragged.from_bytes(pa.concat_arrays(encoded), TOKEN_ID)
     ids = Ragged.from_lengths(np.insert(bare.values, bare.offsets[1:], packing.end_id), bare.lengths + 1)

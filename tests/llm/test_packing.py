@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from hypothesis import given, settings
@@ -84,6 +84,15 @@ def test_pools_keep_odd_rows_whatever_the_input_order(spark):
     assert bag(pieces.where("doc_id IS NULL OR doc_id < 2"), "doc_id", "length") == {(None, 2): 3, (0, 1): 1, (1, 1): 1}
 
 
+def test_the_copies_of_a_row_are_spread_over_the_pools(strained_spark):
+    rows = [(doc_id, " ".join(made_up_words(doc_id, 5))) for doc_id in range(600)]
+    rows += [rows[0]] * 1_000 + [(None, None)] * 1_001
+    pieces = pack_documents(documents(strained_spark, rows), tokenizer_file(PACKING_VOCABULARY), pool_bytes=10_000)
+    firsts = pieces.where("start = 0").collect()
+    assert Counter(row.doc_id for row in firsts) == Counter(doc_id for doc_id, _ in rows)
+    assert max(Counter(row.sequence_id >> 32 for row in firsts).values()) < len(rows) / 8
+
+
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
     rows = [(1, 2, [7]), (1, 0, [5, 6]), (2, 0, [1, 2, 3, 4])]
     pieces = spark.createDataFrame(
