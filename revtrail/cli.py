@@ -13,7 +13,7 @@ from types import UnionType
 from revtrail.catalog import Job, all_jobs
 from revtrail.functions.columns import MissingColumnError
 from revtrail.session import build_session
-from revtrail.sources.csv_files import UnreadableCsvError
+from revtrail.sources.csv_records import UnreadableCsvError
 from revtrail.sources.database import Database
 from revtrail.sources.tables import Source
 from revtrail.sources.workspace import release_staged, write_table
@@ -47,7 +47,10 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("source", help="a folder of Parquet extracts, or a JDBC address")
+        if typing.get_origin(inspect.signature(job).parameters["source"].annotation) is Sequence:
+            command.add_argument("source", nargs="+", help="folders of saved CSV histories, oldest first")
+        else:
+            command.add_argument("source", help="a folder of Parquet extracts or of saved CSV files, or a JDBC address")
         for parameter in _job_parameters(job).values():
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option_settings(parameter))
         common = command.add_argument_group("options of every job")
@@ -82,8 +85,8 @@ def _first_alternative(annotation: object) -> object:
     return typing.get_args(annotation)[0] if isinstance(annotation, UnionType) else annotation
 
 
-def _source(options: argparse.Namespace) -> Source:
-    if not options.source.startswith("jdbc:"):
+def _source(options: argparse.Namespace) -> Source | list[str]:
+    if isinstance(options.source, list) or not options.source.startswith("jdbc:"):
         return options.source
     settings = json.loads(options.database_settings.read_text()) if options.database_settings else {}
     return Database(options.source, **settings)

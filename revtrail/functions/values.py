@@ -84,10 +84,10 @@ def as_short_text(value: Column, data_type: T.DataType) -> Column:
     return as_text(value, data_type)
 
 
-def from_text(text: Column, data_type: T.DataType) -> Column:
-    """The value that ``as_text`` showed as ``text``."""
+def from_text(text: Column, data_type: T.DataType, or_null: bool = False) -> Column:
+    """The value that ``as_text`` showed as ``text``. With ``or_null``, text that shows none is no error."""
     if isinstance(data_type, T.BinaryType):
         return F.unhex(text)
     if isinstance(data_type, _NESTED):
         return F.from_json(text, data_type)
-    return text.cast(data_type)
+    return text.try_cast(data_type) if or_null else text.cast(data_type)

@@ -25,7 +25,7 @@ from revtrail.plans import comparisons, histories, reports
 from revtrail.plans.comparisons import BY_ENTITY, BY_SEQUENCE, Comparison
 from revtrail.plans.reports import CSV_HEADERS, Report
 from revtrail.session import concurrently
-from revtrail.sources.csv_files import read_csv, write_csv
+from revtrail.sources.csv_files import read_back, write_csv
 from revtrail.sources.tables import Source, open_tables
 from revtrail.sources.workspace import output_folder
 
@@ -180,7 +180,7 @@ def combined_report_export(
     published = lines.withColumnsRenamed(CSV_HEADERS)
     path = f"{output_folder(spark, output, 'combined_report_export')}/report"
     write_csv(published, path)
-    return read_csv(spark, path, published.schema).toDF(*lines.columns)
+    return read_back(spark, path, published.schema).toDF(*lines.columns)
 
 
 def save_report(report: Report, path: str, single_file: bool = False) -> None:
@@ -193,6 +193,15 @@ def save_history(compared: Comparison, path: str, in_order: bool = False) -> Non
     write_csv(compared.history.with_csv_headers(compared.history_rows(in_order)), path)
 
 
+def save_counts(compared: Mapping[str, Comparison], path: str) -> None:
+    """Write and log the rows read, changes found, changes kept and creation records of each level."""
+    counts = comparisons.summary(compared, "entity_type")
+    write_csv(counts.orderBy("entity_type").limit(len(LEVELS)), path)
+    if log.isEnabledFor(logging.INFO):
+        for level in read_back(counts.sparkSession, path, counts.schema).take(len(LEVELS)):
+            log.info("%s history: %d rows read, %d changes found, %d changes kept, %d creation records", *level)
+
+
 def _publish(
     spark: SparkSession,
     build_report: Callable[[], Report],
@@ -211,12 +220,4 @@ def _publish(
         partial(save_history, comparison, f"{folder}/{level}_history", in_order=single_file)
         for level, comparison in compared.items()
     )
-    return concurrently(spark, report_rows, partial(_save_counts, compared, f"{folder}/counts"), *save_histories)[0]
-
-
-def _save_counts(compared: Mapping[str, Comparison], path: str) -> None:
-    counts = comparisons.summary(compared, "entity_type")
-    write_csv(counts.orderBy("entity_type").limit(len(LEVELS)), path)
-    if log.isEnabledFor(logging.INFO):
-        for level in read_csv(counts.sparkSession, path, counts.schema).take(len(LEVELS)):
-            log.info("%s history: %d rows read, %d changes found, %d changes kept, %d creation records", *level)
+    return concurrently(spark, report_rows, partial(save_counts, compared, f"{folder}/counts"), *save_histories)[0]

@@ -11,7 +11,7 @@ from revtrail.functions.values import as_flag_text, as_text, count_true
 from revtrail.operators.changes import Field, change_slots, count_changed, normalize_missing, value_slots
 from revtrail.operators.combine import stack
 from revtrail.operators.timeline import HAS_NEXT, HAS_PREVIOUS, before
-from revtrail.plans.histories import History, sorted_by_time
+from revtrail.plans.histories import LIVE_PARENT, History, sorted_by_time
 from revtrail.sources.workspace import stage
 
 # A report leaves out every column whose name contains one of its terms, ignoring case.
@@ -60,7 +60,7 @@ class Comparison:
     def history_rows(self, in_order: bool) -> DataFrame:
         """The distinct rows of the history. Having them in the order they were compared in costs a shuffle."""
         rows = sorted_by_time(self.rows, self.group) if in_order else self.rows
-        return rows.select(columns(self.history.labels))
+        return rows.select(columns(self.history.saved_columns))
 
     def successors(self) -> DataFrame:
         """The rows that have a row before them, each giving ``CHANGES_KEPT`` report rows."""
@@ -120,7 +120,7 @@ def compare_history(
     else:
         rows, is_new = timeline.with_previous(rows, names), F.lit(False)
     rows = rows.select(
-        *columns(dict.fromkeys([*names, group])),
+        *columns(dict.fromkeys([*history.saved_columns, group])),
         *(before(field.name) for field in fields),
         HAS_PREVIOUS,
         is_new.alias(_IS_NEW),
@@ -151,8 +151,8 @@ def compare_within_parents(
     history: History, skip_terms: Sequence[str] = REQUIREMENT_SKIP_TERMS, compare: str = BY_SEQUENCE
 ) -> Comparison:
     """Compare the snapshots of each requirement's direct children. Primary requirements are left out."""
-    children = history.where(F.col("live_parent_id").isNotNull()).without("sr_name")
-    return compare_history(children, _group(compare, "live_parent_id"), skip_terms)
+    children = history.where(F.col(LIVE_PARENT).isNotNull()).without("sr_name")
+    return compare_history(replace(children, carried=(LIVE_PARENT,)), _group(compare, LIVE_PARENT), skip_terms)
 
 
 def summary(compared: Mapping[str, Comparison], name_as: str) -> DataFrame:

@@ -24,6 +24,7 @@ from revtrail.sources.workspace import stage
 HISTORY_ORDER = ("revtstmp", "rev", "identifier")
 LOOKUP_JOINS = ("inner", "left")
 ROW_NUMBER = "row_no"
+LIVE_PARENT = "live_parent_id"
 
 # The columns that each history puts before and after the audit table's own.
 CONTEXT = {
@@ -49,6 +50,7 @@ class History:
         snapshots: The audit rows before any join.
         owners: What each entity belongs to, by ``identifier``, if the snapshots do not say so.
         fits_one_task: Whether the snapshots are known to be so few that no group of them is worth cutting.
+        carried: Further columns of the rows, which are saved with the history but never compared.
     """
 
     level: Level
@@ -57,6 +59,12 @@ class History:
     snapshots: DataFrame
     owners: DataFrame | None = None
     fits_one_task: bool = False
+    carried: tuple[str, ...] = ()
+
+    @property
+    def saved_columns(self) -> list[str]:
+        """The columns that its files hold."""
+        return [*self.labels, *self.carried]
 
     def with_csv_headers(self, rows: DataFrame) -> DataFrame:
         """Rows of this history under its labels, with ``AUD_`` before any that could be taken for an added column."""
@@ -75,7 +83,7 @@ class History:
     def in_order(self, group: str) -> tuple[Timeline, DataFrame]:
         """The order within each value of ``group``, by time, revision and entity, and the rows to use it with."""
         order = tuple(name for name in HISTORY_ORDER if name != group)
-        rows = self.rows.select(columns(dict.fromkeys([*self.labels, group])))
+        rows = self.rows.select(columns(dict.fromkeys([*self.saved_columns, group])))
         if self.fits_one_task:
             return Timeline((group,), order), rows
 
@@ -167,7 +175,7 @@ def _snapshots(tables: Tables, level: Level, *required: str) -> History:
 
 def _is_contested(level: Level, label: str) -> bool:
     """Whether a label is an added column's in upper case, behind any number of ``AUD_``."""
-    added = [ROW_NUMBER, *(CONTEXT_LABELS.get(name, name) for names in CONTEXT[level] for name in names)]
+    added = [ROW_NUMBER, LIVE_PARENT, *(CONTEXT_LABELS.get(name, name) for names in CONTEXT[level] for name in names)]
     return re.sub(f"^({_HEADER_PREFIX})+", "", label) in map(str.upper, added)
 
 

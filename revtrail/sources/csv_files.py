@@ -6,8 +6,8 @@ quotes, inner quotes are doubled, nothing is trimmed, and an empty field is a mi
 
 import csv
 import io
+from functools import partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,9 +15,10 @@ from pyspark.sql import types as T
 from revtrail.functions.columns import column, columns
 from revtrail.functions.csv_text import is_decimal, to_long, to_time
 from revtrail.functions.values import as_text, from_text
+from revtrail.sources.csv_records import CsvColumn, scan_csv
 from revtrail.sources.workspace import join_files, list_names, new_staging_path, output_writer
 
-# A file with quoted line breaks cannot be split between readers, so files are kept to a moderate length.
+# Most readers cannot split a file with quoted line breaks, so files are kept to a moderate length.
 RECORDS_PER_FILE = 2_000_000
 SINGLE_FILE_NAME = "part-00000.csv"
 
@@ -32,10 +33,6 @@ _PLAIN_TYPES = (T.StringType, T.IntegralType)
 _MAX_DECIMAL_DIGITS = 38
 
 
-class UnreadableCsvError(OSError):
-    """CSV files that a job needs are missing or cannot be opened."""
-
-
 def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
     """Write rows as the folder of CSV files at ``path``, each file with a header.
 
@@ -55,21 +52,38 @@ def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Load CSV files with the schema they were saved from, or else with the names in their header and inferred types.
+    """Load a CSV file or folder in the types of ``schema``, or else with the names in its header and inferred types.
+
+    A file of any size is read once, by as many tasks as it has splits (see ``csv_records``). All files must have the
+    same columns, in any order. Without a schema, the first file gives the order.
 
-    A header that does not match the schema or a damaged record fails the read instead of turning into nulls.
+    Raises:
+        UnreadableCsvError: There is no file, or one is empty, has other columns or holds a damaged record.
     """
+    scanned = scan_csv(spark, path)
+    names = (scanned.files.orderBy("file_path").first().header or [""]) if schema is None else schema.names
+    has_others = F.sort_array("header") != F.sort_array(F.lit(names))
+    scanned.require_headers(F.when(has_others, f"its columns are not {', '.join(names)}"))
+    parsers = {field.name: partial(from_text, data_type=field.dataType, or_null=True) for field in schema or ()}
+    wanted = [CsvColumn(f"_c{place}", [name], parsers.get(name)) for place, name in enumerate(names)]
+    rows = scanned.load(wanted).drop("folder_no")
+    typed = _in_types(rows, _inferred_schema(rows)) if schema is None else rows
+    return typed.toDF(*(name or placeholder for name, placeholder in zip(names, typed.columns)))
+
+
+def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A lazy view of the files that ``write_csv`` has just written from rows of this schema.
+
+    They are many and of bounded length, so a task per file is parallel enough and nothing need be staged. A header that
+    does not match the schema or a damaged record fails the read instead of turning into nulls.
+    """
+    as_texts = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
     reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
-    if schema is not None:
-        reader = reader.schema(T.StructType([T.StructField(name, T.StringType()) for name in schema.names]))
-    try:
-        text = reader.csv(path)
-    except AnalysisException as error:
-        raise UnreadableCsvError(f"Cannot read CSV files at {path}: {error.getMessage()}") from error
-    if not text.inputFiles():
-        raise UnreadableCsvError(f"Cannot read CSV files at {path}: the folder holds none.")
-    fields = _inferred_schema(text) if schema is None else schema
-    return text.select([from_text(column(field.name), field.dataType).alias(field.name) for field in fields])
+    return _in_types(reader.schema(as_texts).csv(path), schema)
+
+
+def _in_types(text: DataFrame, schema: T.StructType) -> DataFrame:
+    return text.select([from_text(column(field.name), field.dataType).alias(field.name) for field in schema])
 
 
 def _write_joined(text: DataFrame, path: str) -> None:

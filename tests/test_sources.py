@@ -1,5 +1,6 @@
 """CSV files, the database reader and the shared folder."""
 
+import gzip
 import uuid
 from datetime import date, datetime
 from decimal import Decimal
@@ -10,7 +11,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from revtrail.jobs import extracts, reports
-from revtrail.sources.csv_files import UnreadableCsvError, read_csv, write_csv
+from revtrail.sources.csv_files import read_back, read_csv, write_csv
+from revtrail.sources.csv_records import UnreadableCsvError
 from revtrail.sources.database import Database
 from revtrail.sources.tables import open_tables
 from revtrail.sources.workspace import CHECKPOINT_SETTING, shared_folder, stage
@@ -25,22 +27,24 @@ HARD_TEXTS = [
 ]
 
 
-def test_every_text_survives_csv(spark, tmp_path):
+@pytest.mark.parametrize("read", [read_csv, read_back])
+def test_every_text_survives_csv(spark, tmp_path, read):
     first_and_last = [(text, place, text) for place, text in enumerate(HARD_TEXTS)]
     rows = spark.createDataFrame(first_and_last, "a string, n int, b string")
     write_csv(rows, str(tmp_path / "texts"))
-    assert bag(read_csv(spark, str(tmp_path / "texts"), rows.schema)) == bag(rows.replace("", None))
+    assert bag(read(spark, str(tmp_path / "texts"), rows.schema)) == bag(rows.replace("", None))
     by_python = sorted((int(row["n"]), row["a"], row["b"]) for row in csv_records(tmp_path / "texts"))
     assert by_python == [(place, text or "", text or "") for place, text in enumerate(HARD_TEXTS)]
 
 
-def test_every_type_survives_csv(strained_spark, tmp_path):
+@pytest.mark.parametrize("read", [read_csv, read_back])
+def test_every_type_survives_csv(strained_spark, tmp_path, read):
     skipped_time = datetime(2023, 3, 12, 2, 30, 0, 5)
     values = (2**63 - 1, Decimal("0.10"), 1e-7, True, date(1999, 1, 2), skipped_time, b"\x00", [1])
     schema = "a long, b decimal(12,2), c double, d boolean, e date, f timestamp_ntz, g binary, h array<int>"
     rows = strained_spark.createDataFrame([values, (None,) * len(values)], schema)
     write_csv(rows, str(tmp_path / "types"))
-    loaded = read_csv(strained_spark, str(tmp_path / "types"), rows.schema)
+    loaded = read(strained_spark, str(tmp_path / "types"), rows.schema)
     assert loaded.dtypes == rows.dtypes
     assert loaded.orderBy("a").collect() == rows.orderBy("a").collect()
 
@@ -65,7 +69,32 @@ def test_missing_csv_files_are_named(spark, tmp_path, folder):
 def test_damaged_csv_files_fail_the_read(spark, tmp_path, damaged):
     (tmp_path / "saved.csv").write_text(damaged)
     with pytest.raises(Py4JJavaError, match="saved.csv"):
-        read_csv(spark, str(tmp_path), spark.range(1).schema).collect()
+        read_back(spark, str(tmp_path), spark.range(1).schema).collect()
+
+
+@pytest.mark.parametrize(
+    ("damaged", "fault"),
+    [
+        ("id\n1\n1,2\n", "record 2 does not fit the header"),
+        ("id\none\n", "record 1 has no valid id"),
+        ('id\n1"\n2"\n', "a quote is out of place"),
+        ("other\n1\n", "its columns are not id"),
+        ("id,id\n", "its header repeats a name"),
+        ("", "it has no header"),
+    ],
+)
+def test_a_damaged_csv_file_is_named_with_its_fault(spark, tmp_path, damaged, fault):
+    (tmp_path / "intact é.csv").write_text("id\n1\n")
+    (tmp_path / "saved.csv").write_text(damaged)
+    with pytest.raises(UnreadableCsvError, match=f"saved.csv: {fault}"):
+        read_csv(spark, str(tmp_path), spark.range(1).schema)
+
+
+def test_files_from_other_tools_are_read_by_their_names(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(",id,ID\r\n0,1,x\r\n\r\n".encode("utf-8-sig"))
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'"ID",,id\n"y\nz",1,2'))
+    loaded = read_csv(spark, str(tmp_path))
+    assert (loaded.columns, bag(loaded)) == (["_c0", "id", "ID"], {(0, 1, "x"): 1, (1, 2, "y\nz"): 1})
 
 
 @pytest.fixture(scope="module")
