@@ -1,11 +1,11 @@
 """Working from requirement histories that were saved as CSV, each file with a header of its own.
 
-The source is a folder of such files, or has the table ``history_lines``, which holds them as one row per record with
-the header as line 0. All files are handled in one plan: records are split into arrays, and each is read through its
-own file's header.
+The source has the table ``history_lines``, which holds the files as one row per record with the header as line 0. With
+``from_csv`` it is a folder of such files instead. The caller says which, so a missing table is an error and never leads
+to reading whatever else lies in the folder. All files are handled in one plan: records are split into arrays, and each
+is read through its own file's header.
 """
 
-import os
 import re
 from collections.abc import Sequence
 from functools import partial, reduce
@@ -42,13 +42,13 @@ READABLE_STATUSES = ("ok", "single_row", "empty")
 _MATCHES_NOTHING = "(?!)"
 
 
-def saved_history_check(spark: SparkSession, source: Source) -> DataFrame:
+def saved_history_check(spark: SparkSession, source: Source, from_csv: bool = False) -> DataFrame:
     """Validate every saved history and find its revision and time columns. A bad file affects no other.
 
     The status is the first that applies of ``no_header``, ``missing_column``, ``unreadable`` (a malformed record
     or one of the wrong width), ``empty``, ``single_row`` and ``ok``.
     """
-    files = _checked_files(_split_lines(spark, source))
+    files = _checked_files(_split_lines(spark, source, from_csv))
     return files.select(
         "file_id",
         "status",
@@ -58,12 +58,12 @@ def saved_history_check(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def saved_history_types(spark: SparkSession, source: Source) -> DataFrame:
+def saved_history_types(spark: SparkSession, source: Source, from_csv: bool = False) -> DataFrame:
     """Infer the type of every column of every readable history: empty, integer, decimal, timestamp or text.
 
     A type must fit all of a column's values exactly as written, so ``007`` makes a column text.
     """
-    lines = _split_lines(spark, source)
+    lines = _split_lines(spark, source, from_csv)
     value, is_record = F.col("value"), F.col("line_no") != 0
     kind = (
         F.when(value.isNull(), "missing")
@@ -98,9 +98,9 @@ def saved_history_types(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def saved_history_records(spark: SparkSession, source: Source) -> DataFrame:
+def saved_history_records(spark: SparkSession, source: Source, from_csv: bool = False) -> DataFrame:
     """Read the ids, author, revision and time of every record of the readable histories, however they are headed."""
-    lines = _split_lines(spark, source)
+    lines = _split_lines(spark, source, from_csv)
     readable = _checked_files(lines).where(F.col("status").isin(*READABLE_STATUSES))
     records = join_summary(lines.where(F.col("line_no") != 0), readable, ["file_id"], "inner")
     return records.select("file_id", "line_no", *_report_context())
@@ -111,12 +111,15 @@ def saved_history_report(
     source: Source,
     output: str | None = None,
     skip_terms: Sequence[str] = REQUIREMENT_SKIP_TERMS,
+    from_csv: bool = False,
 ) -> DataFrame:
     """Build the requirement report from saved histories, comparing each record's text with the record before it.
 
-    Files whose status is not ``ok`` are listed with it beside the report.
+    Each file must hold the children of one parent, in order. For files with many parents, such as those that
+    ``requirement_report`` saves, use ``saved_requirement_report``. Files whose status is not ``ok`` are listed with it
+    beside the report.
     """
-    lines = _split_lines(spark, source)
+    lines = _split_lines(spark, source, from_csv)
     files = stage(_checked_files(lines))
     is_ok = F.col("status") == "ok"
     headers = files.where(is_ok).select("file_id", "header", _reported_places(skip_terms).alias("places"))
@@ -143,11 +146,8 @@ def saved_history_report(
     return changes.select(layout)
 
 
-def _split_lines(spark: SparkSession, source: Source) -> DataFrame:
-    try:
-        lines = spread(open_tables(spark, source)["history_lines"])
-    except FileNotFoundError:
-        lines = stage(read_records(spark, os.fspath(source)))
+def _split_lines(spark: SparkSession, source: Source, from_csv: bool) -> DataFrame:
+    lines = read_records(spark, source) if from_csv else spread(open_tables(spark, source)["history_lines"])
     return lines.select("file_id", "line_no", split_record(F.col("line_text")).alias("fields"))
 
 

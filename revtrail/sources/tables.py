@@ -79,6 +79,8 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
 
 def _read(spark: SparkSession, source: Source, name: str) -> DataFrame:
     if isinstance(source, Mapping):
+        if name not in source:
+            raise FileNotFoundError(f"Required table missing: {name}")
         return source[name]
     if isinstance(source, Database):
         return source.read(spark, name, _split_column(name))

@@ -1,15 +1,87 @@
 """From folders of CSV files to records, and from saved histories back to the report."""
 
+import csv
+import io
+import random
 from collections import Counter
 
+import pytest
+
 from revtrail.jobs import reports, saved_histories
 from revtrail.plans.reports import REQUIREMENT_LAYOUT
 from revtrail.session import session_settings
+from revtrail.sources import csv_records
+from revtrail.sources.csv_files import read_csv
 from revtrail.sources.csv_records import read_records
+from revtrail.sources.csv_splits import FRAGMENT, WHOLE
 from revtrail.sources.tables import REQUIRED_COLUMNS
+from revtrail.sources.workspace import stage
 from tests.support import bag
 
 
+def session_with(spark, split_bytes, batch_lines=10_000):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_lines)
+    return session
+
+
+def encoded(records, **dialect):
+    text = io.StringIO(newline="")
+    csv.writer(text, **dialect).writerows(records)
+    return text.getvalue()
+
+
+@pytest.fixture
+def staged(monkeypatch):
+    """Each table that the reader stages, as it was planned and as it was written."""
+    tables = []
+
+    def recording(rows, **options):
+        tables.append((rows, stage(rows, **options)))
+        return tables[-1][1]
+
+    monkeypatch.setattr(csv_records, "stage", recording)
+    return tables
+
+
+@pytest.mark.parametrize(("split_bytes", "batch_lines", "broadcast"), [(23, 10_000, 2**20), (400, 3, 0)])
+def test_tiny_splits_find_the_records_that_pythons_reader_finds(
+    spark, tmp_path, monkeypatch, staged, split_bytes, batch_lines, broadcast
+):
+    monkeypatch.setattr(csv_records, "MAX_BROADCAST_NUMBERS", broadcast)
+    draw = random.Random(split_bytes)
+    # Made up to mislead: fields of nothing but CSV syntax, and one that looks like many records.
+    syntax = ['"', '"', ",", ",", "\n", "\n", "\r\n", "\r", "é", " "]
+    records = [[n, *("".join(draw.choices(syntax, k=draw.randrange(7))) for _ in "ab")] for n in range(60)]
+    records[30][1] = "1,x,y\n" * 150
+    content = encoded([["n", "two\nlines", "b"], *records])
+    (tmp_path / "one.csv").write_bytes(content.encode())
+    header, *expected = csv.reader(io.StringIO(content, newline=""))
+
+    session = session_with(spark, split_bytes, batch_lines)
+    session.conf.set("spark.sql.files.maxPartitionNum", 8)
+    loaded = read_csv(session, str(tmp_path / "one.csv"))
+    assert loaded.columns == header
+    assert bag(loaded) == Counter((int(n), a or None, b or None) for n, a, b in expected)
+    assert len(bag(staged[1][1], "reading")) == 2, "Some guesses should be right and some wrong."
+
+
+def test_one_large_file_is_read_by_many_tasks_and_only_its_cut_records_move(spark, tmp_path, staged, capsys):
+    records = [(n, f'Line one of "{n}",\r\nand line two' * (n % 4) or None) for n in range(30_000)]
+    (tmp_path / "one.csv").write_bytes(encoded([("id", "note"), *records]).encode())
+    session = session_with(spark, 100_000)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert bag(read_csv(session, str(tmp_path))) == Counter(records)
+
+    (cutting, pieces), _, (_, moved), (parsing, _) = staged
+    tasks = len([path for path in pieces.inputFiles() if f"kind={WHOLE}" in path])
+    assert tasks >= 15 and moved.count() <= tasks and bag(pieces, "kind")[(FRAGMENT,)] <= 2 * tasks
+    for plan in (cutting, parsing):
+        plan.explain()
+    assert "partitioning" not in capsys.readouterr().out
+
+
 def test_records_are_found_across_quoted_line_breaks_and_splits(strained_spark, tmp_path):
     records = ["id,note", *(f'{n},"first\r\nsecond ""{n}""\n\nthird"' if n % 3 else f"{n},plain" for n in range(60))]
     (tmp_path / "unix.csv").write_bytes("\n".join(records).encode())
@@ -24,8 +96,15 @@ def test_a_record_of_any_length_is_read_whole_and_an_unclosed_quote_joins_nothin
     (tmp_path / "long.csv").write_text(header + start + "line\n" * 100_001 + '"\n1,2,1,1,Ada,,short\n')
     # The damage is made up for this test.
     (tmp_path / "damaged.csv").write_text(header + start + "line\n" * 1_000)
-    checked = saved_histories.saved_history_check(spark, tmp_path)
-    assert bag(checked, "status", "record_count") == {("ok", 2): 1, ("unreadable", 1_000): 1}
+    (tmp_path / "truncated.csv").touch()
+    checked = saved_histories.saved_history_check(session_with(spark, 100_000), tmp_path, from_csv=True)
+    assert bag(checked, "status", "record_count") == {("ok", 2): 1, ("unreadable", 1_000): 1, ("no_header", 0): 1}
+
+
+def test_two_stray_quotes_do_not_join_the_lines_between_them(spark, tmp_path):
+    lines = ["id,tube", '0,5" long', *(f"{n},short" for n in range(1, 200)), '200,6" long']
+    (tmp_path / "damaged.csv").write_text("\n".join(lines))
+    assert bag(read_records(session_with(spark, 500), tmp_path), "line_no", "line_text") == Counter(enumerate(lines))
 
 
 def test_a_saved_history_gives_the_same_report_as_the_tables(spark, odd_folder, tmp_path):
@@ -33,5 +112,6 @@ def test_a_saved_history_gives_the_same_report_as_the_tables(spark, odd_folder,
     # Saved histories know times only to the second.
     tables["revisions"] = tables["revisions"].where("extract(SECOND FROM revtstmp) % 1 = 0")
     from_tables = bag(reports.requirement_report(spark, tables, tmp_path, parent_ids=[3], single_file=True))
-    from_files = saved_histories.saved_history_report(spark, tmp_path / "requirement_report/requirement_history")
+    saved = tmp_path / "requirement_report/requirement_history"
+    from_files = saved_histories.saved_history_report(spark, saved, from_csv=True)
     assert from_tables and bag(from_files, *REQUIREMENT_LAYOUT) == from_tables

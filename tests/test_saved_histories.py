@@ -57,3 +57,10 @@ def test_the_report_reads_each_record_through_its_header(spark, folder):
 @pytest.mark.parametrize(("skip_terms", "changes"), [([], 8), (["NO.,", "."], 7)])
 def test_skip_terms_are_plain_text_in_any_case(spark, folder, skip_terms, changes):
     assert saved_histories.saved_history_report(spark, folder, skip_terms=skip_terms).count() == changes
+
+
+@pytest.mark.parametrize("job", ["check", "types", "records", "report"])
+def test_a_missing_table_is_named_and_no_other_file_is_read_instead(spark, traced_folder, job):
+    for source in (traced_folder, {}):
+        with pytest.raises(FileNotFoundError, match="Required table missing: .*history_lines"):
+            getattr(saved_histories, f"saved_history_{job}")(spark, source)
