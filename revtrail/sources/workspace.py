@@ -98,6 +98,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def overlap(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two folders are the same, or one lies within the other."""
+    located = (_locate(spark, str(folder)) for folder in (one, other))
+    outer, inner = sorted(system.makeQualified(path).toString().rstrip("/") + "/" for system, path in located)
+    return inner.startswith(outer)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which appears at once or not at all on every file system."""
     file_system, marker = _locate(spark, path)
