@@ -18,10 +18,12 @@ from revtrail.jobs import (
     maintenance,
     point_in_time,
     predictions,
+    recovery,
     report_quality,
     reports,
     saved_histories,
     saved_reports,
+    saved_runs,
 )
 from revtrail.steps import assembling, comparing, joining
 from revtrail.streaming import landing, monitors
@@ -34,11 +36,13 @@ JOB_MODULES = (
     extracts,
     saved_histories,
     saved_reports,
+    saved_runs,
     change_logs,
     point_in_time,
     maintenance,
     integrity,
     findings,
+    recovery,
     activity,
     field_statistics,
     lineage,

@@ -9,7 +9,7 @@ import pytest
 
 from revtrail.catalog import all_jobs
 from revtrail.functions.audit_names import internal_name, shown_names
-from revtrail.jobs import change_logs, maintenance, report_quality, reports, saved_reports
+from revtrail.jobs import change_logs, maintenance, report_quality, reports, saved_reports, saved_runs
 from revtrail.model import AUDIT_SCHEMAS
 from revtrail.plans.trails import revision_trail
 from revtrail.sources.tables import open_tables
@@ -20,6 +20,7 @@ from tests.support import bag
 CLASHING = (
     *("user_id", "revtstmp", "deleted", "kept", "row_no", "reason", "year", "disposition", "period_no", "end_time"),
     *("user", "value", "cpid", "column_name", "slot", "layer_no", "in_hot_group", "_is_new", "aud_cpid", "a.b `c`"),
+    "live_parent_id",
 )
 # With this before it a name clashes with nothing, and is still skipped by the same terms.
 NEUTRAL = "x0"
@@ -28,7 +29,7 @@ JOBS = [
     *("combined_report", "protocol_history", "event_history", "requirement_history", "history_csv_round_trip"),
     *("requirement_versions", "misattributed_changes", "changes_in_period", "net_changes_between_dates"),
     *("current_state_merge", "replay_change_log", "field_last_change", "hidden_changes", "overwritten_edits"),
-    *("audit_column_profile", "field_change_frequency", "extract_reconciliation", "decode_values"),
+    *("audit_column_profile", "field_change_frequency", "extract_reconciliation", "decode_values", "rollback_plan"),
 ]
 
 
@@ -82,6 +83,13 @@ def test_rows_are_quarantined_and_archived_whole(spark, clashing, tmp_path):
 def test_saved_histories_tell_audit_columns_from_added_ones(spark, clashing, tmp_path):
     from_tables = bag(reports.combined_report(spark, clashing, tmp_path))
     assert bag(saved_reports.saved_folder_report(spark, tmp_path)) == from_tables
+    saved_runs.saved_runs_merge(spark, [tmp_path / "combined_report"], tmp_path)
+    assert bag(saved_reports.saved_folder_report(spark, tmp_path / "saved_runs_merge")) == from_tables
+
+
+def test_a_saved_requirement_history_tells_an_audit_column_from_the_live_parent(spark, clashing, tmp_path):
+    from_tables = bag(reports.requirement_report(spark, clashing, tmp_path))
+    assert bag(saved_reports.saved_requirement_report(spark, tmp_path)) == from_tables
 
 
 def test_streams_keep_the_columns_that_the_caller_declares(spark, clashing):

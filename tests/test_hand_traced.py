@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
-from revtrail.jobs import activity, change_logs, findings, integrity, point_in_time, report_quality, reports
+from revtrail.jobs import activity, change_logs, findings, integrity, point_in_time, recovery, report_quality, reports
 from tests.made_up_tables import SCHEMAS, hand_traced_rows, named, write_tables
 from tests.support import bag
 
@@ -205,3 +205,87 @@ def test_each_difference_between_two_extracts(run):
     )
     broken = sorted((*row[:3], row[4], row[5] is None) for row in run(integrity.broken_seals, tables))
     assert broken == [(2, 1, 1, 1, False), (3, 2, 2, 1, False), (4, 2, 1, 2, False), (5, 1, 1, 0, True)]
+
+
+def test_a_requirement_follows_its_event_between_protocols(run):
+    tables = {
+        "event_aud": named(
+            "identifier rev revtype collection_protocol_id",
+            *((10, 2, 0, 1), (10, 3, None, 1), (10, 6, 1, 2), (10, 8, 2, 2), (10, 9, 0, 1)),
+            *((11, 1, 0, 1), (11, 1, 0, 1), (11, 4, 1, None)),
+        ),
+        # Requirement 100 leaves event 11 just as that leaves the protocol. Requirement 101 is older than its event.
+        "requirement_aud": named(
+            "identifier rev revtype collection_protocol_event_id",
+            *((100, 1, 0, 11), (100, 4, 1, 10), (101, 1, 0, 10), (101, 6, 2, 10), (102, 1, 0, 404), (103, 4, 0, 11)),
+        ),
+        "protocol_events": named("identifier collection_protocol_id", (10, 7)),
+        "requirements": named("identifier collection_protocol_event_id", (100, 10), (101, 11)),
+    }
+    assert run(point_in_time.protocol_membership, tables) == Counter(
+        [
+            *((1, "event", 10, 2, 6, 7), (2, "event", 10, 6, 8, 7), (1, "event", 10, 9, None, 7)),
+            (1, "event", 11, 1, 4, None),
+            *((1, "requirement", 100, 1, 6, 7), (2, "requirement", 100, 6, 8, 7), (1, "requirement", 100, 9, None, 7)),
+            (1, "requirement", 101, 2, 6, None),
+        ]
+    )
+
+
+def test_a_rollback_restores_unless_the_value_is_back_or_someone_else_came_after(run):
+    snapshots = named(
+        "identifier rev revtype title",
+        *((1, 1, 0, "a"), (1, 2, 1, "b"), (1, 5, 1, "c"), (1, 6, 1, "d")),
+        *((2, 1, 0, None), (2, 5, 1, "b"), (2, 8, 1, "c"), (2, 9, 1, "d")),
+        *((3, 1, 0, "a"), (3, 6, 1, "b"), (3, 99, 1, "a")),
+        *((4, 5, 0, "a"), (4, 7, 2, "a"), (5, 6, 1, "first")),
+    )
+    of_ada = [
+        (1, "protocol", 1, "title", 2, 5, "b", "d", None, "restore"),
+        (1, "protocol", 2, "title", 2, 5, None, "d", 8, "review"),
+        (1, "protocol", 3, "title", 1, 6, "a", "a", 99, "keep"),
+        (1, "protocol", 4, "title", 1, 7, "a", None, None, "restore"),
+    ]
+    tables, of_cy = {"protocol_aud": snapshots}, (3, "protocol", 2, "title", 1, 8, "b", "d", 9, "review")
+    assert run(recovery.rollback_plan, tables, since=day(5)) == Counter([*of_ada, of_cy])
+    assert run(recovery.rollback_plan, tables, since=day(5), user_ids=[1]) == Counter(of_ada)
+
+
+def test_the_complete_report_compares_unknown_names_as_null(run):
+    traced = hand_traced_rows()
+    unknown_type = {**traced["requirement_aud"][1], "specimen_type_id": 99}
+    tables = {**traced, "event_aud": [], "requirement_aud": [traced["requirement_aud"][0], unknown_type]}
+    tables["app_users"] = traced["app_users"][1:]
+    changes = Counter(row[4:5] + row[6:11] for row in run(reports.combined_report_complete, tables).elements())
+    assert changes == Counter(
+        [
+            (None, 2, "TITLE", "Lung", "Lung v2", None),
+            (None, 2, "PRINCIPAL_INVESTIGATOR_ID", "2", None, None),
+            (None, 2, "Principal Investigator", "Bo Kim", None, None),
+            (None, 3, "PRINCIPAL_INVESTIGATOR_ID", None, "2", "Bo Kim"),
+            (None, 3, "Principal Investigator", None, "Bo Kim", "Bo Kim"),
+            (None, 3, "ENROLLMENT", None, "50", "Bo Kim"),
+            (None, 3, "user_id", "1", "2", "Bo Kim"),
+            (None, 3, "User", None, "Bo Kim", "Bo Kim"),
+            (100, 5, "SPECIMEN_TYPE_ID", "2", "99", None),
+            (100, 5, "specimen_type", "Blood", None, None),
+            (100, 5, "QUANTITY", "5.00", "6.00", None),
+            (100, 5, "user_id", "2", "1", None),
+            (100, 5, "User", "Bo Kim", None, None),
+        ]
+    )
+
+
+def test_a_report_by_entity_passes_over_siblings_primaries_and_dropped_snapshots(run):
+    tables = {
+        "protocol_events": hand_traced_rows()["protocol_events"],
+        "requirements": named(
+            "identifier collection_protocol_event_id parent_specimen_id", (1, 10, None), (2, 10, 1), (3, 11, 1)
+        ),
+        "requirement_aud": named(
+            "identifier rev pathological_status_id specimen_type_id notes",
+            *((1, 1, 1, 2, "a"), (1, 2, 1, 2, "b"), (3, 2, 1, 3, ""), (3, 6, 1, 3, None)),
+            *((2, 1, 1, 2, "a"), (2, 3, 99, 2, "lost"), (2, 4, 1, 2, "c"), (2, 4, 1, 2, "c")),
+        ),
+    }
+    assert run(reports.requirement_report_by_entity, tables) == {(1, 10, 2, "NOTES", "a", "c", 4, "Bo Kim", day(4)): 1}
