@@ -51,14 +51,17 @@ def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
         output_writer(text, path).options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(path, emptyValue="")
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, quarantine: str | None = None
+) -> DataFrame:
     """Load a CSV file or folder in the types of ``schema``, or else with the names in its header and inferred types.
 
     A file of any size is read once, by as many tasks as it has splits (see ``csv_records``). All files must have the
-    same columns, in any order. Without a schema, the first file gives the order.
+    same columns, in any order. Without a schema, the first file gives the order. With a ``quarantine``, records of the
+    wrong width or with a value of the wrong type are written to that path instead of failing the read.
 
     Raises:
-        UnreadableCsvError: There is no file, or one is empty, has other columns or holds a damaged record.
+        UnreadableCsvError: There is no file, or one is empty or has other columns, a stray quote or a faulty record.
     """
     scanned = scan_csv(spark, path)
     names = (scanned.files.orderBy("file_path").first().header or [""]) if schema is None else schema.names
@@ -66,7 +69,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     scanned.require_headers(F.when(has_others, f"its columns are not {', '.join(names)}"))
     parsers = {field.name: partial(from_text, data_type=field.dataType, or_null=True) for field in schema or ()}
     wanted = [CsvColumn(f"_c{place}", [name], parsers.get(name)) for place, name in enumerate(names)]
-    rows = scanned.load(wanted).drop("folder_no")
+    rows = scanned.load(wanted, quarantine=quarantine).drop("folder_no")
     typed = _in_types(rows, _inferred_schema(rows)) if schema is None else rows
     return typed.toDF(*(name or placeholder for name, placeholder in zip(names, typed.columns)))
 

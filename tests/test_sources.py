@@ -90,6 +90,16 @@ def test_a_damaged_csv_file_is_named_with_its_fault(spark, tmp_path, damaged, fa
         read_csv(spark, str(tmp_path), spark.range(1).schema)
 
 
+def test_faulty_csv_records_can_be_set_aside(spark, tmp_path):
+    (tmp_path / "saved.csv").write_text('id,note\n1,"a\nb"\nx,c\n3\n4,d\n')
+    loaded = extracts.csv_source(spark, tmp_path / "saved.csv", tmp_path, "note string, id int", quarantine=True)
+    assert bag(loaded) == {("a\nb", 1): 1, ("d", 4): 1}
+    assert bag(spark.read.parquet(str(tmp_path / "csv_source/rejected")), "fault", "line_text") == {
+        ("record 2 has no valid id", "x,c"): 1,
+        ("record 3 does not fit the header", "3"): 1,
+    }
+
+
 def test_files_from_other_tools_are_read_by_their_names(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(",id,ID\r\n0,1,x\r\n\r\n".encode("utf-8-sig"))
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'"ID",,id\n"y\nz",1,2'))
