@@ -39,6 +39,8 @@ HEADER_SPELLINGS = {
 }
 READABLE_STATUSES = ("ok", "single_row", "empty")
 
+_KEYS = ("sr_id", "rev")
+_PARSERS = {**dict.fromkeys(("cp_id", "cpe_id", *_KEYS), to_long), "revtstmp": to_time}
 _MATCHES_NOTHING = "(?!)"
 
 
@@ -58,6 +60,31 @@ def saved_history_check(spark: SparkSession, source: Source, from_csv: bool = Fa
     )
 
 
+def saved_history_faults(spark: SparkSession, source: Source, from_csv: bool = False) -> DataFrame:
+    """List every record of the saved histories that needs mending, with its fault and the text at fault.
+
+    A record is ``malformed`` or has ``too_few_fields`` or ``too_many_fields``. Otherwise each id, revision or time that
+    cannot be read is an ``invalid_value``, and an empty identifier or revision a ``missing_key``. Files without a
+    usable header are left to ``saved_history_check``.
+    """
+    lines = _split_lines(spark, source, from_csv)
+    headers = _checked_files(lines.where(F.col("line_no") == 0)).select("file_id", "header").dropna()
+    surplus = F.array_size("fields") - F.array_size("header")
+    shape = F.when(surplus.isNull(), "malformed").when(surplus < 0, "too_few_fields").otherwise("too_many_fields")
+
+    def found(fault: Column, name: Column, text: Column) -> Column:
+        return F.struct(fault.alias("fault"), name.alias("column_name"), text.alias("text"))
+
+    slots = [F.when(~surplus.eqNullSafe(0), found(shape, F.lit(None).cast("string"), F.col("line_text")))]
+    for name, parse in _PARSERS.items():
+        text = _field(name)
+        is_faulty = (surplus == 0) & _header_name(name).isNotNull() & parse(text).isNull()
+        fault = F.when(text.isNull(), "missing_key").otherwise("invalid_value")
+        slots.append(F.when(is_faulty & (text.isNotNull() | (name in _KEYS)), found(fault, _header_name(name), text)))
+    records = join_summary(lines.where(F.col("line_no") != 0), headers, ["file_id"], "inner")
+    return unpivot_slots(records, F.array(slots), ["file_id", "line_no"])
+
+
 def saved_history_types(spark: SparkSession, source: Source, from_csv: bool = False) -> DataFrame:
     """Infer the type of every column of every readable history: empty, integer, decimal, timestamp or text.
 
@@ -123,7 +150,7 @@ def saved_history_report(
     files = stage(_checked_files(lines))
     is_ok = F.col("status") == "ok"
     headers = files.where(is_ok).select("file_id", "header", _reported_places(skip_terms).alias("places"))
-    records = lines.where(F.col("line_no") != 0)
+    records = lines.where(F.col("line_no") != 0).drop("line_text")
     successors = Timeline.of(records, ["file_id"], ["line_no"]).with_previous(records, ["fields"]).where(HAS_PREVIOUS)
     compared = look_up(successors, headers, "file_id")
 
@@ -148,7 +175,7 @@ def saved_history_report(
 
 def _split_lines(spark: SparkSession, source: Source, from_csv: bool) -> DataFrame:
     lines = read_records(spark, source) if from_csv else spread(open_tables(spark, source)["history_lines"])
-    return lines.select("file_id", "line_no", split_record(F.col("line_text")).alias("fields"))
+    return lines.select("file_id", "line_no", "line_text", split_record(F.col("line_text")).alias("fields"))
 
 
 def _checked_files(lines: DataFrame) -> DataFrame:
@@ -181,15 +208,13 @@ def _header_name(report_column: str) -> Column:
     return F.coalesce(*(F.when(F.array_contains("header", name), name) for name in HEADER_SPELLINGS[report_column]))
 
 
+def _field(report_column: str) -> Column:
+    return F.get("fields", (F.array_position("header", _header_name(report_column)) - 1).cast("int"))
+
+
 def _report_context() -> list[Column]:
-    def text(name: str) -> Column:
-        return F.get("fields", (F.array_position("header", _header_name(name)) - 1).cast("int"))
-
-    return [
-        *(to_long(text(name)).alias(name) for name in ("cp_id", "cpe_id", "sr_id", "rev")),
-        text("user_name").alias("user_name"),
-        to_time(text("revtstmp")).alias("revtstmp"),
-    ]
+    *ids, time = (parse(_field(name)).alias(name) for name, parse in _PARSERS.items())
+    return [*ids, _field("user_name").alias("user_name"), time]
 
 
 def _reported_places(skip_terms: Sequence[str]) -> Column:

@@ -36,6 +36,16 @@ def test_each_file_gets_the_first_status_that_applies(spark, folder):
     )
 
 
+def test_every_faulty_record_is_listed_with_the_text_at_fault(spark, folder):
+    assert bag(saved_histories.saved_history_faults(spark, folder)) == Counter(
+        [
+            (0, 2, "invalid_value", "cpeid", "x"),
+            (3, 2, "too_many_fields", None, f"{SECOND},surplus"),
+            (4, 2, "malformed", None, '"cut off'),
+        ]
+    )
+
+
 def test_types_fit_every_value_as_written(spark, folder):
     columns = saved_histories.saved_history_types(spark, folder).where("file_id = 0").orderBy("column_no").collect()
     assert [(row.inferred_type, row.missing_count) for row in columns] == [
@@ -59,7 +69,7 @@ def test_skip_terms_are_plain_text_in_any_case(spark, folder, skip_terms, change
     assert saved_histories.saved_history_report(spark, folder, skip_terms=skip_terms).count() == changes
 
 
-@pytest.mark.parametrize("job", ["check", "types", "records", "report"])
+@pytest.mark.parametrize("job", ["check", "faults", "types", "records", "report"])
 def test_a_missing_table_is_named_and_no_other_file_is_read_instead(spark, traced_folder, job):
     for source in (traced_folder, {}):
         with pytest.raises(FileNotFoundError, match="Required table missing: .*history_lines"):
