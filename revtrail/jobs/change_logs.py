@@ -9,7 +9,7 @@ from revtrail.functions.audit_names import stored_name, with_shown_names
 from revtrail.functions.columns import column, columns, matched_term
 from revtrail.functions.times import Moment, moment
 from revtrail.functions.values import as_short_text, as_text
-from revtrail.model import BY_TIME, SNAPSHOT_KEY, Level, audited_fields, is_deletion
+from revtrail.model import BY_TIME, PROTOCOL, SNAPSHOT_KEY, Level, audited_fields, is_deletion
 from revtrail.operators.changes import (
     CHANGE_COLUMNS,
     change_slots,
@@ -23,12 +23,15 @@ from revtrail.operators.changes import (
 )
 from revtrail.operators.combine import latest_rows
 from revtrail.operators.replay import replay_changes
+from revtrail.operators.stretches import END, START, overlap_join
 from revtrail.operators.timeline import HAS_PREVIOUS, Timeline
 from revtrail.plans import lookups
 from revtrail.plans.comparisons import PROTOCOL_SKIP_TERMS
 from revtrail.plans.lookups import look_up, with_revision
+from revtrail.plans.membership import memberships
+from revtrail.plans.scopes import in_scope
 from revtrail.plans.trails import Trail, per_level, revision_trail
-from revtrail.sources.tables import Source, open_tables
+from revtrail.sources.tables import Source, Tables, open_tables
 from revtrail.sources.workspace import output_folder, output_writer, stage, write_table
 
 JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -54,19 +57,32 @@ def full_change_log(spark: SparkSession, source: Source, output: str | None = No
     An entity starts from and is deleted to all nulls, so each old value is that field's previous new value.
     """
     tables = open_tables(spark, source)
-    kind = F.when(is_deletion(), "delete").when(F.col(HAS_PREVIOUS), "update").otherwise("create")
+    log = _as_log(per_level(tables, lambda _, audit: _edits(audit)), tables)
+    return write_table(log, f"{output_folder(spark, output, 'full_change_log')}/log")
 
-    def edits_of(_: Level, audit: DataFrame) -> DataFrame:
-        trail = revision_trail(audit).with_empty_deletions()
-        compared = trail.compared()
-        slots = change_slots(compared, trail.fields)
-        return compared.select("identifier", "rev", kind.alias("change_kind"), slots.alias("slots"))
 
-    edits = look_up(per_level(tables, edits_of), lookups.authored_revisions(tables, "left"), "rev", "left")
-    log = unpivot_slots(edits, F.col("slots"), ["*"]).select(
-        "entity_type", "identifier", "rev", "change_kind", *CHANGE_COLUMNS, "user_id", "user_name", "revtstmp"
-    )
-    return write_table(log, f"{output_folder(spark, output, 'full_change_log')}/log")
+def protocol_change_log(
+    spark: SparkSession, source: Source, output: str | None = None, protocol_ids: Sequence[int] | None = None
+) -> DataFrame:
+    """Write the full change log under the protocol that each entity belonged to at the time.
+
+    The reports file an entity's whole past under its current protocol, and lose it once it is deleted. Here a change
+    belongs to the protocol that held the entity just before it, and to the one that held it just after. So a move shows
+    in both, and a deletion where it happened. A change while in no protocol is left out.
+    """
+    tables = open_tables(spark, source)
+    members = memberships(tables)
+
+    def edits_of(level: Level, audit: DataFrame) -> DataFrame:
+        if level == PROTOCOL:
+            return _edits(in_scope(audit, "identifier", protocol_ids)).withColumn("cp_id", F.col("identifier"))
+        periods = stage(in_scope(members[level], "cp_id", protocol_ids))
+        audit = audit if protocol_ids is None else stage(in_scope(audit, "identifier", periods.select("identifier")))
+        around = audit.select(*SNAPSHOT_KEY, (F.col("rev") - 1).alias(START), (F.col("rev") + 1).alias(END))
+        return _edits(audit).join(overlap_join(around, periods, "identifier").drop(START, END), SNAPSHOT_KEY)
+
+    log = _as_log(per_level(tables, edits_of), tables, "cp_id")
+    return write_table(log, f"{output_folder(spark, output, 'protocol_change_log')}/log")
 
 
 def creation_records(
@@ -153,3 +169,19 @@ def field_last_change(spark: SparkSession, source: Source) -> DataFrame:
         .where(F.col("_last").isNotNull())
     )
     return with_revision(unpivot_slots(requirements, F.array(slots), ["identifier"]), tables)
+
+
+def _edits(audit: DataFrame) -> DataFrame:
+    """Each distinct snapshot with its ``change_kind`` and its changes, packed in ``slots``."""
+    kind = F.when(is_deletion(), "delete").when(F.col(HAS_PREVIOUS), "update").otherwise("create")
+    trail = revision_trail(audit).with_empty_deletions()
+    compared = trail.compared()
+    slots = change_slots(compared, trail.fields)
+    return compared.select("identifier", "rev", kind.alias("change_kind"), slots.alias("slots"))
+
+
+def _as_log(edits: DataFrame, tables: Tables, *leading: str) -> DataFrame:
+    authored = look_up(edits, lookups.authored_revisions(tables, "left"), "rev", "left")
+    return unpivot_slots(authored, F.col("slots"), ["*"]).select(
+        *leading, "entity_type", "identifier", "rev", "change_kind", *CHANGE_COLUMNS, "user_id", "user_name", "revtstmp"
+    )

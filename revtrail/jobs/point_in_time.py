@@ -1,7 +1,6 @@
 """How things stood at past moments. Unless a job says otherwise, snapshots without a time play no part."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,12 +12,12 @@ from revtrail.model import BY_TIME, EVENT, PROTOCOL, REQUIREMENT, Level, audited
 from revtrail.operators.as_of import as_of_join
 from revtrail.operators.changes import changed_fields, count_changed, has_changed, normalize_missing
 from revtrail.operators.combine import join_summary, latest_rows, stack
-from revtrail.operators.stretches import END, START, merge_stretches, overlap_join, stretches
+from revtrail.operators.stretches import END, START
 from revtrail.operators.timeline import HAS_PREVIOUS, Timeline, after, before, before_name, running_count
 from revtrail.plans import lookups
 from revtrail.plans.lookups import look_up
+from revtrail.plans.membership import memberships
 from revtrail.plans.trails import ENTITY_KEY, all_snapshots, states_before, time_trail
-from revtrail.session import concurrently
 from revtrail.sources.tables import Source, open_tables
 from revtrail.sources.workspace import output_folder, stage, write_table
 
@@ -148,36 +147,21 @@ def context_at_revision(spark: SparkSession, source: Source) -> DataFrame:
 def protocol_membership(spark: SparkSession, source: Source) -> DataFrame:
     """List every event and requirement that ever belonged to each protocol, and for which revisions.
 
-    The reports go by the live tables, so they omit what was moved away or deleted. Here an event belongs to the
-    protocol of its latest snapshot, and a requirement to wherever its event belongs, so it follows a move without being
-    saved. A deletion ends either. This goes by commit order, so snapshots without a time count too.
-
-    A row is a longest unbroken stretch, from ``from_rev`` up to but excluding ``to_rev``, beside the protocol that the
-    live tables name today.
+    The reports go by the live tables, so they omit what was moved away or deleted. This goes by the snapshots, and a
+    requirement follows its event without being saved. A row is a longest unbroken stretch, from ``from_rev`` up to but
+    excluding ``to_rev``, beside the protocol that the live tables name today.
     """
     tables = open_tables(spark, source)
-
-    def stays(level: Level, owner: str) -> DataFrame:
-        owner_id = F.when(~is_deletion(), F.col(level.owner_column)).alias(owner)
-        snapshots = tables[level.audit_table].select("identifier", "rev", owner_id)
-        return stage(stretches(snapshots, "identifier", "rev", owner))
-
-    def listed(level: Level, members: DataFrame, live: DataFrame) -> DataFrame:
-        return look_up(members, live.toDF("identifier", "live_cp_id"), "identifier", "left").select(
-            "cp_id",
-            F.lit(level.name).alias("entity_type"),
-            "identifier",
-            F.col(START).alias("from_rev"),
-            F.col(END).alias("to_rev"),
-            "live_cp_id",
-        )
-
-    events, in_events = concurrently(spark, partial(stays, EVENT, "cp_id"), partial(stays, REQUIREMENT, "cpe_id"))
-    pieces = stage(overlap_join(in_events, events.withColumnRenamed("identifier", "cpe_id"), "cpe_id"))
-    requirements = merge_stretches(pieces, "identifier", "cp_id")
-    live_events = tables["protocol_events"].select("identifier", "collection_protocol_id")
-    live_requirements = lookups.requirement_owners(tables).select("identifier", "cpid")
-    return stack([listed(EVENT, events, live_events), listed(REQUIREMENT, requirements, live_requirements)])
+    live = {
+        EVENT: tables["protocol_events"].select("identifier", F.col("collection_protocol_id").alias("live_cp_id")),
+        REQUIREMENT: lookups.requirement_owners(tables).select("identifier", F.col("cpid").alias("live_cp_id")),
+    }
+    members = stack(
+        look_up(stretches, live[level], "identifier", "left").withColumn("entity_type", F.lit(level.name))
+        for level, stretches in memberships(tables).items()
+    )
+    revisions = F.col(START).alias("from_rev"), F.col(END).alias("to_rev")
+    return members.select("cp_id", *ENTITY_KEY, *revisions, "live_cp_id")
 
 
 def month_end_counts(

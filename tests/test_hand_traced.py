@@ -232,6 +232,24 @@ def test_a_requirement_follows_its_event_between_protocols(run):
     )
 
 
+def test_a_move_is_logged_in_both_protocols_and_a_deletion_where_it_happened(run):
+    tables = {
+        "protocol_aud": named("identifier rev revtype title", (1, 1, 0, "Lung")),
+        "event_aud": named(
+            "identifier rev revtype collection_protocol_id", (10, 2, 0, 1), (10, 4, 1, 2), (10, 7, 2, 2)
+        ),
+        "requirement_aud": named(
+            "identifier rev revtype collection_protocol_event_id notes",
+            *((100, 1, 0, 10, None), (100, 3, 1, 10, "a"), (100, 5, 1, 10, "b"), (100, 8, 1, 10, "c")),
+        ),
+    }
+    in_first = [(1, 1, 1, None, "Lung"), (1, 10, 2, None, "1"), (1, 100, 3, None, "a"), (1, 10, 4, "1", "2")]
+    in_second = [(2, 10, 4, "1", "2"), (2, 100, 5, "a", "b"), (2, 10, 7, "2", None)]
+    for protocol_ids, expected in ((None, in_first + in_second), ([2], in_second)):
+        log = run(change_logs.protocol_change_log, tables, protocol_ids=protocol_ids)
+        assert Counter((row[0], *row[2:4], *row[6:8]) for row in log.elements()) == Counter(expected)
+
+
 def test_a_rollback_restores_unless_the_value_is_back_or_someone_else_came_after(run):
     snapshots = named(
         "identifier rev revtype title",
