@@ -3,8 +3,9 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterable
-from contextlib import closing
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -12,6 +13,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _RUN_FOLDER = f"revtrail-{uuid.uuid4().hex}"
 _COPY_BUFFER_BYTES = 2**20
+_temporary_paths: ContextVar[list[str]] = ContextVar("temporary_paths")
 
 log = logging.getLogger(__name__)
 
@@ -90,6 +92,19 @@ def release_staged(spark: SparkSession) -> None:
     file_system.delete(folder, True)
 
 
+@contextmanager
+def temporary_staging(spark: SparkSession) -> Iterator[None]:
+    """Remove, once the block ends, the tables that this thread stages within it."""
+    paths: list[str] = []
+    outer = _temporary_paths.set(paths)
+    try:
+        yield
+    finally:
+        _temporary_paths.reset(outer)
+        for file_system, table in (_locate(spark, path) for path in paths):
+            file_system.delete(table, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, or none if the folder does not exist."""
     file_system, path = _locate(spark, folder)
@@ -113,7 +128,9 @@ def create_marker(spark: SparkSession, path: str) -> None:
 
 def new_staging_path(spark: SparkSession) -> str:
     """An unused path among this process's staged tables."""
-    return f"{_staging_folder(spark)}/{uuid.uuid4().hex}"
+    path = f"{_staging_folder(spark)}/{uuid.uuid4().hex}"
+    _temporary_paths.get([]).append(path)
+    return path
 
 
 def join_files(spark: SparkSession, head: bytes, parts: Iterable[str], path: str) -> None:
