@@ -97,7 +97,7 @@ def format_conversations(
     very long one whole. Most have one part. The texts of the parts, in order, are the rendering of the whole.
 
     A null role or text is empty, and a null turn comes last. Rows with the same turn are all kept, ordered by role and
-    text. Rows without ``conv_id`` form one conversation. Other columns are ignored.
+    text. Rows without ``conv_id`` form one conversation. Other columns are ignored, and an empty table gives no rows.
 
     Returns:
         One row per part: ``conv_id``, the number of its ``first_turn`` from 0, its ``text``, and the ``loss_spans`` of

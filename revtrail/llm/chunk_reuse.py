@@ -39,7 +39,8 @@ def encode_documents(
     """The ``doc_id`` and ``token_ids`` of each row, and the ``reused_bytes`` of its text that lay in shared chunks.
 
     The ids are those that the tokenizer gives the whole text, without special tokens, truncation or padding. A null
-    text is empty. Every row comes back, also one that is repeated or has no ``doc_id``. Other columns are ignored.
+    text is empty. Every row comes back, also one that is repeated or has no ``doc_id``. Other columns are ignored,
+    and an empty table gives no rows.
 
     ``decode`` adds what ``with_decoded_text`` would, without a second Python worker for each task.
     """

@@ -90,7 +90,7 @@ def compare_texts(rows: DataFrame, spot_sigs: SpotSigs, *others: str, at_least:
 
     Adds or replaces ``fingerprint``, and for each other column ``<name>_fingerprint`` and ``near_<name>``. That is the
     Jaccard similarity of the two sets, or 0 if it is below ``at_least``. Null is an empty text, and two texts without
-    words are wholly alike.
+    words are wholly alike. Every row comes back with its other columns, so an empty table stays empty.
     """
 
     def compare(texts: pa.Array, *other_texts: pa.Array) -> Columns:
@@ -122,7 +122,7 @@ def match_documents(docs: DataFrame, spot_sigs: SpotSigs, threshold: float = 0.8
 
     Two documents match if their fingerprints have a similarity of at least ``threshold``, and no match is missed. A
     text that is null or has no words matches nothing, nor does a row without ``doc_id``. Rows that share a ``doc_id``
-    are one document with the matches of all their texts. Other columns are ignored.
+    are one document with the matches of all their texts. Other columns are ignored, and an empty table gives no rows.
     """
 
     def signatures(ids: pa.Array, texts: pa.Array) -> Columns:

@@ -58,7 +58,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     white space after it, so a text that loses nothing is unchanged.
 
     A null text stays null and has no words. Rows with the same ``doc_id`` are not earlier than each other, and each
-    is cleaned by its own text. A row without ``doc_id`` neither loses words nor takes any from others.
+    is cleaned by its own text. A row without ``doc_id`` neither loses words nor takes any from others. An empty table
+    stays empty.
     """
     later = materialize(locate_passages(docs, window).where(F.col("first_doc_id") < F.col("doc_id")))
     spans = later.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))

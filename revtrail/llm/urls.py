@@ -59,7 +59,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     pages that it fits, so a page gains nothing by naming an allowed one as its canonical.
 
     A ``url`` that is null or lacks ``://`` has an empty host and path, no rule and no alias. Every row comes back, also
-    a repeated one. Rules and links with a null are ignored, and so are other columns.
+    a repeated one. Rules and links with a null are ignored, and so are other columns. No pages give no rows.
 
     Args:
         pages: ``page_id``, ``url`` and ``html``, in which canonical links and refresh redirects are looked for.
