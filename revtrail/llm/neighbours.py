@@ -45,7 +45,7 @@ class Search:
     """
 
     neighbours: int = 10
-    recall: float = 0.97
+    recall: float = 0.95
     max_tables: int = 8
     fit_queries: int = 128
     fit_vectors: int = 2_048
@@ -96,7 +96,8 @@ def fit_family(vectors: DataFrame, queries: DataFrame, dimensions: int, search:
     compared = map_batches(vectors, compare, f"{_NEAREST_SCHEMA}, vector array<double>")
     truth = first_rows(compared, ["query_id"], [F.col("score"), F.col("vec_id")], search.neighbours, "rank").toArrow()
     askers, neighbours = truth["query_id"].to_numpy(), _matrix(truth["vector"].combine_chunks(), dimensions)
-    distances = truth["score"].to_numpy(), np.ravel([_distances(others, point) for point in points])
+    every_other = np.arange(len(others))
+    distances = truth["score"].to_numpy(), np.ravel([_distances(others, every_other, point) for point in points])
     shape = cheapest_shape(*distances, vectors.count(), queries.count(), search.recall, search.max_tables)
     for steps in EXTRA_WIDTH_STEPS:
         family = HashFamily.draw(replace(shape, width=shape.width * WIDTH_STEP**steps), dimensions, search.seed)
@@ -189,7 +190,7 @@ def _nearest(
     """The ``count`` nearest ids among each query's candidate rows, with their ``row``. Queries are numbered from 0."""
     numbers, nearest, distances, measured = [], [], [], []
     for number, (point, rows) in enumerate(zip(points, candidates)):
-        scores = _distances(matrix.take(rows, axis=0), point)
+        scores = _distances(matrix, rows, point)
         best = _first_ids(scores, ids[rows], count)
         numbers += [number] * len(best)
         nearest += rows[best].tolist()
@@ -205,9 +206,10 @@ def _nearest(
     }
 
 
-def _distances(matrix: np.ndarray, point: np.ndarray) -> np.ndarray:
-    differences = matrix - point
-    return np.sqrt(np.square(differences, out=differences).sum(axis=1))
+def _distances(matrix: np.ndarray, rows: np.ndarray, point: np.ndarray) -> np.ndarray:
+    differences = matrix.take(rows, axis=0)
+    differences -= point
+    return np.sqrt(np.einsum("ij,ij->i", differences, differences))
 
 
 def _first_ids(scores: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:

@@ -100,7 +100,7 @@ def move_costs(within: np.ndarray) -> np.ndarray:
 
 def bucket_costs(costs: np.ndarray, moves: np.ndarray) -> np.ndarray:
     """What the buckets that lie rows of ``moves`` away cost one query, given its ``move_costs`` in their table."""
-    return costs.take(np.clip(moves, -2, 2) + np.arange(2, costs.size, 5)).sum(axis=1)
+    return np.einsum("ij->i", costs.take(np.clip(moves, -2, 2) + np.arange(2, costs.size, 5)))
 
 
 def cheapest_shape(
