@@ -15,7 +15,7 @@ from revtrail.llm.arrays import offsets_of, run_starts
 from revtrail.operators.combine import spread
 from revtrail.session import session_settings, share_package
 from revtrail.sources.tables import Source, open_tables
-from revtrail.sources.workspace import stage
+from revtrail.sources.workspace import stage, write_table
 
 # NumPy needs some tens of bytes of working memory per byte of text, so Spark's batches are cut down to this size.
 BATCH_BYTES = 2**21
@@ -37,10 +37,10 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return spread(open_tables(spark, source)[name])
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder, where lost executors cannot take them, and free their shuffles."""
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute rows once into the shared folder or ``path``, safe from lost executors, and free their shuffles."""
     with session_settings(rows.sparkSession, STAGING_SETTINGS):
-        return stage(rows)
+        return stage(rows) if path is None else write_table(rows, path)
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
