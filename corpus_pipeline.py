@@ -1,9 +1,12 @@
 """From raw documents to packed training sequences: filter by language and toxicity, deduplicate, and pack.
 
 Each stage takes the session, the documents that its predecessor kept and the folder of tables. All but the last
-return the columns that they were given. The operators' docstrings define what happens to nulls and repeated rows.
+return the columns that they were given, whatever their names. Texts are read whole however long they are, and an empty
+table stays empty.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,26 +20,43 @@ from revtrail.llm.tokens import tokenizer_file
 from revtrail.llm.toxicity import drop_toxic, train_toxicity
 from revtrail.operators.combine import spread
 from revtrail.sources.tables import open_tables
+from revtrail.sources.workspace import list_names, new_staging_path, output_folder, temporary_staging
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters, or are in none of the languages that ``lang`` names in the corpus."""
+    """Drop the documents that have no letters, or are in none of the languages that ``lang`` names in the corpus.
+
+    A null or empty text goes. A row's own ``doc_id`` and ``lang`` play no part in judging it, so they may be null, and
+    repeated rows share one fate. A text of a few words gets the benefit of the doubt.
+    """
     docs = spread(docs)
     return keep_identified(docs, learn_languages(docs))
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a network, trained on those with an entry in ``labels``, finds toxic."""
+    """Drop the documents that a network, trained on those with an entry in ``labels``, finds toxic.
+
+    A score of exactly 0.5 is toxic. A null or empty text stays, null labels teach nothing, a row without ``doc_id`` is
+    judged like any other, and repeated rows share one fate.
+    """
     return drop_toxic(spread(docs), train_toxicity(docs, open_tables(spark, sf_dir)["labels"]))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles are at least 80% alike."""
+    """Keep the first document of each group whose five-word shingles are at least 80% alike.
+
+    The first is the one with the smallest ``doc_id``. A repeated row stays once. A row without ``doc_id`` or without
+    words is in no group, and stays.
+    """
     return drop_near_duplicates(spread(docs))
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out 50-word passages that an earlier document has. A document that loses all its words goes."""
+    """Cut out 50-word passages that an earlier document has. A document that loses all its words goes.
+
+    Earlier means a smaller ``doc_id``, so rows that tie on it take nothing from each other, and a row without one
+    neither loses nor takes anything. A null or empty text stays as it is.
+    """
     others = F.struct("*").withField("text", F.lit(""))
     cleaned = remove_repeated_passages(spread(docs).select("doc_id", "text", others.alias("row")))
     row = F.col("row").withField("text", F.col("text"))
@@ -47,7 +67,11 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents and place their pieces in cost-balanced sequences of 2,048 tokens."""
+    """Encode the documents and place their pieces in cost-balanced sequences of 2,048 tokens.
+
+    Every row is packed, also a repeated one or one without ``doc_id``. A null or empty text gives just the end id, and
+    equally long documents are placed in the order of their ids.
+    """
     return with_ids_checksum(pack_documents(docs, tokenizer_file(PACKING_VOCABULARY)))
 
 
@@ -60,9 +84,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = open_tables(spark, sf_dir)["documents"]
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again by the next stage.
+
+    By default the results go to the shared folder, and each is removed once the next is written. With ``output`` they
+    stay there under their stages' names, and a run that was stopped goes on after the last one that is complete. Other
+    documents therefore need another ``output``.
+    """
+
+    def result_of(stages: list[tuple[str, Callable]]) -> DataFrame:
+        if not stages:
+            return open_tables(spark, sf_dir)["documents"]
+        *earlier, (name, stage) = stages
+        path = output_folder(spark, output, name) if output else new_staging_path(spark)
+        if "_SUCCESS" in list_names(spark, path):
+            return spark.read.parquet(path)
+        with temporary_staging(spark):
+            return materialize(stage(spark, result_of(earlier), sf_dir), path)
+
+    return result_of(STAGES)
