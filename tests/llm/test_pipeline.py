@@ -1,15 +1,21 @@
 """The pipeline's stages each take effect on documents that are made up for them."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from revtrail.llm.execution import materialize
-from tests.llm.support import sample_rows, with_clashing_columns
+from revtrail.llm.queries import PACKING_VOCABULARY
+from revtrail.llm.tokens import TOKEN_ID, tokenizer_file
+from tests.llm.support import ODD_TEXTS, sample_rows, with_clashing_columns
 from tests.support import sample_folder
 
 SCALE = "sf0.01"
@@ -51,6 +57,46 @@ def test_each_stage_works_on_what_the_one_before_kept(spark):
     assert Counter(row.doc_id for row in pieces.where("start = 0").collect()) == Counter(list(kept[3]))
 
 
+def test_odd_rows_pass_through_all_stages(spark, tmp_path):
+    labels, sample = sample_rows("labels", SCALE), sample_rows("documents", SCALE)
+    harmless = {row["doc_id"] for row in labels if row["toxic"] == 0}
+    words = " ".join(row["text"] for row in sample if row["doc_id"] in harmless and row["lang"] == "en").split()
+    common = [word for word, _ in Counter(words).most_common(60)]
+    very_long, tied, unnamed = (" ".join(random.Random(k).choices(common, k=k)) for k in (300_000, 80, 81))
+    foreign = "Pogoda była piękna i dzieci przez cały dzień bawiły się ze swoim psem, dopóki matka ich nie zawołała."
+    planted = [(-1, very_long), (-2, tied), (-3, tied), (-3, tied), (None, unnamed), (None, unnamed), (-4, foreign)]
+    planted += [(-5, text) for text in (*ODD_TEXTS[:3], ODD_TEXTS[-1])]
+    rows = [*sample, *({"doc_id": doc_id, "text": text} for doc_id, text in planted)]
+    for name, table in (("documents", rows), ("labels", [*labels, {}])):
+        pq.write_table(pa.Table.from_pylist(table), tmp_path / f"{name}.parquet")
+
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).where("doc_id < 0 OR doc_id IS NULL").orderBy("start").collect()
+    ids = defaultdict(list)
+    for piece in pieces:
+        ids[piece.doc_id] += np.frombuffer(piece.token_ids, TOKEN_ID).tolist()
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(PACKING_VOCABULARY)))
+    assert {key: tokenizer.decode(own) for key, own in ids.items()} == {-1: very_long, -3: tied, None: unnamed}
+
+
+def test_a_stopped_run_goes_on_and_a_plain_run_keeps_only_its_result(spark, tmp_path, monkeypatch):
+    calls, files = [], []
+
+    def halve(spark, docs, sf_dir):
+        calls.append(docs.count())
+        if len(calls) == 2:
+            raise InterruptedError
+        half = materialize(docs.limit(calls[-1] // 2))
+        files.extend(docs.inputFiles() + half.inputFiles())
+        return half
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, halve) for name in "abc"])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, sample_folder(), tmp_path)
+    assert (corpus_pipeline.run(spark, sample_folder(), tmp_path).count(), calls) == (25, [200, 100, 100, 50])
+    assert corpus_pipeline.run(spark, sample_folder()).count() == 25
+    assert all(Path(file.removeprefix("file:")).exists() != ("/staged/" in file) for file in files)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     for name in ("documents", "labels"):
         schema = pq.read_schema(f"{sample_folder()}/{name}.parquet")
