@@ -63,9 +63,11 @@ def assign_cells(
 
     def dealt(rows: DataFrame, part: Column, slice_: Column) -> DataFrame:
         sized = rows.join(F.broadcast(crowded), "key", "left").fillna(1, ["parts", "slices"])
-        placed = sized.select(*rows.columns, part.alias("part"), slice_.alias("slice"))
-        cell = F.xxhash64("key", "part", "slice")
-        return placed.select(F.pmod(cell, F.lit(shards)).cast("int").alias("shard"), cell.alias("cell"), *rows.columns)
+        placed = sized.select(*rows.columns, "slices", part.alias("part"), slice_.alias("slice"))
+        # A key's cells go to consecutive shards. Hashing each would pile some of them up in one.
+        turn = F.pmod(F.xxhash64("key"), F.lit(shards)) + F.col("part") * F.col("slices") + F.col("slice")
+        cell = F.xxhash64("key", "part", "slice").alias("cell")
+        return placed.select((turn % shards).cast("int").alias("shard"), cell, *rows.columns)
 
     def one_of(rows: DataFrame, count: str) -> Column:
         return F.when(F.col(count) > 1, F.pmod(F.xxhash64(*rows.columns), count)).otherwise(0)
