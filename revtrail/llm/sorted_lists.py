@@ -24,7 +24,7 @@ class SortedLists:
 
     def __init__(self, points: np.ndarray):
         self._points = points
-        self._ascending = np.argsort(np.ascontiguousarray(points.T)).astype(np.int32)
+        self._ascending = np.argsort(np.ascontiguousarray(points.T))
 
     def best(self, anchor: np.ndarray, is_eligible: np.ndarray, windows: np.ndarray, count: int) -> Matches:
         """The ``count`` best eligible rows within each window of a lowest and a highest score. Ties go to the first.
@@ -37,12 +37,12 @@ class SortedLists:
         rows, scores, kept = np.empty(0, np.int64), np.empty(0, np.int64), np.empty((len(windows), 0), bool)
         is_unmet, bars, depth, rows_scored = is_eligible.copy(), lows[is_open], 0, 0
         while len(bars) and is_unmet.any():
-            depths = np.arange(depth, min(2 * depth + count, len(self._points)))
-            met, threshold = self._read(anchor, depths)
-            fresh = np.unique(met[is_unmet[met]])
-            is_unmet[fresh] = False
-            fresh_scores = self._points[fresh] @ anchor
-            depth, rows_scored = depths[-1] + 1, rows_scored + len(fresh)
+            start, depth = depth, min(2 * depth + count, len(self._points))
+            met, threshold = self._read(anchor, start, depth)
+            was_unmet, is_unmet[met] = is_unmet.copy(), False
+            fresh = np.flatnonzero(was_unmet != is_unmet)
+            fresh_scores = self._points.take(fresh, axis=0) @ anchor
+            rows_scored += len(fresh)
 
             is_contender = fresh_scores >= bars.min()
             rows, scores = np.append(rows, fresh[is_contender]), np.append(scores, fresh_scores[is_contender])
@@ -59,11 +59,11 @@ class SortedLists:
         numbers, places = np.nonzero(kept)
         return Matches(numbers, rows[places], scores[places], rows_scored)
 
-    def _read(self, anchor: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, int]:
-        """Sorted access: the rows at these depths of the lists that matter to the anchor, and the new threshold."""
-        dimensions = np.flatnonzero(anchor)
-        if not len(dimensions):
-            return depths, 0
-        places = np.where(anchor[dimensions, None] > 0, len(self._points) - 1 - depths, depths)
-        met = self._ascending[dimensions[:, None], places]
+    def _read(self, anchor: np.ndarray, start: int, end: int) -> tuple[np.ndarray, int]:
+        """Sorted access: the rows between two depths of the lists that matter to the anchor, and the new threshold."""
+        if not anchor.any():
+            return np.arange(start, end), 0
+        rising, falling = np.flatnonzero(anchor < 0), np.flatnonzero(anchor > 0)
+        met = np.concatenate([self._ascending[rising, start:end], self._ascending[:, ::-1][falling, start:end]])
+        dimensions = np.append(rising, falling)
         return met, self._points[met[:, -1], dimensions] @ anchor[dimensions]
