@@ -80,14 +80,14 @@ def mine_hard_negatives(vectors: DataFrame, anchors: DataFrame, mining: Mining =
     Returns:
         ``anchor_id``, ``positive_id``, ``rank`` from 1, ``negative_id``, ``positive_score`` and ``negative_score``.
     """
-    rows = materialize(_usable(vectors))
+    rows = materialize(_usable(vectors).withColumn("everywhere", F.lit("")))
     anchors = materialize(rows.join(anchors.select(F.col("vec_id").alias("id")), "id", "left_semi"))
     grid = Grid.covering(rows, mining.scale)
     even_share = max(math.ceil(rows.count() / shuffle_tasks(rows.sparkSession)), MIN_BLOCK_ROWS)
     search = partial(_search, rows, grid, min(even_share, math.ceil(BLOCK_COMPONENTS / max(grid.dimensions, 1))))
 
     unbounded = anchors.withColumn("windows", F.lit(list(_ALL_SCORES)))
-    positives = search(unbounded, mining.positives, within=F.col("label"), unlike="id").select(
+    positives = search(unbounded, mining.positives, within="label", unlike="id").select(
         "anchor_id",
         (F.col("rank") - 1).alias("window"),
         F.col("id").alias("positive_id"),
@@ -96,7 +96,7 @@ def mine_hard_negatives(vectors: DataFrame, anchors: DataFrame, mining: Mining =
     positives = materialize(positives)
     in_order = F.sort_array(F.collect_list(F.struct("window", mining.window(F.col("positive_score")).alias("bounds"))))
     windows = positives.groupBy(F.col("anchor_id").alias("id")).agg(F.flatten(in_order["bounds"]).alias("windows"))
-    negatives = search(materialize(anchors.join(windows, "id")), mining.negatives, within=F.lit(""), unlike="label")
+    negatives = search(materialize(anchors.join(windows, "id")), mining.negatives, within="everywhere", unlike="label")
     return negatives.join(positives, ["anchor_id", "window"]).select(
         "anchor_id",
         "positive_id",
@@ -114,10 +114,10 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _search(
-    rows: DataFrame, grid: Grid, block_rows: int, anchors: DataFrame, count: int, within: Column, unlike: str
+    rows: DataFrame, grid: Grid, block_rows: int, anchors: DataFrame, count: int, within: str, unlike: str
 ) -> DataFrame:
     """Rank the best rows in each anchor's ``windows`` that agree with it ``within`` and differ from it ``unlike``."""
-    shared = [within.alias("key"), "id", F.col(unlike).alias("kin"), "embedding"]
+    shared = [F.col(within).alias("key"), "id", F.col(unlike).alias("kin"), "embedding"]
     entries, probes = rows.select(shared), anchors.select(*shared, "windows")
     entries, probes = assign_cells(entries, probes, block_rows, ANCHORS_PER_SLICE)
     matches = search_shards(entries.drop("key"), probes.drop("key"), partial(_build_shard, grid, count), _MATCH_SCHEMA)
