@@ -13,7 +13,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-DEGREE = 12
+DEGREE = 24
+
+_FARTHEST = np.iinfo(np.int32).max
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,7 @@ class Nearest:
 
 
 class Gnat:
-    """A tree over at least one entry."""
+    """A tree over at least one entry. All distances must fit 32-bit integers."""
 
     def __init__(self, entries: np.ndarray, degree: int = DEGREE):
         self._entries = entries
@@ -65,7 +67,7 @@ class Gnat:
         while len(chosen) < min(degree, len(members)):
             chosen.append(np.min(squares, axis=0).argmax())
             squares.append(_squared_distances(points, points[chosen[-1]]))
-        below, above = root_bounds(np.stack(squares))
+        below, above = np.array(root_bounds(np.stack(squares)), np.int32)
         domains = np.argmin(squares, axis=0) == np.arange(len(chosen))[:, None]
         is_split = np.isin(np.arange(len(members)), chosen)
         return Node(
@@ -77,30 +79,28 @@ class Gnat:
 
     def _search(self, node: Node, queries: np.ndarray, rows: np.ndarray, best: Nearest) -> None:
         """Improve ``best`` for the queries in ``rows`` with the entries of a subtree."""
-        gaps = np.zeros((len(rows), len(node.splits)), np.int64)
-
-        def is_in_reach(child: int) -> np.ndarray:
-            return gaps[:, child] ** 2 <= best.errors[rows]
-
-        for child, split in enumerate(node.splits):
-            asking = np.flatnonzero(is_in_reach(child))
-            below, above = root_bounds(self._measure(split, queries, rows[asking], best)[:, None])
-            gaps[asking] = np.maximum(gaps[asking], np.maximum(node.lows[child] - above, below - node.highs[child]))
+        points, indices, errors = queries.take(rows, axis=0), best.indices[rows], best.errors[rows]
+        gaps = np.zeros((len(node.splits), len(rows)), np.int32)
+        for gap, split, lows, highs in zip(gaps, node.splits, node.lows, node.highs):
+            asking = np.flatnonzero(np.square(gap, dtype=np.int64) <= errors)
+            squares, to_beat = _squared_distances(points.take(asking, axis=0), self._entries[split]), errors[asking]
+            wins = np.flatnonzero((squares < to_beat) | ((squares == to_beat) & (split < indices[asking])))
+            indices[asking[wins]], errors[asking[wins]] = split, squares[wins]
+            best.measured += len(asking)
+
+            # A query that was not measured may be at any distance, which rules nothing out.
+            below, above = np.zeros_like(gap), np.full_like(gap, _FARTHEST)
+            below[asking], above[asking] = root_bounds(squares)
+            np.maximum(gaps, lows[:, None] - above, out=gaps)
+            np.maximum(gaps, below - highs[:, None], out=gaps)
+        best.indices[rows], best.errors[rows] = indices, errors
 
         # Descending first below a query's best split point tightens its bound for the other children.
-        is_favourite = best.indices[rows] == node.splits[:, None]
+        is_favourite = indices == node.splits[:, None]
         for turn in (is_favourite, ~is_favourite):
-            for child, subtree in enumerate(node.children):
-                if subtree and len(descending := rows[turn[child] & is_in_reach(child)]):
-                    self._search(subtree, queries, descending, best)
-
-    def _measure(self, entry: int, queries: np.ndarray, rows: np.ndarray, best: Nearest) -> np.ndarray:
-        """The squared distances of some queries to an entry, which becomes the best of those that it wins."""
-        squares, errors = _squared_distances(queries[rows], self._entries[entry]), best.errors[rows]
-        wins = (squares < errors) | ((squares == errors) & (entry < best.indices[rows]))
-        best.indices[rows[wins]], best.errors[rows[wins]] = entry, squares[wins]
-        best.measured += len(rows)
-        return squares
+            for subtree, gap, is_due in zip(node.children, gaps, turn):
+                if subtree and (is_open := is_due & (np.square(gap, dtype=np.int64) <= best.errors[rows])).any():
+                    self._search(subtree, queries, rows[is_open], best)
 
 
 def root_bounds(squares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

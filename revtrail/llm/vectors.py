@@ -34,7 +34,7 @@ class Grid:
         if vectors.lengths.max(initial=0) > self.dimensions:
             raise ValueError(f"A vector has more than {self.dimensions} components.")
         values = np.floor(self.scale * vectors.values.astype(np.float64))
-        if np.abs(values).max(initial=0) * math.sqrt(self.dimensions) > 2**30:
+        if np.abs(values).max(initial=0) * math.sqrt(self.dimensions) >= 2**30 - 1:
             raise ValueError(f"A vector is too large for 64-bit arithmetic at a scale of {self.scale}.")
         points = np.zeros((len(vectors), self.dimensions), np.int64)
         points[np.arange(self.dimensions) < vectors.lengths[:, None]] = values
