@@ -11,8 +11,8 @@ Two sets are linked if their Jaccard similarity reaches a threshold, and a class
 5. The members of each bucket are screened by small bitmaps (see ``bitmaps``), which lose no link and pass little else.
 6. Only the sets that pass are fetched and compared in full, each within the area that its plausible partners span.
 
-The last two steps run inside tasks, in tiles of bounded size. A tile returns one link per member at most, and members
-of the largest class are never compared with each other.
+The last two steps run inside tasks, in tiles of bounded size. A tile returns one link per member at most, and the
+members of a class that holds most of a bucket or area are never compared with each other.
 """
 
 from collections.abc import Callable, Iterable
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from revtrail.llm.arrays import Ragged, row_sums
 from revtrail.llm.bitmaps import BITMAP_SCHEMA, screen_tiles, set_bitmaps
-from revtrail.llm.execution import Columns, map_batches, map_groups, materialize, shuffle_tasks
+from revtrail.llm.execution import BATCH_BYTES, Columns, map_batches, map_groups, materialize, shuffle_tasks
 from revtrail.llm.stars import star_components, with_component
 from revtrail.operators.combine import join_summary, stack
 
@@ -170,7 +170,9 @@ def _in_finer_buckets(members: DataFrame, sets: DataFrame, bandings: Iterable[Ba
         if not pairs or pairs <= PAIRS_PER_ENTRY * banding.bands * crowd.count():
             break
         settled.append(join_summary(members, crowded, ["bucket"], "left_anti"))
-        banded = map_batches(crowd.join(sets, "id"), partial(_band, banding), "id long, class long, finer array<long>")
+        # A small set's buckets take far more memory than the set itself.
+        schema, batch_bytes = "id long, class long, finer array<long>", 64 * BATCH_BYTES // max(banding.bands, 64)
+        banded = map_batches(crowd.join(sets, "id"), partial(_band, banding), schema, batch_bytes)
         entries = materialize(banded).select("id", "class", F.explode("finer").alias("bucket"))
         members = materialize(_in_mixed_groups(entries, "bucket"))
     return stack([*settled, members])
