@@ -6,9 +6,10 @@ quotes, inner quotes are doubled, nothing is trimmed, and an empty field is a mi
 
 import csv
 import io
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +31,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _PLAIN_TYPES = (T.StringType, T.IntegralType)
+_TYPES_OF_KINDS = {"long": T.LongType(), "time": T.TimestampNTZType(), "date": T.DateType()}
+_DIGITS_OF_ANY_LONG = 18
 _MAX_DECIMAL_DIGITS = 38
 
 
@@ -107,25 +110,33 @@ def _inferred_schema(text: DataFrame) -> T.StructType:
 
     Spark's own inference would read ``007`` as 7 and long decimals as doubles.
     """
-    profiles = []
-    for value in columns(text.columns):
-        profiles.append(
-            F.struct(
-                F.count(value).alias("present"),
-                F.count(to_long(value)).alias("integers"),
-                F.count_if(is_decimal(value)).alias("decimals"),
-                F.count(to_time(value)).alias("times"),
-                F.count(to_time(F.concat(value, F.lit(" 00:00:00")))).alias("dates"),
-                F.max(F.length(F.regexp_extract(value, r"^-?([0-9]*)", 1))).alias("whole_digits"),
-                F.max(F.length(F.regexp_extract(value, r"\.([0-9]*)", 1))).alias("scale"),
-            )
-        )
-    types = map(_narrowest_type, text.agg(*profiles).first())
-    return T.StructType([T.StructField(name, data_type) for name, data_type in zip(text.columns, types)])
-
-
-def _narrowest_type(profile: Row) -> T.DataType:
-    fitting = {T.LongType(): profile.integers, T.TimestampNTZType(): profile.times, T.DateType(): profile.dates}
-    if profile.decimals and profile.whole_digits + profile.scale <= _MAX_DECIMAL_DIGITS:
-        fitting[T.DecimalType(_MAX_DECIMAL_DIGITS, profile.scale)] = profile.decimals
-    return next((data_type for data_type, count in fitting.items() if 0 < count == profile.present), T.StringType())
+    value = F.col("value")
+    size, point = F.octet_length(value), F.instr(value, ".")
+    is_long = (point == 0) & ((size <= _DIGITS_OF_ANY_LONG) | to_long(value).isNotNull())
+    # The lengths are checked first, so that a value meets one pattern and a long text none.
+    kind = (
+        F.when(size > _MAX_DECIMAL_DIGITS + len("-."), "text")
+        .when(is_decimal(value), F.when(is_long, "long").otherwise("decimal"))
+        .when((size == len("yyyy-MM-dd HH:mm:ss")) & to_time(value).isNotNull(), "time")
+        .when((size == len("yyyy-MM-dd")) & to_time(F.concat(value, F.lit(" 00:00:00"))).isNotNull(), "date")
+        .otherwise("text")
+    )
+    whole_digits = F.when(point > 0, point - 1).otherwise(size) - value.startswith("-").cast("int")
+    scale = F.when(point > 0, size - point).otherwise(0)
+    values = text.select(F.posexplode(F.array(columns(text.columns))).alias("place", "value")).where(value.isNotNull())
+    found = values.groupBy("place", kind.alias("kind")).agg(F.max(whole_digits), F.max(scale))
+    digits = [{} for _ in text.columns]
+    for place, name, *most in found.collect():
+        digits[place][name] = most
+    return T.StructType([T.StructField(name, _narrowest_type(own)) for name, own in zip(text.columns, digits)])
+
+
+def _narrowest_type(digits: Mapping[str, Sequence[int]]) -> T.DataType:
+    """The type of a column, given the most digits before and after the point for each kind of value in it."""
+    if len(digits) == 1 and (only := _TYPES_OF_KINDS.get(*digits)):
+        return only
+    if digits and digits.keys() <= {"long", "decimal"}:
+        whole_digits, scale = map(max, zip(*digits.values()))
+        if whole_digits + scale <= _MAX_DECIMAL_DIGITS:
+            return T.DecimalType(_MAX_DECIMAL_DIGITS, scale)
+    return T.StringType()

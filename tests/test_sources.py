@@ -59,6 +59,26 @@ def test_inferred_types_change_no_value(spark, tmp_path):
     assert tuple(loaded.first()) == (1, Decimal("2.5"), "007", datetime(2024, 1, 1, 9), date(2024, 2, 29), None)
 
 
+def test_a_type_must_fit_the_extremes_of_its_column(spark, tmp_path):
+    expected = {
+        (str(2**63 - 1), str(-(2**63))): "bigint",
+        (str(2**63), "1"): "decimal(38,0)",
+        ("-" + "9" * 36, "0.25"): "decimal(38,2)",
+        ("9" * 37, "0.25"): "string",
+        ("2024-01-01", "2024-01-01 09:00:00"): "string",
+        ("2024-01-01", "2023-02-29"): "string",
+        ("1", "1 "): "string",
+    }
+    (tmp_path / "saved.csv").write_text("\n".join(map(",".join, ["abcdefg", *zip(*expected)])))
+    assert [kind for _, kind in read_csv(spark, str(tmp_path)).dtypes] == list(expected.values())
+
+
+def test_a_folder_of_only_an_empty_file_names_it(spark, tmp_path):
+    (tmp_path / "saved.csv").touch()
+    with pytest.raises(UnreadableCsvError, match="saved.csv: it has no header"):
+        read_csv(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("folder", ["absent", "."])
 def test_missing_csv_files_are_named(spark, tmp_path, folder):
     with pytest.raises(UnreadableCsvError, match=tmp_path.name):
