@@ -32,8 +32,10 @@ _DIALECT = {
 }
 _PLAIN_TYPES = (T.StringType, T.IntegralType)
 _TYPES_OF_KINDS = {"long": T.LongType(), "time": T.TimestampNTZType(), "date": T.DateType()}
+_PREVIEW_ROWS = 1_000
 _DIGITS_OF_ANY_LONG = 18
 _MAX_DECIMAL_DIGITS = 38
+_LONGEST_NUMBER = _MAX_DECIMAL_DIGITS + len("-.")
 
 
 def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
@@ -108,14 +110,24 @@ def _write_joined(text: DataFrame, path: str) -> None:
 def _inferred_schema(text: DataFrame) -> T.StructType:
     """For each text column, the narrowest type that changes none of its values.
 
-    Spark's own inference would read ``007`` as 7 and long decimals as doubles.
+    Spark's own inference would read ``007`` as 7 and long decimals as doubles. A column in which the first rows already
+    hold plain text stays text, so only the others are read in full.
     """
+    beginnings = text.select([F.left(column(name), F.lit(_LONGEST_NUMBER + 1)).alias(name) for name in text.columns])
+    kinds = _kinds_of_values(text.sparkSession.createDataFrame(beginnings.take(_PREVIEW_ROWS), beginnings.schema))
+    if undecided := [name for name in text.columns if "text" not in kinds[name]]:
+        kinds |= _kinds_of_values(text.select(columns(undecided)))
+    return T.StructType([T.StructField(name, _narrowest_type(own)) for name, own in kinds.items()])
+
+
+def _kinds_of_values(text: DataFrame) -> dict[str, dict[str, list[int]]]:
+    """The kinds of values in each column, each with its most digits before and after the point."""
     value = F.col("value")
     size, point = F.octet_length(value), F.instr(value, ".")
     is_long = (point == 0) & ((size <= _DIGITS_OF_ANY_LONG) | to_long(value).isNotNull())
     # The lengths are checked first, so that a value meets one pattern and a long text none.
     kind = (
-        F.when(size > _MAX_DECIMAL_DIGITS + len("-."), "text")
+        F.when(size > _LONGEST_NUMBER, "text")
         .when(is_decimal(value), F.when(is_long, "long").otherwise("decimal"))
         .when((size == len("yyyy-MM-dd HH:mm:ss")) & to_time(value).isNotNull(), "time")
         .when((size == len("yyyy-MM-dd")) & to_time(F.concat(value, F.lit(" 00:00:00"))).isNotNull(), "date")
@@ -125,14 +137,13 @@ def _inferred_schema(text: DataFrame) -> T.StructType:
     scale = F.when(point > 0, size - point).otherwise(0)
     values = text.select(F.posexplode(F.array(columns(text.columns))).alias("place", "value")).where(value.isNotNull())
     found = values.groupBy("place", kind.alias("kind")).agg(F.max(whole_digits), F.max(scale))
-    digits = [{} for _ in text.columns]
-    for place, name, *most in found.collect():
-        digits[place][name] = most
-    return T.StructType([T.StructField(name, _narrowest_type(own)) for name, own in zip(text.columns, digits)])
+    kinds = [{} for _ in text.columns]
+    for place, name, *digits in found.collect():
+        kinds[place][name] = digits
+    return dict(zip(text.columns, kinds))
 
 
 def _narrowest_type(digits: Mapping[str, Sequence[int]]) -> T.DataType:
-    """The type of a column, given the most digits before and after the point for each kind of value in it."""
     if len(digits) == 1 and (only := _TYPES_OF_KINDS.get(*digits)):
         return only
     if digits and digits.keys() <= {"long", "decimal"}:

@@ -4,8 +4,12 @@ import csv
 import io
 import random
 from collections import Counter
+from itertools import pairwise
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from revtrail.jobs import reports, saved_histories
 from revtrail.plans.reports import REQUIREMENT_LAYOUT
@@ -13,7 +17,7 @@ from revtrail.session import session_settings
 from revtrail.sources import csv_records
 from revtrail.sources.csv_files import read_csv
 from revtrail.sources.csv_records import read_records
-from revtrail.sources.csv_splits import FRAGMENT, WHOLE
+from revtrail.sources.csv_splits import FRAGMENT, WHOLE, cut_splits
 from revtrail.sources.tables import REQUIRED_COLUMNS
 from revtrail.sources.workspace import stage
 from tests.support import bag
@@ -67,6 +71,21 @@ def test_tiny_splits_find_the_records_that_pythons_reader_finds(
     assert len(bag(staged[1][1], "reading")) == 2, "Some guesses should be right and some wrong."
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.lists(st.text('",\n\ré', max_size=4), min_size=2), min_size=1), st.integers(1, 9), st.data())
+def test_a_split_that_starts_anywhere_hands_on_only_true_fields(records, batch_lines, data):
+    lines = encoded(records).split("\n")[:-1]
+    start = data.draw(st.integers(0, len(lines) - 1))
+    ends_record = ["".join(lines[: end + 1]).count('"') % 2 == 0 for end in range(len(lines))]
+    split = pa.Table.from_pylist([{"file_id": 0, "split": start, "line": line.encode()} for line in lines[start:]])
+    *pieces, summary = pa.Table.from_batches(cut_splits(split.to_batches(batch_lines), keep_text=False)).to_pylist()
+    assert summary["fits"][start > 0 and not ends_record[start - 1]]
+    for piece, following in pairwise([*pieces, summary]):
+        first, end = start + piece["lines"], start + following["lines"]
+        values = [value or None for value in records[sum(ends_record[:first])]]
+        assert (piece["text"], piece["fields"]) in [("\n".join(lines[first:end]).encode(), None), (None, values)]
+
+
 def test_one_large_file_is_read_by_many_tasks_and_only_its_cut_records_move(spark, tmp_path, staged, capsys):
     records = [(n, f'Line one of "{n}",\r\nand line two' * (n % 4) or None) for n in range(30_000)]
     (tmp_path / "one.csv").write_bytes(encoded([("id", "note"), *records]).encode())

@@ -73,6 +73,11 @@ def test_a_type_must_fit_the_extremes_of_its_column(spark, tmp_path):
     assert [kind for _, kind in read_csv(spark, str(tmp_path)).dtypes] == list(expected.values())
 
 
+def test_the_last_record_can_still_change_a_type(spark, tmp_path):
+    (tmp_path / "saved.csv").write_text("a,b,c\n" + "1,1,\n" * 5_000 + "007,0.5,3\n")
+    assert [kind for _, kind in read_csv(spark, str(tmp_path)).dtypes] == ["string", "decimal(38,1)", "bigint"]
+
+
 def test_a_folder_of_only_an_empty_file_names_it(spark, tmp_path):
     (tmp_path / "saved.csv").touch()
     with pytest.raises(UnreadableCsvError, match="saved.csv: it has no header"):
@@ -111,13 +116,14 @@ def test_a_damaged_csv_file_is_named_with_its_fault(spark, tmp_path, damaged, fa
 
 
 def test_faulty_csv_records_can_be_set_aside(spark, tmp_path):
-    (tmp_path / "saved.csv").write_text('id,note\n1,"a\nb"\nx,c\n3\n4,d\n')
+    (tmp_path / "saved.csv").write_text('id,note\n1,"a\nb"\nx,c\n3\n4,d\n5,e\rf\n')
     loaded = extracts.csv_source(spark, tmp_path / "saved.csv", tmp_path, "note string, id int", quarantine=True)
     assert bag(loaded) == {("a\nb", 1): 1, ("d", 4): 1}
-    assert bag(spark.read.parquet(str(tmp_path / "csv_source/rejected")), "fault", "line_text") == {
-        ("record 2 has no valid id", "x,c"): 1,
-        ("record 3 does not fit the header", "3"): 1,
-    }
+    assert sorted(row[1:] for row in spark.read.parquet(str(tmp_path / "csv_source/rejected")).collect()) == [
+        ("record 2 has no valid id", ["x", "c"]),
+        ("record 3 does not fit the header", ["3"]),
+        ("record 5 does not fit the header", ["5,e\rf"]),
+    ]
 
 
 def test_files_from_other_tools_are_read_by_their_names(spark, tmp_path):
