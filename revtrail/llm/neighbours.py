@@ -39,6 +39,7 @@ class Search:
         neighbours: How many to return per query.
         recall: The share of true neighbours to find. The index takes the shape that does so with the least work.
         max_tables: The most hash tables. Every vector is stored once in each.
+        probes: The buckets that a query visits, which the fit divides among its tables.
         fit_queries: Bounds the sample of queries on which the recall is measured, against all vectors.
         fit_vectors: Bounds the sample of vectors from which the number of candidates is estimated.
         seed: Chooses the hash functions.
@@ -47,6 +48,7 @@ class Search:
     neighbours: int = 10
     recall: float = 0.95
     max_tables: int = 8
+    probes: int = 512
     fit_queries: int = 128
     fit_vectors: int = 2_048
     seed: int = 0
@@ -98,7 +100,7 @@ def fit_family(vectors: DataFrame, queries: DataFrame, dimensions: int, search:
     askers, neighbours = truth["query_id"].to_numpy(), _matrix(truth["vector"].combine_chunks(), dimensions)
     every_other = np.arange(len(others))
     distances = truth["score"].to_numpy(), np.ravel([_distances(others, every_other, point) for point in points])
-    shape = cheapest_shape(*distances, vectors.count(), queries.count(), search.recall, search.max_tables)
+    shape = cheapest_shape(*distances, queries.count(), search.recall, search.max_tables, search.probes)
     for steps in EXTRA_WIDTH_STEPS:
         family = HashFamily.draw(replace(shape, width=shape.width * WIDTH_STEP**steps), dimensions, search.seed)
         is_found = family.probe_order(points)[0][askers] == family.buckets(neighbours)[..., None]

@@ -18,7 +18,6 @@ import numpy as np
 
 # The shapes to choose from. A width is the usual distance to a neighbour times a power of WIDTH_STEP.
 FUNCTION_COUNTS = (4, 6, 8, 10, 12, 14, 17, 20, 24, 30)
-PROBE_COUNTS = (4, 16, 64, 256, 512)
 WIDTH_STEP = 1.02
 WIDTH_POWERS = range(-100, 8_000)
 
@@ -43,7 +42,7 @@ class Shape:
 
     def chance_to_find(self, distances: np.ndarray) -> np.ndarray:
         """How likely some table finds a vector at each distance."""
-        limits, ratios = _losing_distances(self.functions)[self.probes], distances / self.width
+        limits, ratios = _losing_distances(self.functions, self.probes), distances / self.width
         # Beyond the luckiest trial the chance falls like the share of a ball that a fixed volume takes.
         tail = (limits[-1] / np.maximum(ratios, limits[-1])) ** self.functions
         in_one = (len(limits) - np.searchsorted(limits, ratios) + tail) / (len(limits) + 1)
@@ -104,9 +103,14 @@ def bucket_costs(costs: np.ndarray, moves: np.ndarray) -> np.ndarray:
 
 
 def cheapest_shape(
-    neighbour_distances: np.ndarray, other_distances: np.ndarray, vectors: int, queries: int, recall: float, tables: int
+    neighbour_distances: np.ndarray,
+    other_distances: np.ndarray,
+    queries: int,
+    recall: float,
+    max_tables: int,
+    probes: int,
 ) -> Shape:
-    """The shape with up to so many ``tables`` that reaches a recall with the fewest candidates, probes and entries."""
+    """The shape that reaches a recall with the fewest candidates and entries, given a query's ``probes`` in all."""
     usable = neighbour_distances[(neighbour_distances > 0) & np.isfinite(neighbour_distances)]
     usual = float(np.median(usable)) if len(usable) else 1.0
     (near, near_shares), (far, far_shares) = _histogram(neighbour_distances), _histogram(other_distances)
@@ -120,12 +124,12 @@ def cheapest_shape(
 
         return widened(WIDTH_POWERS.start + bisect_left(WIDTH_POWERS, True, key=finds_enough))
 
-    def work(shape: Shape) -> float:
-        candidates = vectors * (shape.chance_to_find(far) @ far_shares)
-        return queries * (candidates + shape.tables * shape.probes) + vectors * shape.tables
+    def work_per_vector(shape: Shape) -> float:
+        return queries * (shape.chance_to_find(far) @ far_shares) + shape.tables
 
-    counts = product(range(1, tables + 1), FUNCTION_COUNTS, PROBE_COUNTS)
-    return min((wide_enough(Shape(*each, usual)) for each in counts), key=work)
+    counts = product(range(1, min(max_tables, probes) + 1), FUNCTION_COUNTS)
+    shapes = (Shape(tables, functions, probes // tables, usual) for tables, functions in counts)
+    return min(map(wide_enough, shapes), key=work_per_vector)
 
 
 def _histogram(distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -153,8 +157,8 @@ def _reach(costs: np.ndarray, probes: int) -> np.ndarray:
 
 
 @cache
-def _losing_distances(functions: int) -> dict[int, np.ndarray]:
-    """For each number of probes, the sorted distances in slot widths at which one table loses a receding vector."""
+def _losing_distances(functions: int, probes: int) -> np.ndarray:
+    """The sorted distances, in slot widths, at which one table loses a vector that recedes from a random query."""
     random = np.random.default_rng(0)
     within = random.random((TRIAL_PLACES, 1, functions))
     speeds = random.standard_normal((TRIAL_PLACES, TRIAL_DIRECTIONS, functions))
@@ -163,10 +167,6 @@ def _losing_distances(functions: int) -> dict[int, np.ndarray]:
     order = np.argsort(crossings)
     crossings = np.take_along_axis(crossings, order, -1)
     spent = _COST_SCALE * np.take_along_axis(gaps**2, order, -1).cumsum(axis=-1)
-    _, costs = _cheapest_buckets(within, np.zeros((1, functions), np.int64), max(PROBE_COUNTS) + 1)
-
-    def lost_at(probes: int) -> np.ndarray:
-        too_dear = np.where(spent >= _reach(costs, probes)[..., None], crossings, np.inf).min(axis=-1)
-        return np.sort(np.minimum(too_dear, second_crossing), axis=None)
-
-    return {probes: lost_at(probes) for probes in PROBE_COUNTS}
+    _, costs = _cheapest_buckets(within, np.zeros((1, functions), np.int64), probes + 1)
+    too_dear = np.where(spent >= _reach(costs, probes)[..., None], crossings, np.inf).min(axis=-1)
+    return np.sort(np.minimum(too_dear, second_crossing), axis=None)
