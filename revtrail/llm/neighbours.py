@@ -156,8 +156,10 @@ def _probe(vectors: DataFrame, queries: DataFrame, family: HashFamily, count: in
     probes = asking.select("id", F.explode("keys").alias("key"))
     entries, probes = assign_cells(entries, probes, ENTRIES_PER_SHARD, PROBES_PER_SLICE)
     visits = probes.groupBy("id", "shard").agg(F.collect_list("cell").alias("cells")).join(asking.drop("keys"), "id")
+    # Spark is slow to hand a column of null arrays to Python, so the entries get empty ones.
+    entries = entries.drop("key").withColumns(dict.fromkeys(["cells", "reach"], F.array().cast("array<long>")))
     build = partial(_build_shard, family, count)
-    return search_shards(entries.drop("key"), visits, build, f"{_NEAREST_SCHEMA}, n_measured long")
+    return search_shards(entries, visits, build, f"{_NEAREST_SCHEMA}, n_measured long")
 
 
 def _build_shard(family: HashFamily, count: int, entries: pa.RecordBatch) -> Callable[[pa.RecordBatch], Columns]:
