@@ -65,7 +65,7 @@ class Training:
     max_texts_per_label: int = 4_000
     max_bytes_per_label: int = 6_000_000
     passes: int = 2
-    steps_per_pass: int = 100
+    steps_per_pass: int = 200
     batch_windows: int = 96
     rate: float = 0.01
     embedding_rate: float = 0.1
@@ -288,10 +288,12 @@ def _fit(
     targets = np.repeat(np.float32([1, 0, 0]), share)
     clean_windows = np.flatnonzero(~is_toxic[windows.owners])
     evidence = model.embed(words, grams)[::EMBEDDING_SIZE].sum(axis=0)
-    suspicion = evidence[windows.values].max(axis=1)
+    suspicion, toxic_windows = evidence[windows.values].max(axis=1), np.empty(0, np.int64)
     for _ in range(training.passes):
         worst = np.lexsort([suspicion, windows.owners])[windows.offsets[1:] - 1]
-        pools = (worst[is_toxic], worst[~is_toxic], clean_windows)
+        # Earlier picks stay, so that a half-trained network cannot lead itself away from the abuse.
+        toxic_windows = np.append(toxic_windows, worst[is_toxic])
+        pools = (toxic_windows, worst[~is_toxic], clean_windows)
         for _ in range(training.steps_per_pass):
             batch = windows.values[np.concatenate([random.choice(pool, share) for pool in pools])]
             batch[::STUTTER_EVERY] = _stuttering(batch[::STUTTER_EVERY], evidence, random)
