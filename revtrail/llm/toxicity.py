@@ -9,6 +9,7 @@ window and fitting the network to those windows, and to random ones of clean doc
 """
 
 import pickle
+from copy import deepcopy
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,6 +43,8 @@ EVIDENCE_MARGIN = 3.0
 STRAY_LABELS = 0.05
 # In one of so many training windows a word is repeated. Otherwise a long run of a harmless word would add up to abuse.
 STUTTER_EVERY = 8
+# A fit that misjudges no more than this share of its own sample is not tried again.
+ACCEPTED_ERRORS = 0.002
 CALIBRATION_STEPS = 1_000
 
 _PADDING = -1
@@ -54,6 +57,8 @@ class Training:
     Attributes:
         max_texts_per_label: Bounds the sample, which is drawn by hash from the distinct texts of each label.
         max_bytes_per_label: Bounds it further. A text that does not fit any more is passed over.
+        attempts: With few labels a fit can settle on the wrong windows. It starts from fresh weights up to so many
+            times, until one misjudges next to none of the sample, and the best is kept.
         passes: How often the worst windows are looked for anew.
         steps_per_pass: Gradient steps in between.
         batch_windows: Windows per step, in equal parts toxic, worst clean and random clean.
@@ -64,6 +69,7 @@ class Training:
 
     max_texts_per_label: int = 4_000
     max_bytes_per_label: int = 6_000_000
+    attempts: int = 4
     passes: int = 2
     steps_per_pass: int = 200
     batch_windows: int = 96
@@ -153,9 +159,15 @@ def fit_network(sample: pa.Array, is_toxic: np.ndarray, training: Training = Tra
     if is_toxic.all() or not is_toxic.any():
         model.weights["output"][:] = 0
         model.weights["output_bias"][:] = 10 if is_toxic.any() else -10
-    else:
-        _fit(model, vocabulary, _windows(texts), is_toxic, training, random)
-    return model
+        return model
+    windows, by_errors = _windows(texts), {}
+    for _ in range(training.attempts):
+        fitted = deepcopy(model)
+        by_errors.setdefault(_fit(fitted, vocabulary, windows, is_toxic, training, random), fitted)
+        if min(by_errors) <= ACCEPTED_ERRORS * len(texts):
+            break
+        model.weights.update(initial_weights(random, 2 * EMBEDDING_SIZE, HIDDEN_SIZE, ATTENTION_SIZE))
+    return by_errors[min(by_errors)]
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -282,7 +294,8 @@ def _fit(
     is_toxic: np.ndarray,
     training: Training,
     random: np.random.Generator,
-) -> None:
+) -> int:
+    """Train the model in place, and return how many of the texts it then misjudges."""
     words, grams = model.look_up(vocabulary)
     optimiser, share = Adam(training.rate), training.batch_windows // 3
     targets = np.repeat(np.float32([1, 0, 0]), share)
@@ -301,7 +314,9 @@ def _fit(
             renumbered = np.where(batch == _PADDING, _PADDING, np.searchsorted(used, batch))
             _step(model, optimiser, training, words[used], grams.take(used), renumbered, targets)
         suspicion = model.window_logits(model.embed(words, grams), windows.values)
-    _calibrate(model.calibration, _summaries(suspicion, windows), is_toxic)
+    summaries = _summaries(suspicion, windows)
+    _calibrate(model.calibration, summaries, is_toxic)
+    return np.count_nonzero((summaries @ model.calibration >= 0) != is_toxic)
 
 
 def _stuttering(windows: np.ndarray, evidence: np.ndarray, random: np.random.Generator) -> np.ndarray:

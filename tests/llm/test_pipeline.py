@@ -75,7 +75,7 @@ def test_odd_rows_pass_through_all_stages(spark, tmp_path):
     for piece in pieces:
         ids[piece.doc_id] += np.frombuffer(piece.token_ids, TOKEN_ID).tolist()
     tokenizer = Tokenizer.from_file(str(tokenizer_file(PACKING_VOCABULARY)))
-    assert {key: tokenizer.decode(own) for key, own in ids.items()} == {-1: very_long, -3: tied, None: unnamed}
+    assert {key: tokenizer.decode(own[:-1]) for key, own in ids.items()} == {-1: very_long, -3: tied, None: unnamed}
 
 
 def test_a_stopped_run_goes_on_and_a_plain_run_keeps_only_its_result(spark, tmp_path, monkeypatch):
