@@ -46,8 +46,8 @@ MIN_PROBABILITY = 1e-6
 # Every text is credited with so many familiar words, because a few words prove nothing.
 PRESUMED_FAMILIAR = 3
 
-# A task holds a score per word and language, so with more languages than this it takes smaller batches.
-LANGUAGES_PER_FULL_BATCH = 8
+# A task holds several numbers per word and language, so with more languages than this it takes smaller batches.
+LANGUAGES_PER_FULL_BATCH = 2
 
 RESULT_SCHEMA = (
     "lang_pred string, score double, familiarity double, spans array<struct<start: long, end: long, lang: string>>"
