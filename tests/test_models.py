@@ -28,7 +28,8 @@ LEARNED_RANGES = {
     "forecast_count": (0, 1_000),
     "cluster_no": (0, 3),
 }
-INEXACT_JOBS = [name for name in all_jobs() if not has_specification(name) and name not in vars(saved_reports)]
+CSV_JOBS = {*vars(saved_reports), "saved_runs_merge", "csv_source"}
+INEXACT_JOBS = [name for name in all_jobs() if not has_specification(name) and name not in CSV_JOBS]
 
 
 def without_revisions_from(spark, folder, cutoff):
