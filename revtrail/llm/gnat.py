@@ -4,9 +4,10 @@ A node has a few split points, and each other entry goes to the child of its nea
 distances from every split point to every child. By the triangle inequality, a query's distance to one split point then
 bounds its distance to all children from below, and rules out those that cannot beat its best entry so far.
 
-Distances are square roots, so they are rounded outwards to whole numbers and every bound errs on the safe side. A child
-is ruled out only if it is strictly too far, and entries are compared by their exact squared distances and then their
-indices. The answer is therefore that of comparing all entries.
+One floating-point matrix product estimates the distances from a node's split points to all queries that reach it. The
+estimates are widened by their greatest possible error and rounded outwards, so every bound errs on the safe side. A
+child is ruled out only if it is strictly too far, and entries that may win are compared by their exact squared
+distances and then their indices. The answer is therefore that of comparing all entries.
 """
 
 from dataclasses import dataclass
@@ -15,24 +16,33 @@ import numpy as np
 
 DEGREE = 24
 
+_NONE_YET = np.iinfo(np.int64).max
 _FARTHEST = np.iinfo(np.int32).max
 
 
 @dataclass(frozen=True)
-class Node:
-    """Part of the tree.
+class Child:
+    """The entries that are nearest to one split point.
 
     Attributes:
-        splits: The entries that are its split points.
-        lows: From a split point (row), the least distance to a split point (column) or an entry below that.
+        split: The place of that split point in its node.
+        lows: From each split point of that node, the least distance to one of these entries.
         highs: The greatest such distance.
-        children: What lies below each split point.
+        node: The tree over these entries.
     """
 
-    splits: np.ndarray
+    split: int
     lows: np.ndarray
     highs: np.ndarray
-    children: tuple["Node | None", ...]
+    node: "Node"
+
+
+@dataclass(frozen=True)
+class Node:
+    """Part of the tree: the entries that are its split points, and what lies below them."""
+
+    splits: np.ndarray
+    children: tuple[Child, ...] = ()
 
 
 @dataclass
@@ -43,64 +53,82 @@ class Nearest:
     errors: np.ndarray
     measured: int = 0
 
+    def offer(self, rows: np.ndarray, indices: np.ndarray, squares: np.ndarray) -> None:
+        """Take the entries that are nearer, or as near with a lower index. A query may be offered several."""
+        self.indices[rows[squares < self.errors[rows]]] = _NONE_YET
+        np.minimum.at(self.errors, rows, squares)
+        is_nearest = squares == self.errors[rows]
+        np.minimum.at(self.indices, rows[is_nearest], indices[is_nearest])
+
+
+@dataclass(frozen=True)
+class _Queries:
+    """The exact ``points``, their ``terms`` of an estimate, and the ``slack`` that covers any estimate's error."""
+
+    points: np.ndarray
+    terms: np.ndarray
+    slack: float
+
 
 class Gnat:
-    """A tree over at least one entry. All distances must fit 32-bit integers."""
+    """A tree over at least one entry. All distances and lengths must fit 32-bit integers."""
 
     def __init__(self, entries: np.ndarray, degree: int = DEGREE):
         self._entries = entries
+        # Times a query's terms (q, 1, q·q), these give its squared distances.
+        self._terms = np.column_stack([-2.0 * entries, _squared_lengths(entries), np.ones(len(entries))])
         # Of equal entries only the first can be anyone's nearest.
         self._root = self._build(np.sort(np.unique(entries, axis=0, return_index=True)[1]), degree)
 
     def nearest(self, queries: np.ndarray) -> Nearest:
         """Search for all rows of ``queries`` side by side. A tie goes to the lower index."""
-        best = Nearest(np.zeros(len(queries), np.int64), np.full(len(queries), np.iinfo(np.int64).max))
-        self._search(self._root, np.ascontiguousarray(queries), np.arange(len(queries)), best)
+        terms = np.column_stack([queries, np.ones(len(queries)), _squared_lengths(queries)])
+        # A sum of n products errs by under n half-epsilons of their absolute sum, in whatever order it is taken.
+        absolute_sum = 2 * (terms[:, -1].max(initial=0) + self._terms[:, -2].max())
+        slack = (terms.shape[1] + 2) * np.finfo(np.float64).eps * absolute_sum
+        best = Nearest(np.full(len(queries), _NONE_YET), np.full(len(queries), _NONE_YET))
+        self._search(self._root, _Queries(queries, terms, slack), np.arange(len(queries)), best)
         return best
 
-    def _build(self, members: np.ndarray, degree: int) -> Node | None:
+    def _build(self, members: np.ndarray, degree: int) -> Node:
         """Take as each further split point the member that is farthest from those so far."""
-        if not len(members):
-            return None
+        if len(members) <= degree:
+            return Node(members)
         points = self._entries[members]
-        chosen, squares = [0], [_squared_distances(points, points[0])]
-        while len(chosen) < min(degree, len(members)):
+        chosen, squares = [0], [_squared_lengths(points - points[0])]
+        while len(chosen) < degree:
             chosen.append(np.min(squares, axis=0).argmax())
-            squares.append(_squared_distances(points, points[chosen[-1]]))
+            squares.append(_squared_lengths(points - points[chosen[-1]]))
         below, above = np.array(root_bounds(np.stack(squares)), np.int32)
-        domains = np.argmin(squares, axis=0) == np.arange(len(chosen))[:, None]
-        is_split = np.isin(np.arange(len(members)), chosen)
-        return Node(
-            members[chosen],
-            np.column_stack([below[:, domain].min(axis=1) for domain in domains]),
-            np.column_stack([above[:, domain].max(axis=1) for domain in domains]),
-            tuple(self._build(members[domain & ~is_split], degree) for domain in domains),
+        owners, is_split = np.argmin(squares, axis=0), np.isin(np.arange(len(members)), chosen)
+        children = (
+            Child(split, below[:, own].min(axis=1), above[:, own].max(axis=1), self._build(members[own], degree))
+            for split in range(degree)
+            if (own := (owners == split) & ~is_split).any()
         )
+        return Node(members[chosen], tuple(children))
 
-    def _search(self, node: Node, queries: np.ndarray, rows: np.ndarray, best: Nearest) -> None:
+    def _search(self, node: Node, queries: _Queries, rows: np.ndarray, best: Nearest) -> None:
         """Improve ``best`` for the queries in ``rows`` with the entries of a subtree."""
-        points, indices, errors = queries.take(rows, axis=0), best.indices[rows], best.errors[rows]
-        gaps = np.zeros((len(node.splits), len(rows)), np.int32)
-        for gap, split, lows, highs in zip(gaps, node.splits, node.lows, node.highs):
-            asking = np.flatnonzero(np.square(gap, dtype=np.int64) <= errors)
-            squares, to_beat = _squared_distances(points.take(asking, axis=0), self._entries[split]), errors[asking]
-            wins = np.flatnonzero((squares < to_beat) | ((squares == to_beat) & (split < indices[asking])))
-            indices[asking[wins]], errors[asking[wins]] = split, squares[wins]
-            best.measured += len(asking)
-
-            # A query that was not measured may be at any distance, which rules nothing out.
-            below, above = np.zeros_like(gap), np.full_like(gap, _FARTHEST)
-            below[asking], above[asking] = root_bounds(squares)
-            np.maximum(gaps, lows[:, None] - above, out=gaps)
-            np.maximum(gaps, below - highs[:, None], out=gaps)
-        best.indices[rows], best.errors[rows] = indices, errors
-
-        # Descending first below a query's best split point tightens its bound for the other children.
-        is_favourite = indices == node.splits[:, None]
-        for turn in (is_favourite, ~is_favourite):
-            for subtree, gap, is_due in zip(node.children, gaps, turn):
-                if subtree and (is_open := is_due & (np.square(gap, dtype=np.int64) <= best.errors[rows])).any():
-                    self._search(subtree, queries, rows[is_open], best)
+        estimates = self._terms[node.splits] @ queries.terms.take(rows, axis=0).T
+        best.measured += estimates.size
+        least = estimates.min(axis=0)
+        may_win = estimates <= np.minimum(least, best.errors[rows]) + 2 * queries.slack
+        splits, places = np.divmod(np.flatnonzero(may_win), len(rows))
+        askers, indices = rows[places], node.splits[splits]
+        best.offer(askers, indices, _squared_lengths(queries.points[askers] - self._entries[indices]))
+        if not node.children:
+            return
+
+        below = np.sqrt(np.maximum(estimates - queries.slack, 0)).astype(np.int32)
+        above = np.minimum(np.ceil(np.sqrt(estimates + queries.slack)), _FARTHEST).astype(np.int32)
+        gaps = [_squared_gaps(child, below, above) for child in node.children]
+        # Descending first below a query's nearest split point tightens its bound for the other children.
+        is_favourite = estimates == least
+        for is_due in (is_favourite, ~is_favourite):
+            for child, gap in zip(node.children, gaps):
+                if (is_open := is_due[child.split] & (gap <= best.errors[rows])).any():
+                    self._search(child.node, queries, rows[is_open], best)
 
 
 def root_bounds(squares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,6 +139,11 @@ def root_bounds(squares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return below, below + (below**2 < squares)
 
 
-def _squared_distances(points: np.ndarray, point: np.ndarray) -> np.ndarray:
-    differences = points - point
-    return np.einsum("ij,ij->i", differences, differences)
+def _squared_gaps(child: Child, below: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """The least squared distance to a child that each query (column) can have, from those to the split points."""
+    gaps = np.maximum(child.lows[:, None] - above, below - child.highs[:, None])
+    return np.square(gaps.max(axis=0, initial=0), dtype=np.int64)
+
+
+def _squared_lengths(points: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", points, points)

@@ -86,6 +86,16 @@ def test_the_tree_finds_the_first_nearest_entry(size, dimensions, spread, degree
     assert found.errors.tolist() == distances.min(axis=1).tolist()
 
 
+@settings(deadline=None, max_examples=200)
+@given(st.integers(1, 120), st.integers(1, 3), st.sampled_from([3, 300]), st.integers(2, 9), st.integers(0, 2**32))
+def test_the_tree_is_exact_where_floating_point_cannot_tell_entries_apart(size, dimensions, spread, degree, seed):
+    draw = np.random.default_rng(seed)
+    entries, queries = (2**29 + draw.integers(-spread, spread, (count, dimensions)) for count in (size, 60))
+    found, distances = Gnat(entries, degree).nearest(queries), all_distances(queries, entries)
+    assert found.indices.tolist() == distances.argmin(axis=1).tolist()
+    assert found.errors.tolist() == distances.min(axis=1).tolist()
+
+
 def test_the_tree_rules_out_most_clustered_entries():
     draw = np.random.default_rng(0)
     points = draw.integers(-1000, 1000, (20, 16))[draw.integers(20, size=1256)] + draw.integers(-60, 60, (1256, 16))
