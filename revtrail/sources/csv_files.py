@@ -57,18 +57,23 @@ def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, quarantine: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    quarantine: str | None = None,
+    loose_quotes: bool = False,
 ) -> DataFrame:
     """Load a CSV file or folder in the types of ``schema``, or else with the names in its header and inferred types.
 
     A file of any size is read once, by as many tasks as it has splits (see ``csv_records``). All files must have the
     same columns, in any order. Without a schema, the first file gives the order. With a ``quarantine``, records of the
-    wrong width or with a value of the wrong type are written to that path instead of failing the read.
+    wrong width or with a value of the wrong type are written to that path instead of failing the read. With
+    ``loose_quotes``, a quote that does not start its field is plain text instead of a stray one.
 
     Raises:
         UnreadableCsvError: There is no file, or one is empty or has other columns, a stray quote or a faulty record.
     """
-    scanned = scan_csv(spark, path)
+    scanned = scan_csv(spark, path, loose_quotes=loose_quotes)
     names = (scanned.files.orderBy("file_path").first().header or [""]) if schema is None else schema.names
     has_others = F.sort_array("header") != F.sort_array(F.lit(names))
     scanned.require_headers(F.when(has_others, f"its columns are not {', '.join(names)}"))

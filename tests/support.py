@@ -6,7 +6,7 @@ from collections import Counter
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from revtrail.specifications import specification
 
@@ -58,6 +58,14 @@ def bag(rows: DataFrame, *names: str) -> Counter:
     return Counter(tuple(row) for row in (rows.select(*names) if names else rows).collect())
 
 
+def session_with(spark: SparkSession, split_bytes: int, batch_lines: int = 10_000) -> SparkSession:
+    """A session that cuts files into splits, and splits into batches, of these sizes."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_lines)
+    return session
+
+
 def csv_files(folder: Path) -> list[list[list[str]]]:
     """The records of each CSV file in a folder, in name order, as Python's own reader sees them."""
     files = []

@@ -20,14 +20,7 @@ from revtrail.sources.csv_records import read_records
 from revtrail.sources.csv_splits import FRAGMENT, WHOLE, cut_splits
 from revtrail.sources.tables import REQUIRED_COLUMNS
 from revtrail.sources.workspace import stage
-from tests.support import bag
-
-
-def session_with(spark, split_bytes, batch_lines=10_000):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_lines)
-    return session
+from tests.support import bag, session_with
 
 
 def encoded(records, **dialect):
