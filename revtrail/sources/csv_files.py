@@ -31,7 +31,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _PLAIN_TYPES = (T.StringType, T.IntegralType)
-_TYPES_OF_KINDS = {"long": T.LongType(), "time": T.TimestampNTZType(), "date": T.DateType()}
+_TYPES_OF_KINDS = {"long": T.LongType(), "time": T.TimestampNTZType(), "date": T.DateType(), "flag": T.BooleanType()}
 _PREVIEW_ROWS = 1_000
 _DIGITS_OF_ANY_LONG = 18
 _MAX_DECIMAL_DIGITS = 38
@@ -67,7 +67,7 @@ def read_csv(
 
     A file of any size is read once, by as many tasks as it has splits (see ``csv_records``). All files must have the
     same columns, in any order. Without a schema, the first file gives the order. With a ``quarantine``, records of the
-    wrong width or with a value of the wrong type are written to that path instead of failing the read. With
+    wrong width or with a value of the wrong type or encoding are written to that path instead of failing the read. With
     ``loose_quotes``, a quote that does not start its field is plain text instead of a stray one.
 
     Raises:
@@ -136,6 +136,7 @@ def _kinds_of_values(text: DataFrame) -> dict[str, dict[str, list[int]]]:
         .when(is_decimal(value), F.when(is_long, "long").otherwise("decimal"))
         .when((size == len("yyyy-MM-dd HH:mm:ss")) & to_time(value).isNotNull(), "time")
         .when((size == len("yyyy-MM-dd")) & to_time(F.concat(value, F.lit(" 00:00:00"))).isNotNull(), "date")
+        .when(value.isin("True", "False"), "flag")
         .otherwise("text")
     )
     whole_digits = F.when(point > 0, point - 1).otherwise(size) - value.startswith("-").cast("int")

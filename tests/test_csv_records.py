@@ -119,6 +119,21 @@ def test_two_stray_quotes_do_not_join_the_lines_between_them(spark, tmp_path):
     assert bag(read_records(session_with(spark, 500), tmp_path), "line_no", "line_text") == Counter(enumerate(lines))
 
 
+@pytest.mark.parametrize("split_bytes", [17, 100_000])
+def test_records_in_another_encoding_are_set_aside_wherever_the_splits_fall(spark, tmp_path, split_bytes):
+    names = ["Zoé", "Lée,\nAnn", "Ann\nLée", "René \N{REPLACEMENT CHARACTER}"] * 6
+    # The mix of encodings is made up for this test.
+    records = (encoded([[n, name]]).encode("utf-8" if n % 3 else "latin-1", "ignore") for n, name in enumerate(names))
+    (tmp_path / "one.csv").write_bytes(b"id,name\r\n" + b"".join(records))
+    session, rejected = session_with(spark, split_bytes), str(tmp_path / "rejected")
+    session.conf.set("spark.sql.files.maxPartitionNum", 4)
+    loaded = read_csv(session, str(tmp_path / "one.csv"), quarantine=rejected)
+    assert bag(loaded) == Counter((n, name) for n, name in enumerate(names) if n % 3)
+    set_aside = {row.fault: row.fields for row in spark.read.parquet(rejected).collect()}
+    assert set_aside.keys() == {f"record {n + 1} is not UTF-8" for n in range(0, len(names), 3)}
+    assert set_aside["record 1 is not UTF-8"] == ["0", "Zo\N{REPLACEMENT CHARACTER}"]
+
+
 def test_a_saved_history_gives_the_same_report_as_the_tables(spark, odd_folder, tmp_path):
     tables = {name: spark.read.parquet(f"{odd_folder}/{name}.parquet") for name in REQUIRED_COLUMNS}
     # Saved histories know times only to the second.

@@ -2,6 +2,7 @@
 
 import gzip
 import uuid
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -73,6 +74,17 @@ def test_a_type_must_fit_the_extremes_of_its_column(spark, tmp_path):
     assert [kind for _, kind in read_csv(spark, str(tmp_path)).dtypes] == list(expected.values())
 
 
+def test_flags_are_inferred_only_as_the_reports_spell_them(spark, tmp_path):
+    (tmp_path / "saved.csv").write_text("a,b,c\nTrue,True,True\nFalse,false,0\n,,\n")
+    assert bag(read_csv(spark, str(tmp_path))) == Counter([(True, "True", "True"), (False, "false", "0"), (None,) * 3])
+
+
+def test_a_file_in_another_encoding_is_named(spark, tmp_path):
+    (tmp_path / "saved.csv").write_text('id,"note"\n1,x\n', encoding="utf-16")
+    with pytest.raises(UnreadableCsvError, match="saved.csv: its header is not UTF-8"):
+        read_csv(spark, str(tmp_path))
+
+
 def test_the_last_record_can_still_change_a_type(spark, tmp_path):
     (tmp_path / "saved.csv").write_text("a,b,c\n" + "1,1,\n" * 5_000 + "007,0.5,3\n")
     assert [kind for _, kind in read_csv(spark, str(tmp_path)).dtypes] == ["string", "decimal(38,1)", "bigint"]
