@@ -1,13 +1,17 @@
 """Helpers that the tests share: the sample data, DuckDB comparisons and reading written files."""
 
 import csv
+import io
 import os
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from revtrail.operators.segments import HOT_GROUP_ROWS_SETTING
+from revtrail.sources.workspace import LARGE_BYTES_SETTING
 from revtrail.specifications import specification
 
 csv.field_size_limit(10_000_000)
@@ -66,6 +70,24 @@ def session_with(spark: SparkSession, split_bytes: int, batch_lines: int = 10_00
     return session
 
 
+def large_input_session(spark: SparkSession, folder: str, hot_group_rows: int = 20) -> SparkSession:
+    """A session that broadcasts nothing unasked, and to which all that outgrows a folder's users and codes is large."""
+    tables = (Path(folder, f"{name}.parquet") for name in ("app_users", "coded_values"))
+    sizes = [sum(file.stat().st_size for file in (table, *table.glob("*")) if file.is_file()) for table in tables]
+    session = spark.newSession()
+    session.conf.set(LARGE_BYTES_SETTING, max(sizes))
+    session.conf.set(HOT_GROUP_ROWS_SETTING, hot_group_rows)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def csv_files(folder: Path) -> list[list[list[str]]]:
     """The records of each CSV file in a folder, in name order, as Python's own reader sees them."""
     files = []
