@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from revtrail.functions.times import Moment, moment
 from revtrail.functions.values import differs
-from revtrail.model import BY_REVISION, Level, is_deletion
+from revtrail.model import SNAPSHOT_KEY, Level, is_deletion
 from revtrail.operators.changes import changed_fields
-from revtrail.operators.combine import join_summary, latest_rows
+from revtrail.operators.combine import join_summary
 from revtrail.operators.timeline import HAS_NEXT, HAS_PREVIOUS, after
 from revtrail.plans import lookups
 from revtrail.plans.lookups import look_up
 from revtrail.plans.scopes import in_scope
 from revtrail.plans.trails import ENTITY_KEY, per_level, revision_trail
 from revtrail.sources.tables import Source, open_tables
-from revtrail.sources.workspace import stage
+from revtrail.sources.workspace import is_large, stage
+
+# Spark sizes tasks by shuffled bytes, which say little about how many changes a task will unpack and sort.
+CHANGES_PER_TASK = 1_000_000
 
 _FIELD_KEY = [*ENTITY_KEY, "column_name"]
 
@@ -57,28 +60,42 @@ def rollback_plan(
         .otherwise("restore")
     )
     planned = ["change_count", "first_rev", "restore_value", "current_value", "conflict_rev", action.alias("action")]
+    tasks = _tasks_for(changes)
+    undone, current = (side.repartition(tasks, *_FIELD_KEY) for side in (undone, current))
     return undone.join(current, _FIELD_KEY).select("user_id", *_FIELD_KEY, *planned)
 
 
 def _snapshots_at_stake(audit: DataFrame, suspect_revisions: DataFrame) -> DataFrame:
     """The snapshots of each entity from its first suspect one on, and the one before that.
 
-    All earlier ones share a slot and are reduced on the map side, so only the recent past is sorted and compared.
+    That one is found from the keys alone, so only the recent past is sorted and compared.
     """
     touched = audit.join(suspect_revisions, "rev", "left_semi").groupBy("identifier").agg(F.min("rev").alias("first"))
-    snapshots = join_summary(audit, touched, ["identifier"], "inner")
-    slotted = snapshots.withColumn("slot", F.when(F.col("rev") >= F.col("first"), F.col("rev"))).drop("first")
-    return stage(latest_rows(slotted, ["identifier", "slot"], BY_REVISION).drop("slot"))
+    baseline = F.coalesce(F.max(F.when(F.col("rev") < F.col("first"), F.col("rev"))), F.min("first")).alias("first")
+    baselines = _beside(audit.select(*SNAPSHOT_KEY), touched).groupBy("identifier").agg(baseline)
+    return stage(_beside(audit, baselines).where(F.col("rev") >= F.col("first")).drop("first"))
+
+
+def _beside(snapshots: DataFrame, per_entity: DataFrame) -> DataFrame:
+    """The snapshots of some entities, each with its entity's row. A hash join spares sorting the snapshots."""
+    hinted = per_entity.hint("shuffle_hash") if is_large(per_entity) else per_entity
+    return join_summary(snapshots, hinted, ["identifier"], "inner")
+
+
+def _tasks_for(staged: DataFrame, changes_per_row: int = 1) -> int:
+    needed = staged.count() * changes_per_row // CHANGES_PER_TASK + 1
+    return max(needed, staged.sparkSession.sparkContext.defaultParallelism)
 
 
 def _changes_with_successors(snapshots: DataFrame, suspect_revisions: DataFrame) -> DataFrame:
     """The suspect changes and each field's last one, beside the field's next. Only a suspect one has a ``user_id``."""
     trail = revision_trail(snapshots).with_empty_deletions()
-    compared = trail.timeline.with_previous(look_up(trail.snapshots, suspect_revisions, "rev", "left"), trail.fields)
+    timeline = trail.timeline.in_tasks(_tasks_for(snapshots, len(trail.fields)))
+    compared = timeline.with_previous(look_up(trail.snapshots, suspect_revisions, "rev", "left"), trail.fields)
     suspect = F.when(F.col(HAS_PREVIOUS) | is_deletion(), F.col("user_id"))
     changes = changed_fields(compared.withColumn("user_id", suspect), trail.fields, ["identifier", "rev", "user_id"])
-    by_field = trail.timeline.within("column_name")
-    followed = by_field.with_neighbours(trail.timeline.for_next_pass(changes), following=["rev", "user_id"])
+    by_field = timeline.within("column_name")
+    followed = by_field.with_neighbours(timeline.for_next_pass(changes), following=["rev", "user_id"])
     return followed.where(F.col("user_id").isNotNull() | ~F.col(HAS_NEXT)).select(
         *changes.columns, after("rev").alias("next_rev"), after("user_id").alias("next_user_id")
     )
