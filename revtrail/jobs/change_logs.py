@@ -21,7 +21,7 @@ from revtrail.operators.changes import (
     unpivot_slots,
     value_slots,
 )
-from revtrail.operators.combine import latest_rows
+from revtrail.operators.combine import latest_rows, stack
 from revtrail.operators.replay import replay_changes
 from revtrail.operators.stretches import END, START, overlap_join
 from revtrail.operators.timeline import HAS_PREVIOUS, Timeline
@@ -32,10 +32,14 @@ from revtrail.plans.membership import memberships
 from revtrail.plans.scopes import in_scope
 from revtrail.plans.trails import Trail, per_level, revision_trail
 from revtrail.sources.tables import Source, Tables, open_tables
-from revtrail.sources.workspace import output_folder, output_writer, stage, write_table
+from revtrail.sources.workspace import is_small, output_folder, output_writer, stage, write_table
 
 JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# An entity with no more stays in protocols and no more snapshots than this tries each stay for each of its edits.
+FEW_STAYS = 16
+FEW_SNAPSHOTS = 10_000
+
 
 def any_table_changes(
     spark: SparkSession,
@@ -78,8 +82,7 @@ def protocol_change_log(
             return _edits(in_scope(audit, "identifier", protocol_ids)).withColumn("cp_id", F.col("identifier"))
         periods = stage(in_scope(members[level], "cp_id", protocol_ids))
         audit = audit if protocol_ids is None else stage(in_scope(audit, "identifier", periods.select("identifier")))
-        around = audit.select(*SNAPSHOT_KEY, (F.col("rev") - 1).alias(START), (F.col("rev") + 1).alias(END))
-        return _edits(audit).join(overlap_join(around, periods, "identifier").drop(START, END), SNAPSHOT_KEY)
+        return _edits_during(audit, periods)
 
     log = _as_log(per_level(tables, edits_of), tables, "cp_id")
     return write_table(log, f"{output_folder(spark, output, 'protocol_change_log')}/log")
@@ -180,8 +183,30 @@ def _edits(audit: DataFrame) -> DataFrame:
     return compared.select("identifier", "rev", kind.alias("change_kind"), slots.alias("slots"))
 
 
+def _edits_during(audit: DataFrame, stays: DataFrame) -> DataFrame:
+    """Each edit with every stay of its entity that holds just before or just after it.
+
+    Most entities meet their few stays in the task that compared them, so their edits are not shuffled again. Those with
+    many stays or snapshots take the overlap join, which neither pairs all with all nor keeps an entity in one task.
+    """
+    limits = ((stays, FEW_STAYS), (audit, FEW_SNAPSHOTS))
+    beyond = (rows.groupBy("identifier").count().where(F.col("count") > few) for rows, few in limits)
+    busy_ids = stage(stack(beyond).select("identifier").distinct())
+    rev = F.col("rev")
+    quiet = _edits(audit.join(busy_ids, "identifier", "left_anti")).join(stays, "identifier")
+    placed = quiet.where((F.col(START) <= rev) & (F.col(END).isNull() | (F.col(END) >= rev))).drop(START, END)
+    if busy_ids.isEmpty():
+        return placed
+    busy, stays = (stage(in_scope(rows, "identifier", busy_ids)) for rows in (audit, stays))
+    around = busy.select(*SNAPSHOT_KEY, (rev - 1).alias(START), (rev + 1).alias(END))
+    return stack([placed, _edits(busy).join(overlap_join(around, stays, "identifier").drop(START, END), SNAPSHOT_KEY)])
+
+
 def _as_log(edits: DataFrame, tables: Tables, *leading: str) -> DataFrame:
-    authored = look_up(edits, lookups.authored_revisions(tables, "left"), "rev", "left")
+    if is_small(names := lookups.user_names(tables)):
+        authored = look_up(with_revision(edits, tables), F.broadcast(names), "user_id", "left")
+    else:
+        authored = look_up(edits, lookups.authored_revisions(tables, "left"), "rev", "left")
     return unpivot_slots(authored, F.col("slots"), ["*"]).select(
         *leading, "entity_type", "identifier", "rev", "change_kind", *CHANGE_COLUMNS, "user_id", "user_name", "revtstmp"
     )
