@@ -11,12 +11,14 @@ from revtrail.operators.combine import is_one_split, stack
 from revtrail.plans.lookups import look_up
 from revtrail.session import concurrently
 from revtrail.sources.tables import Tables
-from revtrail.sources.workspace import stage
+from revtrail.sources.workspace import is_large, stage
 
 # Which protocols or parents a job covers: listed ids, a one-column table of ids, or None for all.
 Scope = Sequence[int] | DataFrame | None
 
 MAX_LISTED_IDS = 500
+# A scope of more ids than this is hashed share by share, so that the large table which it narrows is not sorted.
+MAX_BROADCAST_IDS = 100_000
 
 
 def scoped_tables(tables: Tables, levels: Sequence[Level], protocols: Scope, parents: Scope = None) -> Tables:
@@ -27,12 +29,15 @@ def scoped_tables(tables: Tables, levels: Sequence[Level], protocols: Scope, par
     """
     if protocols is None and parents is None:
         return tables
-    narrowed = {}
+    narrowed, large = {}, set()
 
     def narrow(table: str, **scopes: Scope) -> DataFrame:
         rows = tables.scan(table)
+        if is_large(rows):
+            large.add(table)
         for name, scope in scopes.items():
-            rows = in_scope(rows, name, _listed_if_few(scope) if tables.is_live else scope)
+            scope = _listed_if_few(scope) if tables.is_live else scope
+            rows = in_scope(rows, name, _hashed(scope) if table in large else scope)
         narrowed[table] = stage(rows)
         return narrowed[table]
 
@@ -52,6 +57,8 @@ def scoped_tables(tables: Tables, levels: Sequence[Level], protocols: Scope, par
     narrow("revisions", rev=stack(concurrently(tables.spark, *(partial(revisions_of, level) for level in levels))))
     scoped = tables.replacing(**narrowed)
     scoped.small.update(table for table, rows in narrowed.items() if is_one_split(rows))
+    if large:
+        scoped.hashed.update(table for table, rows in narrowed.items() if rows.count() > MAX_BROADCAST_IDS)
     return scoped
 
 
@@ -64,6 +71,13 @@ def in_scope(rows: DataFrame, name: str, scope: Scope) -> DataFrame:
     return rows.where(F.col(name).isin(list(scope)))
 
 
+def _hashed(scope: Scope) -> Scope:
+    """A table of ids, marked for the hash join that suits their number."""
+    if not isinstance(scope, DataFrame):
+        return scope
+    return scope.hint("shuffle_hash" if scope.count() > MAX_BROADCAST_IDS else "broadcast")
+
+
 def _listed_if_few(scope: Scope) -> Scope:
     """A table of up to ``MAX_LISTED_IDS`` ids as a list, which a database can look up in its indexes."""
     if not isinstance(scope, DataFrame):
