@@ -57,27 +57,28 @@ def decode_values(spark: SparkSession, source: Source) -> DataFrame:
 
 def project_history(spark: SparkSession, source: Source) -> DataFrame:
     """Lay out the event history: current context, every audit column, then author and time."""
-    return with_shown_names(histories.event_history(open_tables(spark, source)).laid_out())
+    return with_shown_names(histories.event_history(open_tables(spark, source), in_runs=False).laid_out())
 
 
 def scope_by_protocol(spark: SparkSession, source: Source, protocol_ids: Sequence[int] | None = None) -> DataFrame:
     """Restrict the requirement history to some protocols, by default to all that are live."""
     tables = open_tables(spark, source)
     scope = tables["protocols"].select("identifier") if protocol_ids is None else protocol_ids
-    return with_shown_names(histories.requirement_history(tables, protocols=scope).laid_out())
+    return with_shown_names(histories.requirement_history(tables, protocols=scope, in_runs=False).laid_out())
 
 
 def scope_by_parent(spark: SparkSession, source: Source, parent_ids: Sequence[int] | None = None) -> DataFrame:
     """Restrict the requirement history to the direct children of some requirements, by default of all primary ones."""
     tables = open_tables(spark, source)
     primary = tables["requirements"].where(F.col("parent_specimen_id").isNull()).select("identifier")
-    history = histories.requirement_history(tables, parents=primary if parent_ids is None else parent_ids)
+    scope = primary if parent_ids is None else parent_ids
+    history = histories.requirement_history(tables, parents=scope, in_runs=False)
     return with_shown_names(history.laid_out())
 
 
 def order_history(spark: SparkSession, source: Source) -> DataFrame:
     """Number the distinct rows of the whole requirement history by time, revision and requirement."""
-    history = histories.requirement_history(open_tables(spark, source))
+    history = histories.requirement_history(open_tables(spark, source), in_runs=False)
     rows = history.rows.select(*HISTORY_ORDER)
     timeline, rows = Timeline.of_joined(rows, [], HISTORY_ORDER, history.snapshots.sample)
     return timeline.with_running(rows, {"row_no": running_count()})
@@ -85,4 +86,5 @@ def order_history(spark: SparkSession, source: Source) -> DataFrame:
 
 def revision_times(spark: SparkSession, source: Source) -> DataFrame:
     """List the revisions that the protocol history covers, with their times."""
-    return histories.protocol_history(open_tables(spark, source)).rows.select("rev", "revtstmp").distinct()
+    history = histories.protocol_history(open_tables(spark, source), in_runs=False)
+    return history.rows.select("rev", "revtstmp").distinct()

@@ -3,6 +3,7 @@
 import csv
 import io
 import os
+import re
 from collections import Counter
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -81,13 +82,19 @@ def large_input_session(spark: SparkSession, folder: str, hot_group_rows: int =
     return session
 
 
-def physical_plan(rows: DataFrame) -> str:
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     """What ``explain`` prints."""
     with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
+        rows.explain(mode)
     return printed.getvalue()
 
 
+def shuffles_of(rows: DataFrame, name: str) -> int:
+    """How many shuffles of a plan carry the named column."""
+    inputs = re.findall(r"^\(\d+\) Exchange\n(Input .*)", physical_plan(rows, "formatted"), re.MULTILINE)
+    return sum(bool(re.search(rf"\b{name}#", carried)) for carried in inputs)
+
+
 def csv_files(folder: Path) -> list[list[list[str]]]:
     """The records of each CSV file in a folder, in name order, as Python's own reader sees them."""
     files = []
