@@ -71,3 +71,10 @@ def test_a_large_history_is_shuffled_without_names_and_decoded_values(spark, odd
 @pytest.mark.parametrize("job", ["combined_report_complete", "requirement_report_by_entity", "event_history"])
 def test_the_plans_for_large_inputs_give_the_same_rows(large_spark, odd_folder, job):
     assert_matches_sql(all_jobs()[job](large_spark, odd_folder), odd_folder, specification(job))
+
+
+def test_a_requirement_report_from_saved_files_sorts_packed_changes(large_spark, odd_folder, tmp_path):
+    reports.requirement_report(large_spark, odd_folder, tmp_path)
+    report = saved_reports.saved_requirement_report(large_spark, tmp_path / "requirement_report")
+    assert "posexplode(split(" in physical_plan(report)
+    assert_matches_sql(report, odd_folder, specification("requirement_report"))
