@@ -78,3 +78,9 @@ def test_a_requirement_report_from_saved_files_sorts_packed_changes(large_spark,
     report = saved_reports.saved_requirement_report(large_spark, tmp_path / "requirement_report")
     assert "posexplode(split(" in physical_plan(report)
     assert_matches_sql(report, odd_folder, specification("requirement_report"))
+
+
+def test_a_large_history_is_numbered_in_as_many_tasks_as_its_rows_need(large_spark, odd_folder, monkeypatch):
+    monkeypatch.setattr("revtrail.plans.runs.SNAPSHOTS_PER_TASK", 50)
+    history = histories.requirement_history(open_tables(large_spark, odd_folder))
+    assert f"{history.runs.tasks}), REPARTITION_BY_NUM" in physical_plan(history.numbered())
