@@ -233,16 +233,19 @@ def combined_rows(tables: Tables, protocols: Scope = None) -> DataFrame:
 def filled_report(tables: Tables, fill: Callable[[DataFrame], DataFrame]) -> Report:
     """The stacked report after ``fill``, which gives rows a title or label from others of their protocol or event.
 
-    Requirement rows have neither, so all those of an event are filled alike. One row stands in for them.
+    Requirement rows have neither, so all those of an event are filled alike. One row stands in for them, and one for
+    each protocol's own rows. Event rows that have both only lend them, so their changes are not shuffled either.
     """
 
-    def lend(owners: DataFrame, events: DataFrame) -> DataFrame:
-        rows = stack([events.select(*EVENT_COLUMNS), owners.withColumn("_stands_in", F.lit(True))])
-        return fill(rows).where("_stands_in").select(*EVENT_COLUMNS)
+    def lend(lacking: DataFrame, events: DataFrame) -> DataFrame:
+        rows = stack([events.select(*EVENT_COLUMNS), lacking.withColumn("_is_lacking", F.lit(True))])
+        return fill(rows).where("_is_lacking").drop("_is_lacking")
 
-    *upper, requirements = _level_edits(compare_levels(tables, staged=[EVENT], lend=lend))
-    report = _stacked(*upper)
-    return replace(report, edits=stack([fill(report.edits), requirements.withColumn("_level", F.lit(len(upper)))]))
+    protocols, events, requirements = _level_edits(compare_levels(tables, staged=[EVENT], lend=lend))
+    titles = lend(events.select("cp_id").distinct(), events).select("cp_id", "cp_short_title")
+    has_both = F.col("cp_short_title").isNotNull() & F.col("collection_point_label").isNotNull()
+    filled_events = stack([events.where(has_both), lend(events.where(~has_both), events)])
+    return _stacked(look_up(protocols, titles.hint("shuffle_hash"), "cp_id", "left"), filled_events, requirements)
 
 
 def _compared(history: History, compare: str, skip_terms: Sequence[str], with_creations: bool) -> Comparison:
