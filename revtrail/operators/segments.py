@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType
 from revtrail.functions.columns import column, columns, type_of
 
 SEGMENT = "_segment"
+IS_CUT = "_is_cut"
 # Rows that were staged by whether they are hot say so in this column, and a scan for the hot ones skips the others.
 IN_HOT_GROUP = "in_hot_group"
 
@@ -39,6 +40,7 @@ Sampler = Callable[[float, int], DataFrame]
 Projection = dict[str, Column]
 
 _PASSED = "_cuts_passed"
+_POSITION = "_position"
 _IS_DIVISIBLE = "_is_divisible"
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -78,6 +80,38 @@ class Segmentation:
         return rows.drop(_PASSED, _IS_DIVISIBLE)
 
 
+@dataclass(frozen=True, eq=False)
+class CutRows:
+    """Hot groups that are cut at some of their own rows, so that the last row of each segment is known beforehand.
+
+    Attributes:
+        is_hot: Whether a row belongs to a group that is cut.
+        is_drawn: Whether to cut at a row. Spark pushes this filter through joins, down to the scans.
+        has_mass_copies: Whether a single position holds more rows than a task should.
+    """
+
+    is_hot: Column
+    is_drawn: Column
+    has_mass_copies: bool
+
+    def assign(self, rows: DataFrame, keys_and_order: Sequence[str]) -> DataFrame:
+        """The rows with their ``SEGMENT``. A row that ``IS_CUT`` ends its segment, and the next has the next number."""
+        position = _position(keys_and_order)
+        drawn = rows.where(self.is_hot & self.is_drawn).select(position.alias("cut"))
+        kind, text = type_of(drawn, "cut"), F.to_json("cut", _EXACT_TIMES)
+        # A position that does not survive as text would be a cut without a row.
+        exact = drawn.where(F.from_json(text, kind, _EXACT_TIMES) == F.col("cut")).distinct()
+        texts = [row[0] for row in exact.select(text).collect()]
+        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(kind), _EXACT_TIMES))
+        passed, own = F.col(_PASSED), F.col(_POSITION)
+        rows = rows.withColumns({_PASSED: F.lit(0), _POSITION: F.when(self.is_hot, position)})
+        for power in reversed(range(len(texts).bit_length())):
+            is_below = F.get(cuts, passed + (2**power - 1)) < own
+            rows = rows.withColumn(_PASSED, F.when(is_below, passed + 2**power).otherwise(passed))
+        is_cut = F.coalesce(F.get(cuts, passed) == own, F.lit(False))
+        return rows.withColumns({SEGMENT: passed.cast("long"), IS_CUT: is_cut}).drop(_PASSED, _POSITION)
+
+
 def find_hot_groups(spark: SparkSession, keys: Sequence[str], sample: Sampler) -> HotGroups | None:
     """The groups that ``sample`` shows to be hot, or None if there is none."""
     min_rows = int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
@@ -95,6 +129,18 @@ def plan_segments(rows: DataFrame, order: Sequence[str], hot: HotGroups) -> Segm
     return Segmentation(hot.is_hot, _position(order), _search(rows, order, cuts), has_mass_copies)
 
 
+def draw_cut_rows(spark: SparkSession, ids: Sequence[str], hot: HotGroups, sample: Sampler) -> CutRows | None:
+    """Draw about a row per segment of the hot groups, by the ``ids`` that tell rows apart. None if none is drawn."""
+    segments = min(MAX_SEGMENTS, SEGMENTS_PER_PARTITION * _partitions(spark))
+    # A filter on a single id also reaches the tables that are joined by it.
+    hashes = [f"xxhash64({names})" for names in (*ids, ", ".join(ids))]
+    drawn = sample(min(1.0, segments / hot.rows), SAMPLE_SEED).where(hot.is_hot).selectExpr(hashes).collect()
+    if not drawn:
+        return None
+    listed = (f"{value} IN ({', '.join(map(str, set(values)))})" for value, values in zip(hashes, zip(*drawn)))
+    return CutRows(hot.is_hot, F.expr(" AND ".join(listed)), max(Counter(drawn).values()) > SEGMENTS_PER_PARTITION)
+
+
 def hot_rows(rows: DataFrame, is_hot: Column) -> DataFrame:
     """The rows of the hot groups."""
     return rows.where(IN_HOT_GROUP if IN_HOT_GROUP in rows.columns else is_hot)

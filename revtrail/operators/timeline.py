@@ -15,7 +15,9 @@ from revtrail.functions.columns import column, columns, require_columns
 from revtrail.operators.combine import join_summary, without_copies
 from revtrail.operators.segments import (
     IN_HOT_GROUP,
+    IS_CUT,
     SEGMENT,
+    CutRows,
     Sampler,
     Segmentation,
     find_hot_groups,
@@ -296,8 +298,7 @@ class Timeline:
             if self.segments.has_mass_copies:
                 # No cut can part rows of one position, so they are merged on the map side first.
                 rows = without_copies(rows, [*self.keys, *self.order])
-            rows = self.segments.assign(rows.drop(IN_HOT_GROUP)).withColumn(_EDGE, F.lit(_OWN))
-            rows = rows.unionByName(stand_ins(), allowMissingColumns=True)
+            rows = self._in_segments(rows, stand_ins)
         partitioning = [self.tasks, *self._window_keys()] if self.tasks else self._window_keys()
         if self.sorts_results and self._window_keys():
             rows = rows.repartitionByRange(*partitioning)
@@ -308,7 +309,35 @@ class Timeline:
             rows = rows.join(F.broadcast(table), key, "left")
         return rows
 
+    def _in_segments(self, rows: DataFrame, stand_ins: Callable[[], DataFrame]) -> DataFrame:
+        rows = self.segments.assign(rows.drop(IN_HOT_GROUP)).withColumn(_EDGE, F.lit(_OWN))
+        return rows.unionByName(stand_ins(), allowMissingColumns=True)
+
     def _own_rows(self, rows: DataFrame) -> DataFrame:
         if self.sorts_results:
             rows = rows.sortWithinPartitions(*self._window_keys(), *self._window_order())
         return rows.where(F.col(_EDGE) == _OWN).drop(SEGMENT, _EDGE) if self.segments else rows
+
+
+@dataclass(frozen=True)
+class OnePassTimeline(Timeline):
+    """A timeline for ``with_previous`` alone that reads its rows once, so that costly rows need not be staged.
+
+    Hot groups are cut at rows of their own. Each such row is sent to the next segment too, as its stand-in.
+    """
+
+    segments: CutRows | None = None
+
+    def with_neighbours(self, *_, **__) -> DataFrame:
+        """Not available: the row after a cut is unknown."""
+        raise TypeError("A one-pass timeline cannot look ahead.")
+
+    def with_running(self, *_, **__) -> DataFrame:
+        """Not available: the totals of earlier segments are unknown."""
+        raise TypeError("A one-pass timeline cannot carry running values.")
+
+    def _in_segments(self, rows: DataFrame, stand_ins: Callable[[], DataFrame]) -> DataFrame:
+        rows = self.segments.assign(rows, [*self.keys, *self.order])
+        edges = F.when(F.col(IS_CUT), F.lit([_OWN, _LEADING])).otherwise(F.lit([_OWN]))
+        rows = rows.withColumn(_EDGE, F.explode_outer(edges)).drop(IS_CUT)
+        return rows.withColumn(SEGMENT, F.col(SEGMENT) + (F.col(_EDGE) == _LEADING).cast("long"))

@@ -147,7 +147,8 @@ def compare_history(
             *([CHANGES_SO_FAR, SUBTOTAL_SEGMENT] if with_subtotals else []),
         )
 
-    rows = stack(compared(*part) for part in replace(history, texts=texts).parts_in_order(group))
+    parts = replace(history, texts=texts).parts_in_order(group, previous_only=not with_creations)
+    rows = stack(compared(*part) for part in parts)
     return Comparison(rows, history, group, fields, with_creations)
 
 

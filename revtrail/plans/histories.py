@@ -16,7 +16,8 @@ from revtrail.functions.audit_names import AUDIT_PREFIX, stored_name
 from revtrail.functions.columns import columns, require_columns, type_of
 from revtrail.model import BY_TIME, EVENT, PROTOCOL, REQUIREMENT, SNAPSHOT_KEY, Level
 from revtrail.operators.combine import is_one_split
-from revtrail.operators.timeline import Timeline, running_count
+from revtrail.operators.segments import draw_cut_rows, find_hot_groups
+from revtrail.operators.timeline import OnePassTimeline, Timeline, running_count
 from revtrail.plans import lookups
 from revtrail.plans.lookups import look_up
 from revtrail.plans.runs import Runs
@@ -90,10 +91,11 @@ class History:
         """The history with one column fewer."""
         return replace(self, labels={kept: label for kept, label in self.labels.items() if kept != name})
 
-    def in_order(self, group: str) -> tuple[Timeline, DataFrame]:
+    def in_order(self, group: str, previous_only: bool = False) -> tuple[Timeline, DataFrame]:
         """The order within each value of ``group``, by time, revision and entity, and the rows to use it with.
 
-        The rows lack the ``texts``, which the timeline puts back.
+        The rows lack the ``texts``, which the timeline puts back. If it is to serve ``with_previous`` only, a large
+        history with hot groups is not staged.
         """
         order = tuple(name for name in HISTORY_ORDER if name != group)
         rows = self._without_texts(group)
@@ -104,19 +106,25 @@ class History:
             drawn = self.snapshots.sample(fraction, seed)
             return drawn if group in drawn.columns else look_up(drawn, self.owners, "identifier")
 
-        timeline, rows = Timeline.of_joined(rows, [group], order, sample)
+        if self.runs and previous_only:
+            hot = find_hot_groups(rows.sparkSession, [group], sample)
+            cuts = hot and draw_cut_rows(rows.sparkSession, SNAPSHOT_KEY, hot, sample)
+            timeline = OnePassTimeline((group,), order, cuts)
+        else:
+            timeline, rows = Timeline.of_joined(rows, [group], order, sample)
         if self.runs:
             # Spark merges partitions by their compressed size, which would give a task too many of these rows.
             timeline = timeline.in_tasks(self.runs.tasks)
         return timeline.looking_up(self.texts), rows
 
-    def parts_in_order(self, group: str) -> list[tuple[Timeline, DataFrame]]:
+    def parts_in_order(self, group: str, previous_only: bool = False) -> list[tuple[Timeline, DataFrame]]:
         """``in_order`` for parts that share no group. Entities that already lie in one run are not shuffled again."""
         if group != "identifier" or not self.runs or not self.runs.hot:
-            return [self.in_order(group)]
+            return [self.in_order(group, previous_only)]
         is_hot, keys = self.runs.hot.is_hot, self.runs.keys
         in_place = Timeline(keys, BY_TIME).in_tasks(self.runs.tasks).looking_up(self.texts)
-        return [(in_place, self.where(~is_hot)._without_texts(*keys)), self.where(is_hot).in_order(group)]
+        hot_part = self.where(is_hot).in_order(group, previous_only)
+        return [(in_place, self.where(~is_hot)._without_texts(*keys)), hot_part]
 
     def laid_out(self) -> DataFrame:
         """The rows with just the history's columns, in order."""
