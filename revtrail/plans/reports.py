@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revtrail.model import EVENT, LEVELS, PROTOCOL, Level
+from revtrail.model import BY_TIME, EVENT, LEVELS, PROTOCOL, Level
 from revtrail.operators.changes import CHANGE_COLUMNS, unpivot_packed
 from revtrail.operators.combine import join_summary, stack
 from revtrail.operators.fill import fill_missing
@@ -68,11 +68,16 @@ class Report:
 
     Joins, sorts and numbering work on the edits, and the changes are unpacked last. An edit's context therefore
     crosses the network once rather than once per changed field.
+
+    A large report is sorted in as many ``tasks`` as its history was joined in. If the small table of ``authors`` is
+    given, the edits cross that sort's shuffle with their ``user_id`` instead of the name.
     """
 
     edits: DataFrame
     layout: Sequence[str]
     order: Sequence[str]
+    tasks: int | None = None
+    authors: DataFrame | None = None
 
     def rows(self) -> DataFrame:
         """One row per change, in no particular order."""
@@ -80,8 +85,14 @@ class Report:
 
     def sorted_rows(self) -> DataFrame:
         """One row per change in report order. An edit's changes follow the order of the history's columns."""
-        in_order = self._changing().orderBy([F.asc_nulls_last(name) for name in self.order])
-        return _unpacked(in_order).select(*self.layout)
+        edits, order = self._changing(), [F.asc_nulls_last(name) for name in self.order]
+        if not self.tasks:
+            return _unpacked(edits.orderBy(order)).select(*self.layout)
+        edits = edits.repartitionByRange(self.tasks, *order)
+        if self.authors is not None:
+            names = F.broadcast(self.authors.dropDuplicates(["user_id"]))
+            edits = look_up(edits.drop("user_name"), names, "user_id", "left")
+        return _unpacked(edits.sortWithinPartitions(order)).select(*self.layout)
 
     def numbered_rows(self, per: Sequence[str] = ()) -> DataFrame:
         """``sorted_rows`` behind a ``line_no`` that counts from 1 within each value of the leading sort keys.
@@ -125,7 +136,9 @@ def event_report(events: Comparison) -> Report:
 
 def requirement_report(requirements: Comparison) -> Report:
     """Requirement changes in time order, with the current event and protocol."""
-    return Report(_requirement_edits(requirements), REQUIREMENT_LAYOUT, _TIME_ORDER)
+    runs, authors = requirements.history.runs, requirements.history.texts.get("user_id")
+    edits = _requirement_edits(requirements, **({} if authors is None else {"user_id": "user_id"}))
+    return Report(edits, REQUIREMENT_LAYOUT, (*BY_TIME, "sr_id"), runs and runs.tasks, authors)
 
 
 def compare_levels(
