@@ -9,9 +9,17 @@ from pyspark.sql import functions as F
 from revtrail.functions.columns import column, columns, without_terms
 from revtrail.functions.values import as_flag_text, as_text, count_true
 from revtrail.model import SNAPSHOT_KEY
-from revtrail.operators.changes import Field, count_changed, normalize_missing, packed_changes
+from revtrail.operators.changes import Field, count_changed, has_changed, normalize_missing, packed_changes
 from revtrail.operators.combine import stack
-from revtrail.operators.timeline import HAS_NEXT, HAS_PREVIOUS, SUBTOTAL_SEGMENT, Timeline, before, with_whole_total
+from revtrail.operators.timeline import (
+    HAS_NEXT,
+    HAS_PREVIOUS,
+    SUBTOTAL_SEGMENT,
+    Timeline,
+    before,
+    before_name,
+    with_whole_total,
+)
 from revtrail.plans.histories import LIVE_PARENT, History, sorted_by_time
 from revtrail.sources.workspace import stage
 
@@ -56,8 +64,17 @@ class Comparison:
     with_creations: bool
 
     def staged(self) -> "Comparison":
-        """This comparison computed once, after which history, report and counts each take a plain scan."""
-        return replace(self, rows=stage(self.rows))
+        """This comparison computed once, after which history, report and counts each take a plain scan.
+
+        An entity keeps most values from one snapshot to the next, so an edit history stores only those that it lost.
+        """
+        if self.group != "identifier":
+            return replace(self, rows=stage(self.rows))
+        lost, restored = {}, {}
+        for name in (field.name for field in self.fields):
+            lost[before_name(name)] = F.when(has_changed(name), F.struct(before(name).alias("value")))
+            restored[before_name(name)] = F.when(before(name).isNull(), column(name)).otherwise(before(name)["value"])
+        return replace(self, rows=stage(self.rows.withColumns(lost)).withColumns(restored))
 
     def for_edits(self) -> "Comparison":
         """This comparison without the audit columns that only its history and counts need, which then never move."""
